@@ -1,0 +1,57 @@
+"""Exact Shapley values of a sum of trees for one batch of rows.
+
+In the game of Lundberg et al. ("From local explanations to global understanding with explainable AI for trees", 2020),
+a tree follows the row at splits on known features and averages its children by cover at all others. Each leaf is then
+a product game over the features on its path. With z_j the share of cover that passes feature j's tests, and o_j 1 if
+the row passes them and else 0, feature i earns
+
+    value * (o_i - z_i) * integral over t from 0 to 1 of the product over j != i of (z_j + t * (o_j - z_j)).
+
+The integrand is a polynomial, so Gauss-Legendre quadrature is exact.
+"""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+
+
+class LeafPath(NamedTuple):
+    """A leaf's value and, per distinct feature on its path, the interval that leads there and its share of cover."""
+
+    value: float
+    features: np.ndarray
+    lower: np.ndarray
+    upper: np.ndarray
+    shares: np.ndarray
+
+
+def attribute(points: np.ndarray, paths: Sequence[LeafPath]) -> tuple[np.ndarray, np.ndarray]:
+    """The margin of every row, and its attribution to every feature."""
+    # A missing value is never below a threshold, so it behaves like the greatest number.
+    columns = np.nan_to_num(np.ascontiguousarray(points.T), nan=np.finfo(float).max)
+    margins, attributions = np.zeros(len(points)), np.zeros_like(columns)
+    nodes, weights = np.polynomial.legendre.leggauss(max(len(path.features) for path in paths) // 2 + 1)
+    quadrature = (nodes + 1) / 2, weights / 2
+
+    for path in paths:
+        depth = len(path.features)
+        passes = np.empty((depth, len(points)), dtype=bool)
+        for place, feature in enumerate(path.features):
+            np.logical_and(columns[feature] >= path.lower[place], columns[feature] < path.upper[place], out=passes[place])
+        margins += path.value * passes.all(axis=0)
+
+        # Rows differ only in which tests they pass, so short paths are worked out once per pattern.
+        patterns, pattern_of_row = passes, np.arange(len(points))
+        if 2**depth < len(points):
+            bits = np.arange(depth, dtype=np.int32)[:, None]
+            patterns, pattern_of_row = np.arange(2**depth) >> bits & 1, (passes << bits).sum(axis=0)
+        for feature, credit in zip(path.features, _credits(path, patterns, *quadrature), strict=True):
+            attributions[feature] += credit[pattern_of_row]
+    return margins, attributions.T
+
+
+def _credits(path: LeafPath, patterns: np.ndarray, nodes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    gains = patterns - path.shares[:, None]
+    factors = path.shares[:, None, None] + gains[:, :, None] * nodes
+    return path.value * gains * ((factors.prod(axis=0) / factors) @ weights)
