@@ -1,9 +1,9 @@
-"""Spelling of names and numbers inside SQL expressions."""
+"""Spelling of names and constants inside SQL expressions.
 
-from collections.abc import Iterable
+Wide or long expressions are written as SQL text, which reaches the JVM in one call instead of several per operator.
+"""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from collections.abc import Iterable
 
 
 def quoted(name: str) -> str:
@@ -16,10 +16,10 @@ def double_literal(value: float | None) -> str:
     return "CAST(NULL AS DOUBLE)" if value is None else f"{float(value)!r}D"
 
 
-def number_array(values: Iterable[float], element_type: str) -> Column:
-    """A constant array of numbers, built in one call however long it is."""
+def array_literal(values: Iterable[float], element_type: str) -> str:
+    """A constant array of numbers."""
     elements = ", ".join(f"'{value!r}'" for value in values)
-    return F.expr(f"CAST(array({elements}) AS ARRAY<{element_type}>)")
+    return f"CAST(array({elements}) AS ARRAY<{element_type}>)"
 
 
 def text_literal(value: str | None) -> str:

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators.cleaning import clean_purchases
+from riskloom.functions.times import day_number
+from riskloom.operators.cleaning import clean_rows
 from riskloom.operators.features import with_time_features, with_velocity_features
 from riskloom.operators.geo import CountryIndex
-from riskloom.operators.skew import join_lookup
+from riskloom.operators.skew import join_lookup, measure_bytes
 from riskloom.schemas import FEATURE_TABLE, PURCHASE_VALUES, PURCHASES, ROW_ID
-from riskloom.sources.batch_table import BatchTable
+from riskloom.sources.batch_table import BatchTable, on_days_of
 from riskloom.workspace import materialize
 
 # Each velocity feature, and the key whose purchases it is computed from.
@@ -20,12 +21,12 @@ class FeatureStore:
     """A stored feature table that always equals what a full rebuild from all merged deliveries would give."""
 
     def __init__(self, spark: SparkSession, folder: str, countries: CountryIndex):
-        self.table = BatchTable(spark, folder, FEATURE_TABLE, key=[ROW_ID])
+        self.table = BatchTable(spark, folder, {**FEATURE_TABLE, "day": "int"}, key=[ROW_ID], sort_by=["day"])
         self._countries = countries.materialized()
 
     def read(self) -> DataFrame:
         """The table as of the last complete merge."""
-        return self.table.read()
+        return self.table.read().drop("day")
 
     def merge(self, delivery: DataFrame) -> None:
         """Insert the new purchases of a delivery and update the stored rows of their accounts and devices.
@@ -33,23 +34,31 @@ class FeatureStore:
         Only those rows are shuffled and written, and they become visible all at once. Purchases that are stored
         already add nothing, so a delivery can safely be merged again, for instance after a stop.
         """
-        arrived = materialize(with_time_features(clean_purchases(delivery.select(*PURCHASES), self._countries)))
-        touched = {key: arrived.select(key, F.lit(True).alias(f"_touched_{key}")).distinct() for key in _KEYS}
+        new = materialize(self._unseen(delivery))
+        if new.isEmpty():
+            return
+        # A list of keys is no larger than the rows it comes from.
+        key_bytes = measure_bytes(new.select(*_KEYS))
 
         def mark_touched(rows: DataFrame) -> DataFrame:
-            for key, values in touched.items():
-                rows = join_lookup(rows, values, [key], "left")
+            for key in _KEYS:
+                touched = new.selectExpr(key, f"true AS _touched_{key}").distinct()
+                rows = join_lookup(rows, touched, [key], "left", lookup_bytes=key_bytes)
             return rows.where("_touched_user_id OR _touched_device_id")
 
-        related = materialize(self.table.read(only=mark_touched))
-        new = arrived.join(related, list(PURCHASE_VALUES), "left_anti").withColumns({f"_touched_{key}": F.lit(True) for key in _KEYS})
-        stored = related.withColumnsRenamed({feature: f"_stored_{feature}" for feature in _FEATURE_KEYS})
-        recounted = with_velocity_features(
-            stored.unionByName(new, allowMissingColumns=True), key_source=related.select(*_KEYS).union(arrived.select(*_KEYS))
-        )
-        # All purchases of a touched key are at hand; for any other key the recount is partial and the stored figure holds.
+        stored = self.table.read(only=mark_touched).withColumnsRenamed({name: f"_stored_{name}" for name in _FEATURE_KEYS})
+        added = new.withColumns({f"_touched_{key}": F.lit(True) for key in _KEYS})
+        recounted = with_velocity_features(materialize(stored.unionByName(added, allowMissingColumns=True)))
+        # All purchases of a touched key are at hand. For any other key the recount is partial, so the stored one holds.
         current = recounted.withColumns(
-            {feature: F.expr(f"IF(_touched_{key}, {feature}, _stored_{feature})") for feature, key in _FEATURE_KEYS.items()}
+            {name: F.expr(f"IF(_touched_{key}, {name}, _stored_{name})") for name, key in _FEATURE_KEYS.items()}
         )
-        changed = current.where(" OR ".join(f"NOT {feature} <=> _stored_{feature}" for feature in _FEATURE_KEYS))
+        changed = current.where(" OR ".join(f"NOT {name} <=> _stored_{name}" for name in _FEATURE_KEYS))
         self.table.commit(self.table.next_batch_no(), changed)
+
+    def _unseen(self, delivery: DataFrame) -> DataFrame:
+        """The clean purchases of a delivery that are not stored yet, with the features that need no other row."""
+        # A repeat has the purchase day of its original, and that never changes, so all stored versions can be searched.
+        same_days = self.table.versions().where(on_days_of(delivery, "purchase_time", "day"))
+        new = clean_rows(delivery.select(*PURCHASES)).join(same_days, list(PURCHASE_VALUES), "left_anti")
+        return with_time_features(self._countries.locate(new)).withColumn("day", day_number(F.col("purchase_time")))

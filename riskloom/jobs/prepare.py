@@ -4,7 +4,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators.cleaning import clean_rows, read_dotted_addresses
 from riskloom.operators.coercion import Screened, screen_records
@@ -60,9 +60,12 @@ def prepare_purchases(
     return _quarantine_and_report(processed, "purchase", "purchases", purchases)
 
 
-def prepare_cards(spark: SparkSession, raw_dir: str, processed_dir: str, *, strict: bool = False) -> PreparationReport:
+def prepare_cards(
+    spark: SparkSession, raw_dir: str, processed_dir: str, *, strict: bool = False, multiline: bool = False
+) -> PreparationReport:
     """Type and clean the raw card files, and store them in place of an earlier table."""
-    return store_clean_cards(RawFolder(spark, raw_dir).load("cards", strict=strict), ProcessedFolder(spark, processed_dir))
+    cards = RawFolder(spark, raw_dir, multiline).load("cards", strict=strict)
+    return store_clean_cards(cards, ProcessedFolder(spark, processed_dir))
 
 
 def store_clean_cards(cards: Screened, processed: ProcessedFolder) -> PreparationReport:
@@ -71,6 +74,13 @@ def store_clean_cards(cards: Screened, processed: ProcessedFolder) -> Preparatio
     return _quarantine_and_report(processed, "card", "cards", cards)
 
 
+def derive_model_rows(raw: RawFolder, dataset: str) -> DataFrame:
+    """A data set's processed table, straight from the raw files and without storing it."""
+    if dataset == "purchase":
+        return build_feature_table(raw.table("purchases"), CountryIndex.build(raw.table("ranges")))
+    return clean_rows(raw.table("cards"))
+
+
 def _quarantine_and_report(processed: ProcessedFolder, dataset: str, source: str, records: Screened) -> PreparationReport:
     accepted, rejected, classes = in_parallel(
         processed.spark,

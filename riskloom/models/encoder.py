@@ -15,10 +15,10 @@ from riskloom.workspace import in_parallel
 NUMERIC, CATEGORICAL = "num", "cat"
 MAX_FEATURES = 100_000
 
-# The aggregates that give the center and the spread of a column under each scaler.
+# The aggregates that give the center and the spread of a column x under each scaler.
 SCALERS = {
-    "standard": ("avg({0})", "stddev_pop({0})"),
-    "minmax": ("min({0})", "max({0}) - min({0})"),
+    "standard": ("avg(x)", "stddev_pop(x)"),
+    "minmax": ("min(x)", "max(x) - min(x)"),
 }
 
 
@@ -156,9 +156,18 @@ def _fit_numbers(rows: DataFrame, columns: Sequence[str], scaler: str) -> list[F
     if not columns:
         return []
     center, spread = SCALERS[scaler]
-    statistics = f"IF(min({{0}}) < max({{0}}), array({center}, {spread}), array(min({{0}}), 1D))"
-    fitted = rows.selectExpr(*[statistics.format(_number(column)) for column in columns]).first()
-    return [Feature(f"num__{column}", NUMERIC, column, "", *pair) for column, pair in zip(columns, fitted, strict=True)]
+    # One aggregate over a long table, as Spark generates no code for more than a hundred side by side.
+    fitted = dict(
+        rows.selectExpr(f"posexplode(array({', '.join(f'DOUBLE({quoted(name)})' for name in columns)})) AS (position, x)")
+        .where("x IS NOT NULL AND NOT isnan(x)")
+        .groupBy("position")
+        .agg(F.expr(f"IF(min(x) < max(x), array({center}, {spread}), array(min(x), 1D))"))
+        .collect()
+    )
+    return [
+        Feature(f"num__{column}", NUMERIC, column, "", *fitted.get(position, (None, 1.0)))
+        for position, column in enumerate(columns)
+    ]
 
 
 def _fit_indicators(rows: DataFrame, columns: Sequence[str]) -> list[Feature]:

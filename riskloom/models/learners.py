@@ -17,7 +17,7 @@ from riskloom.workspace import materialize
 
 FRAUD_THRESHOLD = 0.5
 # Fitting makes hundreds of passes, each with a fixed cost per task, so partitions should be neither tiny nor huge.
-LEAST_PARTITION_CELLS = 400_000
+LEAST_PARTITION_CELLS = 750_000
 MOST_PARTITION_CELLS = 16_000_000
 
 _MLLIB_COLUMNS = {
@@ -114,14 +114,14 @@ class AnyClassifier:
         return None
 
 
-def arrange_for_training(rows: DataFrame, width: int) -> DataFrame:
+def arrange_for_training(rows: DataFrame, width: int, fits_at_once: int = 1) -> DataFrame:
     """Store rows that encode to ``width`` features in partitions of a good size, in an order set by their ids.
 
     MLlib samples rows by their place in a partition, so a fixed order makes fits repeatable, also when a partition has
-    to be recomputed.
+    to be recomputed. ``fits_at_once`` says how many fits will share the cluster's cores.
     """
     cells = rows.count() * width
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    cores = rows.sparkSession.sparkContext.defaultParallelism // fits_at_once
     partitions = max(1, min(cores, cells // LEAST_PARTITION_CELLS), math.ceil(cells / MOST_PARTITION_CELLS))
     return materialize(rows.repartition(partitions, ROW_ID).sortWithinPartitions(ROW_ID))
 

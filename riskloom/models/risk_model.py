@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.models.encoder import Encoder
 from riskloom.models.learners import Learner, arrange_for_training, fit_classifier, score_encoded
 from riskloom.schemas import FEATURES, LABEL, ROW_ID
+from riskloom.sources.files import require_replaceable
 from riskloom.sources.tables import local_table
 from riskloom.workspace import in_parallel
 
@@ -53,6 +54,7 @@ class RiskModel:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the classifier, the encoder and the feature names, in place of an earlier save."""
+        require_replaceable(spark, f"{folder}/classifier", own_names=("metadata", "stages"))
         writer = PipelineModel([self.classifier]).write().overwrite()
         in_parallel(spark, [lambda: self.encoder.save(spark, f"{folder}/encoder"), lambda: writer.save(f"{folder}/classifier")])
 

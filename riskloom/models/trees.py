@@ -6,41 +6,20 @@ from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from statistics import fmean
 
-import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.sql_text import double_literal
 from riskloom.kernels.arrays import from_matrix, to_matrix
-from riskloom.kernels.shapley import LeafPath, attribute
+from riskloom.kernels.trees import ROOT, Node, Tree, attributions, base_value, children, margins
 from riskloom.models.encoder import Encoder
 from riskloom.models.risk_model import RiskModel, importance_table
 from riskloom.schemas import FEATURES, TREE_TABLE
-from riskloom.sources.tables import collect_bounded, local_table, require_columns
+from riskloom.sources.tables import collect_bounded, local_table
 from riskloom.workspace import in_parallel, scratch_folder
 
 MAX_NODES = 1_000_000
-ROOT = 1
-
-
-@dataclass(frozen=True)
-class Node:
-    """A split of node n, which sends values below ``threshold`` to node 2n and others to 2n + 1, or a leaf.
-
-    ``feature_no`` is None at a leaf, whose ``value`` is its share of the log-odds of fraud. ``cover`` is the number of
-    training rows that reached the node.
-    """
-
-    feature_no: int | None
-    threshold: float
-    value: float
-    cover: float
-    gain: float
-
-
-Tree = Mapping[int, Node]
 
 
 @dataclass(frozen=True)
@@ -70,7 +49,7 @@ class TreeModel:
             raise ValueError("The model has no trees.")
         for tree_no, tree in trees.items():
             splits = [number for number, node in tree.items() if node.feature_no is not None]
-            if absent := {ROOT, *(child for number in splits for child in _children(number))} - tree.keys():
+            if absent := {ROOT, *(child for number in splits for child in children(number))} - tree.keys():
                 raise ValueError(f"Tree {tree_no} lacks node {min(absent)}.")
         return cls(encoder, tuple(trees[tree_no] for tree_no in sorted(trees)))
 
@@ -111,57 +90,34 @@ class TreeModel:
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the log-odds ``margin``, the fraud probability ``score`` and the ``prediction``.
 
-        The trees become one SQL expression, so scoring is a projection that needs no Python and works on streams.
+        Trees are walked on Arrow batches. As one SQL expression, hundreds of nodes are too large for the JVM to compile
+        and run several times slower.
         """
-        require_columns(rows, self.encoder.columns, "The input of the model")
-        used = {node.feature_no for tree in self.trees for node in tree.values()} - {None}
-        encoded = {f"_feature_{number}": F.expr(self.encoder.features[number].sql) for number in sorted(used)}
-        leaves = ", ".join(map(_tree_sql, self.trees))
-        margin = F.expr(f"aggregate(array({leaves}), 0D, (total, leaf) -> total + leaf)")
-        return _with_verdict(rows.withColumns(encoded).withColumn("margin", margin).drop(*encoded))
+        trees = self.trees
 
-    def explain(self, rows: DataFrame) -> DataFrame:
-        """Like :meth:`score`, and add ``features``, ``base_value`` and the exact Shapley ``attributions`` of the margin."""
-        leaf_paths = [path for tree in self.trees for path in _leaf_paths(tree, ROOT, {})]
-        base_value = math.fsum(path.value * path.shares.prod() for path in leaf_paths)
-        shared_paths = rows.sparkSession.sparkContext.broadcast([tuple(path) for path in leaf_paths])
+        @F.arrow_udf("margin double")
+        def walk(features: pa.Array) -> pa.Array:
+            return pa.StructArray.from_arrays([margins(to_matrix(features), trees)], ["margin"])
 
-        @F.arrow_udf("margin double, attributions array<double>")
-        def shapley(features: pa.Array) -> pa.Array:
-            margins, attributions = attribute(to_matrix(features), [LeafPath(*path) for path in shared_paths.value])
-            return pa.StructArray.from_arrays([pa.array(margins), from_matrix(attributions)], ["margin", "attributions"])
-
-        explained = self.encoder.encode(rows).withColumn("_shapley", shapley(FEATURES))
-        return _with_verdict(explained.select("*", F.lit(base_value).alias("base_value"), "_shapley.*").drop("_shapley"))
-
-
-def _with_verdict(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"score": F.expr("1 / (1 + exp(-margin))"), "prediction": F.expr("INT(margin > 0)")})
-
-
-def _children(number: int) -> tuple[int, int]:
-    return 2 * number, 2 * number + 1
+        return self._apply(walk, rows).drop(FEATURES)
 
+    def explain(self, rows: DataFrame) -> DataFrame:
+        """Like :meth:`score`, and add ``features``, ``base_value`` and the margin's exact Shapley ``attributions``."""
+        trees = self.trees
 
-def _tree_sql(tree: Tree, number: int = ROOT) -> str:
-    node = tree[number]
-    if node.feature_no is None:
-        return double_literal(node.value)
-    below, other = (_tree_sql(tree, child) for child in _children(number))
-    return f"IF(_feature_{node.feature_no} < {double_literal(node.threshold)}, {below}, {other})"
+        @F.arrow_udf("margin double, attributions array<double>")
+        def attribute(features: pa.Array) -> pa.Array:
+            points = to_matrix(features)
+            results = [margins(points, trees), from_matrix(attributions(points, trees))]
+            return pa.StructArray.from_arrays(results, ["margin", "attributions"])
 
+        return self._apply(attribute, rows).withColumn("base_value", F.lit(base_value(trees)))
 
-def _leaf_paths(tree: Tree, number: int, tests: Mapping[int, tuple[float, float, float]]) -> Iterator[LeafPath]:
-    """The leaves under a node, given each feature's interval and share of cover on the way to that node."""
-    node = tree[number]
-    if node.feature_no is None:
-        yield LeafPath(node.value, np.array(list(tests), dtype=int), *np.reshape(list(tests.values()), (-1, 3)).T)
-        return
-    lower, upper, share = tests.get(node.feature_no, (-math.inf, math.inf, 1.0))
-    intervals = (lower, min(upper, node.threshold)), (max(lower, node.threshold), upper)
-    for child, interval in zip(_children(number), intervals, strict=True):
-        narrowed = (*interval, share * tree[child].cover / node.cover)
-        yield from _leaf_paths(tree, child, {**tests, node.feature_no: narrowed})
+    def _apply(self, kernel, rows: DataFrame) -> DataFrame:
+        # Marked as nondeterministic, or the optimizer would copy the call into filters and run it twice.
+        results = self.encoder.encode(rows).withColumn("_results", kernel.asNondeterministic()(FEATURES))
+        verdict = ["1 / (1 + exp(-_results.margin)) AS score", "INT(_results.margin > 0) AS prediction"]
+        return results.selectExpr("*", "_results.*", *verdict).drop("_results")
 
 
 def _convert(saved: Mapping[int, Row], weight: float, saved_id: int = 0, number: int = ROOT) -> Iterator[tuple[int, Node]]:
@@ -172,5 +128,5 @@ def _convert(saved: Mapping[int, Row], weight: float, saved_id: int = 0, number:
         return
     threshold = math.nextafter(row.split.leftCategoriesOrThreshold[0], math.inf)
     yield number, Node(row.split.featureIndex, threshold, 0.0, float(row.rawCount), row.gain * row.impurityStats[0])
-    for child_id, child in zip((row.leftChild, row.rightChild), _children(number), strict=True):
+    for child_id, child in zip((row.leftChild, row.rightChild), children(number), strict=True):
         yield from _convert(saved, weight, child_id, child)

@@ -4,13 +4,14 @@ An address belongs to the range with the greatest lower bound not above it; ties
 the greatest country. If it lies beyond that range's upper bound its country is unknown, even inside an earlier range.
 """
 
+import math
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.addresses import address_from_number, address_from_text
-from riskloom.functions.sql_text import number_array
+from riskloom.functions.sql_text import array_literal
 from riskloom.operators.coercion import coerce_types
 from riskloom.operators.ordered import even_cuts, with_slot
 from riskloom.operators.skew import join_lookup
@@ -18,10 +19,8 @@ from riskloom.schemas import LOWER_BOUND, ROW_ID, UPPER_BOUND
 from riskloom.workspace import materialize, task_slots
 
 UNKNOWN_COUNTRY = "Unknown"
-LAST_ADDRESS = 2**32 - 1
-BLOCK_WIDTH = 2**16
-# The blocks of the IPv4 space, one for everything below it and one for everything above.
-BLOCKS = (LAST_ADDRESS + 1) // BLOCK_WIDTH + 2
+ADDRESSES = 2**32
+RANGES_PER_BLOCK = 4
 INDEX_ROW_BYTES = 96
 
 
@@ -36,30 +35,38 @@ class CountryIndex:
     """Address ranges prepared so that the lookup is an equi-join instead of a comparison with every range.
 
     Each range is cut off where the next one starts, which makes the ranges disjoint. They are then filed under the
-    blocks of addresses that they touch, which adds at most one row per block and so bounds ``size_in_bytes``.
+    blocks of addresses that they touch. A block is as wide as a few average ranges, so an address meets only a few
+    candidates, and the index has at most a few rows per range, which bounds ``size_in_bytes``.
     """
 
     ranges: DataFrame
+    block_width: int
     size_in_bytes: int
 
     @classmethod
     def build(cls, ranges: DataFrame) -> "CountryIndex":
         """Prepare a range list; ranges without both bounds are ignored."""
-        bounded = _with_numeric_bounds(ranges).dropna(subset=["_lower", "_upper"])
-        count, longest_name, cuts = bounded.agg(
-            F.count("*"), F.max(F.octet_length("country")), even_cuts("_lower", task_slots(ranges.sparkSession))
+        bounded = _with_numeric_bounds(ranges).where("_lower IS NOT NULL AND _upper IS NOT NULL")
+        count, covered, longest_name, cuts = bounded.agg(
+            F.count("*"),
+            F.expr(f"least(sum(greatest({_clamped('_upper')} - {_clamped('_lower')}, 1)), {ADDRESSES})"),
+            F.expr("nvl(max(octet_length(country)), 0)"),
+            even_cuts("_lower", task_slots(ranges.sparkSession)),
         ).first()
         cuts = cuts or []
-        cut_array = number_array(cuts, "double")
+        cut_array = array_literal(cuts, "double")
         # Every cut is itself a lower bound, so the last range of a slot is followed by the cut that ends the slot.
-        in_slot = Window.partitionBy("_slot").orderBy("_lower", "_upper", "country")
-        next_lower = F.coalesce(F.lead("_lower").over(in_slot), F.get(cut_array, F.col("_slot")), F.lit(float("inf")))
+        next_in_slot = "lead(_lower) OVER (PARTITION BY _slot ORDER BY _lower, _upper, country)"
         disjoint = (
             with_slot(bounded, "_slot", "_lower", cut_array, len(cuts))
-            .select("_lower", "_upper", next_lower.alias("_next"), "country")
+            .repartitionById(len(cuts) + 1, "_slot")
+            .withColumn("_next", F.expr(f"coalesce({next_in_slot}, get({cut_array}, _slot), DOUBLE('inf'))"))
             .where("_lower <= _upper AND _lower < _next")
+            .drop("_slot")
         )
-        return cls(disjoint, (count + BLOCKS) * (INDEX_ROW_BYTES + (longest_name or 0)))
+        block_width = math.ceil(RANGES_PER_BLOCK * covered / max(count, 1))
+        most_rows = 2 * count + math.ceil(covered / block_width)
+        return cls(disjoint, block_width, most_rows * (INDEX_ROW_BYTES + longest_name))
 
     def materialized(self) -> "CountryIndex":
         """The same index, computed once for use on many batches."""
@@ -72,32 +79,31 @@ class CountryIndex:
         """
         if "ip_int" not in rows.columns:
             rows = with_address_integer(rows)
-        touched_blocks = F.sequence(_block(F.col("_lower")), _block(F.least("_upper", "_next")))
+        touched_blocks = f"sequence({self._block('_lower')}, {self._block('least(_upper, _next)')})"
         matched = join_lookup(
-            rows.drop("country").withColumn("_block", _block(F.col("ip_int"))),
-            self.ranges.withColumn("_block", F.explode(touched_blocks)),
+            rows.drop("country").withColumn("_block", F.expr(self._block("ip_int"))),
+            self.ranges.withColumn("_block", F.expr(f"explode_outer({touched_blocks})")),
             ["_block"],
             "left",
-            residual=F.expr("ip_int BETWEEN _lower AND _upper AND ip_int < _next"),
+            residual=F.expr("ip_int >= _lower AND ip_int <= _upper AND ip_int < _next"),
             spread_by=spread_by,
             lookup_bytes=self.size_in_bytes,
         )
-        country = F.when(F.col("_lower").isNull(), UNKNOWN_COUNTRY).otherwise(F.col("country"))
+        country = F.expr(f"IF(_lower IS NULL, '{UNKNOWN_COUNTRY}', country)")
         return matched.withColumn("country", country).drop("_block", "_lower", "_upper", "_next")
 
+    def _block(self, address: str) -> str:
+        return f"floor({_clamped(address)} / {self.block_width})"
+
 
 def audit_ranges(ranges: DataFrame) -> DataFrame:
     """Per country: the ranges listed, the faulty ones, and the IPv4 addresses that the lookup really resolves to it."""
     listed = _with_numeric_bounds(ranges).selectExpr(
         "country", "true AS listed", "_lower IS NULL OR _upper IS NULL AS missing_bound", "_lower > _upper AS inverted"
     )
-    first = F.ceil(_clamp(F.col("_lower"), 0, LAST_ADDRESS + 1))
-    past_last = F.least(
-        F.floor(_clamp(F.col("_upper"), -1, LAST_ADDRESS)) + 1, F.ceil(_clamp(F.col("_next"), 0, LAST_ADDRESS + 1))
-    )
-    resolved = CountryIndex.build(ranges).ranges.select(
-        "country", F.greatest(past_last - first, F.lit(0)).alias("addresses")
-    )
+    first = f"greatest(ceil({_clamped('_lower')}), 0)"
+    past_last = f"least(floor({_clamped('_upper')}) + 1, ceil({_clamped('_next')}))"
+    resolved = CountryIndex.build(ranges).ranges.selectExpr("country", f"greatest({past_last} - {first}, 0) AS addresses")
     return (
         listed.unionByName(resolved, allowMissingColumns=True)
         .groupBy("country")
@@ -110,12 +116,9 @@ def audit_ranges(ranges: DataFrame) -> DataFrame:
 
 def _with_numeric_bounds(ranges: DataFrame) -> DataFrame:
     typed = coerce_types(ranges, {LOWER_BOUND: "double", UPPER_BOUND: "double"})
-    return typed.select(F.col(LOWER_BOUND).alias("_lower"), F.col(UPPER_BOUND).alias("_upper"), "country")
-
-
-def _clamp(value: Column, least: int, greatest: int) -> Column:
-    return F.least(F.greatest(value, F.lit(least)), F.lit(greatest))
+    return typed.selectExpr(f"{LOWER_BOUND} AS _lower", f"{UPPER_BOUND} AS _upper", "country")
 
 
-def _block(address: Column) -> Column:
-    return F.floor(_clamp(address, -1, LAST_ADDRESS + 1) / BLOCK_WIDTH)
+def _clamped(address: str) -> str:
+    """An address, with everything below and everything above the IPv4 space drawn together just outside it."""
+    return f"least(greatest({address}, -1), {ADDRESSES})"

@@ -90,7 +90,7 @@ def approx_evaluate(predictions: DataFrame, by: Sequence[str], spread_by: str =
     scored = settled(predictions)
     cuts = scored.where("label = 1").groupBy(*by).agg(even_cuts("score", FRAUD_SCORE_BINS).alias("cuts"))
     with_cuts = join_lookup(scored, cuts, by, "left", spread_by=spread_by)
-    tally = _tally(with_slice(with_cuts, "bin", "score", F.col("cuts"), FRAUD_SCORE_BINS - 1), by, "bin")
+    tally = _tally(with_slice(with_cuts, "bin", "score", "cuts", FRAUD_SCORE_BINS - 1), by, "bin")
     from_top = Window.partitionBy(*by).orderBy(F.desc("bin"))
     flagged = {f"flagged_{kind}": F.sum(kind).over(from_top) for kind in ("frauds", "legit")}
     return _summarise(tally.withColumns(flagged), by)

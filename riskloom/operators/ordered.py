@@ -9,47 +9,48 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.sql_text import number_array
+from riskloom.functions.sql_text import array_literal, quoted
 from riskloom.workspace import materialize, task_slots
 
-_CELL = "_cell"
-_SLOT = "_slot"
-_SLICE = "_slice"
+# A table up to this size is not worth slicing.
+ONE_TASK_ROWS = 50_000
 
 
 def even_cuts(column: str, parts: int) -> Column:
     """An aggregate: distinct ascending values of ``column`` that cut the rows into about ``parts`` equal parts."""
-    shares = number_array([part / parts for part in range(1, parts)] or [0.0], "double")
-    return F.array_distinct(F.percentile_approx(column, shares, max(100, 4 * parts)))
+    shares = array_literal([part / parts for part in range(1, parts)] or [0.0], "double")
+    return F.expr(f"array_distinct(percentile_approx({quoted(column)}, {shares}, {max(100, 4 * parts)}))")
 
 
-def find_cuts(rows: DataFrame, column: str, parts: int | None = None) -> list:
-    """The :func:`even_cuts` of a numeric column, by default one part per task slot."""
-    return rows.agg(even_cuts(column, parts or task_slots(rows.sparkSession))).first()[0] or []
+def find_cuts(rows: DataFrame, column: str) -> list:
+    """Cuts of a numeric column that give one slice per task slot, or none for a small table."""
+    size, cuts = rows.agg(F.count("*"), even_cuts(column, task_slots(rows.sparkSession))).first()
+    return cuts if size > ONE_TASK_ROWS else []
 
 
-def with_slot(rows: DataFrame, name: str, value: str, cuts: Column, max_cuts: int) -> DataFrame:
-    """Add how many of the ascending ``cuts`` a value reaches, by a binary search unrolled into generated code."""
+def with_slot(rows: DataFrame, name: str, value: str, cuts: str, max_cuts: int) -> DataFrame:
+    """Add how many of the ascending ``cuts``, an SQL array, a value reaches.
+
+    This is a binary search with one projection per step, which keeps it inside generated code.
+    """
+    slot = quoted(name)
     rows = rows.withColumn(name, F.lit(0))
     for power in reversed(range(max_cuts.bit_length())):
         step = 1 << power
-        reached = F.get(cuts, F.col(name) + (step - 1)) <= F.col(value)
-        rows = rows.withColumn(name, F.col(name) + F.when(reached, step).otherwise(0))
+        rows = rows.withColumn(name, F.expr(f"{slot} + IF(get({cuts}, {slot} + {step - 1}) <= {quoted(value)}, {step}, 0)"))
     return rows
 
 
-def with_even_parts(rows: DataFrame, name: str, column: str, parts: int) -> DataFrame:
-    """Add a number below ``parts`` that cuts the rows into about equal runs of consecutive ``column`` values."""
-    cuts = find_cuts(rows, column, parts)[: parts - 1]
-    return with_slot(rows, name, column, number_array(cuts, dict(rows.dtypes)[column]), len(cuts))
+def with_slice(rows: DataFrame, name: str, value: str, cuts: str, max_cuts: int) -> DataFrame:
+    """Add a number that rises with the value: odd for a value equal to a cut, even for values between two cuts."""
+    on_cut = f"get({cuts}, {quoted(name)} - 1) = {quoted(value)}"
+    return with_slot(rows, name, value, cuts, max_cuts).withColumn(name, F.expr(f"2 * {quoted(name)} - IF({on_cut}, 1, 0)"))
 
 
-def with_slice(rows: DataFrame, name: str, value: str, cuts: Column, max_cuts: int) -> DataFrame:
-    """Add a number that rises with the value: odd for a value equal to a cut, even for values between two cuts."""
-    slot = F.col(_SLOT)
-    on_cut = F.get(cuts, slot - 1) == F.col(value)
-    slotted = with_slot(rows, _SLOT, value, cuts, max_cuts)
-    return slotted.withColumn(name, 2 * slot - F.when(on_cut, 1).otherwise(0)).drop(_SLOT)
+def with_even_parts(rows: DataFrame, name: str, column: str, parts: int) -> DataFrame:
+    """Add a number below ``parts`` that cuts the rows into about equal runs of consecutive ``column`` values."""
+    cuts = (rows.agg(even_cuts(column, parts)).first()[0] or [])[: parts - 1]
+    return with_slot(rows, name, column, array_literal(cuts, dict(rows.dtypes)[column]), len(cuts))
 
 
 def running_totals(
@@ -63,7 +64,7 @@ def running_totals(
     spread_by: str | None = None,
     cuts: Sequence | None = None,
 ) -> DataFrame:
-    """Add sums over the rows of the same group, relative to a numeric, non-null ``order`` column.
+    """Add sums of non-null columns over the rows of the same group, relative to a numeric, non-null ``order`` column.
 
     Each mapping goes from a new column to the column it sums: ``at_most`` over rows whose order value is at most this
     row's, ``at_least`` over those whose value is at least this row's, and ``overall`` over the whole group.
@@ -71,52 +72,44 @@ def running_totals(
     A very frequent order value is always among the cuts and so has a slice to itself. All rows there get the same
     totals, which lets ``spread_by`` deal them over many tasks. ``rows`` is read more than once.
     """
-    at_most, at_least, overall = at_most or {}, at_least or {}, overall or {}
+    directed = [(name, f"sum({quoted(column)})", "ASC") for name, column in (at_most or {}).items()]
+    directed += [(name, f"sum({quoted(column)})", "DESC") for name, column in (at_least or {}).items()]
+    whole = {name: f"sum({quoted(column)})" for name, column in (overall or {}).items()}
     cuts = find_cuts(rows, order) if cuts is None else cuts
-    sliced = with_slice(rows, _SLICE, order, number_array(cuts, dict(rows.dtypes)[order]), len(cuts))
-    lane = F.lit(0)
-    if spread_by:
-        lanes = F.lit(task_slots(rows.sparkSession))
-        lane = F.when(F.col(_SLICE) % 2 == 1, F.pmod(F.hash(spread_by), lanes)).otherwise(0)
-    # One struct as the key lets null group values match, and lets the window and the join share a shuffle.
-    cell = F.struct(F.struct(F.lit(0), *group).alias("group"), F.col(_SLICE).alias("slice"), lane.alias("lane"))
-    sliced = sliced.withColumn(_CELL, cell).drop(_SLICE)
-
-    summed = dict.fromkeys([*at_most.values(), *at_least.values(), *overall.values()])
-    cell_sums = sliced.groupBy(_CELL).agg(*[F.sum(column).alias(column) for column in summed])
-    same_group = Window.partitionBy(f"{_CELL}.group")
-    on_cut = F.col(f"{_CELL}.slice") % 2 == 1
-
-    carried = {name: F.sum(column).over(same_group) for name, column in overall.items()}
-    completed = {}
-    for direction, sums in ((F.asc, at_most), (F.desc, at_least)):
-        across = same_group.orderBy(direction(f"{_CELL}.slice"))
-        within = Window.partitionBy(_CELL).orderBy(direction(order))
-        for name, column in sums.items():
-            total = F.sum(column)
-            before_slice = total.over(across.rangeBetween(Window.unboundedPreceding, -1))
-            carried[name] = F.when(on_cut, total.over(across)).otherwise(before_slice)
-            completed[name] = F.zeroifnull(name) + F.zeroifnull(F.when(~on_cut, total.over(within)))
-
-    carry = cell_sums.select(_CELL, *[total.alias(name) for name, total in carried.items()])
-    return sliced.join(carry, _CELL).withColumns(completed).drop(_CELL)
+    sliced = with_slice(rows, "_slice", order, array_literal(cuts, dict(rows.dtypes)[order]), len(cuts))
+    lane = f"IF(_slice % 2 = 1, pmod(hash({quoted(spread_by)}), {task_slots(rows.sparkSession)}), 0)" if spread_by else "0"
+    sliced = _with_cell(sliced, group, lane)
+
+    within = {name: f"{total} OVER (PARTITION BY _cell ORDER BY {quoted(order)} {way})" for name, total, way in directed}
+    if not cuts:
+        within |= {name: f"{total} OVER (PARTITION BY _cell)" for name, total in whole.items()}
+        return sliced.withColumns({name: F.expr(total) for name, total in within.items()}).drop("_cell")
+
+    on_cut = "_cell.slice % 2 = 1"
+    carried = [f"sum({total}) OVER (PARTITION BY _cell.group) AS {quoted(name)}" for name, total in whole.items()]
+    for name, total, way in directed:
+        across = f"PARTITION BY _cell.group ORDER BY _cell.slice {way} RANGE BETWEEN UNBOUNDED PRECEDING AND"
+        through, before = (f"sum({total}) OVER ({across} {end})" for end in ("CURRENT ROW", "1 PRECEDING"))
+        carried.append(f"nvl(IF({on_cut}, {through}, {before}), 0) AS {quoted(name)}")
+    carry = sliced.groupBy("_cell").agg(*map(F.expr, carried))
+    completed = {name: F.expr(f"{quoted(name)} + IF({on_cut}, 0, {total})") for name, total in within.items()}
+    return sliced.join(carry, "_cell").withColumns(completed).drop("_cell")
 
 
 def number_rows(rows: DataFrame, name: str, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Number the rows of each group from 1 by ``order``, which must leave no ties."""
     # The slices are stored because Spark samples new range bounds each time the plan runs.
-    sliced = materialize(rows.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id()))
-    sliced = sliced.withColumn(_CELL, F.struct(F.struct(F.lit(0), *group).alias("group"), _SLICE))
-    earlier_slices = (
-        Window.partitionBy(f"{_CELL}.group").orderBy(f"{_CELL}.{_SLICE}").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    stored = materialize(rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
+    sliced = _with_cell(stored, group)
+    earlier_slices = "PARTITION BY _cell.group ORDER BY _cell.slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     # Only the first group of a slice can continue from the one before, so there is at most one offset per slice.
-    offsets = (
-        sliced.groupBy(_CELL)
-        .count()
-        .select(_CELL, F.sum("count").over(earlier_slices).alias(name))
-        .where(F.col(name).isNotNull())
-    )
-    within = F.row_number().over(Window.partitionBy(_CELL).orderBy(*order))
-    numbered = sliced.join(F.broadcast(offsets), _CELL, "left").withColumn(name, F.zeroifnull(name) + within)
-    return numbered.drop(_CELL, _SLICE)
+    offsets = sliced.groupBy("_cell").agg(F.expr(f"sum(count(*)) OVER ({earlier_slices}) AS _offset")).dropna()
+    within = F.row_number().over(Window.partitionBy("_cell").orderBy(*order))
+    numbered = sliced.join(F.broadcast(offsets), "_cell", "left").withColumn(name, F.zeroifnull("_offset") + within)
+    return numbered.drop("_cell", "_offset")
+
+
+def _with_cell(sliced: DataFrame, group: Sequence[str], lane: str = "0") -> DataFrame:
+    """One struct as the key lets null group values match, and lets a window and a join share their shuffle."""
+    members = ", ".join(["0", *map(quoted, group)])
+    return sliced.withColumn("_cell", F.expr(f"struct(struct({members}) AS group, _slice AS slice, {lane} AS lane)")).drop("_slice")

@@ -7,23 +7,50 @@ a small histogram. The result is a plain column expression: rows are never sorte
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from fractions import Fraction
-from itertools import accumulate, pairwise
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.draws import SEED, draw
 from riskloom.schemas import LABEL, ROW_ID
+from riskloom.workspace import materialize
 
 TEST_SHARE = 0.2
-# Each pass looks at 12 more bits of the draws; two passes settle thousands of rows and four a trillion.
-_PREFIX_SHIFTS = (52, 40, 28, 16, 4, 0)
+# Each pass looks at 8 more bits of the draws, among a 256th of the rows of the pass before.
+_PREFIX_BITS = 8
+# More rows than this are worth storing, so that the remaining passes need not scan the whole table.
+STORED_CANDIDATES = 100_000
 
 ClassSizes = Mapping[int, int]
 
 
+@dataclass(frozen=True)
+class _Search:
+    """The search for a ``position`` among those rows of a class that ``counts`` tallies by prefix of their draw."""
+
+    label: int
+    position: int
+    counts: Mapping[int, int]
+
+    def locate(self) -> tuple[int, int]:
+        """The prefix under which the position falls, and the position among the rows with that prefix."""
+        remainder = self.position
+        for prefix in sorted(self.counts):
+            if remainder < self.counts[prefix]:
+                return prefix, remainder
+            remainder -= self.counts[prefix]
+        raise RuntimeError("The rows changed while they were being sampled.")
+
+    def narrowed(self, prefix: int, position: int, finer: Mapping[int, Mapping[int, int]]) -> "_Search":
+        """The search continued under one prefix, given each class's counts by longer prefixes."""
+        counts = {longer: count for longer, count in finer[self.label].items() if longer >> _PREFIX_BITS == prefix}
+        return _Search(self.label, position, counts)
+
+
 class RandomOrder:
     """A seeded order of the rows within each class. The rows are read several times, so they should be stored."""
 
@@ -31,51 +58,48 @@ class RandomOrder:
         self._draw = draw(ROW_ID, purpose, seed)
         self._stratum = F.col(LABEL) if stratified else F.lit(0)
         self._draws = rows.select(self._stratum.alias("stratum"), self._draw.alias("draw"))
-        self._coarse = self._histograms(self._draws, _PREFIX_SHIFTS[0])
+        self._coarse = _prefix_counts(self._draws, 64 - _PREFIX_BITS)
         if None in self._coarse:
             raise ValueError("Rows without a class cannot be stratified.")
         self.sizes: ClassSizes = {label: sum(self._coarse[label].values()) for label in sorted(self._coarse)}
 
     def part(self, boundaries: Mapping[int, Sequence[int]]) -> Column:
         """How many of its class's ``boundaries``, which are positions in the order counted from 0, a row reaches."""
-        targets = [(label, position) for label, size in self.sizes.items() for position in boundaries[label] if position < size]
-        reached = [((self._stratum == label) & (self._draw >= cutoff)).cast("int") for label, cutoff in self._cutoffs(targets)]
-        return sum(reached, F.lit(0))
+        searches = [
+            _Search(label, position, self._coarse[label])
+            for label, size in self.sizes.items()
+            for position in boundaries[label]
+            if position < size
+        ]
+        reached = [(self._stratum == label) & (self._draw >= cutoff) for label, cutoff in self._cutoffs(searches)]
+        return sum((flag.cast("int") for flag in reached), F.lit(0))
 
     def among_first(self, quotas: ClassSizes) -> Column:
         """True for exactly the given number of rows of each class."""
         return self.part({label: [quota] for label, quota in quotas.items()}) == 0
 
-    def _cutoffs(self, targets: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:
-        """For each (class, position), a draw that exactly that many rows of the class lie below."""
-        cutoffs = []
-        searches = [(label, position, self._coarse[label]) for label, position in targets]
-        for shift, finer_shift in pairwise((*_PREFIX_SHIFTS, None)):
-            inside = []
-            for label, position, histogram in searches:
-                prefix, remainder = _find_position(histogram, position)
+    def _cutoffs(self, searches: Sequence[_Search]) -> Iterator[tuple[int, int]]:
+        """For each search, its class and a draw that exactly ``position`` rows of that class lie below."""
+        candidates, shift = self._draws, 64 - _PREFIX_BITS
+        while True:
+            unfinished = []
+            for search in searches:
+                prefix, remainder = search.locate()
                 if remainder:
-                    inside.append((label, remainder, prefix))
+                    unfinished.append((search, prefix, remainder))
                 else:
-                    cutoffs.append((label, prefix << shift))
-            if not inside:
-                break
-            if finer_shift is None:
+                    yield search.label, prefix << shift
+            if not unfinished:
+                return
+            if shift == 0:
                 raise ValueError(f"Exact sampling needs a unique {ROW_ID}.")
-            nearby = self._draws.where(F.shiftright("draw", shift).isin([prefix for _, _, prefix in inside]))
-            finer = self._histograms(nearby, finer_shift)
-            searches = [
-                (label, remainder, {fine: n for fine, n in finer[label].items() if fine >> (shift - finer_shift) == prefix})
-                for label, remainder, prefix in inside
-            ]
-        return cutoffs
-
-    @staticmethod
-    def _histograms(draws: DataFrame, shift: int) -> dict[int, dict[int, int]]:
-        histograms = defaultdict(dict)
-        for label, prefix, count in draws.groupBy("stratum", F.shiftright("draw", shift)).count().collect():
-            histograms[label][prefix] = count
-        return histograms
+
+            candidates = candidates.where(F.shiftright("draw", shift).isin([prefix for _, prefix, _ in unfinished]))
+            if sum(search.counts[prefix] for search, prefix, _ in unfinished) > STORED_CANDIDATES:
+                candidates = materialize(candidates)
+            shift -= _PREFIX_BITS
+            finer = _prefix_counts(candidates, shift)
+            searches = [search.narrowed(prefix, remainder, finer) for search, prefix, remainder in unfinished]
 
 
 def proportional_quotas(sizes: ClassSizes, total: int) -> dict[int, int]:
@@ -135,10 +159,9 @@ def exact_share(share: float) -> Fraction:
     return Fraction(str(share))
 
 
-def _find_position(histogram: Mapping[int, int], position: int) -> tuple[int, int]:
-    """The prefix under which a position falls, and the position among the rows with that prefix."""
-    for prefix in sorted(histogram):
-        if position < histogram[prefix]:
-            return prefix, position
-        position -= histogram[prefix]
-    raise RuntimeError("The rows changed while they were being sampled.")
+def _prefix_counts(draws: DataFrame, shift: int) -> dict[int, dict[int, int]]:
+    """Per class, the number of draws by what is left of them after dropping ``shift`` bits."""
+    counts = defaultdict(dict)
+    for label, prefix, count in draws.groupBy("stratum", F.shiftright("draw", shift)).count().collect():
+        counts[label][prefix] = count
+    return counts

@@ -15,8 +15,8 @@ from riskloom.functions.sql_text import quoted
 from riskloom.schemas import ROW_ID
 from riskloom.workspace import materialize, task_slots
 
-BROADCAST_BYTES = 64 * 2**20
-HOT_KEY_ROWS = 50_000
+BROADCAST_BYTES = 128 * 2**20
+HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 2_000
 SIGHTINGS_PER_HOT_KEY = 100
 
@@ -32,17 +32,17 @@ class HotKeys:
     lanes: int
 
     @property
-    def is_hot(self) -> Column:
-        """True in rows that carry one of these keys."""
-        return F.xxhash64(*self.columns).isin(*self.hashes)
+    def is_hot(self) -> str:
+        """SQL that is true in rows that carry one of these keys."""
+        return f"{_key_hash(self.columns)} IN ({', '.join(f'{value}L' for value in self.hashes)})"
 
     def lane(self, spread_by: str) -> Column:
         """The lane of a row: any for a hot key, 0 for the others."""
-        return F.when(self.is_hot, F.pmod(F.hash(spread_by), F.lit(self.lanes))).otherwise(0)
+        return F.expr(f"IF({self.is_hot}, pmod(hash({quoted(spread_by)}), {self.lanes}), 0)")
 
     def all_lanes(self) -> Column:
         """The array of lanes in which rows with this row's key can lie."""
-        return F.sequence(F.lit(0), F.when(self.is_hot, self.lanes - 1).otherwise(0))
+        return F.expr(f"sequence(0, IF({self.is_hot}, {self.lanes - 1}, 0))")
 
 
 def find_hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[HotKeys]:
@@ -52,14 +52,13 @@ def find_hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[HotKeys]:
         # A stream cannot be inspected ahead; the size of its batches bounds what one key can hold.
         return [HotKeys(tuple(columns), (), lanes) for columns in keys]
     share = min(1.0, SIGHTINGS_PER_HOT_KEY / HOT_KEY_ROWS)
-    hashes = F.array([F.xxhash64(*columns) for columns in keys])
     frequent = (
         rows.select(*{name for columns in keys for name in columns})
         .sample(share, SEED)
-        .select(F.posexplode(hashes).alias("key_no", "hash"))
+        .selectExpr(f"posexplode(array({', '.join(map(_key_hash, keys))})) AS (key_no, hash)")
         .groupBy("key_no", "hash")
         .count()
-        .where(F.col("count") > HOT_KEY_ROWS * share)
+        .where(f"count > {HOT_KEY_ROWS * share}")
         .orderBy(F.desc("count"))
         .take(MAX_HOT_KEYS)
     )
@@ -157,9 +156,13 @@ def salted_join(
     return _join_on(spread, repeated, [*keys, LANE], how, residual).drop(LANE)
 
 
+def _key_hash(columns: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(map(quoted, columns))})"
+
+
 def _join_on(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, residual: Column | None) -> DataFrame:
     renamed = {key: f"_lookup_{key}" for key in keys}
-    conditions = [F.col(key) == F.col(other) for key, other in renamed.items()]
+    conditions = [F.expr(f"{quoted(key)} = {quoted(other)}") for key, other in renamed.items()]
     if residual is not None:
         conditions.append(residual)
     return rows.join(lookup.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())

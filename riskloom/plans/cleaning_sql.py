@@ -1,6 +1,6 @@
 """The results of :mod:`riskloom.plans.cleaning` as DuckDB SQL."""
 
-from riskloom.plans.datasets_sql import WINNING_RANGES, located, nan_free
+from riskloom.plans.datasets_sql import WINNING_RANGES, located, nan_free, without_nan
 from riskloom.plans.ingest_sql import TYPED_FEED, number_cell
 from riskloom.schemas import LABEL, PURCHASE_VALUES
 
@@ -60,7 +60,7 @@ WITH listed AS (
     SELECT country, count(*) AS listed,
         count(*) FILTER (lo IS NULL OR hi IS NULL) AS missing_bound, count(*) FILTER (lo > hi) AS inverted
     FROM (
-        SELECT country, nullif(lower_bound_ip_address, 'NaN') AS lo, nullif(upper_bound_ip_address, 'NaN') AS hi
+        SELECT country, {without_nan("lower_bound_ip_address")} AS lo, {without_nan("upper_bound_ip_address")} AS hi
         FROM ip_ranges
     )
     GROUP BY country

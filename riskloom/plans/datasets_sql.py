@@ -3,9 +3,14 @@
 from riskloom.schemas import CARD_VALUES, PURCHASE_MODEL_ROWS, PURCHASE_VALUES, ColumnTypes
 
 
+def without_nan(name: str) -> str:
+    """A double with NaN turned into null."""
+    return f"if(isnan({name}), NULL, {name})"
+
+
 def nan_free(types: ColumnTypes) -> str:
     """A select list of the columns, with NaN turned into null."""
-    return ", ".join(f"nullif({name}, 'NaN') AS {name}" if kind == "double" else name for name, kind in types.items())
+    return ", ".join(f"{without_nan(name)} AS {name}" if kind == "double" else name for name, kind in types.items())
 
 
 def cleaned(source: str, types: ColumnTypes) -> str:

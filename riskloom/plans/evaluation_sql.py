@@ -1,6 +1,9 @@
 """The exact results of :mod:`riskloom.plans.evaluation` as DuckDB SQL."""
 
-_SETTLED = "(SELECT * REPLACE (coalesce(nullif(score, 'NaN'), prediction) AS score) FROM score_log WHERE label IS NOT NULL)"
+from riskloom.plans.datasets_sql import without_nan
+
+_SETTLED = f"""(
+SELECT * REPLACE (coalesce({without_nan("score")}, prediction) AS score) FROM score_log WHERE label IS NOT NULL)"""
 
 _OUTCOME_COUNTS = """
     count(*) FILTER (label = 1 AND prediction = 1) AS tp, count(*) FILTER (label = 0 AND prediction = 1) AS fp,
@@ -60,9 +63,9 @@ FROM (
 )
 GROUP BY model_name, metric"""
 
-OUTCOME_ROWS = """
+OUTCOME_ROWS = f"""
 SELECT score_id, model_name, CASE WHEN label = 0 THEN 'fp' WHEN prediction = 1 THEN 'tp' ELSE 'fn' END AS outcome,
-    row_id, nullif(score, 'NaN') AS score, user_id, device_id, nullif(purchase_value, 'NaN') AS purchase_value
+    row_id, {without_nan("score")} AS score, user_id, device_id, {without_nan("purchase_value")} AS purchase_value
 FROM score_log LEFT JOIN purchases USING (row_id)
 WHERE label + prediction > 0"""
 

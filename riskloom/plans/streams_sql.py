@@ -1,6 +1,6 @@
 """The final tables of :mod:`riskloom.plans.streams` as DuckDB SQL over the whole input."""
 
-from riskloom.plans.datasets_sql import located, seconds_between
+from riskloom.plans.datasets_sql import located, seconds_between, without_nan
 from riskloom.plans.deployed_sql import CARD_SCORES_WITH_REPEATS
 from riskloom.plans.evaluation_sql import metrics_of
 from riskloom.plans.ingest_sql import CLEAN_FEED
@@ -30,7 +30,7 @@ GROUP BY device_id, run_no HAVING n >= 5"""
 
 STREAM_COUNTRY_DAILY_RATES = f"""
 SELECT purchase_time::DATE AS purchase_day, country, count(*) AS n, count(*) FILTER (class = 1) AS frauds,
-    avg(class) AS fraud_rate, coalesce(sum(nullif(purchase_value, 'NaN')), 0) AS total_value
+    avg(class) AS fraud_rate, coalesce(sum({without_nan("purchase_value")}), 0) AS total_value
 FROM ({located("purchases")}) WHERE purchase_time IS NOT NULL GROUP BY ALL"""
 
 STREAM_CARD_SCORING = f"SELECT row_id, score, prediction FROM ({CARD_SCORES_WITH_REPEATS})"

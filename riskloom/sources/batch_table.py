@@ -9,12 +9,14 @@ import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.sql_text import quoted
+from riskloom.functions.times import day_number
 from riskloom.schemas import ColumnTypes, ddl
 from riskloom.sources import files
-from riskloom.sources.tables import local_table
+from riskloom.sources.tables import local_table, write_table
 
 BATCHES_PER_COMPACTION_CHECK = 20
 
@@ -41,15 +43,19 @@ class BatchTable:
         ``only`` picks rows, and may add columns, ahead of the search for each key's latest version, which saves
         shuffling the other rows. It may look only at columns that never change for a key.
         """
-        stored_types = {**self.types, **_VERSION}
-        paths = [f"{self.root}/{name}" for name in self._live_folders(before)]
-        rows = self.spark.read.schema(ddl(stored_types)).parquet(*paths) if paths else local_table(self.spark, [], stored_types)
+        rows = self.versions(before)
         rows = only(rows) if only else rows
-        if self.key and paths:
-            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_batch"), "_removed"))
-            rows = rows.withColumn("_age", age).where("_age = 1")
+        if self.key:
+            age = f"row_number() OVER (PARTITION BY {', '.join(map(quoted, self.key))} ORDER BY _batch DESC, _removed)"
+            rows = rows.withColumn("_age", F.expr(age)).where("_age = 1")
         return rows.where("NOT _removed").drop("_age", *_VERSION)
 
+    def versions(self, before: int | None = None) -> DataFrame:
+        """All stored rows, replaced ones included. Reading them needs no shuffle."""
+        types = {**self.types, **_VERSION}
+        paths = [f"{self.root}/{name}" for name in self._live_folders(before)]
+        return self.spark.read.schema(ddl(types)).parquet(*paths) if paths else local_table(self.spark, [], types)
+
     def commit(self, batch_no: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Store a batch, unless it is stored already. The keys in ``removed`` go, except where ``rows`` has them."""
         folder = f"{self.root}/{batch_no:010d}-changes"
@@ -91,11 +97,20 @@ class BatchTable:
         return sum(changes) > base
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select([F.col(name).cast(kind) for name, kind in self.types.items()])
+        return rows.selectExpr(*[f"CAST({quoted(name)} AS {kind})" for name, kind in self.types.items()])
 
     def _write(self, rows: DataFrame, batch_no: int, folder: str) -> None:
         rows = rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows
-        rows.withColumn("_batch", F.lit(batch_no).cast("bigint")).write.mode("overwrite").parquet(folder)
+        write_table(rows.withColumn("_batch", F.expr(f"{batch_no}L")), folder)
+
+
+def on_days_of(batch: DataFrame, time: str, day: str) -> Column:
+    """A filter that keeps the stored rows whose ``day`` number occurs among a batch's times, for the scan to skip by.
+
+    The list of days is bounded by the calendar, however large the batch.
+    """
+    days = batch.select(day_number(F.col(time))).dropna().distinct().collect()
+    return F.expr(f"{quoted(day)} IN ({', '.join(str(number) for (number,) in days) or 'NULL'})")
 
 
 def _batch_no(folder_name: str) -> int:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions import cells
 from riskloom.schemas import ColumnTypes
+from riskloom.sources.files import require_replaceable
 from riskloom.sources.tables import require_columns
 from riskloom.workspace import in_parallel
 
@@ -16,6 +17,7 @@ DIALECT = {
     "header": True,
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -27,6 +29,7 @@ ROWS_PER_FILE = 1_000_000
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Store ``rows`` as CSV files in place of earlier ones. NaN is written as an empty cell."""
+    require_replaceable(rows.sparkSession, path)
     spelled = {name: cells.nan_to_null(name) for name, kind in rows.dtypes if kind == "double"}
     spelled |= {name: F.col(name).cast("string") for name, kind in rows.dtypes if kind == "timestamp_ntz"}
     rows.withColumns(spelled).write.mode("overwrite").options(maxRecordsPerFile=ROWS_PER_FILE, **DIALECT).csv(path)

@@ -1,9 +1,14 @@
 """Folder checks through Hadoop's file system client, so that local, HDFS and object-store paths all work."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
+_WRITTEN_BY_SPARK = re.compile(r"part-\d+.*|_SUCCESS|_temporary|\.spark-staging-.*|\..*\.crc")
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -29,6 +34,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def require_replaceable(spark: SparkSession, folder: str, own_names: Sequence[str] = ()) -> None:
+    """Refuse to overwrite a folder that holds anything but the files of an earlier Spark write, or ``own_names``."""
+    for name in child_names(spark, folder):
+        if name not in own_names and not _WRITTEN_BY_SPARK.fullmatch(name):
+            raise FileExistsError(f"{folder} is not replaced, as it holds {name}, which no earlier run wrote.")
+
+
 def stored_bytes(spark: SparkSession, folder: str) -> int:
     """The total size of the files under ``folder``."""
     file_system, location = _locate(spark, folder)

@@ -46,9 +46,13 @@ class RawFolder:
         """The typed rows of a data set, and the records that could not be read."""
         return screen_records(self.records(dataset, path), LAYOUTS[dataset].types, strict)
 
+    def table(self, dataset: str, path: str | None = None) -> DataFrame:
+        """Just the typed rows of a data set: its ``row_id`` and its declared columns."""
+        return self.load(dataset, path).accepted.drop("file_name")
+
     def tables(self) -> dict[str, DataFrame]:
-        """The typed rows of all three data sets."""
-        return {dataset: self.load(dataset).accepted.drop("file_name") for dataset in LAYOUTS}
+        """All three data sets by name."""
+        return {dataset: self.table(dataset) for dataset in LAYOUTS}
 
     def check(self) -> DataFrame:
         """Compare every file that has lines with the layout of its data set."""

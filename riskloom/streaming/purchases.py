@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.times import day_number
-from riskloom.operators.cleaning import clean_purchases
+from riskloom.operators.cleaning import clean_rows
 from riskloom.operators.coercion import QUARANTINE, screen_records
 from riskloom.operators.geo import CountryIndex
 from riskloom.schemas import LOCATION, PURCHASE_FEED, PURCHASE_VALUES
+from riskloom.sources.batch_table import on_days_of
 from riskloom.streaming.job import StreamJob
 from riskloom.workspace import in_parallel
 
-MAX_LISTED_DAYS = 100
-
 
 class CleanPurchases(StreamJob):
     """Stores each distinct complete purchase once, however far apart its repeats arrive.
@@ -36,11 +35,10 @@ class CleanPurchases(StreamJob):
         records = screen_records(batch, PURCHASE_VALUES)
 
         def store_new() -> None:
-            typed = records.accepted.drop("file_name").withColumn("day", day_number(F.col("purchase_time")))
-            days = typed.agg(F.collect_set("day")).first()[0]
-            same_days = F.col("day").isin(days) if len(days) <= MAX_LISTED_DAYS else F.col("day").between(min(days), max(days))
-            seen = self.purchases.read(before=batch_no).where(same_days)
-            self.purchases.commit(batch_no, clean_purchases(typed, self._countries).join(seen, list(PURCHASE_VALUES), "left_anti"))
+            clean = clean_rows(records.accepted.drop("file_name"))
+            seen = self.purchases.read(before=batch_no).where(on_days_of(records.accepted, "purchase_time", "day"))
+            new = self._countries.locate(clean.join(seen, list(PURCHASE_VALUES), "left_anti"))
+            self.purchases.commit(batch_no, new.withColumn("day", day_number(F.col("purchase_time"))))
 
         in_parallel(self.spark, [store_new, lambda: self.quarantine.commit(batch_no, records.quarantined)])
 
