@@ -54,6 +54,6 @@ def month_label(time: Column) -> Column:
 
 
 def per_day(count: Column, first: Column, last: Column) -> Column:
-    """``count`` divided by the fractional days from ``first`` to ``last``, taken as at least one; null without times."""
+    """``count`` over the fractional days from ``first`` to ``last``, taken as at least one; null without times."""
     days = micros_between(first, last) / DAY
     return F.when(days.isNotNull(), count / F.greatest(days, F.lit(1.0)))

@@ -81,7 +81,9 @@ def derive_model_rows(raw: RawFolder, dataset: str) -> DataFrame:
     return clean_rows(raw.table("cards"))
 
 
-def _quarantine_and_report(processed: ProcessedFolder, dataset: str, source: str, records: Screened) -> PreparationReport:
+def _quarantine_and_report(
+    processed: ProcessedFolder, dataset: str, source: str, records: Screened
+) -> PreparationReport:
     accepted, rejected, classes = in_parallel(
         processed.spark,
         [

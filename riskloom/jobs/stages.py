@@ -71,7 +71,9 @@ class StagedRun:
             receipt = self._valid_receipt(stage, input_run_id)
             if stage in stages:
                 if input_run_id is None:
-                    raise FileNotFoundError(f"Stage {stage!r} needs a finished {STAGES[position - 1]!r} in {self.work_dir}.")
+                    raise FileNotFoundError(
+                        f"Stage {stage!r} needs a finished {STAGES[position - 1]!r} in {self.work_dir}."
+                    )
                 reused = receipt is not None and not redo
                 if not reused:
                     if files.exists(self.spark, self._receipt_path(stage)):

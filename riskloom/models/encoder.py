@@ -115,14 +115,21 @@ class Encoder:
         """The matrix in sparse form: per ``row_id``, all numeric features and the indicators that are 1."""
         require_columns(rows, self.columns, "The input of the model")
         indicators = self._of_kind(CATEGORICAL)
-        cells = [f"struct({number} AS feature_no, {feature.sql} AS feature_value)" for number, feature in self._of_kind(NUMERIC).items()]
+        cells = [
+            f"struct({number} AS feature_no, {feature.sql} AS feature_value)"
+            for number, feature in self._of_kind(NUMERIC).items()
+        ]
         for position, column in enumerate(dict.fromkeys(feature.column for feature in indicators.values())):
             known = [(feature.category, number) for number, feature in indicators.items() if feature.column == column]
             vocabulary = local_table(rows.sparkSession, known, {"_category": "string", f"_number_{position}": "int"})
-            rows = rows.join(F.broadcast(vocabulary), F.expr(f"{_category(column)} <=> _category"), "left").drop("_category")
+            rows = rows.join(
+                F.broadcast(vocabulary), F.expr(f"{_category(column)} <=> _category"), "left"
+            ).drop("_category")
             cells.append(f"struct(_number_{position} AS feature_no, 1D AS feature_value)")
         listed = rows.selectExpr(ROW_ID, f"inline(array({', '.join(cells)}))").where("feature_no IS NOT NULL")
-        return listed.select(ROW_ID, "feature_no", self.name_of("feature_no").alias("feature"), "feature_value").dropna()
+        return (
+            listed.select(ROW_ID, "feature_no", self.name_of("feature_no").alias("feature"), "feature_value").dropna()
+        )
 
     def _of_kind(self, kind: str) -> dict[int, Feature]:
         return {number: feature for number, feature in enumerate(self.features) if feature.kind == kind}
@@ -158,7 +165,9 @@ def _fit_numbers(rows: DataFrame, columns: Sequence[str], scaler: str) -> list[F
     center, spread = SCALERS[scaler]
     # One aggregate over a long table, as Spark generates no code for more than a hundred side by side.
     fitted = dict(
-        rows.selectExpr(f"posexplode(array({', '.join(f'DOUBLE({quoted(name)})' for name in columns)})) AS (position, x)")
+        rows.selectExpr(
+            f"posexplode(array({', '.join(f'DOUBLE({quoted(name)})' for name in columns)})) AS (position, x)"
+        )
         .where("x IS NOT NULL AND NOT isnan(x)")
         .groupBy("position")
         .agg(F.expr(f"IF(min(x) < max(x), array({center}, {spread}), array(min(x), 1D))"))
@@ -177,7 +186,12 @@ def _fit_indicators(rows: DataFrame, columns: Sequence[str]) -> list[Feature]:
     seen = collect_bounded(values.distinct(), MAX_FEATURES, "categories")
     seen.sort(key=lambda row: (row.position, row.category is None, row.category))
     return [
-        Feature(f"cat__{columns[position]}_{'nan' if category is None else category}", CATEGORICAL, columns[position], category)
+        Feature(
+            f"cat__{columns[position]}_{'nan' if category is None else category}",
+            CATEGORICAL,
+            columns[position],
+            category,
+        )
         for position, category in seen
     ]
 
@@ -196,7 +210,9 @@ def _array_sql(features: Sequence[Feature]) -> str:
             in_run.clear()
         runs[-1].append(feature)
         in_run.add(feature.category)
-    parts = [f"array({', '.join(f.sql for f in run)})" if run[0].kind == NUMERIC else _indicator_sql(run) for run in runs]
+    parts = [
+        f"array({', '.join(f.sql for f in run)})" if run[0].kind == NUMERIC else _indicator_sql(run) for run in runs
+    ]
     return f"concat({', '.join(parts)})" if parts else "CAST(array() AS ARRAY<DOUBLE>)"
 
 

@@ -18,7 +18,7 @@ DEPLOYED_TABLES = ("model_inputs", "model_nodes")
 
 @dataclass(frozen=True)
 class ModelFolder:
-    """Holds each data set's trained candidates, and the tables ``model_inputs`` and ``model_nodes`` of deployed trees."""
+    """Holds each data set's trained candidates, and the deployed trees in the ``DEPLOYED_TABLES``."""
 
     spark: SparkSession
     root: str

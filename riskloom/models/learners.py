@@ -19,6 +19,8 @@ FRAUD_THRESHOLD = 0.5
 # Fitting makes hundreds of passes, each with a fixed cost per task, so partitions should be neither tiny nor huge.
 LEAST_PARTITION_CELLS = 750_000
 MOST_PARTITION_CELLS = 16_000_000
+# Every task carries the trees since the last checkpoint, so a short interval keeps tasks light.
+TREES_PER_CHECKPOINT = 4
 
 _MLLIB_COLUMNS = {
     "featuresCol": "_vector",
@@ -53,7 +55,9 @@ class Logistic:
     def estimator(self, counts: ClassCounts) -> Estimator:
         # MLlib averages the loss, and by default penalises coefficients on a scale of its own.
         penalty = 1 / (self.loss_weight * counts.total)
-        return LogisticRegression(regParam=penalty, standardization=False, maxIter=self.max_iterations, tol=self.tolerance)
+        return LogisticRegression(
+            regParam=penalty, standardization=False, maxIter=self.max_iterations, tol=self.tolerance
+        )
 
     def class_weights(self, counts: ClassCounts) -> tuple[float, float]:
         return counts.total / (2 * counts.legit), counts.total / (2 * counts.frauds)
@@ -68,6 +72,7 @@ class BoostedTrees:
     learning_rate: float = 0.1
     row_share: float = 0.8
     feature_share: float = 0.8
+    min_leaf_rows: int = 10
     bins: int = 64
     seed: int = SEED
 
@@ -78,7 +83,9 @@ class BoostedTrees:
             stepSize=self.learning_rate,
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.feature_share)),
+            minInstancesPerNode=self.min_leaf_rows,
             maxBins=self.bins,
+            checkpointInterval=TREES_PER_CHECKPOINT,
             seed=self.seed,
         )
 
@@ -148,5 +155,7 @@ def score_encoded(classifier: Model, encoded: DataFrame) -> DataFrame:
     """Add ``score`` and ``prediction``. A classifier without probabilities scores with its verdict."""
     verdicts = classifier.transform(encoded.withColumn("_vector", array_to_vector(FEATURES)))
     score = vector_to_array("_probability")[1] if "_probability" in verdicts.columns else F.col("_verdict")
-    scored = verdicts.withColumn("score", score).withColumn("prediction", (F.col("score") > FRAUD_THRESHOLD).cast("int"))
+    scored = (
+        verdicts.withColumn("score", score).withColumn("prediction", (F.col("score") > FRAUD_THRESHOLD).cast("int"))
+    )
     return scored.drop("_vector", "_verdict", "_raw", "_probability")

@@ -46,17 +46,18 @@ class RiskModel:
             ],
         )
         (classifier,) = stages
-        if classifier.numFeatures != len(encoder.features):
-            raise ValueError(
-                f"The model at {folder} expects {classifier.numFeatures} features, but its encoder makes {len(encoder.features)}."
-            )
+        expected, made = classifier.numFeatures, len(encoder.features)
+        if expected != made:
+            raise ValueError(f"The model at {folder} expects {expected} features, but its encoder makes {made}.")
         return cls(encoder, classifier)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the classifier, the encoder and the feature names, in place of an earlier save."""
         require_replaceable(spark, f"{folder}/classifier", own_names=("metadata", "stages"))
         writer = PipelineModel([self.classifier]).write().overwrite()
-        in_parallel(spark, [lambda: self.encoder.save(spark, f"{folder}/encoder"), lambda: writer.save(f"{folder}/classifier")])
+        in_parallel(
+            spark, [lambda: self.encoder.save(spark, f"{folder}/encoder"), lambda: writer.save(f"{folder}/classifier")]
+        )
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the fraud probability ``score`` and the ``prediction``, 1 above one half."""
@@ -74,7 +75,9 @@ class RiskModel:
         return importance_table(spark, self.encoder.names, self.classifier.featureImportances.toArray().tolist(), top)
 
 
-def importance_table(spark: SparkSession, names: Sequence[str], shares: Sequence[float], top: int | None = None) -> DataFrame:
+def importance_table(
+    spark: SparkSession, names: Sequence[str], shares: Sequence[float], top: int | None = None
+) -> DataFrame:
     """The ``top`` features, or all, with ``importance`` and ``importance_rank``; ties go to the earlier feature."""
     ordered = sorted(zip(names, shares, strict=True), key=lambda pair: -pair[1])[:top]
     records = [(name, share, rank) for rank, (name, share) in enumerate(ordered, start=1)]

@@ -34,7 +34,10 @@ class TreeModel:
         """Restore a model from its ``ENCODER_TABLE`` and ``TREE_TABLE`` rows; stop if they do not fit together."""
         encoder, node_rows = in_parallel(
             nodes.sparkSession,
-            [lambda: Encoder.from_table(inputs), lambda: collect_bounded(nodes.select(*TREE_TABLE), MAX_NODES, "tree nodes")],
+            [
+                lambda: Encoder.from_table(inputs),
+                lambda: collect_bounded(nodes.select(*TREE_TABLE), MAX_NODES, "tree nodes"),
+            ],
         )
         numbers = {name: number for number, name in enumerate(encoder.names)}
         if len(numbers) < len(encoder.features):
@@ -61,7 +64,9 @@ class TreeModel:
         path = f"{scratch_folder(spark, 'trees')}/model"
         model.classifier.save(path)
         saved = defaultdict(dict)
-        for row in collect_bounded(spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*"), MAX_NODES, "tree nodes"):
+        for row in collect_bounded(
+            spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*"), MAX_NODES, "tree nodes"
+        ):
             saved[row.treeID][row.id] = row
         weights = model.classifier.treeWeights
         return cls(model.encoder, tuple(dict(_convert(saved[number], weight)) for number, weight in enumerate(weights)))
@@ -120,7 +125,9 @@ class TreeModel:
         return results.selectExpr("*", "_results.*", *verdict).drop("_results")
 
 
-def _convert(saved: Mapping[int, Row], weight: float, saved_id: int = 0, number: int = ROOT) -> Iterator[tuple[int, Node]]:
+def _convert(
+    saved: Mapping[int, Row], weight: float, saved_id: int = 0, number: int = ROOT
+) -> Iterator[tuple[int, Node]]:
     """Renumber an MLlib tree. MLlib's sum of leaves is half the log-odds, and a value on a threshold goes left."""
     row = saved[saved_id]
     if row.leftChild < 0:

@@ -34,7 +34,11 @@ def rank_account_anomalies(purchases: DataFrame, min_history: int = 3, min_age_d
     time = F.col("purchase_time")
     events = materialize(
         purchases.select(
-            "user_id", month_start(time).alias("review_month"), time.cast("date").alias("day"), price.alias("price"), *HABITS.values()
+            "user_id",
+            month_start(time).alias("review_month"),
+            time.cast("date").alias("day"),
+            price.alias("price"),
+            *HABITS.values(),
         )
     )
     spending = _spending_against_history(events).where(
@@ -43,7 +47,11 @@ def rank_account_anomalies(purchases: DataFrame, min_history: int = 3, min_age_d
     reviewed = spending.join(_new_habit_counts(events), ["user_id", "review_month"], "left").withColumns(
         {figure: F.zeroifnull(figure) / F.col("recent_n") for figure in HABITS}
     )
-    departures = [*map(F.col, HABITS), F.expr("abs(price_shift) / (abs(price_shift) + 2)"), F.expr("greatest(1 - 1 / pace_ratio, 0)")]
+    departures = [
+        *map(F.col, HABITS),
+        F.expr("abs(price_shift) / (abs(price_shift) + 2)"),
+        F.expr("greatest(1 - 1 / pace_ratio, 0)"),
+    ]
     scored = reviewed.select(
         "review_month",
         "user_id",

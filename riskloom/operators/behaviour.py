@@ -55,7 +55,10 @@ def busy_device_purchases(purchases: DataFrame, min_count: int = 5, hours: int =
     shown = [ROW_ID, "device_id", "user_id", "purchase_time"]
     events = materialize(
         purchases.select(
-            *shown, "purchase_value", period_number(micros, span).alias("period"), F.pmod(micros, F.lit(span)).alias("offset")
+            *shown,
+            "purchase_value",
+            period_number(micros, span).alias("period"),
+            F.pmod(micros, F.lit(span)).alias("offset"),
         )
     )
     echoed = events.withColumn("echo", F.explode(F.array(F.lit(0), F.lit(1)))).selectExpr(
@@ -114,7 +117,9 @@ def dormant_bursts(purchases: DataFrame, silent_days: int = 60, min_purchases: i
     if silent_days < 1:
         raise ValueError("A silence lasts at least one day.")
     time = F.col("purchase_time")
-    events = materialize(purchases.select(ROW_ID, "user_id", time, "purchase_value", LABEL, day_number(time).alias("day")))
+    events = materialize(
+        purchases.select(ROW_ID, "user_id", time, "purchase_value", LABEL, day_number(time).alias("day"))
+    )
     previous_time = F.lag("last_time").over(Window.partitionBy("user_id").orderBy("day"))
     wakes = (
         events.groupBy("user_id", "day")

@@ -22,7 +22,9 @@ UNKNOWN_TEXT = "Unknown"
 
 def nans_to_nulls(rows: DataFrame) -> DataFrame:
     """Make null the only missing value."""
-    return rows.withColumns({name: cells.nan_to_null(name) for name, kind in rows.dtypes if kind in ("float", "double")})
+    return rows.withColumns(
+        {name: cells.nan_to_null(name) for name, kind in rows.dtypes if kind in ("float", "double")}
+    )
 
 
 def count_nulls(columns: Sequence[str]) -> Column:

@@ -40,7 +40,9 @@ def coerce_types(rows: DataFrame, types: ColumnTypes) -> DataFrame:
     Missing and unreadable cells become null, as does a label that is not 0 or 1.
     """
     present = dict(rows.dtypes)
-    return rows.withColumns({name: _typed(name, present[name], kind) for name, kind in types.items() if name in present})
+    return rows.withColumns(
+        {name: _typed(name, present[name], kind) for name, kind in types.items() if name in present}
+    )
 
 
 def screen_records(records: DataFrame, types: ColumnTypes, strict: bool = False) -> Screened:

@@ -103,7 +103,9 @@ def audit_ranges(ranges: DataFrame) -> DataFrame:
     )
     first = f"greatest(ceil({_clamped('_lower')}), 0)"
     past_last = f"least(floor({_clamped('_upper')}) + 1, ceil({_clamped('_next')}))"
-    resolved = CountryIndex.build(ranges).ranges.selectExpr("country", f"greatest({past_last} - {first}, 0) AS addresses")
+    resolved = (
+        CountryIndex.build(ranges).ranges.selectExpr("country", f"greatest({past_last} - {first}, 0) AS addresses")
+    )
     return (
         listed.unionByName(resolved, allowMissingColumns=True)
         .groupBy("country")

@@ -1,4 +1,4 @@
-"""Quality of fraud predictions, for any grouping (model, fold, month) of rows with ``label``, ``prediction``, ``score``.
+"""Quality of predictions (``label``, ``prediction``, ``score``) within any grouping, such as model, fold or month.
 
 Curve areas are exact. Scores are tallied first, and the counts above each threshold come from distributed running
 totals, so no group is ever sorted in one task.
@@ -118,7 +118,7 @@ def with_selection(comparison: DataFrame, name: str = "model_name") -> DataFrame
 
 
 def summarise_folds(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group and one of the ``FOLD_METRICS``: its defined values in ``fold`` order, their mean and population std."""
+    """Per group and ``FOLD_METRICS`` entry: the defined values in ``fold`` order, their mean and population std."""
     per_fold = evaluate(predictions, [*by, "fold"]).unpivot([*by, "fold", "n"], list(FOLD_METRICS), "metric", "value")
     defined = F.when(F.col("value").isNotNull(), F.struct("fold", "value"))
     return per_fold.groupBy(*by, "metric").agg(

@@ -37,14 +37,18 @@ def with_slot(rows: DataFrame, name: str, value: str, cuts: str, max_cuts: int)
     rows = rows.withColumn(name, F.lit(0))
     for power in reversed(range(max_cuts.bit_length())):
         step = 1 << power
-        rows = rows.withColumn(name, F.expr(f"{slot} + IF(get({cuts}, {slot} + {step - 1}) <= {quoted(value)}, {step}, 0)"))
+        rows = rows.withColumn(
+            name, F.expr(f"{slot} + IF(get({cuts}, {slot} + {step - 1}) <= {quoted(value)}, {step}, 0)")
+        )
     return rows
 
 
 def with_slice(rows: DataFrame, name: str, value: str, cuts: str, max_cuts: int) -> DataFrame:
     """Add a number that rises with the value: odd for a value equal to a cut, even for values between two cuts."""
     on_cut = f"get({cuts}, {quoted(name)} - 1) = {quoted(value)}"
-    return with_slot(rows, name, value, cuts, max_cuts).withColumn(name, F.expr(f"2 * {quoted(name)} - IF({on_cut}, 1, 0)"))
+    return with_slot(rows, name, value, cuts, max_cuts).withColumn(
+        name, F.expr(f"2 * {quoted(name)} - IF({on_cut}, 1, 0)")
+    )
 
 
 def with_even_parts(rows: DataFrame, name: str, column: str, parts: int) -> DataFrame:
@@ -77,10 +81,14 @@ def running_totals(
     whole = {name: f"sum({quoted(column)})" for name, column in (overall or {}).items()}
     cuts = find_cuts(rows, order) if cuts is None else cuts
     sliced = with_slice(rows, "_slice", order, array_literal(cuts, dict(rows.dtypes)[order]), len(cuts))
-    lane = f"IF(_slice % 2 = 1, pmod(hash({quoted(spread_by)}), {task_slots(rows.sparkSession)}), 0)" if spread_by else "0"
+    lane = (
+        f"IF(_slice % 2 = 1, pmod(hash({quoted(spread_by)}), {task_slots(rows.sparkSession)}), 0)" if spread_by else "0"
+    )
     sliced = _with_cell(sliced, group, lane)
 
-    within = {name: f"{total} OVER (PARTITION BY _cell ORDER BY {quoted(order)} {way})" for name, total, way in directed}
+    within = {
+        name: f"{total} OVER (PARTITION BY _cell ORDER BY {quoted(order)} {way})" for name, total, way in directed
+    }
     if not cuts:
         within |= {name: f"{total} OVER (PARTITION BY _cell)" for name, total in whole.items()}
         return sliced.withColumns({name: F.expr(total) for name, total in within.items()}).drop("_cell")
@@ -112,4 +120,6 @@ def number_rows(rows: DataFrame, name: str, group: Sequence[str], order: Sequenc
 def _with_cell(sliced: DataFrame, group: Sequence[str], lane: str = "0") -> DataFrame:
     """One struct as the key lets null group values match, and lets a window and a join share their shuffle."""
     members = ", ".join(["0", *map(quoted, group)])
-    return sliced.withColumn("_cell", F.expr(f"struct(struct({members}) AS group, _slice AS slice, {lane} AS lane)")).drop("_slice")
+    return sliced.withColumn(
+        "_cell", F.expr(f"struct(struct({members}) AS group, _slice AS slice, {lane} AS lane)")
+    ).drop("_slice")

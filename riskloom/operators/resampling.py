@@ -93,7 +93,9 @@ class Resampler:
 
     def oversample(self, ratio: float = 1.0) -> DataFrame:
         """All training rows unchanged, plus the :meth:`synthetic_rows` under random ids."""
-        added = self.synthetic_rows(ratio).select(draw("sample_no", "synthetic id", self._seed).alias(ROW_ID), LABEL, FEATURES)
+        added = self.synthetic_rows(ratio).select(
+            draw("sample_no", "synthetic id", self._seed).alias(ROW_ID), LABEL, FEATURES
+        )
         return self.training.unionByName(added, allowMissingColumns=True)
 
     def synthetic_rows(self, ratio: float = 1.0) -> DataFrame:
@@ -103,8 +105,9 @@ class Resampler:
         """
         counts, spark = self.counts, self.training.sparkSession
         if counts.smaller <= self._neighbours:
+            least = self._neighbours + 1
             raise ValueError(
-                f"Oversampling needs at least {self._neighbours + 1} rows of the rare class, but there are {counts.smaller}."
+                f"Oversampling needs at least {least} rows of the rare class, but there are {counts.smaller}."
             )
         wanted = max(0, math.floor(exact_share(ratio) * counts.larger) - counts.smaller)
         segment_count = counts.smaller * self._neighbours
@@ -114,9 +117,14 @@ class Resampler:
             fraction_draw("id", "fraction", self._seed).alias("fraction"),
         )
         segment_bytes = segment_count * 2 * self._point_bytes
-        between = F.expr("zip_with(start, finish, (a, b) -> a + fraction * (b - a))")
-        return join_lookup(samples, self._segments, ["segment_no"], spread_by="sample_no", lookup_bytes=segment_bytes).select(
-            "sample_no", F.lit(counts.minority).alias(LABEL), "parent_id", "neighbour_id", "fraction", between.alias(FEATURES)
+        placed = join_lookup(samples, self._segments, ["segment_no"], spread_by="sample_no", lookup_bytes=segment_bytes)
+        return placed.selectExpr(
+            "sample_no",
+            f"{counts.minority} AS {LABEL}",
+            "parent_id",
+            "neighbour_id",
+            "fraction",
+            f"zip_with(start, finish, (a, b) -> a + fraction * (b - a)) AS {FEATURES}",
         )
 
     @cached_property
@@ -131,7 +139,9 @@ class Resampler:
     def _segments(self) -> DataFrame:
         """The numbered lines from each rare row to each of its neighbours, with the features of both ends."""
         pairs = materialize(nearest_neighbours(self._rare, self._neighbours, self._reach, self._seed))
-        segments = number_rows(pairs.withColumnRenamed(ROW_ID, "parent_id"), "segment_no", [], ["parent_id", "neighbour_id"])
+        segments = number_rows(
+            pairs.withColumnRenamed(ROW_ID, "parent_id"), "segment_no", [], ["parent_id", "neighbour_id"]
+        )
         for end_id, end in (("neighbour_id", "finish"), ("parent_id", "start")):
             segments = join_lookup(
                 segments,

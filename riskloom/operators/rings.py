@@ -28,7 +28,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         lookup_bytes = link_count * _NODE_BYTES
 
         # Large star: every node hands its higher neighbours to its lowest one.
-        handed = join_lookup(links, lowest.toDF("low", "lowest"), ["low"], "left", spread_by="high", lookup_bytes=lookup_bytes)
+        handed = join_lookup(
+            links, lowest.toDF("low", "lowest"), ["low"], "left", spread_by="high", lookup_bytes=lookup_bytes
+        )
         links = materialize(handed.selectExpr("high", "nvl(lowest, low) AS low"))
 
         # Small star: every node ties itself and its other lower neighbours to its lowest one.
@@ -59,7 +61,8 @@ def device_rings(purchases: DataFrame) -> DataFrame:
         .withColumn("ring_id", F.coalesce("root", "user_id"))
     )
     rings = members.groupBy("ring_id").agg(
-        F.count("*").alias("ring_users"), *[F.sum(name).alias(f"ring_{name}") for name in ("devices", "purchases", "frauds")]
+        F.count("*").alias("ring_users"),
+        *[F.sum(name).alias(f"ring_{name}") for name in ("devices", "purchases", "frauds")],
     )
     return salted_join(members.select("user_id", "ring_id"), rings, ["ring_id"], spread_by="user_id")
 

@@ -27,5 +27,7 @@ def all_queries() -> dict[str, Query]:
     queries = [datasets.purchase_clean, datasets.purchase_features, datasets.card_clean]
     for module in (ingest, cleaning, features, profiling, sampling, training, evaluation, deployed, rules, streams):
         functions = inspect.getmembers(module, inspect.isfunction)
-        queries += [query for name, query in functions if query.__module__ == module.__name__ and not name.startswith("_")]
+        queries += [
+            query for name, query in functions if query.__module__ == module.__name__ and not name.startswith("_")
+        ]
     return {query.__name__: query for query in queries}

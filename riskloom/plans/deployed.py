@@ -35,7 +35,9 @@ def shapley_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def card_shapley_drivers(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
     """The five features that move the card model's scores most. The table is also written as CSV."""
     model, rows = _model_and_rows(spark, data_dir, "card")
-    strongest = materialize(explanations.strongest_drivers(explanations.rank_drivers(model.explain(rows), model.encoder)))
+    strongest = materialize(
+        explanations.strongest_drivers(explanations.rank_drivers(model.explain(rows), model.encoder))
+    )
     write_csv(strongest, f"{report_dir or scratch_folder(spark, 'report')}/card_drivers")
     return strongest
 
@@ -66,4 +68,6 @@ def purchase_explain_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _model_and_rows(spark: SparkSession, data_dir: str, dataset: str) -> list[TreeModel | DataFrame]:
-    return in_parallel(spark, [partial(ModelFolder(spark, data_dir).deployed, dataset), partial(MODEL_ROWS[dataset], spark, data_dir)])
+    return in_parallel(
+        spark, [partial(ModelFolder(spark, data_dir).deployed, dataset), partial(MODEL_ROWS[dataset], spark, data_dir)]
+    )

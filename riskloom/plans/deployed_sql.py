@@ -11,11 +11,13 @@ def _scores(model_name: str, rows: str, columns: Sequence[str]) -> str:
     """Walk every tree of a model from its root to a leaf, one level per step."""
     return f"""
 WITH RECURSIVE cells AS (
-    SELECT row_id, unnest({list(columns)}) AS input_column, unnest([{", ".join(f"{name}::VARCHAR" for name in columns)}]) AS cell
+    SELECT row_id, unnest({list(columns)}) AS input_column,
+        unnest([{", ".join(f"{name}::VARCHAR" for name in columns)}]) AS cell
     FROM ({rows})
 ), encoded AS MATERIALIZED (
     SELECT row_id, feature,
-        if(kind = 'num', (TRY_CAST(cell AS DOUBLE) - center) / spread, (cell IS NOT DISTINCT FROM category)::INT) AS value
+        if(kind = 'num', (TRY_CAST(cell AS DOUBLE) - center) / spread,
+            (cell IS NOT DISTINCT FROM category)::INT) AS value
     FROM cells JOIN model_inputs USING (input_column) WHERE model_name = '{model_name}'
 ), nodes AS (SELECT * FROM model_nodes WHERE model_name = '{model_name}'),
 walk AS (
@@ -41,5 +43,7 @@ FROM ({_PURCHASE_SCORES}) JOIN purchases USING (row_id))"""
 SAVED_MODEL_EVALUATE = f"SELECT period, n, {METRIC_COLUMNS} FROM ({metrics_of(_PREDICTIONS_BY_PERIOD, 'period')})"
 
 CARD_SCORES_WITH_REPEATS = _scores(
-    "card", f"SELECT * FROM card_payments WHERE {' AND '.join(f'NOT isnan({name})' for name in CARD_NUMERIC)}", CARD_NUMERIC
+    "card",
+    f"SELECT * FROM card_payments WHERE {' AND '.join(f'NOT isnan({name})' for name in CARD_NUMERIC)}",
+    CARD_NUMERIC,
 )

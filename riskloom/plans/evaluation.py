@@ -43,7 +43,9 @@ def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_comparison(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
     """All models side by side, with the best one selected. The table is also written as CSV."""
-    comparison = metrics.with_selection(metrics.evaluate(_log(spark, data_dir), BY_MODEL).select(*BY_MODEL, *metrics.METRICS))
+    comparison = metrics.with_selection(
+        metrics.evaluate(_log(spark, data_dir), BY_MODEL).select(*BY_MODEL, *metrics.METRICS)
+    )
     write_csv(comparison, f"{report_dir or scratch_folder(spark, 'report')}/model_comparison")
     return comparison
 

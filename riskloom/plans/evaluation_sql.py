@@ -43,12 +43,14 @@ AVERAGE_PRECISION = f"SELECT model_name, n, frauds, auc_pr FROM ({_BY_MODEL})"
 ROC_AUC = f"SELECT model_name, frauds, legit, roc_auc FROM ({_BY_MODEL})"
 
 MODEL_COMPARISON = f"""
-SELECT model_name, {METRIC_COLUMNS}, row_number() OVER (ORDER BY round(auc_pr, 12) DESC, model_name DESC) = 1 AS selected
+SELECT model_name, {METRIC_COLUMNS},
+    row_number() OVER (ORDER BY round(auc_pr, 12) DESC, model_name DESC) = 1 AS selected
 FROM ({_BY_MODEL})"""
 
 PR_CURVE = f"""
 SELECT DISTINCT model_name, score AS threshold,
-    sum(label) OVER flagged::BIGINT AS tp, sum(1 - label) OVER flagged::BIGINT AS fp, avg(label) OVER flagged AS "precision",
+    sum(label) OVER flagged::BIGINT AS tp, sum(1 - label) OVER flagged::BIGINT AS fp,
+    avg(label) OVER flagged AS "precision",
     coalesce(sum(label) OVER flagged / nullif(sum(label) OVER (PARTITION BY model_name), 0), 1) AS recall
 FROM {_SETTLED} WINDOW flagged AS (PARTITION BY model_name ORDER BY score DESC)
 UNION ALL SELECT DISTINCT model_name, NULL, 0, 0, 1, 0 FROM {_SETTLED}"""
@@ -75,20 +77,25 @@ WITH policies AS (
         max(threshold) FILTER (frauds > 0 AND 10 * tp >= 8 * frauds) AS challenge_at
     FROM (SELECT *, max(tp) OVER (PARTITION BY model_name) AS frauds FROM ({PR_CURVE})) GROUP BY model_name
 ), actions AS (
-    SELECT *, CASE WHEN score >= decline_at THEN 'decline' WHEN score >= challenge_at THEN 'challenge' ELSE 'approve' END AS taken
+    SELECT *, CASE WHEN score >= decline_at THEN 'decline'
+        WHEN score >= challenge_at THEN 'challenge' ELSE 'approve' END AS taken
     FROM {_SETTLED} JOIN policies USING (model_name)
 )
 SELECT model_name, decline_at, challenge_at,
-    count(*) FILTER (taken = 'decline') AS declined, count(*) FILTER (taken = 'decline' AND label = 1) AS declined_frauds,
-    count(*) FILTER (taken = 'challenge') AS challenged, count(*) FILTER (taken = 'challenge' AND label = 1) AS challenged_frauds,
-    count(*) FILTER (taken = 'approve') AS approved, count(*) FILTER (taken = 'approve' AND label = 1) AS approved_frauds
+    count(*) FILTER (taken = 'decline') AS declined,
+    count(*) FILTER (taken = 'decline' AND label = 1) AS declined_frauds,
+    count(*) FILTER (taken = 'challenge') AS challenged,
+    count(*) FILTER (taken = 'challenge' AND label = 1) AS challenged_frauds,
+    count(*) FILTER (taken = 'approve') AS approved,
+    count(*) FILTER (taken = 'approve' AND label = 1) AS approved_frauds
 FROM actions GROUP BY ALL"""
 
 ERRORS_BY_ACCOUNT_PATTERN = f"""
 SELECT model_name, shared_device, aged_account, {_OUTCOME_COUNTS},
     fp / nullif(fp + tn, 0) AS false_alarm_rate, fn / nullif(fn + tp, 0) AS miss_rate
 FROM {_SETTLED} JOIN (
-    SELECT row_id, device_id IS NOT NULL AND count(DISTINCT user_id) OVER (PARTITION BY device_id) >= 2 AS shared_device,
+    SELECT row_id,
+        device_id IS NOT NULL AND count(DISTINCT user_id) OVER (PARTITION BY device_id) >= 2 AS shared_device,
         coalesce(purchase_time > signup_time + INTERVAL 24 HOURS, false) AS aged_account
     FROM purchases
 ) USING (row_id)

@@ -71,7 +71,9 @@ def _scale_by_first_day(spark: SparkSession, data_dir: str, scaler: str) -> Data
     return encoder.scale(payments).select(ROW_ID, *CARD_NUMERIC)
 
 
-def _fit_and_keep(training: DataFrame, numeric: Sequence[str], categorical: Sequence[str], scaler: str = "standard") -> Encoder:
+def _fit_and_keep(
+    training: DataFrame, numeric: Sequence[str], categorical: Sequence[str], scaler: str = "standard"
+) -> Encoder:
     spark = training.sparkSession
     encoder = Encoder.fit(training, numeric, categorical, scaler)
     encoder.save(spark, f"{scratch_folder(spark, 'model')}/encoder")

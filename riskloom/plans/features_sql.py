@@ -9,7 +9,8 @@ _IS_TRAINING = "purchase_time < TIMESTAMP '2025-10-01'"
 
 
 def _scaled_cards(center: str, spread: str) -> str:
-    scaled = f"({{0}} - (SELECT {center} FROM training)) / (SELECT if(min({{0}}) < max({{0}}), {spread}, 1) FROM training)"
+    divisor = f"if(min({{0}}) < max({{0}}), {spread}, 1)"
+    scaled = f"({{0}} - (SELECT {center} FROM training)) / (SELECT {divisor} FROM training)"
     return f"""
 WITH payments AS (SELECT row_id, {nan_free(CARD_VALUES)} FROM card_payments),
     training AS (SELECT * FROM payments WHERE time_s < 86400)

@@ -85,7 +85,9 @@ def features_load_or_build(spark: SparkSession, data_dir: str) -> DataFrame:
         _, after = request(dataset)
         return before.unionByName(after)
 
-    return reduce(DataFrame.unionByName, in_parallel(spark, [partial(before_and_after_storing, name) for name in MODEL_ROWS]))
+    return reduce(
+        DataFrame.unionByName, in_parallel(spark, [partial(before_and_after_storing, name) for name in MODEL_ROWS])
+    )
 
 
 def _landed(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:

@@ -52,12 +52,16 @@ def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sources, browsers, hours and weekdays, ranked by volume and by fraud rate."""
     purchases = with_time_features(distinct_purchases(spark, data_dir))
-    return summaries.rank_segments(summaries.segment_rates(purchases, ["source", "browser", "hour_of_day", "day_of_week"]))
+    return summaries.rank_segments(
+        summaries.segment_rates(purchases, ["source", "browser", "hour_of_day", "day_of_week"])
+    )
 
 
 def top_risk_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The countries with the highest fraud rate, among those with enough purchases to tell."""
-    return summaries.riskiest(purchase_clean(spark, data_dir), "country", profile.COUNTRY_MIN_ROWS, profile.COUNTRIES_SHOWN)
+    return summaries.riskiest(
+        purchase_clean(spark, data_dir), "country", profile.COUNTRY_MIN_ROWS, profile.COUNTRIES_SHOWN
+    )
 
 
 def sex_class_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +89,8 @@ def density_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     lags = with_time_features(distinct_purchases(spark, data_dir)).select(LABEL, "time_since_signup")
     times = card_clean(spark, data_dir).select(LABEL, "time_s")
     purchases, cards = in_parallel(
-        spark, [lambda: profile.signup_lag_density(materialize(lags)), lambda: profile.card_time_density(materialize(times))]
+        spark,
+        [lambda: profile.signup_lag_density(materialize(lags)), lambda: profile.card_time_density(materialize(times))],
     )
     return purchases.unionByName(cards).withColumnRenamed("column_name", "measure").drop("upper_edge")
 
@@ -110,13 +115,19 @@ def approx_quartiles_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of accounts, devices and addresses per class, by month and overall."""
     purchases = read_table(spark, data_dir, "purchases").where("purchase_time IS NOT NULL")
-    counted = {"accounts": F.col("user_id"), "devices": F.col("device_id"), "addresses": address_from_number(F.col("ip_address"))}
+    counted = {
+        "accounts": F.col("user_id"),
+        "devices": F.col("device_id"),
+        "addresses": address_from_number(F.col("ip_address")),
+    }
     return sketches.approx_distinct_by_period(purchases, month_label(F.col("purchase_time")), counted, [LABEL])
 
 
 def approx_heavy_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The devices, accounts and addresses behind more than a thousandth of all purchases."""
-    entities = {"device": F.col("device_id"), "user": F.col("user_id"), "address": address_from_number(F.col("ip_address"))}
+    entities = {
+        "device": F.col("device_id"), "user": F.col("user_id"), "address": address_from_number(F.col("ip_address"))
+    }
     return sketches.heavy_values(read_table(spark, data_dir, "purchases"), entities)
 
 

@@ -1,6 +1,13 @@
 """The exact results of :mod:`riskloom.plans.profiling` as DuckDB SQL."""
 
-from riskloom.plans.datasets_sql import CARD_CLEAN, DISTINCT_PURCHASES, PURCHASE_CLEAN, PURCHASE_FEATURES, engineered, nan_free
+from riskloom.plans.datasets_sql import (
+    CARD_CLEAN,
+    DISTINCT_PURCHASES,
+    PURCHASE_CLEAN,
+    PURCHASE_FEATURES,
+    engineered,
+    nan_free,
+)
 from riskloom.schemas import CARD_COMPONENTS, CARD_VALUES, LABEL, PURCHASE_VALUES, TIME_FEATURES, VELOCITY_FEATURES
 
 _FRAUD_COUNTS = "count(*) AS n, count(*) FILTER (class = 1) AS fraud_n, avg(class) AS fraud_rate"
@@ -24,7 +31,8 @@ SELECT *, lo + bin_no * width AS lower_edge, if(bin_no = bins - 1, hi, lo + (bin
 FROM (
     SELECT column_name, bins, lo, hi, (hi - lo) / bins AS width, unnest(range(bins))::INT AS bin_no
     FROM (
-        SELECT column_name, bins, if(min(value) = max(value), 0.5, 0) AS pad, min(value) - pad AS lo, max(value) + pad AS hi
+        SELECT column_name, bins, if(min(value) = max(value), 0.5, 0) AS pad,
+            min(value) - pad AS lo, max(value) + pad AS hi
         FROM measured GROUP BY column_name, bins
     )
 )"""
@@ -52,11 +60,15 @@ WITH raw AS (SELECT {nan_free(CARD_VALUES)} FROM card_payments), clean AS ({CARD
 UNION ALL SELECT 'raw', 'missing', {" + ".join(f"count(*) - count({name})" for name in CARD_VALUES)} FROM raw
 UNION ALL
 SELECT 'amount_' || class, unnest(['count', 'mean', 'std', 'min', 'max', 'q1', 'median', 'q3']),
-    unnest([count(*), avg(amount), stddev_samp(amount), min(amount), max(amount)] || quantile_cont(amount, [0.25, 0.5, 0.75]))
+    unnest([count(*), avg(amount), stddev_samp(amount), min(amount), max(amount)]
+        || quantile_cont(amount, [0.25, 0.5, 0.75]))
 FROM clean GROUP BY class
 UNION ALL (
     SELECT 'correlation', name, abs(corr(value, class)) AS strength
-    FROM (SELECT class, unnest({list(CARD_COMPONENTS)}) AS name, unnest([{", ".join(CARD_COMPONENTS)}]) AS value FROM clean)
+    FROM (
+        SELECT class, unnest({list(CARD_COMPONENTS)}) AS name, unnest([{", ".join(CARD_COMPONENTS)}]) AS value
+        FROM clean
+    )
     GROUP BY name HAVING isfinite(strength) ORDER BY strength DESC, name[2:]::INT LIMIT 10
 )"""
 
@@ -112,7 +124,8 @@ cells AS (
     ) WHERE NOT isnan(value)
 ), measured AS (
     SELECT a.name AS column_a, b.name AS column_b, count(*) AS n,
-        CASE WHEN min(a.value) < max(a.value) AND min(b.value) < max(b.value) THEN corr(a.value, b.value) END AS correlation
+        CASE WHEN min(a.value) < max(a.value) AND min(b.value) < max(b.value)
+            THEN corr(a.value, b.value) END AS correlation
     FROM cells a JOIN cells b USING (row_id) GROUP BY ALL
 )
 SELECT a.name AS column_a, b.name AS column_b, coalesce(n, 0) AS n, correlation
@@ -152,7 +165,8 @@ GROUP BY ALL"""
 
 BOX_STATS_BY_CLASS = f"""
 WITH measured AS (
-    SELECT column_name, class, value FROM ({_PRICES_AND_AGES}) UNION ALL SELECT 'amount', class, amount FROM ({CARD_CLEAN})
+    SELECT column_name, class, value FROM ({_PRICES_AND_AGES})
+    UNION ALL SELECT 'amount', class, amount FROM ({CARD_CLEAN})
 ), boxes AS (
     SELECT column_name, class, {_QUARTILES}, q1 - 1.5 * (q3 - q1) - 1e-9 AS low, q3 + 1.5 * (q3 - q1) + 1e-9 AS high
     FROM measured GROUP BY column_name, class

@@ -19,7 +19,8 @@ QUALIFY recent_count >= 5"""
 
 COUNTRY_FRAUD_WAVES = f"""
 WITH weeks AS (
-    SELECT country, date_trunc('week', purchase_time)::DATE AS week_start, count(*) AS n, count(*) FILTER (class = 1) AS frauds
+    SELECT country, date_trunc('week', purchase_time)::DATE AS week_start,
+        count(*) AS n, count(*) FILTER (class = 1) AS frauds
     FROM ({PURCHASE_CLEAN}) WHERE country IS NOT NULL GROUP BY ALL
 )
 SELECT *, frauds / n AS fraud_rate, prior_frauds / nullif(prior_n, 0) AS prior_rate,
@@ -32,7 +33,8 @@ FROM (
 
 DORMANT_ACCOUNT_BURSTS = f"""
 WITH clean AS ({DISTINCT_PURCHASES}), wakes AS (
-    SELECT user_id, purchase_time AS wake_time, lag(purchase_time) OVER (PARTITION BY user_id ORDER BY purchase_time) AS previous
+    SELECT user_id, purchase_time AS wake_time,
+        lag(purchase_time) OVER (PARTITION BY user_id ORDER BY purchase_time) AS previous
     FROM (SELECT DISTINCT user_id, purchase_time FROM clean)
     QUALIFY wake_time >= previous + INTERVAL 60 DAYS
 )

@@ -33,4 +33,6 @@ WITH sides AS (
     FROM classes
 )
 SELECT *, n / sum(n) OVER (PARTITION BY method, stage) AS rate
-FROM (SELECT method, unnest(['before', 'after']) AS stage, class, unnest([size, resampled])::BIGINT AS n FROM methods)"""
+FROM (
+    SELECT method, unnest(['before', 'after']) AS stage, class, unnest([size, resampled])::BIGINT AS n FROM methods
+)"""

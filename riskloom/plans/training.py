@@ -59,7 +59,9 @@ def trained_trees_attributions(spark: SparkSession, data_dir: str, trees: Booste
     payments = materialize(card_clean(spark, data_dir))
     models = ModelFolder(spark, scratch_folder(spark, "models"))
     models.deploy("card", TreeModel.from_boosted(spark, RiskModel.fit(trees, payments, *MODEL_ROLES["card"])))
-    return models.deployed("card").explain(payments).select(ROW_ID, LABEL, "score", "margin", "base_value", "attributions")
+    return (
+        models.deployed("card").explain(payments).select(ROW_ID, LABEL, "score", "margin", "base_value", "attributions")
+    )
 
 
 def boosted_grid_search(spark: SparkSession, data_dir: str, grid: Grid = Grid()) -> DataFrame:
@@ -78,18 +80,22 @@ def resampling_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_resampling(card_clean(spark, data_dir), *MODEL_ROLES["card"])
 
 
-def purchase_model_job(spark: SparkSession, data_dir: str, settings: ExperimentSettings = DEFAULT_SETTINGS["purchase"]) -> DataFrame:
+def purchase_model_job(
+    spark: SparkSession, data_dir: str, settings: ExperimentSettings = DEFAULT_SETTINGS["purchase"]
+) -> DataFrame:
     """The purchase experiment: the linear baseline against tuned trees."""
     return _run_training_job(spark, data_dir, "purchase", settings)
 
 
-def card_model_job(spark: SparkSession, data_dir: str, settings: ExperimentSettings = DEFAULT_SETTINGS["card"]) -> DataFrame:
+def card_model_job(
+    spark: SparkSession, data_dir: str, settings: ExperimentSettings = DEFAULT_SETTINGS["card"]
+) -> DataFrame:
     """The card experiment: the linear baseline against untuned trees."""
     return _run_training_job(spark, data_dir, "card", settings)
 
 
 def report_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both model comparisons of the report, rebuilt with all its other tables from processed data and deployed models."""
+    """Both model comparisons of the report, rebuilt with its other tables from processed data and deployed models."""
     processed = ProcessedFolder(spark, scratch_folder(spark, "processed"))
 
     def store(dataset: str) -> None:
@@ -99,7 +105,9 @@ def report_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_report(spark, processed.root, data_dir, scratch_folder(spark, "report"))
 
 
-def end_to_end_run(spark: SparkSession, data_dir: str, settings: ExperimentSettings = ExperimentSettings()) -> DataFrame:
+def end_to_end_run(
+    spark: SparkSession, data_dir: str, settings: ExperimentSettings = ExperimentSettings()
+) -> DataFrame:
     """The stages of a run on the purchase feed that was stopped after its features and then resumed."""
     run = StagedRun(spark, export_raw_folder(spark, data_dir), scratch_folder(spark, "run"), settings, multiline=True)
     run.run(["features"])

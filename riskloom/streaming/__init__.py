@@ -1 +1 @@
-"""Structured Streaming jobs that keep stored tables current. None sets a watermark: no row is dropped for being late."""
+"""Structured Streaming jobs that keep stored tables current. They set no watermark, so late rows always count."""

@@ -39,16 +39,24 @@ class DeviceBursts(StreamJob):
             .groupBy("device_id", period_number(epoch_micros(time), self._gap).alias("period"), "user_id")
             .agg(F.min(time).alias("first_time"), F.max(time).alias("last_time"), F.count("*").alias("n"))
         )
-        sightings = visits.select("device_id", day_number(F.col("first_time")).alias("day"), F.col("first_time").alias("seen_at"), "user_id")
+        sightings = visits.select(
+            "device_id", day_number(F.col("first_time")).alias("day"), F.col("first_time").alias("seen_at"), "user_id"
+        )
         pieces, _ = in_parallel(
-            self.spark, [lambda: self._pieces_of_changed_runs(visits, batch_no), lambda: self._sightings.commit(batch_no, sightings)]
+            self.spark,
+            [
+                lambda: self._pieces_of_changed_runs(visits, batch_no),
+                lambda: self._sightings.commit(batch_no, sightings),
+            ],
         )
         runs, replaced = _combine(pieces, "run_no"), pieces.where("stored")
         in_parallel(
             self.spark,
             [
                 lambda: self._runs.commit(batch_no, runs, replaced),
-                lambda: self.alerts.commit(batch_no, self._with_accounts(runs.where(self._is_alert)), replaced.where(self._is_alert)),
+                lambda: self.alerts.commit(
+                    batch_no, self._with_accounts(runs.where(self._is_alert)), replaced.where(self._is_alert)
+                ),
             ],
         )
 
@@ -58,8 +66,15 @@ class DeviceBursts(StreamJob):
     def _pieces_of_changed_runs(self, visits: DataFrame, batch_no: int) -> DataFrame:
         """The batch's pieces and the ``stored`` runs that they touch, with the ``run_no`` that they merge into."""
         devices = visits.select("device_id").distinct()
-        stored = self._runs.read(before=batch_no, only=lambda runs: join_lookup(runs, devices, ["device_id"], "left_semi", spread_by="first_time"))
-        pieces = _combine(visits, "period").withColumn("stored", F.lit(False)).unionByName(stored.withColumn("stored", F.lit(True)))
+        stored = self._runs.read(
+            before=batch_no,
+            only=lambda runs: join_lookup(runs, devices, ["device_id"], "left_semi", spread_by="first_time"),
+        )
+        pieces = (
+            _combine(visits, "period")
+            .withColumn("stored", F.lit(False))
+            .unionByName(stored.withColumn("stored", F.lit(True)))
+        )
         in_time = Window.partitionBy("device_id").orderBy("first_time", "stored")
         busy_until = F.max("last_time").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
         return materialize(

@@ -44,19 +44,27 @@ class ModelMonitor(StreamJob):
     def _newer_entries(self, batch: DataFrame, batch_no: int) -> DataFrame:
         """The entries of the batch that count from now on, each with the stored entry that it ``replaces``, if any."""
         least, greatest = batch.agg(F.min(ROW_ID), F.max(ROW_ID)).first()
-        stored = self._entries.read(before=batch_no, only=lambda entries: entries.where(F.col(ROW_ID).between(least, greatest)))
+        stored = self._entries.read(
+            before=batch_no, only=lambda entries: entries.where(F.col(ROW_ID).between(least, greatest))
+        )
         latest = batch.groupBy(*ENTRY_KEY).agg(
-            F.max("score_id").alias("score_id"), *[F.max_by(name, "score_id").alias(name) for name in ("label", "prediction")]
+            F.max("score_id").alias("score_id"),
+            *[F.max_by(name, "score_id").alias(name) for name in ("label", "prediction")],
         )
         previous = stored.select(*ENTRY_KEY, F.struct("score_id", "label", "prediction").alias("replaces"))
-        return materialize(latest.join(previous, list(ENTRY_KEY), "left").where("replaces IS NULL OR score_id > replaces.score_id"))
+        return materialize(
+            latest.join(previous, list(ENTRY_KEY), "left").where("replaces IS NULL OR score_id > replaces.score_id")
+        )
 
     def _updated_metrics(self, newer: DataFrame, batch_no: int) -> DataFrame:
-        signed = newer.selectExpr(
-            "model_name",
-            "stack(2, 1, label, prediction, -INT(replaces IS NOT NULL), replaces.label, replaces.prediction) AS (sign, label, prediction)",
+        added = newer.selectExpr("model_name", "1 AS sign", "label", "prediction")
+        retracted = newer.where("replaces IS NOT NULL").selectExpr(
+            "model_name", "-1 AS sign", "replaces.label", "replaces.prediction"
         )
+        signed = added.unionByName(retracted)
         kinds = {"unsettled": F.col("label").isNull(), **{outcome: has_outcome(outcome) for outcome in OUTCOMES}}
-        changes = signed.select("model_name", *[F.when(applies, F.col("sign")).otherwise(0).alias(name) for name, applies in kinds.items()])
+        changes = signed.select(
+            "model_name", *[F.when(applies, F.col("sign")).otherwise(0).alias(name) for name, applies in kinds.items()]
+        )
         counts = changes.unionByName(self.metrics.read(before=batch_no).select(*COUNTS))
         return with_precision_recall(counts.groupBy("model_name").agg(*[F.sum(name).alias(name) for name in kinds]))

@@ -34,11 +34,15 @@ class EntityVelocity(_UpsertedTotals):
     """The purchases, first and last time, and purchases per day of every account (``'user'``) and ``'device'``."""
 
     key_types = {"entity": "string", "entity_id": "string"}
-    total_types = {"tx_count": "bigint", "first_time": "timestamp_ntz", "last_time": "timestamp_ntz", "velocity": "double"}
+    total_types = {
+        "tx_count": "bigint", "first_time": "timestamp_ntz", "last_time": "timestamp_ntz", "velocity": "double"
+    }
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         return (
-            arrivals.selectExpr("purchase_time", "stack(2, 'user', STRING(user_id), 'device', device_id) AS (entity, entity_id)")
+            arrivals.selectExpr(
+                "purchase_time", "stack(2, 'user', STRING(user_id), 'device', device_id) AS (entity, entity_id)"
+            )
             .where("entity_id IS NOT NULL")
             .groupBy(*self.key_types)
             .agg(

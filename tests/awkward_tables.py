@@ -24,12 +24,16 @@ ARROW_TYPES = {
 }
 MODEL_TABLES = ("model_inputs", "model_nodes")
 
-ODD_TEXTS = ("Search", " search", "search ", 'a, "b"', "back\\slash", "two\nlines", "cr\r\nlf", "e\u0301", "é", "～", "🦊", "${x}'")
+ODD_TEXTS = (
+    "Search", " search", "search ", 'a, "b"', "back\\slash", "two\nlines", "cr\r\nlf", "e\u0301", "é", "～", "🦊", "${x}'"
+)
 MISSING_CELLS = (None, "", "NA", "N/A", "NULL", "null", "NaN", "nan", "None")
 JUNK_CELLS = {
     "double": ("18f", "inf", "-Infinity", "12,50", "$3", "1e999", "0x1F", "1d", "٣", "4\n", "\t4", "1_0", "."),
     "bigint": ("9223372036854775808", "7.0", "1e3", "+", "12L"),
-    "timestamp_ntz": ("2025-02-30 10:00:00", "2025-03-01", "2025-03-01 24:00:00", "2025-03-01 10:00:00Z", "2025-3-1 10:00:00"),
+    "timestamp_ntz": (
+        "2025-02-30 10:00:00", "2025-03-01", "2025-03-01 24:00:00", "2025-03-01 10:00:00Z", "2025-3-1 10:00:00"
+    ),
     "int": ("2", "0.5", "true", "-1"),
 }
 DOTTED_ADDRESSES = ("10.0.0.1", " 256.0.0.0 ", "-1.+2.003.4", "10.2.3", "1.2.3.4.5", "549755813888.0.0.0", "1..2.3")
@@ -43,7 +47,13 @@ TIME_STEPS = (
     timedelta(hours=24, microseconds=1),
 )
 # The first is in the hour that New York's clocks skip, and the second exactly 60 days after the day that follows it.
-START_TIMES = (datetime(2025, 3, 9, 2, 30), datetime(2025, 5, 9, 2, 30), datetime(2025, 9, 30), datetime(2025, 11, 2, 1, 30), datetime(1969, 12, 31, 23, 45))
+START_TIMES = (
+    datetime(2025, 3, 9, 2, 30),
+    datetime(2025, 5, 9, 2, 30),
+    datetime(2025, 9, 30),
+    datetime(2025, 11, 2, 1, 30),
+    datetime(1969, 12, 31, 23, 45),
+)
 
 
 def write_awkward_tables(folder: Path, models_from: Path, seed: int = 7) -> str:
@@ -94,15 +104,23 @@ def _purchases(chance: random.Random) -> list[dict]:
         time = chance.choice(START_TIMES) + chance.choice(TIME_STEPS) * chance.randrange(3)
         return {
             "user_id": user,
-            "signup_time": time - chance.choice([*TIME_STEPS, timedelta(days=-2), timedelta(seconds=chance.randrange(10**7))]),
+            "signup_time": time - chance.choice(
+                [*TIME_STEPS, timedelta(days=-2), timedelta(seconds=chance.randrange(10**7))]
+            ),
             "purchase_time": time,
             "purchase_value": chance.choice([0.0, 20.0, 0.1 + 0.2, round(chance.lognormvariate(3, 1), 2), 4_000.0]),
-            "device_id": chance.choice(["hot", "hot", "Hot", "hot "]) if user < 12 else f"d{user + chance.randrange(2)}",
+            "device_id": chance.choice(["hot", "hot", "Hot", "hot "])
+            if user < 12
+            else f"d{user + chance.randrange(2)}",
             "source": chance.choice(["search", "banner", "typed_in", chance.choice(ODD_TEXTS)]),
-            "browser": "Late" if time.month == 11 and chance.random() < 0.5 else chance.choice(["Kelvane", "Lumora", "Orvix"] * 5 + ["NA", "", "nan"]),
+            "browser": "Late"
+            if time.month == 11 and chance.random() < 0.5
+            else chance.choice(["Kelvane", "Lumora", "Orvix"] * 5 + ["NA", "", "nan"]),
             "sex": chance.choice("FM"),
             "age": float(chance.randrange(10, 71)),
-            "ip_address": chance.choice([chance.uniform(0, 400_000)] * 3 + [50.9, 15.0, 150.0, 3e9, -0.5, -70.2, 6e9, 1e19]),
+            "ip_address": chance.choice(
+                [chance.uniform(0, 400_000)] * 3 + [50.9, 15.0, 150.0, 3e9, -0.5, -70.2, 6e9, 1e19]
+            ),
             "class": int(chance.random() < 0.2),
         }
 
@@ -112,10 +130,18 @@ def _purchases(chance: random.Random) -> list[dict]:
 def _cards(chance: random.Random) -> list[dict]:
     def payment() -> dict:
         label = int(chance.random() < 0.15)
-        components = {name: round(chance.gauss(3 * label / number, 1), 3) for number, name in enumerate(CARD_COMPONENTS, 1)}
+        components = {
+            name: round(chance.gauss(3 * label / number, 1), 3) for number, name in enumerate(CARD_COMPONENTS, 1)
+        }
         constant_and_far_from_zero = {"v27": 0.1, "v28": 1e4 + components["v28"]}
         amount = chance.choice([0.0, 9.99, round(chance.lognormvariate(3, 2), 2)])
-        return {"time_s": float(chance.randrange(172_800)), **components, **constant_and_far_from_zero, "amount": amount, "class": label}
+        return {
+            "time_s": float(chance.randrange(172_800)),
+            **components,
+            **constant_and_far_from_zero,
+            "amount": amount,
+            "class": label,
+        }
 
     return _delivered(chance, [payment() for _ in range(300)], gap_share=0.004)
 
@@ -123,8 +149,12 @@ def _cards(chance: random.Random) -> list[dict]:
 def _ranges(chance: random.Random) -> list[dict]:
     countries = ("Cevomia", "Ulmomia", "Île d'Oskanthe", "Wyrenor, Republic of", "NA", "Unknown", None)
     starts = [chance.randrange(1_000, 400_000, 500) + chance.choice([0, 0.5]) for _ in range(120)]
-    ranges = [(start, start + chance.choice([-5, 0, 900.5, 9_000, 200_000]), chance.choice(countries)) for start in starts]
-    ranges += [(0, 100, "Outer"), (10, 20, "Inner"), (150, 150, "～"), (150, 150, "🦊"), (150, 150, None), (-1e30, -60, "Below")]
+    ranges = [
+        (start, start + chance.choice([-5, 0, 900.5, 9_000, 200_000]), chance.choice(countries)) for start in starts
+    ]
+    ranges += [
+        (0, 100, "Outer"), (10, 20, "Inner"), (150, 150, "～"), (150, 150, "🦊"), (150, 150, None), (-1e30, -60, "Below")
+    ]
     ranges += [(2e9, 5e9, "Wide"), (5.5e9, 1e300, "Above"), (None, 5, "Gap"), (7, math.nan, "Gap"), (math.nan, 9, None)]
     return [dict(zip((LOWER_BOUND, UPPER_BOUND, "country"), entry, strict=True)) for entry in ranges + ranges[:30]]
 
@@ -140,7 +170,9 @@ def _as_cells(chance: random.Random, row: dict, types: dict) -> dict:
             return chance.choice(JUNK_CELLS[kind])
         if name == "ip_address" and chance.random() < 0.05:
             return chance.choice(DOTTED_ADDRESSES)
-        other_spelling = value.isoformat() if kind == "timestamp_ntz" else f"+{value}" if kind == "bigint" else f"{value:.17e}"
+        other_spelling = (
+            value.isoformat() if kind == "timestamp_ntz" else f"+{value}" if kind == "bigint" else f"{value:.17e}"
+        )
         return chance.choice([str(value), f" {value}  ", other_spelling])
 
     return {**row, **{name: cell(name, kind) for name, kind in types.items()}}
@@ -149,10 +181,16 @@ def _as_cells(chance: random.Random, row: dict, types: dict) -> dict:
 def _csv_lines(chance: random.Random, rows_by_dataset: dict[str, list[dict]]) -> list[dict]:
     def line(cells: list, quoting: int) -> str:
         text = io.StringIO()
-        csv.writer(text, quoting=quoting, lineterminator="").writerow([(cell or "").replace("\n", "|").replace("\r", "|") for cell in cells])
+        csv.writer(text, quoting=quoting, lineterminator="").writerow(
+            [(cell or "").replace("\n", "|").replace("\r", "|") for cell in cells]
+        )
         return text.getvalue()
 
-    files = {("cards", "blank.csv"): ["", None], ("notes", "other.csv"): ["a,b", "1,2", "3"], ("ranges", "bare.csv"): ["country"]}
+    files = {
+        ("cards", "blank.csv"): ["", None],
+        ("notes", "other.csv"): ["a,b", "1,2", "3"],
+        ("ranges", "bare.csv"): ["country"],
+    }
     for dataset, rows in rows_by_dataset.items():
         layout = LAYOUTS[dataset]
         for number, quoting in enumerate((csv.QUOTE_MINIMAL, csv.QUOTE_ALL, csv.QUOTE_MINIMAL)):
@@ -190,4 +228,7 @@ def _score_log(chance: random.Random, purchases: list[dict]) -> list[dict]:
         }
 
     names = ["fine", "Fine", "ties", "tiny", "no scores"] * 200 + ["no fraud", "all fraud", "unsettled", "few"] * 8
-    return [{"score_id": score_id, **entry(name)} for score_id, name in zip(chance.sample(range(10**6), len(names)), names, strict=True)]
+    return [
+        {"score_id": score_id, **entry(name)}
+        for score_id, name in zip(chance.sample(range(10**6), len(names)), names, strict=True)
+    ]

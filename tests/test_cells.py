@@ -15,7 +15,9 @@ from tests.helpers import column, table
 CELLS = {
     "double": {
         **{" 34 ": 34.0, "3.4e+01": 34.0, "+.5": 0.5, "5.": 5.0, "-1E-2": -0.01},
-        **dict.fromkeys(["18f", "1d", "inf", "NaN", "12,50", "1e999", "0x10", "1.2.3.4", "4\n", "\t4", "٣", ".", "", None]),
+        **dict.fromkeys(
+            ["18f", "1d", "inf", "NaN", "12,50", "1e999", "0x10", "1.2.3.4", "4\n", "\t4", "٣", ".", "", None]
+        ),
     },
     "bigint": {
         **{" +007 ": 7, "-9223372036854775808": -(2**63), "9223372036854775807": 2**63 - 1, "0" * 40 + "1": 1},

@@ -14,7 +14,11 @@ ODD_CATEGORY = "it's \\ ${odd} 🦊"
 @pytest.fixture
 def training(spark):
     seen = datetime(2025, 1, 1)
-    return table(spark, SCHEMA, [(1, 1, 0.1, ODD_CATEGORY, seen, True, 0), (2, 2, 0.1, None, seen, False, 1), (3, 3, 0.1, "B", seen, True, 0)])
+    return table(
+        spark,
+        SCHEMA,
+        [(1, 1, 0.1, ODD_CATEGORY, seen, True, 0), (2, 2, 0.1, None, seen, False, 1), (3, 3, 0.1, "B", seen, True, 0)],
+    )
 
 
 def test_numbers_come_first_then_categories_by_code_point_with_null_last(training):
@@ -27,7 +31,9 @@ def test_numbers_come_first_then_categories_by_code_point_with_null_last(trainin
 
 def test_new_rows_are_not_clipped_and_unseen_categories_set_nothing(spark, training):
     encoder = Encoder.fit(training.dropna(), ["x", "flat"], ["kind"], scaler="minmax")
-    later = table(spark, "row_id bigint, x int, flat double, kind string", [(1, 7, 2.1, "b"), (2, None, math.nan, None)])
+    later = table(
+        spark, "row_id bigint, x int, flat double, kind string", [(1, 7, 2.1, "b"), (2, None, math.nan, None)]
+    )
     assert column(encoder.encode(later), "features") == [[3.0, 2.0, 0.0, 0.0], [None, None, 0.0, 0.0]]
 
 

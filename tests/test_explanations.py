@@ -83,7 +83,9 @@ def test_attributions_equal_an_enumeration_of_all_coalitions(purchases, attribut
         assert list(row.attributions) == pytest.approx(model.shapley_values(row), abs=1e-10)
 
 
-def test_summary_points_cover_every_row_and_the_fifteen_strongest_features(spark, awkward_dir, purchases, attributions, strengths, model):
+def test_summary_points_cover_every_row_and_the_fifteen_strongest_features(
+    spark, awkward_dir, purchases, attributions, strengths, model
+):
     expected = [
         (row_id, feature, rank, features[feature], float(attributions.at[row_id, feature]))
         for row_id, features in ((row_id, model.features(row)) for row_id, row in purchases.iterrows())
@@ -97,7 +99,15 @@ def test_the_first_case_of_each_outcome_is_explained(spark, awkward_dir, purchas
     for outcome, label, is_flagged in (("tp", 1, True), ("fp", 0, True), ("fn", 1, False)):
         row = purchases[(purchases["class"] == label) & ((purchases.margin > 0) == is_flagged)].iloc[0]
         expected += [
-            (outcome, feature, int(row.name), sigmoid(row.margin), row.base_value, value, attributions.at[row.name, feature])
+            (
+                outcome,
+                feature,
+                int(row.name),
+                sigmoid(row.margin),
+                row.base_value,
+                value,
+                attributions.at[row.name, feature],
+            )
             for feature, value in model.features(row).items()
         ]
     assert_same_rows(deployed.explain_example_cases(spark, awkward_dir).collect(), expected)
@@ -108,7 +118,9 @@ def test_pushes_are_averaged_over_each_segment(spark, awkward_dir, purchases, at
     for dimension in ("country", "source"):
         push = attributions[[spec.feature for spec in model.inputs if spec.input_column == dimension]].sum(axis=1)
         for _, rows in purchases.groupby(dimension, dropna=False):
-            expected.append((dimension, rows[dimension].iloc[0], len(rows), rows["class"].mean(), push[rows.index].mean()))
+            expected.append(
+                (dimension, rows[dimension].iloc[0], len(rows), rows["class"].mean(), push[rows.index].mean())
+            )
     assert_same_rows(deployed.attribution_by_segment(spark, awkward_dir).collect(), expected)
 
 
@@ -127,9 +139,13 @@ def test_the_strongest_card_features_are_returned_and_written(spark, awkward_dir
     tables = TableModel(awkward_dir, "card")
     explained = ModelFolder(spark, awkward_dir).deployed("card").explain(card_clean(spark, awkward_dir))
     matrix = np.array(column(explained, "attributions"))
-    assert matrix[0].tolist() == pytest.approx(tables.shapley_values(frame_of(awkward_dir, CARD_CLEAN).iloc[0]), abs=1e-10)
+    assert matrix[0].tolist() == pytest.approx(
+        tables.shapley_values(frame_of(awkward_dir, CARD_CLEAN).iloc[0]), abs=1e-10
+    )
     means = np.abs(matrix).mean(axis=0)
-    expected = [(tables.inputs[number].feature, means[number], rank) for rank, number in enumerate(np.argsort(-means)[:5], 1)]
+    expected = [
+        (tables.inputs[number].feature, means[number], rank) for rank, number in enumerate(np.argsort(-means)[:5], 1)
+    ]
 
     strongest = deployed.card_shapley_drivers(spark, awkward_dir, str(tmp_path))
     assert_same_rows(strongest.collect(), expected)

@@ -54,13 +54,17 @@ def test_from_raw_files_to_the_report(spark, raw, tmp_path, capsys):
     assert "auc_pr" in capsys.readouterr().out
 
     reports = tmp_path / "reports"
-    shared = ("comparison", "training_balance", "test_scores", "class_balance", "metrics", "confusion_matrices", "pr_curves")
+    shared = (
+        "comparison", "training_balance", "test_scores", "class_balance", "metrics", "confusion_matrices", "pr_curves"
+    )
     charts = ("histograms", "signup_lag_density", "risk_countries")
     explanations = ("importances", "drivers", "summary_points", "outcomes", "explained_cases")
     expected = [f"purchase_{name}" for name in (*shared, *charts, *explanations)]
     expected += [f"card_{name}" for name in (*shared, "amount_boxes", "scores")]
     assert sorted(path.parent.name for path in reports.glob("*/_SUCCESS")) == sorted(expected)
-    assert [len(written(reports / f"purchase_{name}")) for name in ("importances", "drivers", "histograms")] == [10, 5, 70]
+    assert [
+        len(written(reports / f"purchase_{name}")) for name in ("importances", "drivers", "histograms")
+    ] == [10, 5, 70]
     assert written(reports / "purchase_summary_points").feature.nunique() == 12
 
     for dataset in ("purchase", "card"):
@@ -72,7 +76,11 @@ def test_from_raw_files_to_the_report(spark, raw, tmp_path, capsys):
         assert balance.nunique()["after"] == 1
 
         chosen = ModelFolder(spark, str(tmp_path / "models")).load(dataset)
-        rescored = chosen.score(ProcessedFolder(spark, str(tmp_path / "processed")).read(dataset)).toPandas().set_index("row_id")
+        rescored = (
+            chosen.score(ProcessedFolder(spark, str(tmp_path / "processed")).read(dataset))
+            .toPandas()
+            .set_index("row_id")
+        )
         logged = written(reports / f"{dataset}_test_scores").query(f"model_name == '{trained.selected.idxmax()}'")
         assert rescored.score[logged.row_id].tolist() == pytest.approx(logged.score.tolist(), abs=1e-12)
 
@@ -132,7 +140,9 @@ def test_a_staged_run_resumes_and_never_trusts_stale_outputs(spark, raw, tmp_pat
 
 
 def test_a_run_stopped_after_its_features_reuses_only_those(spark, awkward_dir):
-    feed, kept = len(pd.read_parquet(table_path(awkward_dir, "purchase_feed"))), len(brute_force.frame_of(awkward_dir, CLEAN_FEED))
+    feed, kept = len(pd.read_parquet(table_path(awkward_dir, "purchase_feed"))), len(
+        brute_force.frame_of(awkward_dir, CLEAN_FEED)
+    )
     tested = math.ceil(kept / 5)
     expected = [("features", True, feed, kept), ("model", False, kept, tested), ("explain", False, tested, tested)]
     assert list(map(tuple, training.end_to_end_run(spark, awkward_dir, FEW_TREES).collect())) == expected
@@ -141,7 +151,11 @@ def test_a_run_stopped_after_its_features_reuses_only_those(spark, awkward_dir):
 @pytest.mark.parametrize(
     ("job", "sql", "settings"),
     [
-        (training.purchase_model_job, DISTINCT_PURCHASES, ExperimentSettings(grid=Grid(n_trees=(1, 2), max_depths=(1, 2)))),
+        (
+            training.purchase_model_job,
+            DISTINCT_PURCHASES,
+            ExperimentSettings(grid=Grid(n_trees=(1, 2), max_depths=(1, 2))),
+        ),
         (training.card_model_job, CARD_CLEAN, FEW_TREES),
     ],
     ids=["purchase", "card"],
@@ -162,5 +176,7 @@ def test_the_report_judges_the_deployed_trees_on_the_usual_test_side(spark, tiny
     assert sorted(figures) == [("card", "linear"), ("card", "trees"), ("purchase", "linear"), ("purchase", "trees")]
     test_side = stratified_split(spark, tiny_dir).where("side = 'test'").toPandas()
     scores = brute_force.frame_of(tiny_dir, SAVED_MODEL_SCORE).query("model_name == 'purchase'").score[test_side.row_id]
-    assert figures["purchase", "trees"].auc_pr == pytest.approx(brute_force.average_precision(test_side["class"], scores))
+    assert figures["purchase", "trees"].auc_pr == pytest.approx(
+        brute_force.average_precision(test_side["class"], scores)
+    )
     assert figures["purchase", "linear"].test_frauds == test_side["class"].sum()

@@ -55,7 +55,9 @@ def test_only_hits_false_alarms_and_misses_can_be_listed(example):
 @both_folders
 def test_estimated_areas_of_the_log(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    exact = evaluation.average_precision(spark, data_dir).join(evaluation.roc_auc(spark, data_dir), ["model_name", "frauds"])
+    exact = evaluation.average_precision(spark, data_dir).join(
+        evaluation.roc_auc(spark, data_dir), ["model_name", "frauds"]
+    )
     assert_close_areas(evaluation.approx_ranking_metrics(spark, data_dir), exact, "model_name")
 
 
@@ -85,7 +87,9 @@ def test_estimated_quartiles_have_nearly_the_right_rank(spark, request, folder):
 @both_folders
 def test_estimated_distinct_counts_are_within_five_percent(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    purchases = pd.read_parquet(table_path(data_dir, "purchases"), dtype_backend="numpy_nullable").dropna(subset="purchase_time")
+    purchases = pd.read_parquet(
+        table_path(data_dir, "purchases"), dtype_backend="numpy_nullable"
+    ).dropna(subset="purchase_time")
     purchases["address"] = np.trunc(purchases.ip_address.astype(float))
     by_month = purchases.assign(period=purchases.purchase_time.dt.strftime("%Y-%m"))
     groups = pd.concat([by_month, purchases.assign(period="all")]).groupby(["class", "period"])
@@ -99,7 +103,9 @@ def test_estimated_distinct_counts_are_within_five_percent(spark, request, folde
 
 
 def test_a_value_just_above_the_heavy_share_is_found_among_many_rare_ones(spark):
-    rows = spark.range(60_000, numPartitions=6).selectExpr("CASE WHEN id < 31 THEN -1 WHEN id < 61 THEN -2 WHEN id < 30000 THEN id END AS x")
+    rows = spark.range(60_000, numPartitions=6).selectExpr(
+        "CASE WHEN id < 31 THEN -1 WHEN id < 61 THEN -2 WHEN id < 30000 THEN id END AS x"
+    )
     assert_same_rows(heavy_values(rows, {"x": F.col("x")}).collect(), [("x", "-1", 31)])
 
 

@@ -91,7 +91,13 @@ def test_each_method_rebalances_only_the_training_side(imbalanced):
     train, test = train_test_split(imbalanced, 0.25)
     resampler = Resampler(train)
     assert Counter(row["class"] for row in test.collect()) == {0: 50, 1: 5}
-    for method, ratio, legit, frauds in [("smote", 1, 150, 150), ("smote", 0.05, 150, 15), ("undersample", 1, 15, 15), ("undersample", 0.05, 150, 15), ("none", 1, 150, 15)]:
+    for method, ratio, legit, frauds in [
+        ("smote", 1, 150, 150),
+        ("smote", 0.05, 150, 15),
+        ("undersample", 1, 15, 15),
+        ("undersample", 0.05, 150, 15),
+        ("none", 1, 150, 15),
+    ]:
         report = {(row.stage, row["class"]): row.n for row in resampler.resample(method, ratio).report.collect()}
         assert report == {("before", 0): 150, ("before", 1): 15, ("after", 0): legit, ("after", 1): frauds}
 

@@ -54,5 +54,7 @@ def test_the_review_equals_a_direct_look_at_each_account(spark, awkward_dir):
     assert len(review) == len(expected) > 20
     for row in review:
         assert row[2:-1] == pytest.approx(expected[row.review_month, row.user_id], abs=1e-8)
-        rivals = sorted((-other.anomaly_score, other.user_id) for other in review if other.review_month == row.review_month)
+        rivals = sorted(
+            (-other.anomaly_score, other.user_id) for other in review if other.review_month == row.review_month
+        )
         assert rivals[row.review_rank - 1][1] == row.user_id

@@ -36,7 +36,9 @@ def assert_drawn_from(drawn: pd.DataFrame, rows: pd.DataFrame):
 )
 def test_split_sizes_are_exact(spark, legit, frauds, test_legit, test_frauds):
     test_side = with_split_side(labelled(spark, legit, frauds)).where("side = 'test'")
-    assert tuple(test_side.selectExpr("count_if(class = 0)", "count_if(class = 1)").first()) == (test_legit, test_frauds)
+    assert tuple(
+        test_side.selectExpr("count_if(class = 0)", "count_if(class = 1)").first()
+    ) == (test_legit, test_frauds)
 
 
 def test_fraud_quotas_round_half_up():
@@ -86,7 +88,9 @@ def test_unusable_input_is_rejected(spark):
 
 def test_split_and_folds_of_the_purchases_are_random(spark, small_dir):
     clean = frame_of(small_dir, DISTINCT_PURCHASES)
-    split, folds = by_id(sampling.stratified_split(spark, small_dir)), by_id(sampling.stratified_folds(spark, small_dir))
+    split, folds = by_id(sampling.stratified_split(spark, small_dir)), by_id(
+        sampling.stratified_folds(spark, small_dir)
+    )
     assert split["class"].to_dict() == folds["class"].to_dict() == clean["class"].to_dict()
     assert (split.side == "test").sum() == math.ceil(len(clean) / 5)
     for _, rows in split.groupby("class"):

@@ -68,8 +68,13 @@ class TestRawFolder:
 
     def test_cells_are_bound_by_each_files_header(self, raw):
         tables = raw.tables()
-        assert_same_rows(tables["purchases"].select("row_id", "user_id", "source", "class").collect(), [(3, 1, 'x, "y"', 0), (7, 4, None, 1)])
-        assert tuple(tables["cards"].select("time_s", "v1", "v2", "amount", "class").first()) == (3.0, None, None, 9.5, 1)
+        assert_same_rows(
+            tables["purchases"].select("row_id", "user_id", "source", "class").collect(),
+            [(3, 1, 'x, "y"', 0), (7, 4, None, 1)],
+        )
+        assert tuple(
+            tables["cards"].select("time_s", "v1", "v2", "amount", "class").first()
+        ) == (3.0, None, None, 9.5, 1)
         assert tables["ranges"].where("upper_bound_ip_address IS NULL").count() == 400
 
     def test_rejected_lines_keep_their_file_and_reason(self, raw):
@@ -155,7 +160,9 @@ class TestBatchTable:
         stored.compact()
         stored.commit(2, local_table(spark, [("a", 3)], stored.types))
         assert_same_rows(stored.read().collect(), [("a", 3), (None, 2)])
-        assert {path.split("/")[-2] for path in stored.read().inputFiles()} == {"0000000001-snapshot", "0000000002-changes"}
+        assert {path.split("/")[-2] for path in stored.read().inputFiles()} == {
+            "0000000001-snapshot", "0000000002-changes"
+        }
         assert stored.read(before=1).count() == 3
 
 

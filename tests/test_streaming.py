@@ -46,7 +46,9 @@ def test_a_job_resumes_after_a_stop_between_its_commits(spark, awkward_dir, tmp_
     monkeypatch.setattr(batch_table, "BATCHES_PER_COMPACTION_CHECK", 2)
 
     def deliver(*tenths: int) -> None:
-        rows.where(F.pmod(F.hash(rows.columns[0]), F.lit(10)).isin(*tenths)).coalesce(1).write.mode("append").parquet(arrivals)
+        rows.where(
+            F.pmod(F.hash(rows.columns[0]), F.lit(10)).isin(*tenths)
+        ).coalesce(1).write.mode("append").parquet(arrivals)
 
     def new_job():
         return job_class(spark, str(tmp_path / "job"), *[load(spark, awkward_dir) for load in static_inputs])
@@ -86,7 +88,9 @@ def test_a_late_purchase_joins_two_alerts_into_one(spark, tmp_path):
         records = [(minute, "d", minute % 3 or None, start + timedelta(minutes=minute)) for minute in minutes]
         schema = "row_id bigint, device_id string, user_id bigint, purchase_time timestamp_ntz"
         table(spark, schema, records).write.mode("append").parquet(arrivals)
-        return sorted(((row.first_time - start).seconds // 60, row.n, row.accounts) for row in job.catch_up(arrivals).collect())
+        return sorted(
+            ((row.first_time - start).seconds // 60, row.n, row.accounts) for row in job.catch_up(arrivals).collect()
+        )
 
     assert alerts_after(0, 3, 6, 9, 12, 72, 73, 74, 75, 76) == [(0, 5, 0), (72, 5, 2)]
     assert alerts_after(42) == [(0, 11, 2)]

@@ -52,9 +52,13 @@ def test_a_restored_model_scores_like_the_fitted_one(spark, awkward_dir):
 def test_card_coefficients_reach_the_optimum(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     cards = brute_force.frame_of(data_dir, CARD_CLEAN)
-    optimum = brute_force.balanced_logistic_optimum(brute_force.encode(cards, cards, CARD_NUMERIC), cards["class"].to_numpy())
+    optimum = brute_force.balanced_logistic_optimum(
+        brute_force.encode(cards, cards, CARD_NUMERIC), cards["class"].to_numpy()
+    )
     expected = dict(zip((*CARD_NUMERIC, "intercept"), optimum, strict=True))
-    assert dict(training.card_logistic_coefficients(spark, data_dir).collect()) == pytest.approx(expected, rel=0.002, abs=0.0002)
+    assert dict(training.card_logistic_coefficients(spark, data_dir).collect()) == pytest.approx(
+        expected, rel=0.002, abs=0.0002
+    )
 
 
 def test_training_needs_both_classes(rows):
@@ -66,7 +70,9 @@ def test_default_boosting_settings(spark):
     counts = ClassCounts(legit=90, frauds=10)
     estimator = BoostedTrees().estimator(counts)
     assert (estimator.getMaxIter(), estimator.getMaxDepth(), estimator.getStepSize()) == (200, 5, 0.1)
-    assert (estimator.getSubsamplingRate(), estimator.getFeatureSubsetStrategy(), estimator.getSeed()) == (0.8, "0.8", 42)
+    assert (
+        estimator.getSubsamplingRate(), estimator.getFeatureSubsetStrategy(), estimator.getSeed()
+    ) == (0.8, "0.8", 42)
     assert BoostedTrees().class_weights(counts) == (1, 9)
     assert Grid() == Grid(n_trees=(100, 200), max_depths=(3, 5, 7), folds=3)
 
@@ -111,8 +117,12 @@ def test_cross_validation_fits_within_folds_and_takes_any_classifier(rows):
     for fold in range(3):
         train, test = dealt[dealt.fold != fold], dealt[dealt.fold == fold]
         roles = ["x", "noise"], ["kind"]
-        optimum = brute_force.balanced_logistic_optimum(brute_force.encode(train, train, *roles), train["class"].to_numpy())
-        expected.append(brute_force.average_precision(test["class"], brute_force.encode(test, train, *roles) @ optimum[:-1]))
+        optimum = brute_force.balanced_logistic_optimum(
+            brute_force.encode(train, train, *roles), train["class"].to_numpy()
+        )
+        expected.append(
+            brute_force.average_precision(test["class"], brute_force.encode(test, train, *roles) @ optimum[:-1])
+        )
     linear = found["linear", "auc_pr"]
     assert linear.fold_scores == pytest.approx(expected, abs=1e-3)
     assert (linear.mean, linear.std) == pytest.approx((np.mean(linear.fold_scores), np.std(linear.fold_scores)))
@@ -132,19 +142,25 @@ def test_tuning_refits_the_best_candidate_and_accepts_categories(spark, rows, tm
     assert [row for row in candidates if row.best] == [best]
     tuned.model.save(spark, str(tmp_path))
     direct = RiskModel.fit(BoostedTrees(best.n_trees, best.max_depth), rows)
-    assert column(RiskModel.load(spark, str(tmp_path)).score(rows), "score") == pytest.approx(column(direct.score(rows), "score"))
+    assert column(RiskModel.load(spark, str(tmp_path)).score(rows), "score") == pytest.approx(
+        column(direct.score(rows), "score")
+    )
 
 
 def test_the_card_search_scores_every_candidate_on_every_fold(spark, awkward_dir):
     candidates = training.boosted_grid_search(spark, awkward_dir, Grid(n_trees=(2, 3), max_depths=(1, 2))).collect()
-    assert sorted((row.n_trees, row.max_depth, len(row.fold_scores)) for row in candidates) == [(2, 1, 3), (2, 2, 3), (3, 1, 3), (3, 2, 3)]
+    assert sorted((row.n_trees, row.max_depth, len(row.fold_scores)) for row in candidates) == [
+        (2, 1, 3), (2, 2, 3), (3, 1, 3), (3, 2, 3)
+    ]
     assert all(row.mean_auc_pr == pytest.approx(np.mean(row.fold_scores)) for row in candidates)
     assert max(row.mean_auc_pr for row in candidates) >= 0.4
 
 
 def test_test_rows_influence_no_fit(rows):
     settings = ExperimentSettings("undersample", grid=Grid((2,), (1, 2), folds=2), rebalance_within_folds=True)
-    tampered = with_split_side(rows).withColumns({"x": F.expr("IF(side = 'test', 99, x)"), "kind": F.expr("IF(side = 'test', 'new', kind)")})
+    tampered = with_split_side(rows).withColumns(
+        {"x": F.expr("IF(side = 'test', 99, x)"), "kind": F.expr("IF(side = 'test', 'new', kind)")}
+    )
     original, other = (run_experiment(data, ["x", "noise"], ["kind"], settings) for data in (rows, tampered))
     for name, model in original.models.items():
         assert column(other.models[name].score(rows), "score") == pytest.approx(column(model.score(rows), "score"))
