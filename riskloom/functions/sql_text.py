@@ -12,8 +12,8 @@ def quoted(name: str) -> str:
 
 
 def double_literal(value: float | None) -> str:
-    """A finite double, or null, with every digit kept."""
-    return "CAST(NULL AS DOUBLE)" if value is None else f"{float(value)!r}D"
+    """A double, or null, with every digit kept."""
+    return "CAST(NULL AS DOUBLE)" if value is None else f"CAST('{float(value)!r}' AS DOUBLE)"
 
 
 def array_literal(values: Iterable[float], element_type: str) -> str:

@@ -15,9 +15,13 @@ from riskloom.workspace import in_parallel
 NUMERIC, CATEGORICAL = "num", "cat"
 MAX_FEATURES = 100_000
 
+# The last bits of a sum depend on the order of the rows. Rounding to a trillionth of the deviation removes them, so
+# that the same rows give the same encoder however they are partitioned.
+_GRAIN = "pow(2, floor(log2(stddev_pop(x))) - 40)"
+
 # The aggregates that give the center and the spread of a column x under each scaler.
 SCALERS = {
-    "standard": ("avg(x)", "stddev_pop(x)"),
+    "standard": (f"rint(avg(x) / {_GRAIN}) * {_GRAIN}", f"rint(stddev_pop(x) / {_GRAIN}) * {_GRAIN}"),
     "minmax": ("min(x)", "max(x) - min(x)"),
 }
 

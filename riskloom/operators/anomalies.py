@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.times import month_start
 from riskloom.operators.ordered import number_rows
+from riskloom.operators.skew import join_lookup
 from riskloom.workspace import materialize
 
 # The figure that reports each habit, and the column that the habit is read from.
@@ -36,15 +37,17 @@ def rank_account_anomalies(purchases: DataFrame, min_history: int = 3, min_age_d
         purchases.select(
             "user_id",
             month_start(time).alias("review_month"),
-            time.cast("date").alias("day"),
+            time,
             price.alias("price"),
             *HABITS.values(),
         )
     )
-    spending = _spending_against_history(events).where(
-        (F.col("history_n") >= min_history) & (F.datediff("review_month", "first_day") >= min_age_days)
-    )
-    reviewed = spending.join(_new_habit_counts(events), ["user_id", "review_month"], "left").withColumns(
+    is_aged = (F.col("history_n") >= min_history) & (F.datediff("review_month", "first_day") >= min_age_days)
+    spending = materialize(_spending_against_history(events).where(is_aged))
+    # Most accounts buy once and are never reviewed, so their habits need not be shuffled.
+    aged_accounts = spending.select("user_id").distinct()
+    aged_events = join_lookup(events, aged_accounts, ["user_id"], "left_semi", spread_by="purchase_time")
+    reviewed = spending.join(_new_habit_counts(aged_events), ["user_id", "review_month"], "left").withColumns(
         {figure: F.zeroifnull(figure) / F.col("recent_n") for figure in HABITS}
     )
     departures = [
@@ -70,7 +73,7 @@ def _spending_against_history(events: DataFrame) -> DataFrame:
         F.count("*").alias("recent_n"),
         F.sum("price").alias("total"),
         F.sum(F.col("price") ** 2).alias("squares"),
-        F.min("day").alias("day"),
+        F.min("purchase_time").cast("date").alias("day"),
     )
     history = Window.partitionBy("user_id").orderBy("review_month").rowsBetween(Window.unboundedPreceding, -1)
     history_n, first_day = F.sum("recent_n").over(history), F.min("day").over(history)

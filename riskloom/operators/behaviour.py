@@ -13,8 +13,8 @@ from riskloom.functions.times import (
     period_number,
     week_start,
 )
-from riskloom.operators.ordered import find_cuts, running_totals
-from riskloom.operators.skew import join_lookup
+from riskloom.operators.ordered import Slicing, running_totals
+from riskloom.operators.skew import find_hot_keys, join_lookup
 from riskloom.schemas import LABEL, ROW_ID
 from riskloom.workspace import materialize
 
@@ -61,6 +61,7 @@ def busy_device_purchases(purchases: DataFrame, min_count: int = 5, hours: int =
             F.pmod(micros, F.lit(span)).alias("offset"),
         )
     )
+    (devices,) = find_hot_keys(events, ["device_id"])
     echoed = events.withColumn("echo", F.explode(F.array(F.lit(0), F.lit(1)))).selectExpr(
         *shown,
         "offset",
@@ -76,8 +77,7 @@ def busy_device_purchases(purchases: DataFrame, min_count: int = 5, hours: int =
         "offset",
         at_most={"count_now": "own", "value_now": "own_value"},
         at_least={"count_before": "echo", "value_before": "echo_value"},
-        spread_by=ROW_ID,
-        cuts=find_cuts(events, "offset"),
+        slicing=Slicing.of_hot_keys(events, devices, "offset", spread_by=ROW_ID),
     )
     return (
         totals.where("echo = 0")

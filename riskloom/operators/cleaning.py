@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -27,11 +27,6 @@ def nans_to_nulls(rows: DataFrame) -> DataFrame:
     )
 
 
-def count_nulls(columns: Sequence[str]) -> Column:
-    """How many of a row's ``columns`` are null."""
-    return F.expr(" + ".join(f"INT({quoted(name)} IS NULL)" for name in columns))
-
-
 def drop_repeats(rows: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
     """Keep the first delivered row of each key, by default of each combination of all values.
 
@@ -101,7 +96,7 @@ def audit_cleaning(records: DataFrame, types: ColumnTypes) -> DataFrame:
     typed = materialize(coerce_types(records.select(ROW_ID, *values), types))
     (copies,) = find_hot_keys(typed, values)
     compared = with_key_totals(typed, copies, {"first_row_id": F.min(ROW_ID)})
-    null_cells = count_nulls([name for name in values if name != LABEL])
+    null_cells = F.expr(" + ".join(f"INT({quoted(name)} IS NULL)" for name in values if name != LABEL))
     fate = (
         F.when(F.col(LABEL).isNull(), "bad_label")
         .when(F.col("first_row_id") < F.col(ROW_ID), "repeat")

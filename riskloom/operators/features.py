@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.times import SECOND, epoch_micros, micros_between, per_day
 from riskloom.operators.cleaning import clean_rows
 from riskloom.operators.geo import CountryIndex
-from riskloom.operators.ordered import find_cuts, running_totals
+from riskloom.operators.ordered import Slicing, running_totals
 from riskloom.operators.skew import find_hot_keys, with_key_totals
 from riskloom.schemas import FEATURE_TABLE, PURCHASES, ROW_ID, VELOCITY_FEATURES
 from riskloom.workspace import materialize
@@ -68,17 +68,11 @@ def point_in_time_velocity(purchases: DataFrame) -> DataFrame:
     """The velocity features of complete purchases as they stood at each purchase, same-instant ones included."""
     time = F.col("purchase_time")
     events = materialize(purchases.select(ROW_ID, "user_id", "device_id", time, epoch_micros(time).alias("micros")))
-    cuts = find_cuts(events, "micros")
-    (users,) = find_hot_keys(events, ["user_id"])
-
-    def count_so_far(key: str, name: str) -> DataFrame:
-        timeline = events.select(ROW_ID, key, time, "micros", F.lit(1).alias("one"))
-        return running_totals(timeline, [key], "micros", at_most={name: "one"}, spread_by=ROW_ID, cuts=cuts)
-
-    by_user = with_key_totals(count_so_far("user_id", "user_tx_count"), users, {"first_time": F.min(time)})
-    by_device = count_so_far("device_id", "device_tx_count").select(ROW_ID, "device_tx_count")
-    return (
-        by_user.withColumn("user_tx_velocity", per_day(F.col("user_tx_count"), F.col("first_time"), time))
-        .join(by_device, ROW_ID)
-        .select(ROW_ID, *VELOCITY_FEATURES)
-    )
+    users, devices = find_hot_keys(events, ["user_id"], ["device_id"])
+
+    counted = with_key_totals(events, users, {"first_time": F.min(time)}).withColumn("one", F.lit(1))
+    for name, hot in (("user_tx_count", users), ("device_tx_count", devices)):
+        slicing = Slicing.of_hot_keys(events, hot, "micros", spread_by=ROW_ID)
+        counted = running_totals(counted, hot.columns, "micros", at_most={name: "one"}, slicing=slicing)
+    velocity = per_day(F.col("user_tx_count"), F.col("first_time"), time)
+    return counted.withColumn("user_tx_velocity", velocity).select(ROW_ID, *VELOCITY_FEATURES)

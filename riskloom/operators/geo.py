@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.addresses import address_from_number, address_from_text
 from riskloom.functions.sql_text import array_literal
 from riskloom.operators.coercion import coerce_types
-from riskloom.operators.ordered import even_cuts, with_slot
+from riskloom.operators.ordered import even_cuts, thin_cuts, with_slot
 from riskloom.operators.skew import join_lookup
 from riskloom.schemas import LOWER_BOUND, ROW_ID, UPPER_BOUND
 from riskloom.workspace import materialize, task_slots
@@ -53,7 +53,7 @@ class CountryIndex:
             F.expr("nvl(max(octet_length(country)), 0)"),
             even_cuts("_lower", task_slots(ranges.sparkSession)),
         ).first()
-        cuts = cuts or []
+        cuts = thin_cuts(cuts, count)
         cut_array = array_literal(cuts, "double")
         # Every cut is itself a lower bound, so the last range of a slot is followed by the cut that ends the slot.
         next_in_slot = "lead(_lower) OVER (PARTITION BY _slot ORDER BY _lower, _upper, country)"

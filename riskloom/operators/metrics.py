@@ -88,7 +88,8 @@ def approx_evaluate(predictions: DataFrame, by: Sequence[str], spread_by: str =
     only within bins that hold a tiny share of the frauds, however rare frauds are and however many scores tie.
     """
     scored = settled(predictions)
-    cuts = scored.where("label = 1").groupBy(*by).agg(even_cuts("score", FRAUD_SCORE_BINS).alias("cuts"))
+    fraud_quantiles = F.array_distinct(even_cuts("score", FRAUD_SCORE_BINS))
+    cuts = scored.where("label = 1").groupBy(*by).agg(fraud_quantiles.alias("cuts"))
     with_cuts = join_lookup(scored, cuts, by, "left", spread_by=spread_by)
     tally = _tally(with_slice(with_cuts, "bin", "score", "cuts", FRAUD_SCORE_BINS - 1), by, "bin")
     from_top = Window.partitionBy(*by).orderBy(F.desc("bin"))

@@ -5,27 +5,35 @@ slices, and each slice adds what the slices before it carry in.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql_text import array_literal, quoted
+from riskloom.operators.skew import HotKeys
 from riskloom.workspace import materialize, task_slots
 
-# A table up to this size is not worth slicing.
-ONE_TASK_ROWS = 50_000
+# Thinner slices than this would cost more in tasks than they save in sorting.
+LEAST_SLICE_ROWS = 25_000
 
 
 def even_cuts(column: str, parts: int) -> Column:
-    """An aggregate: distinct ascending values of ``column`` that cut the rows into about ``parts`` equal parts."""
+    """An aggregate: ascending values of ``column`` that cut the rows into ``parts`` about equal parts."""
     shares = array_literal([part / parts for part in range(1, parts)] or [0.0], "double")
-    return F.expr(f"array_distinct(percentile_approx({quoted(column)}, {shares}, {max(100, 4 * parts)}))")
+    return F.expr(f"percentile_approx({quoted(column)}, {shares}, {max(100, 4 * parts)})")
+
+
+def thin_cuts(cuts: Sequence | None, size: int) -> list:
+    """The distinct ones among as many :func:`even_cuts` as ``size`` rows are worth; none for a small table."""
+    slices = min(size // LEAST_SLICE_ROWS, len(cuts or ()) + 1)
+    return sorted({cuts[len(cuts) * part // slices] for part in range(1, slices)})
 
 
 def find_cuts(rows: DataFrame, column: str) -> list:
-    """Cuts of a numeric column that give one slice per task slot, or none for a small table."""
+    """Cuts of a numeric column that give up to one slice per task slot."""
     size, cuts = rows.agg(F.count("*"), even_cuts(column, task_slots(rows.sparkSession))).first()
-    return cuts if size > ONE_TASK_ROWS else []
+    return thin_cuts(cuts, size)
 
 
 def with_slot(rows: DataFrame, name: str, value: str, cuts: str, max_cuts: int) -> DataFrame:
@@ -57,6 +65,35 @@ def with_even_parts(rows: DataFrame, name: str, column: str, parts: int) -> Data
     return with_slot(rows, name, column, array_literal(cuts, dict(rows.dtypes)[column]), len(cuts))
 
 
+@dataclass(frozen=True)
+class Slicing:
+    """Where to cut an order: in all groups, or only in the groups that meet an SQL ``condition``.
+
+    A very frequent order value is always among the cuts and so has a slice to itself. Its rows are dealt over many
+    tasks by ``spread_by``.
+    """
+
+    cuts: Sequence = ()
+    condition: str | None = None
+    spread_by: str | None = None
+
+    @classmethod
+    def of_hot_keys(cls, rows: DataFrame, hot: HotKeys, order: str, spread_by: str) -> "Slicing":
+        """For a table of many small groups and a few huge ones, which alone are sliced."""
+        return cls(find_cuts(rows.where(hot.is_hot), order), hot.is_hot, spread_by) if hot.hashes else cls()
+
+    def with_cells(self, rows: DataFrame, group: Sequence[str], order: str) -> DataFrame:
+        """Add ``_cell``, which names the part of its group that a row is sorted with."""
+        cuts = array_literal(self.cuts, dict(rows.dtypes)[order])
+        sliced = with_slice(rows, "_slice", order, cuts, len(self.cuts))
+        if self.condition:
+            sliced = sliced.withColumn("_slice", F.expr(f"IF({self.condition}, _slice, 0)"))
+        if not self.spread_by:
+            return _with_cell(sliced, group)
+        lanes = task_slots(rows.sparkSession)
+        return _with_cell(sliced, group, f"IF(_slice % 2 = 1, pmod(hash({quoted(self.spread_by)}), {lanes}), 0)")
+
+
 def running_totals(
     rows: DataFrame,
     group: Sequence[str],
@@ -65,43 +102,47 @@ def running_totals(
     at_most: Mapping[str, str] | None = None,
     at_least: Mapping[str, str] | None = None,
     overall: Mapping[str, str] | None = None,
-    spread_by: str | None = None,
-    cuts: Sequence | None = None,
+    slicing: Slicing | None = None,
 ) -> DataFrame:
     """Add sums of non-null columns over the rows of the same group, relative to a numeric, non-null ``order`` column.
 
     Each mapping goes from a new column to the column it sums: ``at_most`` over rows whose order value is at most this
     row's, ``at_least`` over those whose value is at least this row's, and ``overall`` over the whole group.
 
-    A very frequent order value is always among the cuts and so has a slice to itself. All rows there get the same
-    totals, which lets ``spread_by`` deal them over many tasks. ``rows`` is read more than once.
+    The default ``slicing`` suits a tally, with one row per group and order value. ``rows`` is read more than once.
     """
-    directed = [(name, f"sum({quoted(column)})", "ASC") for name, column in (at_most or {}).items()]
-    directed += [(name, f"sum({quoted(column)})", "DESC") for name, column in (at_least or {}).items()]
-    whole = {name: f"sum({quoted(column)})" for name, column in (overall or {}).items()}
-    cuts = find_cuts(rows, order) if cuts is None else cuts
-    sliced = with_slice(rows, "_slice", order, array_literal(cuts, dict(rows.dtypes)[order]), len(cuts))
-    lane = (
-        f"IF(_slice % 2 = 1, pmod(hash({quoted(spread_by)}), {task_slots(rows.sparkSession)}), 0)" if spread_by else "0"
-    )
-    sliced = _with_cell(sliced, group, lane)
+    slicing = slicing or Slicing(find_cuts(rows, order))
+    sums = [
+        (name, f"sum({quoted(column)})", direction)
+        for direction, summed in (("ASC", at_most), ("DESC", at_least), (None, overall))
+        for name, column in (summed or {}).items()
+    ]
+
+    def within(partition: Sequence[str], total: str, direction: str | None) -> str:
+        ordering = f"ORDER BY {quoted(order)} {direction}" if direction else ""
+        return f"{total} OVER (PARTITION BY {', '.join(map(quoted, partition)) or 'true'} {ordering})"
 
-    within = {
-        name: f"{total} OVER (PARTITION BY _cell ORDER BY {quoted(order)} {way})" for name, total, way in directed
-    }
-    if not cuts:
-        within |= {name: f"{total} OVER (PARTITION BY _cell)" for name, total in whole.items()}
-        return sliced.withColumns({name: F.expr(total) for name, total in within.items()}).drop("_cell")
+    if not slicing.cuts:
+        return rows.withColumns({name: F.expr(within(group, total, direction)) for name, total, direction in sums})
 
+    # All rows on a cut tie with each other, so they take their slice's whole sum from the carry and add nothing.
     on_cut = "_cell.slice % 2 = 1"
-    carried = [f"sum({total}) OVER (PARTITION BY _cell.group) AS {quoted(name)}" for name, total in whole.items()]
-    for name, total, way in directed:
-        across = f"PARTITION BY _cell.group ORDER BY _cell.slice {way} RANGE BETWEEN UNBOUNDED PRECEDING AND"
+    carried, completed = [], {}
+    for name, total, direction in sums:
+        own_cell = within(["_cell"], total, direction)
+        if direction is None:
+            carried.append(f"sum({total}) OVER (PARTITION BY _cell.group) AS {quoted(name)}")
+            if slicing.condition:
+                completed[name] = F.expr(f"nvl({quoted(name)}, {own_cell})")
+            continue
+        across = f"PARTITION BY _cell.group ORDER BY _cell.slice {direction} RANGE BETWEEN UNBOUNDED PRECEDING AND"
         through, before = (f"sum({total}) OVER ({across} {end})" for end in ("CURRENT ROW", "1 PRECEDING"))
-        carried.append(f"nvl(IF({on_cut}, {through}, {before}), 0) AS {quoted(name)}")
-    carry = sliced.groupBy("_cell").agg(*map(F.expr, carried))
-    completed = {name: F.expr(f"{quoted(name)} + IF({on_cut}, 0, {total})") for name, total in within.items()}
-    return sliced.join(carry, "_cell").withColumns(completed).drop("_cell")
+        carried.append(f"IF({on_cut}, {through}, {before}) AS {quoted(name)}")
+        completed[name] = F.expr(f"nvl({quoted(name)}, 0) + IF({on_cut}, 0, {own_cell})")
+
+    sliced = slicing.with_cells(rows, group, order)
+    carry = sliced.where(slicing.condition or "true").groupBy("_cell").agg(*map(F.expr, carried))
+    return sliced.join(carry, "_cell", "left").withColumns(completed).drop("_cell")
 
 
 def number_rows(rows: DataFrame, name: str, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

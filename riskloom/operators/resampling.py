@@ -14,11 +14,13 @@ from riskloom.operators.sampling import RandomOrder, exact_share
 from riskloom.operators.skew import join_lookup
 from riskloom.operators.summaries import class_balance
 from riskloom.schemas import FEATURES, LABEL, ROW_ID
-from riskloom.workspace import materialize, task_slots
+from riskloom.workspace import materialize, partitions_for
 
 METHODS = ("smote", "undersample", "none")
 SMOTE_NEIGHBOURS = 5
+
 _ID_BYTES = 96
+_LEAST_SAMPLES_PER_TASK = 5_000
 
 
 @dataclass(frozen=True)
@@ -111,7 +113,8 @@ class Resampler:
             )
         wanted = max(0, math.floor(exact_share(ratio) * counts.larger) - counts.smaller)
         segment_count = counts.smaller * self._neighbours
-        samples = spark.range(1, wanted + 1, numPartitions=task_slots(spark)).select(
+        tasks = partitions_for(spark, wanted, _LEAST_SAMPLES_PER_TASK)
+        samples = spark.range(1, wanted + 1, numPartitions=tasks).select(
             F.col("id").alias("sample_no"),
             (F.pmod(draw("id", "segment", self._seed), F.lit(segment_count)) + 1).alias("segment_no"),
             fraction_draw("id", "fraction", self._seed).alias("fraction"),

@@ -1,6 +1,5 @@
 """What all streaming jobs share: reading arriving files, and absorbing each batch exactly once."""
 
-import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
@@ -59,7 +58,7 @@ class StreamJob(ABC):
         history = history.select(*self.arrival_types)
         with_even_parts(history, "delivery", order, batches).write.partitionBy("delivery").parquet(arrival_dir)
         file_count = len(self.spark.read.schema(history.schema).parquet(arrival_dir).inputFiles())
-        return self.catch_up(arrival_dir, max(1, math.ceil(file_count / batches)))
+        return self.catch_up(arrival_dir, max(1, file_count // batches))
 
     def table(self, name: str, types: ColumnTypes, key: Sequence[str] = (), sort_by: Sequence[str] = ()) -> BatchTable:
         """One of the job's stored tables."""

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.models.trees import TreeModel
-from riskloom.operators.cleaning import count_nulls, nans_to_nulls
 from riskloom.schemas import CARD_NUMERIC, CARD_PAYMENTS, ROW_ID
 from riskloom.streaming.job import StreamJob
 from riskloom.workspace import in_parallel
@@ -18,14 +17,12 @@ class CardScoring(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, model: TreeModel):
         super().__init__(spark, folder)
         self.scores = self.table("scores", {ROW_ID: "bigint", "score": "double", "prediction": "int"})
-        self.quarantine = self.table("quarantine", {**self.arrival_types, "missing_values": "int"})
+        self.quarantine = self.table("quarantine", self.arrival_types)
         self._model = model
 
-    def transform(self, arrivals: DataFrame) -> DataFrame:
-        return nans_to_nulls(arrivals).withColumn("missing_values", count_nulls(CARD_NUMERIC))
-
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
-        is_complete = F.col("missing_values") == 0
+        # Sums pass on both kinds of missing value, and scaling by zero keeps them from overflowing.
+        is_complete = F.expr(f"({' + '.join(f'0D * {name}' for name in CARD_NUMERIC)}) <=> 0D")
         in_parallel(
             self.spark,
             [

@@ -2,12 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.functions import cells
 from riskloom.functions.times import per_day
 from riskloom.operators.geo import CountryIndex
 from riskloom.schemas import LABEL, PURCHASES, ColumnTypes
-from riskloom.streaming.job import StreamJob
+from riskloom.streaming.job import FILES_PER_BATCH, StreamJob
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class _UpsertedTotals(StreamJob):
@@ -16,10 +19,24 @@ class _UpsertedTotals(StreamJob):
     key_types: ColumnTypes
     total_types: ColumnTypes
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, state_partitions: int | None = None):
         super().__init__(spark, folder)
+        self._state_partitions = state_partitions or spark.sparkContext.defaultParallelism
         self.totals = self.table("totals", {**self.key_types, **self.total_types}, key=list(self.key_types))
 
+    def start(self, arrival_dir: str, files_per_batch: int = FILES_PER_BATCH, **trigger) -> StreamingQuery:
+        """Start the job with its state in ``state_partitions`` parts, by default one per core of the cluster.
+
+        Every state partition writes files in every batch, so a partition count chosen for large batch shuffles is too
+        high. Spark reads the setting once, at a job's first start.
+        """
+        for_batches = self.spark.conf.get(_SHUFFLE_PARTITIONS)
+        self.spark.conf.set(_SHUFFLE_PARTITIONS, self._state_partitions)
+        try:
+            return super().start(arrival_dir, files_per_batch, **trigger)
+        finally:
+            self.spark.conf.set(_SHUFFLE_PARTITIONS, for_batches)
+
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
         if batch_no < self.totals.next_batch_no():
             # The rows are stored, but Spark saves its own state only if the repeated batch is computed to its end.

@@ -48,6 +48,11 @@ def task_slots(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def partitions_for(spark: SparkSession, size: int, least_rows: int) -> int:
+    """As many partitions as there are task slots, or fewer if each would get less than ``least_rows`` of ``size``."""
+    return max(1, min(task_slots(spark), size // least_rows))
+
+
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:

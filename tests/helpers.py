@@ -30,7 +30,7 @@ def large_scale_paths(spark: SparkSession) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(skew, "HOT_KEY_ROWS", 20)
         patch.setattr(skew, "BROADCAST_BYTES", -1)
-        patch.setattr(ordered, "ONE_TASK_ROWS", 0)
+        patch.setattr(ordered, "LEAST_SLICE_ROWS", 1)
         patch.setattr(sampling, "STORED_CANDIDATES", 0)
         patch.setattr(neighbours, "CELL_ROWS", 12)
         patch.setattr(neighbours, "TILE_ROWS", 30)

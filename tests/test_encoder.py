@@ -37,6 +37,11 @@ def test_new_rows_are_not_clipped_and_unseen_categories_set_nothing(spark, train
     assert column(encoder.encode(later), "features") == [[3.0, 2.0, 0.0, 0.0], [None, None, 0.0, 0.0]]
 
 
+def test_statistics_do_not_depend_on_order_or_partitions(spark):
+    rows = spark.range(5_000).selectExpr("id AS row_id", "sin(id) AS wave", "exp(3 * cos(id)) AS long_tailed")
+    assert Encoder.fit(rows) == Encoder.fit(rows.orderBy("wave").repartition(3))
+
+
 def test_roles_come_from_types_unless_they_are_given(training):
     assert column_roles(training) == (["x", "flat", "flag"], ["kind"])
     assert column_roles(training, categorical=["x"]) == (["flat", "flag"], ["x", "kind"])
