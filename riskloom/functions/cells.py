@@ -30,8 +30,9 @@ def text(column: str) -> Column:
 
 def number(column: str) -> Column:
     """A finite decimal number with optional sign, point and exponent."""
-    value = f"try_cast({quoted(column)} AS DOUBLE)"
-    return F.expr(f"IF({spelled_as(column, DECIMAL_PATTERN)} AND abs({value}) < DOUBLE('inf'), {value}, NULL)")
+    # Modulo infinity keeps a finite number and turns an overflow such as 1e999 into NaN, without parsing twice.
+    finite = f"nanvl(try_cast({quoted(column)} AS DOUBLE) % DOUBLE('inf'), NULL)"
+    return F.expr(f"IF({spelled_as(column, DECIMAL_PATTERN)}, {finite}, NULL)")
 
 
 def integer(column: str) -> Column:

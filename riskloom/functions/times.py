@@ -12,6 +12,9 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+_EPOCH = "1970-01-01"
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
+
 
 def timestamp_literal(text: str) -> Column:
     """A constant time without a zone."""
@@ -20,12 +23,17 @@ def timestamp_literal(text: str) -> Column:
 
 def micros_between(start: Column, end: Column) -> Column:
     """Whole microseconds from ``start`` to ``end``."""
-    return F.call_function("div", end - start, F.expr("INTERVAL '0.000001' SECOND"))
+    return F.call_function("div", end - start, F.expr(_MICROSECOND))
 
 
 def epoch_micros(time: Column) -> Column:
     """Microseconds since 1970-01-01 00:00."""
-    return micros_between(timestamp_literal("1970-01-01"), time)
+    return micros_between(timestamp_literal(_EPOCH), time)
+
+
+def from_epoch_micros(micros: Column) -> Column:
+    """The inverse of :func:`epoch_micros`."""
+    return timestamp_literal(_EPOCH) + micros * F.expr(_MICROSECOND)
 
 
 def period_number(micros: Column, length: int) -> Column:

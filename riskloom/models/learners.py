@@ -17,7 +17,7 @@ from riskloom.workspace import materialize
 
 FRAUD_THRESHOLD = 0.5
 # Fitting makes hundreds of passes, each with a fixed cost per task, so partitions should be neither tiny nor huge.
-LEAST_PARTITION_CELLS = 750_000
+LEAST_PARTITION_CELLS = 200_000
 MOST_PARTITION_CELLS = 16_000_000
 # Every task carries the trees since the last checkpoint, so a short interval keeps tasks light.
 TREES_PER_CHECKPOINT = 4
@@ -50,7 +50,7 @@ class Logistic:
 
     loss_weight: float = 1.0
     max_iterations: int = 1_000
-    tolerance: float = 1e-10
+    tolerance: float = 1e-8
 
     def estimator(self, counts: ClassCounts) -> Estimator:
         # MLlib averages the loss, and by default penalises coefficients on a scale of its own.

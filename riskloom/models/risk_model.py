@@ -29,10 +29,12 @@ class RiskModel:
         numeric: Sequence[str] | None = None,
         categorical: Sequence[str] | None = None,
         scaler: str = "standard",
+        fits_at_once: int = 1,
     ) -> "RiskModel":
         """Fit both parts on stored training rows with a ``row_id`` and a ``class``."""
         encoder = Encoder.fit(rows, numeric, categorical, scaler)
-        training = arrange_for_training(rows.select(ROW_ID, LABEL, *encoder.columns), len(encoder.features))
+        inputs = rows.select(ROW_ID, LABEL, *encoder.columns)
+        training = arrange_for_training(inputs, len(encoder.features), fits_at_once)
         return cls(encoder, fit_classifier(learner, encoder.encode(training)))
 
     @classmethod

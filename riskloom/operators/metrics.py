@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from riskloom.functions import cells
 from riskloom.operators.ordered import even_cuts, running_totals, with_slice
 from riskloom.operators.skew import join_lookup
-from riskloom.workspace import materialize
+from riskloom.workspace import materialize, one_part_per_slot
 
 # The label and the prediction of each outcome.
 OUTCOMES = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
@@ -88,8 +88,8 @@ def approx_evaluate(predictions: DataFrame, by: Sequence[str], spread_by: str =
     only within bins that hold a tiny share of the frauds, however rare frauds are and however many scores tie.
     """
     scored = settled(predictions)
-    fraud_quantiles = F.array_distinct(even_cuts("score", FRAUD_SCORE_BINS))
-    cuts = scored.where("label = 1").groupBy(*by).agg(fraud_quantiles.alias("cuts"))
+    frauds = one_part_per_slot(scored.where("label = 1"))
+    cuts = frauds.groupBy(*by).agg(even_cuts("score", FRAUD_SCORE_BINS).alias("cuts"))
     with_cuts = join_lookup(scored, cuts, by, "left", spread_by=spread_by)
     tally = _tally(with_slice(with_cuts, "bin", "score", "cuts", FRAUD_SCORE_BINS - 1), by, "bin")
     from_top = Window.partitionBy(*by).orderBy(F.desc("bin"))

@@ -10,30 +10,33 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.draws import SEED
 from riskloom.functions.sql_text import array_literal, quoted
 from riskloom.operators.skew import HotKeys
-from riskloom.workspace import materialize, task_slots
+from riskloom.workspace import materialize, partitions_for, task_slots
 
 # Thinner slices than this would cost more in tasks than they save in sorting.
 LEAST_SLICE_ROWS = 25_000
+SAMPLES_PER_SLICE = 200
 
 
 def even_cuts(column: str, parts: int) -> Column:
-    """An aggregate: ascending values of ``column`` that cut the rows into ``parts`` about equal parts."""
-    shares = array_literal([part / parts for part in range(1, parts)] or [0.0], "double")
-    return F.expr(f"percentile_approx({quoted(column)}, {shares}, {max(100, 4 * parts)})")
+    """An aggregate: distinct ascending values of ``column`` that cut the rows into two or more about equal parts."""
+    shares = array_literal([part / parts for part in range(1, parts)], "double")
+    return F.expr(f"array_distinct(percentile_approx({quoted(column)}, {shares}, {max(100, 4 * parts)}))")
 
 
-def thin_cuts(cuts: Sequence | None, size: int) -> list:
-    """The distinct ones among as many :func:`even_cuts` as ``size`` rows are worth; none for a small table."""
-    slices = min(size // LEAST_SLICE_ROWS, len(cuts or ()) + 1)
-    return sorted({cuts[len(cuts) * part // slices] for part in range(1, slices)})
+def find_cuts(rows: DataFrame, column: str, parts: int | None = None, size: int | None = None) -> list:
+    """The :func:`even_cuts` of a bounded sample of the ``size`` rows.
 
-
-def find_cuts(rows: DataFrame, column: str) -> list:
-    """Cuts of a numeric column that give up to one slice per task slot."""
-    size, cuts = rows.agg(F.count("*"), even_cuts(column, task_slots(rows.sparkSession))).first()
-    return thin_cuts(cuts, size)
+    By default there is up to one part per task slot, and a small table gets no cuts.
+    """
+    size = rows.count() if size is None else size
+    parts = parts or partitions_for(rows.sparkSession, size, LEAST_SLICE_ROWS)
+    if parts == 1 or size == 0:
+        return []
+    sample = rows.select(column).sample(min(1.0, SAMPLES_PER_SLICE * parts / size), SEED)
+    return sample.agg(even_cuts(column, parts)).first()[0] or []
 
 
 def with_slot(rows: DataFrame, name: str, value: str, cuts: str, max_cuts: int) -> DataFrame:
@@ -61,7 +64,7 @@ def with_slice(rows: DataFrame, name: str, value: str, cuts: str, max_cuts: int)
 
 def with_even_parts(rows: DataFrame, name: str, column: str, parts: int) -> DataFrame:
     """Add a number below ``parts`` that cuts the rows into about equal runs of consecutive ``column`` values."""
-    cuts = (rows.agg(even_cuts(column, parts)).first()[0] or [])[: parts - 1]
+    cuts = find_cuts(rows, column, parts)
     return with_slot(rows, name, column, array_literal(cuts, dict(rows.dtypes)[column]), len(cuts))
 
 

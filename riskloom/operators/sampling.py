@@ -71,7 +71,7 @@ class RandomOrder:
             for position in boundaries[label]
             if position < size
         ]
-        reached = [(self._stratum == label) & (self._draw >= cutoff) for label, cutoff in self._cutoffs(searches)]
+        reached = [self._stratum.isin(label) & (self._draw >= cutoff) for label, cutoff in self._cutoffs(searches)]
         return sum((flag.cast("int") for flag in reached), F.lit(0))
 
     def among_first(self, quotas: ClassSizes) -> Column:

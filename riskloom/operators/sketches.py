@@ -6,9 +6,8 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.sql_text import quoted
-from riskloom.operators.quantiles import QUARTILES
-from riskloom.workspace import in_parallel
+from riskloom.operators.quantiles import QUARTILES, present_values
+from riskloom.workspace import in_parallel, one_part_per_slot
 
 QUANTILE_ACCURACY = 5_000
 # 2^15 registers give a standard error of about 0.6%.
@@ -18,20 +17,18 @@ ALL_PERIODS = "all"
 
 def approx_quartiles(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per group and column with values: exact count and extremes, and quartiles off by about n / 5,000 in rank."""
-    shares = ", ".join(map(str, QUARTILES.values()))
-
-    def summary(name: str) -> Column:
-        value = f"nanvl(DOUBLE({quoted(name)}), NULL)"
-        return F.expr(
-            f"struct(count({value}) AS n, min({value}) AS minimum, max({value}) AS maximum, "
-            f"percentile_approx({value}, array({shares}), {QUANTILE_ACCURACY}) AS quartiles) AS {quoted(name)}"
+    summaries = (
+        present_values(one_part_per_slot(rows), columns, by)
+        .groupBy(*by, "column_name")
+        .agg(
+            F.count("*").alias("n"),
+            F.min("value").alias("minimum"),
+            F.percentile_approx("value", list(QUARTILES.values()), QUANTILE_ACCURACY).alias("quartiles"),
+            F.max("value").alias("maximum"),
         )
-
-    summaries = rows.groupBy(*by).agg(*map(summary, columns)).unpivot(list(by), None, "column_name", "summary")
-    quartiles = [F.col("summary.quartiles")[position].alias(name) for position, name in enumerate(QUARTILES)]
-    return summaries.where("summary.n > 0").select(
-        *by, "column_name", "summary.n", "summary.minimum", *quartiles, "summary.maximum"
     )
+    quartiles = [F.col("quartiles")[position].alias(name) for position, name in enumerate(QUARTILES)]
+    return summaries.select(*by, "column_name", "n", "minimum", *quartiles, "maximum")
 
 
 def approx_distinct_by_period(
@@ -48,7 +45,8 @@ def approx_distinct_by_period(
     ]
     estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted]
     return (
-        rows.groupBy(*by, period.alias("period"))
+        one_part_per_slot(rows)
+        .groupBy(*by, period.alias("period"))
         .agg(F.count("*").alias("n"), *sketches)
         .withColumn("period", F.explode(F.array("period", F.lit(ALL_PERIODS))))
         .groupBy(*by, "period")
@@ -67,9 +65,8 @@ def heavy_values(rows: DataFrame, entities: Mapping[str, Column], one_in: int =
 
 def _heavy_values_of(rows: DataFrame, entity: str, value: Column, one_in: int) -> DataFrame:
     values = rows.select(value.cast("string").alias("entity_id")).dropna()
-    candidates = values.freqItems(["entity_id"], 1 / (one_in + 1)).select(
-        F.explode("entity_id_freqItems").alias("candidate")
-    )
+    frequent = one_part_per_slot(values).freqItems(["entity_id"], 1 / (one_in + 1))
+    candidates = frequent.selectExpr("explode(entity_id_freqItems) AS candidate")
     # All other values fall into one null group, which completes the total.
     counts = values.join(F.broadcast(candidates), F.expr("entity_id = candidate"), "left").groupBy("candidate").count()
     return (

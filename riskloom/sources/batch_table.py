@@ -41,7 +41,7 @@ class BatchTable:
         """The current rows, or the rows as they stood ``before`` a batch.
 
         ``only`` picks rows, and may add columns, ahead of the search for each key's latest version, which saves
-        shuffling the other rows. It may look only at columns that never change for a key.
+        shuffling the other rows. If it picks one version of a key, it must pick all later ones.
         """
         rows = self.versions(before)
         rows = only(rows) if only else rows
@@ -57,14 +57,13 @@ class BatchTable:
         return self.spark.read.schema(ddl(types)).parquet(*paths) if paths else local_table(self.spark, [], types)
 
     def commit(self, batch_no: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
-        """Store a batch, unless it is stored already. The keys in ``removed`` go, except where ``rows`` has them."""
+        """Store a batch, unless it is stored already. The ``removed`` rows go, unless ``rows`` has their key."""
         folder = f"{self.root}/{batch_no:010d}-changes"
         if files.is_complete(self.spark, folder):
             return
         changes = self._conform(rows).withColumn("_removed", F.lit(False))
         if removed is not None:
-            gone = removed.select(*self.key).withColumn("_removed", F.lit(True))
-            changes = changes.unionByName(gone, allowMissingColumns=True)
+            changes = changes.unionByName(self._conform(removed).withColumn("_removed", F.lit(True)))
         self._write(changes, batch_no, folder)
         if (batch_no + 1) % BATCHES_PER_COMPACTION_CHECK == 0 and self._changes_outweigh_base():
             self.compact()

@@ -3,15 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.times import MINUTE, day_number, epoch_micros, micros_between, period_number
+from riskloom.functions.times import DAY, MINUTE, epoch_micros, from_epoch_micros, period_number
 from riskloom.operators.skew import join_lookup
-from riskloom.schemas import PURCHASES
+from riskloom.schemas import PURCHASES, ROW_ID
 from riskloom.streaming.job import StreamJob
 from riskloom.workspace import in_parallel, materialize
 
-RUN = {"device_id": "string", "first_time": "timestamp_ntz", "last_time": "timestamp_ntz", "n": "bigint"}
-RUN_KEY = ("device_id", "first_time")
-SIGHTING = {"device_id": "string", "day": "int", "seen_at": "timestamp_ntz", "user_id": "bigint"}
+ALERT = {
+    "device_id": "string",
+    "first_time": "timestamp_ntz",
+    "last_time": "timestamp_ntz",
+    "n": "bigint",
+    "accounts": "bigint",
+}
+# The job's own tables hold times as microseconds since 1970.
+_RUN = {"device_id": "string", "first": "bigint", "last": "bigint", "n": "bigint"}
+_SIGHTING = {"device_id": "string", "user_id": "bigint", "seen": "bigint"}
+_KEY_BYTES = 64
 
 
 class DeviceBursts(StreamJob):
@@ -22,85 +30,85 @@ class DeviceBursts(StreamJob):
     the calendar has periods, are merged with the device's stored runs, so a late purchase can extend or join runs.
     """
 
-    arrival_types = PURCHASES
+    arrival_types = {name: PURCHASES[name] for name in (ROW_ID, "device_id", "user_id", "purchase_time")}
 
     def __init__(self, spark: SparkSession, folder: str, gap_minutes: int = 30, min_purchases: int = 5):
         super().__init__(spark, folder)
-        self.alerts = self.table("alerts", {**RUN, "accounts": "bigint"}, key=RUN_KEY)
-        self._runs = self.table("runs", RUN, key=RUN_KEY)
-        self._sightings = self.table("sightings", SIGHTING, sort_by=["day"])
+        self.alerts = self.table("alerts", ALERT, key=["device_id", "first_time"])
+        self._runs = self.table("runs", _RUN, key=["device_id", "first"], sort_by=["last"])
+        self._sightings = self.table("sightings", _SIGHTING, sort_by=["seen"])
         self._gap = gap_minutes * MINUTE
-        self._is_alert = F.col("n") >= min_purchases
+        self._is_alert = f"n >= {min_purchases}"
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
-        time = F.col("purchase_time")
         visits = materialize(
             batch.dropna(subset=["device_id", "purchase_time"])
-            .groupBy("device_id", period_number(epoch_micros(time), self._gap).alias("period"), "user_id")
-            .agg(F.min(time).alias("first_time"), F.max(time).alias("last_time"), F.count("*").alias("n"))
-        )
-        sightings = visits.select(
-            "device_id", day_number(F.col("first_time")).alias("day"), F.col("first_time").alias("seen_at"), "user_id"
+            .withColumn("micros", epoch_micros(F.col("purchase_time")))
+            .groupBy("device_id", period_number(F.col("micros"), self._gap).alias("period"), "user_id")
+            .agg(F.min("micros").alias("first"), F.max("micros").alias("last"), F.count("*").alias("n"))
         )
         pieces, _ = in_parallel(
             self.spark,
             [
                 lambda: self._pieces_of_changed_runs(visits, batch_no),
-                lambda: self._sightings.commit(batch_no, sightings),
+                lambda: self._sightings.commit(batch_no, visits.withColumnRenamed("first", "seen")),
             ],
         )
         runs, replaced = _combine(pieces, "run_no"), pieces.where("stored")
-        in_parallel(
-            self.spark,
-            [
-                lambda: self._runs.commit(batch_no, runs, replaced),
-                lambda: self.alerts.commit(
-                    batch_no, self._with_accounts(runs.where(self._is_alert)), replaced.where(self._is_alert)
-                ),
-            ],
-        )
+
+        def commit_alerts() -> None:
+            raised = self._with_accounts(runs.where(self._is_alert))
+            withdrawn = replaced.where(self._is_alert).withColumn("accounts", F.lit(None))
+            self.alerts.commit(batch_no, _with_times(raised), _with_times(withdrawn))
+
+        in_parallel(self.spark, [lambda: self._runs.commit(batch_no, runs, replaced), commit_alerts])
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
     def _pieces_of_changed_runs(self, visits: DataFrame, batch_no: int) -> DataFrame:
         """The batch's pieces and the ``stored`` runs that they touch, with the ``run_no`` that they merge into."""
-        devices = visits.select("device_id").distinct()
-        stored = self._runs.read(
-            before=batch_no,
-            only=lambda runs: join_lookup(runs, devices, ["device_id"], "left_semi", spread_by="first_time"),
-        )
-        pieces = (
-            _combine(visits, "period")
-            .withColumn("stored", F.lit(False))
-            .unionByName(stored.withColumn("stored", F.lit(True)))
-        )
-        in_time = Window.partitionBy("device_id").orderBy("first_time", "stored")
-        busy_until = F.max("last_time").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+        reach, device_bytes = visits.selectExpr(
+            f"min(first) - {self._gap}", f"nvl(sum({_KEY_BYTES} + octet_length(device_id)), 0)"
+        ).first()
+
+        def within_reach(runs: DataFrame) -> DataFrame:
+            recent, devices = runs.where(F.col("last") >= reach), visits.select("device_id").distinct()
+            return join_lookup(recent, devices, ["device_id"], "left_semi", spread_by="last", lookup_bytes=device_bytes)
+
+        stored = self._runs.read(before=batch_no, only=within_reach).withColumn("stored", F.lit(True))
+        pieces = _combine(visits, "period").withColumn("stored", F.lit(False)).unionByName(stored)
+        in_time = Window.partitionBy("device_id").orderBy("first", "stored")
+        busy_until = F.max("last").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
         return materialize(
-            pieces.withColumn("starts_run", micros_between(busy_until, F.col("first_time")) > self._gap)
+            pieces.withColumn("starts_run", F.col("first") - busy_until > self._gap)
             .withColumn("run_no", F.count_if("starts_run").over(in_time))
             .withColumn("unchanged", F.min("stored").over(Window.partitionBy("device_id", "run_no")))
             .where("NOT unchanged")
         )
 
-    def _with_accounts(self, alerts: DataFrame) -> DataFrame:
-        """Count the distinct accounts of runs from the stored sightings on the days that the runs cover."""
-        first_day, last_day = day_number(F.col("first_time")), day_number(F.col("last_time"))
-        earliest, latest = alerts.agg(F.min(first_day), F.max(last_day)).first()
+    def _with_accounts(self, runs: DataFrame) -> DataFrame:
+        """Count the distinct accounts of runs from the stored sightings, which are matched to them day by day."""
+        earliest, latest = runs.selectExpr("min(first)", "max(last)").first()
+        sightings = self._sightings.read().where(F.col("seen").between(earliest, latest))
+        days = F.sequence(period_number(F.col("first"), DAY), period_number(F.col("last"), DAY))
         within_runs = join_lookup(
-            self._sightings.read().where(F.col("day").between(earliest, latest)),
-            alerts.withColumn("day", F.explode(F.sequence(first_day, last_day))),
+            sightings.withColumn("day", period_number(F.col("seen"), DAY)),
+            runs.withColumn("day", F.explode(days)),
             ["device_id", "day"],
-            residual=F.expr("seen_at BETWEEN first_time AND last_time"),
+            residual=F.expr("seen >= first AND seen <= last"),
             spread_by="user_id",
         )
-        return within_runs.groupBy(*RUN).agg(F.count_distinct("user_id").alias("accounts"))
+        return within_runs.groupBy(*_RUN).agg(F.count_distinct("user_id").alias("accounts"))
 
 
 def _combine(pieces: DataFrame, within: str) -> DataFrame:
     return (
         pieces.groupBy("device_id", within)
-        .agg(F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"), F.sum("n").alias("n"))
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n"))
         .drop(within)
     )
+
+
+def _with_times(runs: DataFrame) -> DataFrame:
+    return runs.withColumns({f"{end}_time": from_epoch_micros(F.col(end)) for end in ("first", "last")})

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.metrics import OUTCOMES, has_outcome, with_precision_recall
+from riskloom.operators.skew import join_lookup
 from riskloom.schemas import ROW_ID, SCORE_LOG
 from riskloom.streaming.job import StreamJob
 from riskloom.workspace import in_parallel, materialize
@@ -12,12 +13,14 @@ ENTRY_KEY = ("model_name", ROW_ID)
 ENTRY = {name: SCORE_LOG[name] for name in (*ENTRY_KEY, "score_id", "label", "prediction")}
 COUNTS = {"model_name": "string", **dict.fromkeys(("unsettled", *OUTCOMES), "bigint")}
 
+_ID_BYTES = 48
+
 
 class ModelMonitor(StreamJob):
     """Counts every purchase once per model, by its entry with the greatest ``score_id``, whenever that arrives.
 
     A batch adds its newer entries to the counts and takes back the entries that they replace, so the log is never
-    counted again. Stored entries are sorted by ``row_id``, and only the range that the batch touches is read.
+    counted again. Stored entries are sorted by ``row_id``, and only those of the batch's purchases are shuffled.
     """
 
     arrival_types = ENTRY
@@ -43,14 +46,19 @@ class ModelMonitor(StreamJob):
 
     def _newer_entries(self, batch: DataFrame, batch_no: int) -> DataFrame:
         """The entries of the batch that count from now on, each with the stored entry that it ``replaces``, if any."""
-        least, greatest = batch.agg(F.min(ROW_ID), F.max(ROW_ID)).first()
-        stored = self._entries.read(
-            before=batch_no, only=lambda entries: entries.where(F.col(ROW_ID).between(least, greatest))
-        )
-        latest = batch.groupBy(*ENTRY_KEY).agg(
-            F.max("score_id").alias("score_id"),
-            *[F.max_by(name, "score_id").alias(name) for name in ("label", "prediction")],
+        latest = materialize(
+            batch.groupBy(*ENTRY_KEY).agg(
+                F.max("score_id").alias("score_id"),
+                *[F.max_by(name, "score_id").alias(name) for name in ("label", "prediction")],
+            )
         )
+        least, greatest, size = latest.agg(F.min(ROW_ID), F.max(ROW_ID), F.count("*")).first()
+
+        def of_same_purchases(entries: DataFrame) -> DataFrame:
+            nearby, ids = entries.where(F.col(ROW_ID).between(least, greatest)), latest.select(ROW_ID).distinct()
+            return join_lookup(nearby, ids, [ROW_ID], "left_semi", spread_by="score_id", lookup_bytes=size * _ID_BYTES)
+
+        stored = self._entries.read(before=batch_no, only=of_same_purchases)
         previous = stored.select(*ENTRY_KEY, F.struct("score_id", "label", "prediction").alias("replaces"))
         return materialize(
             latest.join(previous, list(ENTRY_KEY), "left").where("replaces IS NULL OR score_id > replaces.score_id")

@@ -53,6 +53,11 @@ def partitions_for(spark: SparkSession, size: int, least_rows: int) -> int:
     return max(1, min(task_slots(spark), size // least_rows))
 
 
+def one_part_per_slot(rows: DataFrame) -> DataFrame:
+    """Merge scan partitions ahead of a sketch aggregate, whose last step merges one sketch from every partition."""
+    return rows.coalesce(task_slots(rows.sparkSession))
+
+
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:

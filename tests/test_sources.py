@@ -15,7 +15,7 @@ from riskloom.sources.processed import ProcessedFolder
 from riskloom.sources.raw_folder import RawFolder
 from riskloom.sources.tables import local_table, write_table
 from riskloom.workspace import scratch_folder, shared_folder
-from tests.helpers import assert_same_rows, column, table
+from tests.helpers import assert_same_rows, column
 
 TRICKY_CHARACTERS = ' ,"\\\n\r\t#\'\0\ufeff\u2028aé🦊'
 
@@ -136,7 +136,7 @@ class TestBatchTable:
     def stored(self, spark, tmp_path):
         stored = BatchTable(spark, str(tmp_path), {"name": "string", "n": "int"}, key=["name"])
         stored.commit(0, local_table(spark, [("a", 1), ("b", 1), (None, 1)], stored.types))
-        removed = table(spark, "name string", [("a",), ("b",)])
+        removed = local_table(spark, [("a", 1), ("b", 1)], stored.types)
         stored.commit(1, local_table(spark, [("a", 2), (None, 2)], stored.types), removed)
         return stored
 
