@@ -17,9 +17,10 @@ def double_literal(value: float | None) -> str:
 
 
 def array_literal(values: Iterable[float], element_type: str) -> str:
-    """A constant array of numbers."""
-    elements = ", ".join(f"'{value!r}'" for value in values)
-    return f"CAST(array({elements}) AS ARRAY<{element_type}>)"
+    """A constant array of numbers. It is split from one string, so thousands of them make no large expression."""
+    listed = ",".join(map(repr, values))
+    elements = f"split('{listed}', ',')" if listed else "array()"
+    return f"CAST({elements} AS ARRAY<{element_type}>)"
 
 
 def text_literal(value: str | None) -> str:

@@ -46,9 +46,8 @@ class FeatureStore:
                 rows = join_lookup(rows, touched, [key], "left", lookup_bytes=key_bytes)
             return rows.where("_touched_user_id OR _touched_device_id")
 
-        stored = (
-            self.table.read(only=mark_touched).withColumnsRenamed({name: f"_stored_{name}" for name in _FEATURE_KEYS})
-        )
+        related = self.table.read(only=mark_touched)
+        stored = related.withColumnsRenamed({name: f"_stored_{name}" for name in _FEATURE_KEYS})
         added = new.withColumns({f"_touched_{key}": F.lit(True) for key in _KEYS})
         recounted = with_velocity_features(materialize(stored.unionByName(added, allowMissingColumns=True)))
         # All purchases of a touched key are at hand. For any other key the recount is partial, so the stored one holds.

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType, StringType
+from pyspark.sql.types import BooleanType, DataType, NumericType, StringType
 
 from riskloom.functions.sql_text import double_literal, quoted, text_literal
 from riskloom.schemas import ENCODER_TABLE, FEATURES, LABEL, ROW_ID, ddl
@@ -17,12 +18,12 @@ MAX_FEATURES = 100_000
 
 # The last bits of a sum depend on the order of the rows. Rounding to a trillionth of the deviation removes them, so
 # that the same rows give the same encoder however they are partitioned.
-_GRAIN = "pow(2, floor(log2(stddev_pop(x))) - 40)"
+_GRAIN = "pow(2, floor(log2(stddev_pop(value))) - 40)"
 
-# The aggregates that give the center and the spread of a column x under each scaler.
+# The aggregates that give the center and the spread of a column's values under each scaler.
 SCALERS = {
-    "standard": (f"rint(avg(x) / {_GRAIN}) * {_GRAIN}", f"rint(stddev_pop(x) / {_GRAIN}) * {_GRAIN}"),
-    "minmax": ("min(x)", "max(x) - min(x)"),
+    "standard": (f"rint(avg(value) / {_GRAIN}) * {_GRAIN}", f"rint(stddev_pop(value) / {_GRAIN}) * {_GRAIN}"),
+    "minmax": ("min(value)", "max(value) - min(value)"),
 }
 
 
@@ -126,14 +127,11 @@ class Encoder:
         for position, column in enumerate(dict.fromkeys(feature.column for feature in indicators.values())):
             known = [(feature.category, number) for number, feature in indicators.items() if feature.column == column]
             vocabulary = local_table(rows.sparkSession, known, {"_category": "string", f"_number_{position}": "int"})
-            rows = rows.join(
-                F.broadcast(vocabulary), F.expr(f"{_category(column)} <=> _category"), "left"
-            ).drop("_category")
+            same_category = F.expr(f"{_category(column)} <=> _category")
+            rows = rows.join(F.broadcast(vocabulary), same_category, "left").drop("_category")
             cells.append(f"struct(_number_{position} AS feature_no, 1D AS feature_value)")
-        listed = rows.selectExpr(ROW_ID, f"inline(array({', '.join(cells)}))").where("feature_no IS NOT NULL")
-        return (
-            listed.select(ROW_ID, "feature_no", self.name_of("feature_no").alias("feature"), "feature_value").dropna()
-        )
+        listed = rows.selectExpr(ROW_ID, f"inline(array({', '.join(cells)}))").dropna()
+        return listed.select(ROW_ID, "feature_no", self.name_of("feature_no").alias("feature"), "feature_value")
 
     def _of_kind(self, kind: str) -> dict[int, Feature]:
         return {number: feature for number, feature in enumerate(self.features) if feature.kind == kind}
@@ -155,7 +153,7 @@ def column_roles(
     return tuple([name for name in present if present[name] == role] for role in (NUMERIC, CATEGORICAL))
 
 
-def _role_by_type(name: str, kind) -> str | None:
+def _role_by_type(name: str, kind: DataType) -> str | None:
     if name in (ROW_ID, LABEL):
         return None
     if isinstance(kind, NumericType | BooleanType):
@@ -167,16 +165,10 @@ def _fit_numbers(rows: DataFrame, columns: Sequence[str], scaler: str) -> list[F
     if not columns:
         return []
     center, spread = SCALERS[scaler]
-    # One aggregate over a long table, as Spark generates no code for more than a hundred side by side.
-    fitted = dict(
-        rows.selectExpr(
-            f"posexplode(array({', '.join(f'DOUBLE({quoted(name)})' for name in columns)})) AS (position, x)"
-        )
-        .where("x IS NOT NULL AND NOT isnan(x)")
-        .groupBy("position")
-        .agg(F.expr(f"IF(min(x) < max(x), array({center}, {spread}), array(min(x), 1D))"))
-        .collect()
-    )
+    statistics = F.expr(f"IF(min(value) < max(value), array({center}, {spread}), array(min(value), 1D))")
+    doubles = ", ".join(f"DOUBLE({quoted(column)})" for column in columns)
+    values = rows.selectExpr(f"posexplode(array({doubles})) AS (position, value)").where("NOT isnan(value)")
+    fitted = dict(values.groupBy("position").agg(statistics).collect())
     return [
         Feature(f"num__{column}", NUMERIC, column, "", *fitted.get(position, (None, 1.0)))
         for position, column in enumerate(columns)
@@ -189,34 +181,22 @@ def _fit_indicators(rows: DataFrame, columns: Sequence[str]) -> list[Feature]:
     values = rows.selectExpr(f"posexplode(array({', '.join(map(_category, columns))})) AS (position, category)")
     seen = collect_bounded(values.distinct(), MAX_FEATURES, "categories")
     seen.sort(key=lambda row: (row.position, row.category is None, row.category))
-    return [
-        Feature(
-            f"cat__{columns[position]}_{'nan' if category is None else category}",
-            CATEGORICAL,
-            columns[position],
-            category,
-        )
-        for position, category in seen
-    ]
+    return [_indicator(columns[position], category) for position, category in seen]
+
+
+def _indicator(column: str, category: str | None) -> Feature:
+    return Feature(f"cat__{column}_{'nan' if category is None else category}", CATEGORICAL, column, category)
 
 
 def _array_sql(features: Sequence[Feature]) -> str:
     """SQL for an array of feature values. Its generated code does not grow with the number of categories."""
-    runs: list[list[Feature]] = []
-    in_run: set[str | None] = set()
-    for feature in features:
-        previous = runs[-1][-1] if runs else None
-        continues = previous and previous.kind == feature.kind
-        if feature.kind == CATEGORICAL:
-            continues = continues and previous.column == feature.column and feature.category not in in_run
-        if not continues:
-            runs.append([])
-            in_run.clear()
-        runs[-1].append(feature)
-        in_run.add(feature.category)
-    parts = [
-        f"array({', '.join(f.sql for f in run)})" if run[0].kind == NUMERIC else _indicator_sql(run) for run in runs
-    ]
+    parts = []
+    for indicated, run in groupby(features, lambda feature: feature.column if feature.kind == CATEGORICAL else None):
+        run = list(run)
+        if indicated and len({feature.category for feature in run}) == len(run):
+            parts.append(_indicator_sql(run))
+        else:
+            parts.append(f"array({', '.join(feature.sql for feature in run)})")
     return f"concat({', '.join(parts)})" if parts else "CAST(array() AS ARRAY<DOUBLE>)"
 
 

@@ -19,8 +19,6 @@ FRAUD_THRESHOLD = 0.5
 # Fitting makes hundreds of passes, each with a fixed cost per task, so partitions should be neither tiny nor huge.
 LEAST_PARTITION_CELLS = 200_000
 MOST_PARTITION_CELLS = 16_000_000
-# Every task carries the trees since the last checkpoint, so a short interval keeps tasks light.
-TREES_PER_CHECKPOINT = 4
 
 _MLLIB_COLUMNS = {
     "featuresCol": "_vector",
@@ -85,7 +83,6 @@ class BoostedTrees:
             featureSubsetStrategy=str(float(self.feature_share)),
             minInstancesPerNode=self.min_leaf_rows,
             maxBins=self.bins,
-            checkpointInterval=TREES_PER_CHECKPOINT,
             seed=self.seed,
         )
 
@@ -148,7 +145,8 @@ def fit_classifier(learner: Learner | Estimator, encoded: DataFrame) -> Model:
     for param, column in columns.items():
         if estimator.hasParam(param):
             estimator.set(estimator.getParam(param), column)
-    return estimator.fit(training)
+    # Stored, or each of the thousands of tasks in a fit would carry the whole encoding plan with it.
+    return estimator.fit(materialize(training))
 
 
 def score_encoded(classifier: Model, encoded: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.addresses import address_from_number, address_from_text
 from riskloom.functions.sql_text import array_literal
 from riskloom.operators.coercion import coerce_types
-from riskloom.operators.ordered import find_cuts, with_slot
+from riskloom.operators.ordered import even_cuts, with_slot
 from riskloom.operators.skew import join_lookup
 from riskloom.schemas import LOWER_BOUND, ROW_ID, UPPER_BOUND
 from riskloom.workspace import materialize
@@ -22,6 +22,8 @@ UNKNOWN_COUNTRY = "Unknown"
 ADDRESSES = 2**32
 RANGES_PER_BLOCK = 4
 INDEX_ROW_BYTES = 96
+# The list describes the address space, so it does not grow with the purchases.
+SORT_TASKS = 8
 
 
 def with_address_integer(rows: DataFrame, address: str = "ip_address") -> DataFrame:
@@ -47,12 +49,13 @@ class CountryIndex:
     def build(cls, ranges: DataFrame) -> "CountryIndex":
         """Prepare a range list; ranges without both bounds are ignored."""
         bounded = _with_numeric_bounds(ranges).where("_lower IS NOT NULL AND _upper IS NOT NULL")
-        count, covered, longest_name = bounded.selectExpr(
-            "count(*)",
-            f"least(sum(greatest({_clamped('_upper')} - {_clamped('_lower')}, 1)), {ADDRESSES})",
-            "nvl(max(octet_length(country)), 0)",
+        count, covered, longest_name, cuts = bounded.agg(
+            F.count("*"),
+            F.expr(f"least(sum(greatest({_clamped('_upper')} - {_clamped('_lower')}, 1)), {ADDRESSES})"),
+            F.expr("nvl(max(octet_length(country)), 0)"),
+            even_cuts("_lower", SORT_TASKS),
         ).first()
-        cuts = find_cuts(bounded, "_lower", size=count)
+        cuts = cuts or []
         cut_array = array_literal(cuts, "double")
         # Every cut is itself a lower bound, so the last range of a slot is followed by the cut that ends the slot.
         next_in_slot = "lead(_lower) OVER (PARTITION BY _slot ORDER BY _lower, _upper, country)"

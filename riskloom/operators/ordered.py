@@ -26,12 +26,12 @@ def even_cuts(column: str, parts: int) -> Column:
     return F.expr(f"array_distinct(percentile_approx({quoted(column)}, {shares}, {max(100, 4 * parts)}))")
 
 
-def find_cuts(rows: DataFrame, column: str, parts: int | None = None, size: int | None = None) -> list:
-    """The :func:`even_cuts` of a bounded sample of the ``size`` rows.
+def find_cuts(rows: DataFrame, column: str, parts: int | None = None) -> list:
+    """The :func:`even_cuts` of a bounded sample of the rows.
 
     By default there is up to one part per task slot, and a small table gets no cuts.
     """
-    size = rows.count() if size is None else size
+    size = rows.count()
     parts = parts or partitions_for(rows.sparkSession, size, LEAST_SLICE_ROWS)
     if parts == 1 or size == 0:
         return []
@@ -46,20 +46,17 @@ def with_slot(rows: DataFrame, name: str, value: str, cuts: str, max_cuts: int)
     """
     slot = quoted(name)
     rows = rows.withColumn(name, F.lit(0))
-    for power in reversed(range(max_cuts.bit_length())):
-        step = 1 << power
-        rows = rows.withColumn(
-            name, F.expr(f"{slot} + IF(get({cuts}, {slot} + {step - 1}) <= {quoted(value)}, {step}, 0)")
-        )
+    for step in _search_steps(max_cuts):
+        reached = f"get({cuts}, {slot} + {step - 1}) <= {quoted(value)}"
+        rows = rows.withColumn(name, F.expr(f"{slot} + IF({reached}, {step}, 0)"))
     return rows
 
 
 def with_slice(rows: DataFrame, name: str, value: str, cuts: str, max_cuts: int) -> DataFrame:
     """Add a number that rises with the value: odd for a value equal to a cut, even for values between two cuts."""
     on_cut = f"get({cuts}, {quoted(name)} - 1) = {quoted(value)}"
-    return with_slot(rows, name, value, cuts, max_cuts).withColumn(
-        name, F.expr(f"2 * {quoted(name)} - IF({on_cut}, 1, 0)")
-    )
+    slotted = with_slot(rows, name, value, cuts, max_cuts)
+    return slotted.withColumn(name, F.expr(f"2 * {quoted(name)} - IF({on_cut}, 1, 0)"))
 
 
 def with_even_parts(rows: DataFrame, name: str, column: str, parts: int) -> DataFrame:
@@ -88,9 +85,14 @@ class Slicing:
     def with_cells(self, rows: DataFrame, group: Sequence[str], order: str) -> DataFrame:
         """Add ``_cell``, which names the part of its group that a row is sorted with."""
         cuts = array_literal(self.cuts, dict(rows.dtypes)[order])
-        sliced = with_slice(rows, "_slice", order, cuts, len(self.cuts))
-        if self.condition:
-            sliced = sliced.withColumn("_slice", F.expr(f"IF({self.condition}, _slice, 0)"))
+        # The search of with_slice as a loop. Unrolled, it would repeat thousands of constants and slow down planning.
+        steps = array_literal(_search_steps(len(self.cuts)), "int")
+        slice_no = (
+            f"aggregate({steps}, 0, (n, step) -> n + IF(get({cuts}, n + step - 1) <= _order, step, 0), "
+            f"n -> 2 * n - IF(get({cuts}, n - 1) = _order, 1, 0))"
+        )
+        sliced = rows.withColumn("_order", F.col(order))
+        sliced = sliced.withColumn("_slice", F.expr(f"IF({self.condition or 'true'}, {slice_no}, 0)")).drop("_order")
         if not self.spread_by:
             return _with_cell(sliced, group)
         lanes = task_slots(rows.sparkSession)
@@ -161,9 +163,12 @@ def number_rows(rows: DataFrame, name: str, group: Sequence[str], order: Sequenc
     return numbered.drop("_cell", "_offset")
 
 
+def _search_steps(size: int) -> list[int]:
+    return [1 << power for power in reversed(range(size.bit_length()))]
+
+
 def _with_cell(sliced: DataFrame, group: Sequence[str], lane: str = "0") -> DataFrame:
     """One struct as the key lets null group values match, and lets a window and a join share their shuffle."""
     members = ", ".join(["0", *map(quoted, group)])
-    return sliced.withColumn(
-        "_cell", F.expr(f"struct(struct({members}) AS group, _slice AS slice, {lane} AS lane)")
-    ).drop("_slice")
+    cell = F.expr(f"struct(struct({members}) AS group, _slice AS slice, {lane} AS lane)")
+    return sliced.withColumn("_cell", cell).drop("_slice")

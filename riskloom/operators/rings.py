@@ -21,16 +21,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = links.select(F.greatest(first, second).alias("high"), F.least(first, second).alias("low"))
     while True:
         links = materialize(links.where("high != low").distinct())
-        lowest = _lowest_neighbours(links)
         link_count, is_flat = _inspect(links)
         if is_flat:
             return links.toDF("node", "root")
         lookup_bytes = link_count * _NODE_BYTES
 
         # Large star: every node hands its higher neighbours to its lowest one.
-        handed = join_lookup(
-            links, lowest.toDF("low", "lowest"), ["low"], "left", spread_by="high", lookup_bytes=lookup_bytes
-        )
+        lowest = _lowest_neighbours(links).withColumnRenamed("high", "low")
+        handed = join_lookup(links, lowest, ["low"], "left", spread_by="high", lookup_bytes=lookup_bytes)
         links = materialize(handed.selectExpr("high", "nvl(lowest, low) AS low"))
 
         # Small star: every node ties itself and its other lower neighbours to its lowest one.

@@ -1,6 +1,4 @@
-"""Engineered features and their numeric encoding."""
-
-from collections.abc import Sequence
+"""Engineered features and their numeric encoding. Encoders are saved at ``encoder_path`` for ``Encoder.load``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,39 +40,38 @@ def incremental_feature_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read().select(*PURCHASE_MODEL_ROWS)
 
 
-def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+def standard_scale(spark: SparkSession, data_dir: str, encoder_path: str | None = None) -> DataFrame:
     """All card payments, standardised by the means and deviations of the first day."""
-    return _scale_by_first_day(spark, data_dir, "standard")
+    return _scale_by_first_day(spark, data_dir, "standard", encoder_path)
 
 
-def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+def minmax_scale(spark: SparkSession, data_dir: str, encoder_path: str | None = None) -> DataFrame:
     """All card payments, rescaled so that the first day runs from 0 to 1."""
-    return _scale_by_first_day(spark, data_dir, "minmax")
+    return _scale_by_first_day(spark, data_dir, "minmax", encoder_path)
 
 
-def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+def one_hot_encode(spark: SparkSession, data_dir: str, encoder_path: str | None = None) -> DataFrame:
     """Every purchase's indicators for the sources, browsers and sexes that occur before the holdout."""
     purchases = read_table(spark, data_dir, "purchases")
-    encoder = _fit_and_keep(purchases.where(~is_held_out()), [], ["source", "browser", "sex"])
+    encoder = Encoder.fit(purchases.where(~is_held_out()), [], ["source", "browser", "sex"])
+    _keep(spark, encoder, encoder_path)
     return purchases.select(ROW_ID, encoder.indicators().alias("indicators"))
 
 
-def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_matrix(spark: SparkSession, data_dir: str, encoder_path: str | None = None) -> DataFrame:
     """The encoded purchase features as a sparse, named matrix, with the encoder fitted before the holdout."""
     rows = materialize(purchase_features(spark, data_dir))
-    return _fit_and_keep(rows.where(~is_held_out()), *MODEL_ROLES["purchase"]).entries(rows)
+    encoder = Encoder.fit(rows.where(~is_held_out()), *MODEL_ROLES["purchase"])
+    _keep(spark, encoder, encoder_path)
+    return encoder.entries(rows)
 
 
-def _scale_by_first_day(spark: SparkSession, data_dir: str, scaler: str) -> DataFrame:
+def _scale_by_first_day(spark: SparkSession, data_dir: str, scaler: str, encoder_path: str | None) -> DataFrame:
     payments = read_table(spark, data_dir, "card_payments")
-    encoder = _fit_and_keep(payments.where(F.col("time_s") < FIRST_DAY_SECONDS), CARD_NUMERIC, [], scaler)
+    encoder = Encoder.fit(payments.where(F.col("time_s") < FIRST_DAY_SECONDS), CARD_NUMERIC, [], scaler)
+    _keep(spark, encoder, encoder_path)
     return encoder.scale(payments).select(ROW_ID, *CARD_NUMERIC)
 
 
-def _fit_and_keep(
-    training: DataFrame, numeric: Sequence[str], categorical: Sequence[str], scaler: str = "standard"
-) -> Encoder:
-    spark = training.sparkSession
-    encoder = Encoder.fit(training, numeric, categorical, scaler)
-    encoder.save(spark, f"{scratch_folder(spark, 'model')}/encoder")
-    return encoder
+def _keep(spark: SparkSession, encoder: Encoder, path: str | None) -> None:
+    encoder.save(spark, path or f"{scratch_folder(spark, 'model')}/encoder")

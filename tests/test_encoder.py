@@ -5,6 +5,8 @@ import pytest
 
 from riskloom.models import encoder as encoder_module
 from riskloom.models.encoder import Encoder, Feature, column_roles
+from riskloom.plans.features import minmax_scale
+from riskloom.sources.tables import read_table
 from tests.helpers import column, table
 
 SCHEMA = "row_id bigint, x int, flat double, kind string, seen timestamp_ntz, flag boolean, class int"
@@ -55,6 +57,12 @@ def test_a_saved_encoder_is_restored_exactly(spark, training, tmp_path):
     assert Encoder.load(spark, str(tmp_path / "encoder")) == encoder
 
 
+def test_a_query_keeps_its_encoder_for_later_data(spark, awkward_dir, tmp_path):
+    scaled = minmax_scale(spark, awkward_dir, str(tmp_path))
+    later = Encoder.load(spark, str(tmp_path)).scale(read_table(spark, awkward_dir, "card_payments"))
+    assert column(later, "amount") == column(scaled, "amount")
+
+
 def test_stored_features_may_come_in_any_order(training):
     is_b = Feature("is B", "cat", "kind", "B")
     encoder = Encoder((is_b, is_b, Feature("half x", "num", "x", spread=2.0), Feature("is 3", "cat", "x", "3"), is_b))
