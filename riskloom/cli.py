@@ -5,7 +5,6 @@ import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +19,7 @@ from riskloom.jobs.train import DEFAULT_SETTINGS, train_models
 from riskloom.models.experiment import ExperimentSettings
 from riskloom.models.folder import ModelFolder
 from riskloom.models.learners import BoostedTrees
+from riskloom.models.validation import Grid
 from riskloom.operators.geo import CountryIndex
 from riskloom.operators.resampling import METHODS
 from riskloom.plans.catalog import all_queries
@@ -91,8 +91,7 @@ def _profile(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fit and compare the linear baseline and boosted trees; save both and deploy the trees."""
-    settings = replace(DEFAULT_SETTINGS[args.dataset], resampling=args.resampling, trees=BoostedTrees(args.trees))
-    settings = replace(settings, grid=None) if args.no_tuning else settings
+    settings = _experiment_settings(args, None if args.no_tuning else DEFAULT_SETTINGS[args.dataset].grid)
     derive = partial(prepare.derive_model_rows, RawFolder(spark, args.raw), args.dataset) if args.raw else None
     processed, models = ProcessedFolder(spark, args.processed), ModelFolder(spark, args.models)
     return train_models(args.dataset, processed, models, args.reports, settings, derive).comparison
@@ -118,8 +117,7 @@ def _report(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _run(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run or resume features, modelling and explanation of the purchases."""
-    settings = ExperimentSettings(trees=BoostedTrees(args.trees))
-    return StagedRun(spark, args.raw, args.work, settings).run(args.stages, args.redo)
+    return StagedRun(spark, args.raw, args.work, _experiment_settings(args)).run(args.stages, args.redo)
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
@@ -152,6 +150,10 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     return write_table(result, f"{args.reports}/{args.name}") if args.reports else result
 
 
+def _experiment_settings(args: Namespace, grid: Grid | None = None) -> ExperimentSettings:
+    return ExperimentSettings(args.resampling, trees=BoostedTrees(args.trees), grid=grid, neighbour_reach=args.reach)
+
+
 def _countries(spark: SparkSession, raw_dir: str) -> CountryIndex:
     return CountryIndex.build(RawFolder(spark, raw_dir).table("ranges"))
 
@@ -180,7 +182,6 @@ def _parser() -> argparse.ArgumentParser:
     command(_profile, "raw", "reports", per_dataset=True)
 
     training = command(_train, "processed", "models", "reports", optional=["raw"], per_dataset=True)
-    training.add_argument("--resampling", choices=METHODS, default=METHODS[0])
     training.add_argument("--no-tuning", action="store_true", help="skip the search over number and depth of trees")
 
     command(_score, "processed", "models", "reports", per_dataset=True)
@@ -193,6 +194,8 @@ def _parser() -> argparse.ArgumentParser:
 
     for boosting in (training, running):
         boosting.add_argument("--trees", type=int, default=BoostedTrees.n_trees, help="number of trees without tuning")
+        boosting.add_argument("--resampling", choices=METHODS, default=METHODS[0])
+        boosting.add_argument("--reach", type=float, default=1.0, help="below 1, oversample by approximate neighbours")
 
     command(_merge, "raw", "work").add_argument("deliveries", nargs="+", help="paths, in order of delivery")
 
