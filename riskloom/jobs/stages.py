@@ -15,10 +15,10 @@ from riskloom.jobs.train import held_out_scores_path, train_models
 from riskloom.models.experiment import TREES, ExperimentSettings
 from riskloom.models.folder import ModelFolder
 from riskloom.operators.sampling import train_test_split
-from riskloom.schemas import LABEL, ROW_ID, ddl
+from riskloom.schemas import LABEL, ROW_ID
 from riskloom.sources import files
 from riskloom.sources.processed import ProcessedFolder
-from riskloom.sources.tables import local_table, write_table
+from riskloom.sources.tables import local_table, read_record, withdraw_table, write_table
 from riskloom.workspace import materialize
 
 STAGES = ("features", "model", "explain")
@@ -65,25 +65,27 @@ class StagedRun:
         """
         if unknown := set(stages) - set(STAGES):
             raise ValueError(f"Unknown stages {sorted(unknown)}; expected some of {', '.join(STAGES)}.")
-        work = {"features": self._build_features, "model": self._train, "explain": self._explain}
         outcomes, input_run_id = [], "raw"
         for position, stage in enumerate(STAGES):
             receipt = self._valid_receipt(stage, input_run_id)
             if stage in stages:
                 if input_run_id is None:
-                    raise FileNotFoundError(
-                        f"Stage {stage!r} needs a finished {STAGES[position - 1]!r} in {self.work_dir}."
-                    )
+                    needed = STAGES[position - 1]
+                    raise FileNotFoundError(f"Stage {stage!r} needs a finished {needed!r} in {self.work_dir}.")
                 reused = receipt is not None and not redo
-                if not reused:
-                    if files.exists(self.spark, self._receipt_path(stage)):
-                        self._write_receipts(stage, [])
-                    receipt = Row(*_RECEIPT)(uuid.uuid4().hex, input_run_id, *work[stage]())
-                    self._write_receipts(stage, [receipt])
+                receipt = receipt if reused else self._run_stage(stage, input_run_id)
                 outcomes.append((stage, reused, receipt.rows_in, receipt.rows_out))
             input_run_id = receipt.run_id if receipt else None
         return local_table(self.spark, outcomes, _OUTCOME)
 
+    def _run_stage(self, stage: str, input_run_id: str) -> Row:
+        work = {"features": self._build_features, "model": self._train, "explain": self._explain}
+        withdraw_table(self.spark, self._receipt_path(stage), _RECEIPT)
+        rows_in, rows_out = work[stage]()
+        receipt = Row(run_id=uuid.uuid4().hex, input_run_id=input_run_id, rows_in=rows_in, rows_out=rows_out)
+        write_table(local_table(self.spark, [receipt], _RECEIPT), self._receipt_path(stage))
+        return receipt
+
     def _build_features(self) -> tuple[int, int]:
         report = prepare_purchases(self.spark, self.raw_dir, self.processed.root, multiline=self.multiline)
         return report.rows_read, report.rows_kept
@@ -105,13 +107,10 @@ class StagedRun:
             "model": [self.scores_path, *self.models.deployed_paths(_DATASET)],
             "explain": [self.attributions_path],
         }
-        if not all(files.is_complete(self.spark, path) for path in (self._receipt_path(stage), *outputs[stage])):
+        if not all(files.is_complete(self.spark, path) for path in outputs[stage]):
             return None
-        receipt = self.spark.read.schema(ddl(_RECEIPT)).parquet(self._receipt_path(stage)).first()
+        receipt = read_record(self.spark, self._receipt_path(stage), _RECEIPT)
         return receipt if receipt and receipt.input_run_id == input_run_id else None
 
-    def _write_receipts(self, stage: str, receipts: Sequence[Row]) -> None:
-        write_table(local_table(self.spark, receipts, _RECEIPT), self._receipt_path(stage))
-
     def _receipt_path(self, stage: str) -> str:
         return f"{self.work_dir}/receipts/{stage}"

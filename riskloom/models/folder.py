@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from riskloom.models.risk_model import RiskModel
 from riskloom.models.trees import TreeModel
+from riskloom.schemas import TREE_TABLE
 from riskloom.sources import files
-from riskloom.sources.tables import local_table, read_table, table_path, write_table
+from riskloom.sources.tables import local_table, read_record, read_table, table_path, withdraw_table, write_table
 from riskloom.workspace import in_parallel
 
 DEPLOYED_TABLES = ("model_inputs", "model_nodes")
 
+_CHOICE = {"model_name": "string"}
+
 
 @dataclass(frozen=True)
 class ModelFolder:
@@ -24,25 +27,26 @@ class ModelFolder:
     root: str
 
     def save(self, dataset: str, models: Mapping[str, RiskModel], selected: str) -> None:
-        """Store all candidates of an experiment and, last, which of them was chosen."""
+        """Store all candidates of an experiment. The choice goes first and comes back last, marking the save whole."""
+        withdraw_table(self.spark, self._choice_path(dataset), _CHOICE)
         saves = [partial(model.save, self.spark, f"{self.root}/{dataset}/{name}") for name, model in models.items()]
         in_parallel(self.spark, saves)
-        write_table(local_table(self.spark, [(selected,)], {"model_name": "string"}), self._choice_path(dataset))
-
-    def has(self, dataset: str) -> bool:
-        """Whether a save of the data set's models ran to its end."""
-        return files.is_complete(self.spark, self._choice_path(dataset))
+        write_table(local_table(self.spark, [(selected,)], _CHOICE), self._choice_path(dataset))
 
     def load(self, dataset: str, name: str | None = None) -> RiskModel:
         """Restore a candidate, by default the chosen one."""
-        if not self.has(dataset):
-            raise FileNotFoundError(f"There are no saved {dataset} models in {self.root}.")
-        name = name or self.spark.read.parquet(self._choice_path(dataset)).first().model_name
-        return RiskModel.load(self.spark, f"{self.root}/{dataset}/{name}")
+        choice = read_record(self.spark, self._choice_path(dataset), _CHOICE)
+        if choice is None:
+            raise FileNotFoundError(f"There is no complete save of {dataset} models in {self.root}.")
+        return RiskModel.load(self.spark, f"{self.root}/{dataset}/{name or choice.model_name}")
 
     def deploy(self, dataset: str, model: TreeModel) -> None:
-        """Make these trees the data set's deployed model. Other data sets keep theirs."""
+        """Make these trees the data set's deployed model. Other data sets keep theirs.
+
+        The old trees are withdrawn first, so that a stop can never leave them beside the new encoder.
+        """
         inputs, nodes = self.deployed_paths(dataset)
+        withdraw_table(self.spark, nodes, TREE_TABLE)
         model.encoder.save(self.spark, inputs)
         write_table(model.node_table(self.spark).coalesce(1), nodes)
 

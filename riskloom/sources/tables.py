@@ -8,7 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from riskloom.schemas import TABLES, ColumnTypes, ddl
-from riskloom.sources.files import require_replaceable
+from riskloom.sources import files
 
 
 def table_path(folder: str, name: str) -> str:
@@ -23,11 +23,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Store ``rows`` as Parquet in place of an earlier version, and return the stored table."""
-    require_replaceable(rows.sparkSession, path)
+    files.require_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def withdraw_table(spark: SparkSession, path: str, types: ColumnTypes) -> None:
+    """Empty a table that vouches for other outputs, before those are rewritten."""
+    if files.exists(spark, path):
+        write_table(local_table(spark, [], types), path)
+
+
+def read_record(spark: SparkSession, path: str, types: ColumnTypes) -> Row | None:
+    """The row of a one-row table, or None if the table is absent, half-written or withdrawn."""
+    return spark.read.schema(ddl(types)).parquet(path).first() if files.is_complete(spark, path) else None
+
+
 def local_table(spark: SparkSession, records: Iterable[Sequence], types: ColumnTypes) -> DataFrame:
     """Turn a few Python records into a table. They travel as Arrow, so reading them needs no Python worker."""
     schema = StructType.fromDDL(ddl(types))

@@ -75,6 +75,20 @@ def test_tables_that_do_not_fit_together_are_refused(spark):
         restore(spark).score(spark.range(1))
 
 
+def test_a_stopped_deployment_never_pairs_old_trees_with_a_new_encoder(spark, tmp_path, monkeypatch):
+    models, trees = ModelFolder(spark, str(tmp_path)), restore(spark)
+    for dataset in ("card", "purchase"):
+        models.deploy(dataset, trees)
+    monkeypatch.setattr(TreeModel, "node_table", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        models.deploy("card", trees)
+    with pytest.raises(ValueError, match="has no trees"):
+        models.deployed("card")
+    assert models.deployed("purchase") == trees
+    with pytest.raises(FileNotFoundError, match="no complete save"):
+        models.load("card")
+
+
 def test_attributions_equal_an_enumeration_of_all_coalitions(purchases, attributions, model):
     assert np.allclose(purchases.base_value + attributions.sum(axis=1), purchases.margin, rtol=0, atol=1e-10)
     for _, row in purchases.sort_values("margin").iloc[:: len(purchases) // 7].iterrows():

@@ -45,9 +45,8 @@ def test_lookup_and_audit_agree_with_a_scan_of_every_address(spark):
 
     resolved = Counter(country for address, country in zip(addresses, expected, strict=True) if address >= 0)
     del resolved["Unknown"]
-    assert {
-        row.country: row.addresses for row in audit_ranges(local_table(spark, ranges, IP_RANGES)).collect()
-    } == resolved
+    audit = audit_ranges(local_table(spark, ranges, IP_RANGES))
+    assert {row.country: row.addresses for row in audit.collect()} == resolved
 
 
 def test_an_existing_country_is_replaced_and_dotted_addresses_are_read(spark):

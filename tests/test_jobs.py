@@ -50,6 +50,7 @@ def test_from_raw_files_to_the_report(spark, raw, tmp_path, capsys):
     main(["train", "card", *folders, f"--raw={raw}", "--resampling=undersample", "--trees=2"])
     main(["prepare", "card", f"--raw={raw}", folders[0]])
     main(["score", "card", *folders])
+    main(["explain", "card", *folders])
     main(["report", *folders])
     assert "auc_pr" in capsys.readouterr().out
 
@@ -60,11 +61,10 @@ def test_from_raw_files_to_the_report(spark, raw, tmp_path, capsys):
     charts = ("histograms", "signup_lag_density", "risk_countries")
     explanations = ("importances", "drivers", "summary_points", "outcomes", "explained_cases")
     expected = [f"purchase_{name}" for name in (*shared, *charts, *explanations)]
-    expected += [f"card_{name}" for name in (*shared, "amount_boxes", "scores")]
+    expected += [f"card_{name}" for name in (*shared, *explanations, "amount_boxes", "scores")]
     assert sorted(path.parent.name for path in reports.glob("*/_SUCCESS")) == sorted(expected)
-    assert [
-        len(written(reports / f"purchase_{name}")) for name in ("importances", "drivers", "histograms")
-    ] == [10, 5, 70]
+    sizes = {"importances": 10, "drivers": 5, "histograms": 70}
+    assert {name: len(written(reports / f"purchase_{name}")) for name in sizes} == sizes
     assert written(reports / "purchase_summary_points").feature.nunique() == 12
 
     for dataset in ("purchase", "card"):

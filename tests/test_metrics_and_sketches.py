@@ -87,9 +87,8 @@ def test_estimated_quartiles_have_nearly_the_right_rank(spark, request, folder):
 @both_folders
 def test_estimated_distinct_counts_are_within_five_percent(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    purchases = pd.read_parquet(
-        table_path(data_dir, "purchases"), dtype_backend="numpy_nullable"
-    ).dropna(subset="purchase_time")
+    purchases = pd.read_parquet(table_path(data_dir, "purchases"), dtype_backend="numpy_nullable")
+    purchases = purchases.dropna(subset="purchase_time")
     purchases["address"] = np.trunc(purchases.ip_address.astype(float))
     by_month = purchases.assign(period=purchases.purchase_time.dt.strftime("%Y-%m"))
     groups = pd.concat([by_month, purchases.assign(period="all")]).groupby(["class", "period"])

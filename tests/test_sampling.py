@@ -36,9 +36,8 @@ def assert_drawn_from(drawn: pd.DataFrame, rows: pd.DataFrame):
 )
 def test_split_sizes_are_exact(spark, legit, frauds, test_legit, test_frauds):
     test_side = with_split_side(labelled(spark, legit, frauds)).where("side = 'test'")
-    assert tuple(
-        test_side.selectExpr("count_if(class = 0)", "count_if(class = 1)").first()
-    ) == (test_legit, test_frauds)
+    counts = test_side.selectExpr("count_if(class = 0)", "count_if(class = 1)").first()
+    assert tuple(counts) == (test_legit, test_frauds)
 
 
 def test_fraud_quotas_round_half_up():

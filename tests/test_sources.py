@@ -72,9 +72,8 @@ class TestRawFolder:
             tables["purchases"].select("row_id", "user_id", "source", "class").collect(),
             [(3, 1, 'x, "y"', 0), (7, 4, None, 1)],
         )
-        assert tuple(
-            tables["cards"].select("time_s", "v1", "v2", "amount", "class").first()
-        ) == (3.0, None, None, 9.5, 1)
+        card = tables["cards"].select("time_s", "v1", "v2", "amount", "class").first()
+        assert tuple(card) == (3.0, None, None, 9.5, 1)
         assert tables["ranges"].where("upper_bound_ip_address IS NULL").count() == 400
 
     def test_rejected_lines_keep_their_file_and_reason(self, raw):

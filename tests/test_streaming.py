@@ -46,9 +46,8 @@ def test_a_job_resumes_after_a_stop_between_its_commits(spark, awkward_dir, tmp_
     monkeypatch.setattr(batch_table, "BATCHES_PER_COMPACTION_CHECK", 2)
 
     def deliver(*tenths: int) -> None:
-        rows.where(
-            F.pmod(F.hash(rows.columns[0]), F.lit(10)).isin(*tenths)
-        ).coalesce(1).write.mode("append").parquet(arrivals)
+        delivery = rows.where(F.pmod(F.hash(rows.columns[0]), F.lit(10)).isin(*tenths))
+        delivery.coalesce(1).write.mode("append").parquet(arrivals)
 
     def new_job():
         return job_class(spark, str(tmp_path / "job"), *[load(spark, awkward_dir) for load in static_inputs])

@@ -70,9 +70,8 @@ def test_default_boosting_settings(spark):
     counts = ClassCounts(legit=90, frauds=10)
     estimator = BoostedTrees().estimator(counts)
     assert (estimator.getMaxIter(), estimator.getMaxDepth(), estimator.getStepSize()) == (200, 5, 0.1)
-    assert (
-        estimator.getSubsamplingRate(), estimator.getFeatureSubsetStrategy(), estimator.getSeed()
-    ) == (0.8, "0.8", 42)
+    assert (estimator.getSubsamplingRate(), estimator.getFeatureSubsetStrategy()) == (0.8, "0.8")
+    assert estimator.getSeed() == 42
     assert BoostedTrees().class_weights(counts) == (1, 9)
     assert Grid() == Grid(n_trees=(100, 200), max_depths=(3, 5, 7), folds=3)
 
