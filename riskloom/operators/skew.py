@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from riskloom.functions.draws import SEED
 from riskloom.functions.sql_text import quoted
@@ -100,14 +101,9 @@ def fits_broadcast(size_in_bytes: int) -> bool:
 
 
 def measure_bytes(rows: DataFrame) -> int:
-    """The memory that a table of numbers, times, text and numeric arrays takes as a hash table."""
-    sizes = [str(32 + 16 * len(rows.columns))]
-    for name, kind in rows.dtypes:
-        if kind == "string":
-            sizes.append(f"nvl(octet_length({quoted(name)}), 0)")
-        elif kind.startswith("array"):
-            sizes.append(f"8 * nvl(array_size({quoted(name)}), 0)")
-    return rows.selectExpr(f"nvl(sum({' + '.join(sizes)}), 0)").first()[0]
+    """The memory that a table takes as a hash table."""
+    sizes = [f"16 + {_extra_bytes(quoted(field.name), field.dataType)}" for field in rows.schema]
+    return rows.selectExpr(f"nvl(sum(32L + {' + '.join(sizes)}), 0)").first()[0]
 
 
 def join_lookup(
@@ -156,6 +152,17 @@ def salted_join(
     return _join_on(spread, repeated, [*keys, LANE], how, residual).drop(LANE)
 
 
+def _extra_bytes(value: str, kind: DataType) -> str:
+    """SQL for the bytes that a value takes beside its fixed slot."""
+    if isinstance(kind, StringType | BinaryType):
+        return f"nvl(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return " + ".join(["8", *(f"8 + {_extra_bytes(f'{value}.{quoted(f.name)}', f.dataType)}" for f in kind)])
+    if isinstance(kind, ArrayType):
+        return f"nvl(aggregate({value}, 8L, (total, x) -> total + 8 + {_extra_bytes('x', kind.elementType)}), 0)"
+    return "0"
+
+
 def _key_hash(columns: Sequence[str]) -> str:
     return f"xxhash64({', '.join(map(quoted, columns))})"
 

@@ -55,3 +55,18 @@ def make_session_folder(spark: SparkSession, path: str) -> str:
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path
+
+
+def claim_empty_folder(spark: SparkSession, folder: str) -> str:
+    """Make sure of an empty folder for files that tasks write themselves, and return its full address."""
+    file_system, location = _locate(spark, folder)
+    if child_names(spark, folder):
+        raise FileExistsError(f"{folder} is not empty.")
+    file_system.mkdirs(location)
+    return full_address(spark, folder)
+
+
+def full_address(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and authority, so that it means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
