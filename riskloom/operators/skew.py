@@ -17,8 +17,8 @@ from riskloom.schemas import ROW_ID
 from riskloom.workspace import materialize, task_slots
 
 BROADCAST_BYTES = 128 * 2**20
+# Fewer rows than this are no burden for one task, however small the other tasks are.
 HOT_KEY_ROWS = 20_000
-MAX_HOT_KEYS = 2_000
 SIGHTINGS_PER_HOT_KEY = 100
 
 LANE = "_lane"
@@ -47,24 +47,29 @@ class HotKeys:
 
 
 def find_hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[HotKeys]:
-    """Estimate, in one pass over the key columns, which values of each key hold more than ``HOT_KEY_ROWS`` rows."""
+    """Estimate, in one pass over the key columns, which values of each key hold over a quarter of a task's rows.
+
+    A key cannot have more such values than four per task, so all of them are fetched.
+    """
     lanes = 4 * task_slots(rows.sparkSession)
     if rows.isStreaming:
         # A stream cannot be inspected ahead; the size of its batches bounds what one key can hold.
         return [HotKeys(tuple(columns), (), lanes) for columns in keys]
     share = min(1.0, SIGHTINGS_PER_HOT_KEY / HOT_KEY_ROWS)
+    # A constant stands in as one more key. Its only value comes first, and counts the whole sample.
     frequent = (
         rows.select(*{name for columns in keys for name in columns})
         .sample(share, SEED)
-        .selectExpr(f"posexplode(array({', '.join(map(_key_hash, keys))})) AS (key_no, hash)")
+        .selectExpr(f"posexplode(array({', '.join(map(_key_hash, keys))}, 0L)) AS (key_no, hash)")
         .groupBy("key_no", "hash")
-        .count()
-        .where(f"count > {HOT_KEY_ROWS * share}")
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
+        .agg(F.count("*").alias("n"))
+        .where(f"n > {HOT_KEY_ROWS * share}")
+        .orderBy(F.desc("n"))
+        .take(1 + len(keys) * lanes)
     )
+    hot = [row for row in frequent if row.n * lanes > frequent[0].n]
     return [
-        HotKeys(tuple(columns), tuple(row.hash for row in frequent if row.key_no == key_no), lanes)
+        HotKeys(tuple(columns), tuple(row.hash for row in hot if row.key_no == key_no), lanes)
         for key_no, columns in enumerate(keys)
     ]
 
@@ -72,8 +77,8 @@ def find_hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[HotKeys]:
 def with_key_totals(rows: DataFrame, hot: HotKeys, totals: Mapping[str, Column], spread_by: str = ROW_ID) -> DataFrame:
     """Attach to each row aggregates over all rows with the same key; null is a key like any other.
 
-    Ordinary keys take one window. Hot keys are aggregated map-side instead, and their totals, at most
-    ``MAX_HOT_KEYS`` rows, are broadcast.
+    Ordinary keys take one window. Hot keys are aggregated map-side instead, and their totals, at most four
+    rows per task, are broadcast. If there are any, ``rows`` is read twice.
     """
     if not hot.hashes:
         same_key = Window.partitionBy(*hot.columns)
