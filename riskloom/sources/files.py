@@ -1,7 +1,9 @@
 """Folder checks through Hadoop's file system client, so that local, HDFS and object-store paths all work."""
 
 import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -57,6 +59,24 @@ def make_session_folder(spark: SparkSession, path: str) -> str:
     return path
 
 
+@contextmanager
+def passing_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a folder with a new name inside ``parent``, and remove that folder when the block ends."""
+    path = make_session_folder(spark, f"{parent}/riskloom-passing-{uuid.uuid4().hex}")
+    try:
+        yield path
+    finally:
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+
+def listing_digest(spark: SparkSession, folders: Sequence[str]) -> str:
+    """A short text that changes whenever a file under the folders is added, removed, resized or rewritten."""
+    listing = spark.read.load(list(folders), "binaryFile", recursiveFileLookup=True)
+    return listing.selectExpr("hex(nvl(bit_xor(xxhash64(path, length, modificationTime)), 0))").first()[0]
+
+
 def claim_empty_folder(spark: SparkSession, folder: str) -> str:
     """Make sure of an empty folder for files that tasks write themselves, and return its full address."""
     file_system, location = _locate(spark, folder)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from riskloom.operators.ordered import with_even_parts
 from riskloom.schemas import ColumnTypes, ddl
 from riskloom.sources.batch_table import BatchTable
+from riskloom.workspace import scratch_scope
 
 FILES_PER_BATCH = 1_000
 
@@ -43,7 +44,7 @@ class StreamJob(ABC):
         """Start or resume the job. ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
         reader = self.spark.readStream.schema(ddl(self.arrival_types))
         arrivals = reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(arrival_dir)
-        writer = self.transform(arrivals).writeStream.outputMode(self.output_mode).foreachBatch(self.absorb)
+        writer = self.transform(arrivals).writeStream.outputMode(self.output_mode).foreachBatch(self._run_batch)
         writer = writer.option("checkpointLocation", f"{self.folder}/progress")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -63,3 +64,7 @@ class StreamJob(ABC):
     def table(self, name: str, types: ColumnTypes, key: Sequence[str] = (), sort_by: Sequence[str] = ()) -> BatchTable:
         """One of the job's stored tables."""
         return BatchTable(self.spark, f"{self.folder}/{name}", types, key, sort_by)
+
+    def _run_batch(self, batch: DataFrame, batch_no: int) -> None:
+        with scratch_scope(self.spark):
+            self.absorb(batch, batch_no)

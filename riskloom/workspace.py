@@ -2,19 +2,23 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.sources.files import make_session_folder
+from riskloom.sources.files import make_session_folder, passing_folder
 
 MAX_PARALLEL_ACTIONS = 12
 
 Result = TypeVar("Result")
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
@@ -39,10 +43,31 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and cut their lineage, for results that are read repeatedly."""
+    if _scope_folder.get():
+        return materialize_columns(rows)
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def materialize_columns(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as a Parquet table, for results of which some readers need only a few columns."""
+    folder = _scope_folder.get() or scratch_folder(rows.sparkSession, "table")
+    path = f"{folder}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release whatever is materialized inside the block when it ends, as a job of endless batches must."""
+    with passing_folder(spark, shared_folder(spark)) as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many ways a shuffle can split work in this session."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
@@ -61,5 +86,5 @@ def one_part_per_slot(rows: DataFrame) -> DataFrame:
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

@@ -1,6 +1,7 @@
 """Building and comparing tables, and running DuckDB over a data folder."""
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -23,24 +24,43 @@ def column(rows: DataFrame, name: str, order: str = "row_id") -> list:
     return [row[name] for row in sorted(rows.collect(), key=lambda row: row[order])]
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Give settings that are otherwise at their defaults these values for a while."""
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in values:
+            spark.conf.unset(name)
+
+
+@contextmanager
+def counted_rows(spark: SparkSession) -> Iterator[Counter]:
+    """Count the rows that the stages started inside the block have ``read``, ``shuffled`` and ``written``."""
+    context, counts = spark.sparkContext._jsc.sc(), Counter()
+    first = int(str(context.dagScheduler().nextStageId()))
+    yield counts
+    context.listenerBus().waitUntilEmpty()
+    for stage_id in range(first, int(str(context.dagScheduler().nextStageId()))):
+        if spark.sparkContext.statusTracker().getStageInfo(stage_id):
+            stage = context.statusStore().lastStageAttempt(stage_id)
+            counts.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
+
+
 @contextmanager
 def large_scale_paths(spark: SparkSession) -> Iterator[None]:
     """Make small tables take the code paths of huge ones: hot keys, slices, tiles and no broadcasts."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with pytest.MonkeyPatch.context() as patch:
+    values = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with pytest.MonkeyPatch.context() as patch, settings(spark, values):
         patch.setattr(skew, "HOT_KEY_ROWS", 20)
         patch.setattr(skew, "BROADCAST_BYTES", -1)
         patch.setattr(ordered, "LEAST_SLICE_ROWS", 1)
         patch.setattr(sampling, "STORED_CANDIDATES", 0)
         patch.setattr(neighbours, "CELL_ROWS", 12)
         patch.setattr(neighbours, "TILE_ROWS", 30)
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            for name in settings:
-                spark.conf.unset(name)
+        yield
 
 
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
