@@ -36,7 +36,7 @@ def _spelled(name: str, pattern: str, kind: str) -> str:
     return f"CASE WHEN regexp_full_match({name}, ' *{pattern} *') THEN TRY_CAST(trim({name}) AS {kind}) END"
 
 
-_LINES_WITH_HEADERS = """
+LINES_WITH_HEADERS = """
 SELECT *, first(cells) OVER in_file AS header, row_number() OVER in_file = 1 AS is_header
 FROM (
     SELECT *, [
@@ -48,7 +48,7 @@ FROM (
 WINDOW in_file AS (PARTITION BY file_name ORDER BY line_id)"""
 
 
-def _landed(dataset: str) -> str:
+def landed(dataset: str) -> str:
     layout = LAYOUTS[dataset]
     bound = ", ".join(
         f"cells[list_position(header, '{header_name}')] AS {name}"
@@ -57,7 +57,7 @@ def _landed(dataset: str) -> str:
     return f"""
 SELECT line_id, file_name, {typed_cells(layout.types)}
 FROM (
-    SELECT line_id, file_name, {bound} FROM ({_LINES_WITH_HEADERS})
+    SELECT line_id, file_name, {bound} FROM ({LINES_WITH_HEADERS})
     WHERE dataset = '{dataset}' AND NOT is_header AND len(cells) = len(header)
 )"""
 
@@ -66,9 +66,9 @@ TYPED_FEED = f"SELECT row_id, {typed_cells(PURCHASE_VALUES)} FROM purchase_feed"
 CLEAN_FEED = cleaned(f"({TYPED_FEED})", PURCHASE_VALUES)
 
 PURCHASE_TYPE_COERCION = f"SELECT * FROM ({TYPED_FEED}) WHERE class IS NOT NULL"
-PURCHASE_CSV_LOAD = f"SELECT * FROM ({_landed('purchases')}) WHERE class IS NOT NULL"
-CARD_CSV_LOAD = f"SELECT * FROM ({_landed('cards')}) WHERE class IS NOT NULL"
-IP_RANGE_CSV_LOAD = f"SELECT * EXCLUDE (file_name) FROM ({_landed('ranges')})"
+PURCHASE_CSV_LOAD = f"SELECT * FROM ({landed('purchases')}) WHERE class IS NOT NULL"
+CARD_CSV_LOAD = f"SELECT * FROM ({landed('cards')}) WHERE class IS NOT NULL"
+IP_RANGE_CSV_LOAD = f"SELECT * EXCLUDE (file_name) FROM ({landed('ranges')})"
 
 _EXPECTED_NAMES = " ".join(f"WHEN '{dataset}' THEN {list(layout.header_names)}" for dataset, layout in LAYOUTS.items())
 
@@ -81,7 +81,7 @@ WITH files AS (
     SELECT file_name, any_value(header) AS header,
         count(*) FILTER (len(cells) <> len(header)) AS malformed_lines,
         count(*) FILTER (len(cells) = len(header) AND NOT is_header) AS records
-    FROM ({_LINES_WITH_HEADERS}) GROUP BY file_name
+    FROM ({LINES_WITH_HEADERS}) GROUP BY file_name
 )
 SELECT dataset, file_name,
     len([name FOR name IN expected IF NOT list_contains(coalesce(header, []), name)])::INT AS absent_columns,

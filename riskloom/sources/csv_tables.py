@@ -42,8 +42,10 @@ def write_csv_tables(tables: Mapping[str, DataFrame], folder: str) -> None:
 
 
 def read_csv_cells(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files that share one header as text columns. A deviating header or record stops the read."""
-    return spark.read.options(multiLine=True, enforceSchema=False, mode="FAILFAST", **DIALECT).csv(path)
+    """Read CSV files that share one header, and LF or CRLF line ends, as text columns. Any deviation stops the read."""
+    reader = spark.read.options(multiLine=True, enforceSchema=False, mode="FAILFAST", **DIALECT)
+    cells_by_lf = reader.csv(path)
+    return reader.csv(path, lineSep="\r\n") if "".join(cells_by_lf.columns).endswith("\r") else cells_by_lf
 
 
 def read_csv(spark: SparkSession, path: str, types: ColumnTypes) -> DataFrame:

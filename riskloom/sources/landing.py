@@ -2,7 +2,7 @@
 
 Spark's CSV reader binds all files to one header and cannot tell a short line from one with empty cells, so this module
 works on a table of lines: ``line_id`` (rising within a file), ``file_name`` and ``line``. The first line of a file
-that is not blank is its header. No cell holds a line break.
+that is not blank is its header. A record whose cells hold line breaks counts as one line.
 """
 
 from collections.abc import Mapping, Sequence
@@ -35,12 +35,19 @@ LAYOUTS: Mapping[str, Layout] = {
 }
 
 
-def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
+def parse_lines(lines: DataFrame, layout: Layout, required: Sequence[str] = ()) -> DataFrame:
     """One raw record per data line, its text cells bound by header name and its ``line_id`` as ``row_id``.
 
-    Unknown columns are ignored and absent ones are null. A line with the wrong number of cells is marked malformed.
+    Unknown columns are ignored and absent ones are null, unless they are ``required``. A line with the wrong number of
+    cells is marked malformed.
     """
-    positions = F.array([F.array_position("_names", name).cast("int") - 1 for name in layout.header_names])
+
+    def position(name: str, header_name: str) -> Column:
+        found = F.array_position("_names", header_name).cast("int") - 1
+        lacking = F.raise_error(F.concat("file_name", F.lit(f" lacks the column {header_name}.")))
+        return F.when(found >= 0, found).otherwise(lacking) if name in required else found
+
+    positions = F.array(*map(position, layout.types, layout.header_names))
     headers = _headers(lines).select("file_name", "_header_id", "_width", positions.alias("_positions"))
     data_lines = (
         join_lookup(lines.where(~_is_blank()), headers, ["file_name"], spread_by="line_id")

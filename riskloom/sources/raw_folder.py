@@ -7,20 +7,24 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.coercion import Screened, screen_records
+from riskloom.operators.ordered import number_rows
 from riskloom.operators.skew import join_lookup
-from riskloom.schemas import ROW_ID
+from riskloom.schemas import LABEL, ROW_ID
 from riskloom.sources import files
-from riskloom.sources.csv_tables import read_csv_cells
 from riskloom.sources.landing import LAYOUTS, Layout, check_files, parse_lines
+from riskloom.workspace import materialize
+
+# A record that seems longer than this comes from a stray quote.
+MAX_RECORD_LINES = 100_000
 
 
 @dataclass(frozen=True)
 class RawFolder:
     """Offers the three raw data sets as typed tables by name.
 
-    By default files are read line by line: they may differ in layout, and a large one is split over many tasks. With
-    ``multiline``, quoted cells may hold line breaks; the files of a data set must then share one header, and they keep
-    their own ``row_id`` column if they have one. Otherwise ``row_id`` is the line's number across the sorted files.
+    Files may differ in layout, end their lines with LF or CRLF and begin with a byte order mark; a large one is split
+    over many tasks. ``row_id`` is the line's number across the sorted files. With ``multiline``, the files are taken as
+    exports of a table: quoted cells may hold line breaks, a ``row_id`` column is kept, and the label must be there.
     """
 
     spark: SparkSession
@@ -33,14 +37,19 @@ class RawFolder:
 
     def lines(self, dataset: str, path: str | None = None) -> DataFrame:
         """Every line of a data set's files. An explicit ``path`` wins over the default place."""
-        text = self.spark.read.text(self._existing_path(dataset, path)).withColumnRenamed("value", "line")
-        return _with_file_positions(text, "line_id").withColumn("dataset", F.lit(dataset))
+        separator = "\n" if self.multiline else None
+        text = self.spark.read.text(self._existing_path(dataset, path), lineSep=separator, recursiveFileLookup=True)
+        lines = _numbered_lines(text)
+        return (_rejoin_records(lines) if self.multiline else lines).withColumn("dataset", F.lit(dataset))
 
     def records(self, dataset: str, path: str | None = None) -> DataFrame:
         """The records of a data set with their cells still as text."""
-        if self.multiline:
-            return _bind_export(read_csv_cells(self.spark, self._existing_path(dataset, path)), LAYOUTS[dataset])
-        return parse_lines(self.lines(dataset, path), LAYOUTS[dataset])
+        lines, layout = self.lines(dataset, path), LAYOUTS[dataset]
+        if not self.multiline:
+            return parse_lines(lines, layout)
+        with_ids = Layout({**layout.types, "_own_id": "bigint"}, (*layout.header_names, ROW_ID))
+        records = parse_lines(lines, with_ids, required=[LABEL])
+        return records.withColumn(ROW_ID, F.coalesce(F.col("_own_id").try_cast("bigint"), ROW_ID)).drop("_own_id")
 
     def load(self, dataset: str, path: str | None = None, strict: bool = False) -> Screened:
         """The typed rows of a data set, and the records that could not be read."""
@@ -67,33 +76,46 @@ class RawFolder:
         return path
 
 
-def _bind_export(export: DataFrame, layout: Layout) -> DataFrame:
-    present = set(export.columns)
-    if ROW_ID in present:
-        export = export.withColumns({ROW_ID: F.col(ROW_ID).cast("bigint"), "file_name": F.col("_metadata.file_path")})
-    else:
-        export = _with_file_positions(export, ROW_ID)
-    bound = [
-        (F.col(header_name) if header_name in present else F.lit(None).cast("string")).alias(name)
-        for name, header_name in zip(layout.types, layout.header_names, strict=True)
-    ]
-    return export.select(ROW_ID, "file_name", *bound)
+def _numbered_lines(text: DataFrame) -> DataFrame:
+    """Each ``line`` of a text scan with its ``file_name`` and its ``line_id`` from 1, without shuffling the lines.
 
+    A scan reads each file block in order, so a line's number is its place in the block plus the sizes of all earlier
+    blocks. Spark may split the files differently each time it scans them, so both come from one stored scan.
+    """
+    placed = materialize(
+        text.select(
+            F.col("value").alias("line"),
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("place"),
+        )
+    )
+    block = ["file_name", "block"]
+    sizes = placed.groupBy(*block).agg(F.count("*").alias("size"), F.max("place").alias("last_place"))
+    shifts = sizes.select(*block, (F.sum("size").over(Window.orderBy(*block)) - F.col("last_place")).alias("shift"))
+    numbered = join_lookup(placed, shifts, block, spread_by="place")
+    return numbered.selectExpr("place + shift AS line_id", "file_name", "line")
 
-def _with_file_positions(scan: DataFrame, name: str) -> DataFrame:
-    """Add ``file_name`` and number the rows of a file scan from 1, without shuffling them.
 
-    A scan reads each file block in order, so a row's number is its place in the block plus the sizes of all earlier
-    blocks. There is one block per scan split, and the numbers do not depend on where Spark splits the files.
+def _rejoin_records(lines: DataFrame) -> DataFrame:
+    """Join the lines of each record that has line breaks in quoted cells. Only those lines are shuffled.
+
+    A line with an odd number of quotes opens or closes such a record, and within a file the two alternate.
     """
-    placed = scan.select(
-        "*",
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_place"),
+    has_odd_quotes = F.expr("""(octet_length(line) - octet_length(replace(line, '"'))) % 2 = 1""")
+    turns = number_rows(lines.where(has_odd_quotes).drop("line"), "turn", ["file_name"], ["line_id"])
+    stray = "raise_error(concat(file_name, ' has a stray quote.'))"
+    members = (
+        turns.groupBy("file_name", F.expr("(turn + 1) DIV 2"))
+        .agg(F.min("line_id").alias("first"), F.max("line_id").alias("last"))
+        .withColumn("last", F.expr(f"IF(last - first < {MAX_RECORD_LINES}, last, {stray})"))
+        .selectExpr("first", "explode(sequence(first, last)) AS line_id")
+    )
+    marked = join_lookup(lines, members, ["line_id"], "left", spread_by="line_id")
+    joined = (
+        marked.where("first IS NOT NULL")
+        .groupBy("first", "file_name")
+        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("line_id", "line"))).line, "\n"))
     )
-    block = ["file_name", "_block"]
-    sizes = placed.groupBy(*block).agg(F.count("*").alias("size"), F.max("_place").alias("last_place"))
-    shifts = sizes.select(*block, (F.sum("size").over(Window.orderBy(*block)) - F.col("last_place")).alias("_shift"))
-    numbered = join_lookup(placed, shifts, block, spread_by="_place").withColumn(name, F.expr("_place + _shift"))
-    return numbered.drop("_block", "_place", "_shift")
+    without_return = F.expr(r"IF(endswith(line, '\r'), left(line, length(line) - 1), line)")
+    return marked.where("first IS NULL").drop("first").union(joined).withColumn("line", without_return)

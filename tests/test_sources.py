@@ -1,6 +1,8 @@
 """Files and folders. All file contents, also the broken lines, are made up for the tests."""
 
+import csv
 import math
+from dataclasses import replace
 from datetime import datetime
 from itertools import product
 from types import SimpleNamespace
@@ -15,7 +17,7 @@ from riskloom.sources.processed import ProcessedFolder
 from riskloom.sources.raw_folder import RawFolder
 from riskloom.sources.tables import local_table, write_table
 from riskloom.workspace import scratch_folder, shared_folder
-from tests.helpers import assert_same_rows, column
+from tests.helpers import assert_same_rows, column, settings
 
 TRICKY_CHARACTERS = ' ,"\\\n\r\t#\'\0\ufeff\u2028aé🦊'
 
@@ -97,6 +99,34 @@ class TestRawFolder:
             spark.conf.unset("spark.sql.files.maxPartitionBytes")
         assert [numbered[number + 2].split(",")[0] for number in range(400)] == [f"c{number}" for number in range(400)]
 
+    @pytest.mark.parametrize("multiline", [False, True])
+    def test_no_row_is_lost_if_the_split_size_changes_under_way(self, spark, raw, multiline):
+        records = replace(raw, multiline=multiline).records("ranges")
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+            assert {row.row_id: row.country for row in records.collect()} == {n + 2: f"c{n}" for n in range(400)}
+
+    @pytest.mark.parametrize("multiline", [False, True])
+    def test_line_ends_and_byte_order_marks_change_nothing(self, spark, tmp_path, multiline):
+        for number, (start, end) in enumerate(product(["", "\ufeff"], ["\n", "\r\n"])):
+            (tmp_path / f"{number}.csv").write_bytes(end.join([f"{start}class,source", '0,"a,b"', "1,c", ""]).encode())
+        expected = [(0, "a,b"), (1, "c")] * 4
+        rows = RawFolder(spark, "unused", multiline).table("purchases", str(tmp_path))
+        assert_same_rows(rows.select("class", "source").collect(), expected)
+        assert_same_rows(read_csv(spark, str(tmp_path / "1.csv"), {"source": "string"}).collect(), [("a,b",), ("c",)])
+
+    def test_one_large_export_with_line_breaks_is_read_by_many_tasks(self, spark, tmp_path):
+        sources = [f'{n} "x"' + '\r\n,\n"\n' * (n % 3) for n in range(300)]
+        with open(tmp_path / "export.csv", "w", newline="") as export:
+            csv.writer(export).writerows([("source", "class"), *((source, 0) for source in sources)])
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+            rows = RawFolder(spark, "unused", multiline=True).table("purchases", str(tmp_path))
+        assert column(rows, "source") == sources and rows.rdd.getNumPartitions() > 5
+
+    def test_an_export_without_its_label_is_an_error(self, spark, tmp_path):
+        (tmp_path / "export.csv").write_text("source,Class\na,0\n")
+        with pytest.raises(Exception, match="export.csv lacks the column class"):
+            RawFolder(spark, "unused", multiline=True).table("purchases", str(tmp_path))
+
     def test_files_are_checked_against_their_layout(self, raw):
         checked = raw.check().where("dataset = 'purchases'").orderBy("file_name").drop("dataset", "file_name")
         assert list(map(tuple, checked.collect())) == [(8, 0, 1, 1, 2), (9, 1, 0, 0, 1)]
@@ -104,7 +134,7 @@ class TestRawFolder:
     def test_cells_may_hold_line_breaks_if_asked(self, spark, tmp_path):
         (tmp_path / "export.csv").write_text('class,source\n0,"two\nlines"\n1,one\n')
         rows = RawFolder(spark, "unused", multiline=True).table("purchases", str(tmp_path / "export.csv"))
-        assert_same_rows(rows.select("row_id", "source", "age").collect(), [(1, "two\nlines", None), (2, "one", None)])
+        assert_same_rows(rows.select("row_id", "source", "age").collect(), [(2, "two\nlines", None), (4, "one", None)])
 
 
 class TestProcessedFolder:
