@@ -9,7 +9,7 @@ from riskloom.operators.geo import CountryIndex
 from riskloom.operators.ordered import Slicing, running_totals
 from riskloom.operators.skew import find_hot_keys, with_key_totals
 from riskloom.schemas import FEATURE_TABLE, PURCHASES, ROW_ID, VELOCITY_FEATURES
-from riskloom.workspace import materialize
+from riskloom.workspace import materialize, materialize_columns
 
 
 def seconds_since_signup() -> Column:
@@ -39,13 +39,14 @@ def with_velocity_features(
 
     The figures cover the whole table, later purchases included; see :func:`point_in_time_velocity` for live scoring.
     A null key gives null figures. Hot keys are looked for in ``key_source``, if a table with about the same keys is
-    cheaper to scan than ``purchases``.
+    cheaper to scan than ``purchases``; those are then computed only once, even if hot keys need their own totals.
     """
     users, devices = find_hot_keys(purchases if key_source is None else key_source, [user], [device])
+    if key_source is not None and (users.hashes or devices.hashes):
+        purchases = materialize_columns(purchases)
     counted = with_key_totals(purchases, devices, {"device_tx_count": F.count(device)})
-    counted = with_key_totals(
-        counted, users, {"user_tx_count": F.count(user), "_first": F.min(time), "_last": F.max(time)}
-    )
+    of_user = {"user_tx_count": F.count(user), "_first": F.min(time), "_last": F.max(time)}
+    counted = with_key_totals(counted, users, of_user, source=purchases)
     user_count = F.nullifzero("user_tx_count")
     figures = {
         "user_tx_count": user_count,

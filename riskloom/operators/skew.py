@@ -74,11 +74,17 @@ def find_hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[HotKeys]:
     ]
 
 
-def with_key_totals(rows: DataFrame, hot: HotKeys, totals: Mapping[str, Column], spread_by: str = ROW_ID) -> DataFrame:
+def with_key_totals(
+    rows: DataFrame,
+    hot: HotKeys,
+    totals: Mapping[str, Column],
+    spread_by: str = ROW_ID,
+    source: DataFrame | None = None,
+) -> DataFrame:
     """Attach to each row aggregates over all rows with the same key; null is a key like any other.
 
     Ordinary keys take one window. Hot keys are aggregated map-side instead, and their totals, at most four
-    rows per task, are broadcast. If there are any, ``rows`` is read twice.
+    rows per task, are broadcast. That reads ``rows`` again, or a ``source`` that has the same rows and is cheaper.
     """
     if not hot.hashes:
         same_key = Window.partitionBy(*hot.columns)
@@ -86,7 +92,8 @@ def with_key_totals(rows: DataFrame, hot: HotKeys, totals: Mapping[str, Column],
 
     same_lane = Window.partitionBy(*hot.columns, LANE)
     hot_totals = (
-        rows.where(hot.is_hot)
+        (rows if source is None else source)
+        .where(hot.is_hot)
         .groupBy(F.struct(*hot.columns).alias("_hot_key"))
         .agg(F.struct([total.alias(name) for name, total in totals.items()]).alias("_hot"))
     )
