@@ -1,7 +1,8 @@
 """Features, modelling and explanation of purchases as one run that can be stopped and resumed.
 
 Stages hand over only through stored outputs. A stage is finished once its receipt, which is written after its outputs,
-is complete. A receipt names the run of the stage before it, so redoing a stage also invalidates the later ones.
+is complete. A receipt names the stage's settings and its input: the listing of the raw files, or the run of the stage
+before it. New files, new settings and redone stages therefore invalidate all that depends on them.
 """
 
 import uuid
@@ -18,13 +19,16 @@ from riskloom.operators.sampling import train_test_split
 from riskloom.schemas import LABEL, ROW_ID
 from riskloom.sources import files
 from riskloom.sources.processed import ProcessedFolder
+from riskloom.sources.raw_folder import RawFolder
 from riskloom.sources.tables import local_table, read_record, withdraw_table, write_table
 from riskloom.workspace import materialize
 
 STAGES = ("features", "model", "explain")
 
 _DATASET = "purchase"
-_RECEIPT = {"run_id": "string", "input_run_id": "string", "rows_in": "bigint", "rows_out": "bigint"}
+# Raw files that are gone altogether leave the features that were built from them valid.
+_ARCHIVED = "archived"
+_RECEIPT = {"run_id": "string", "inputs": "string", "rows_in": "bigint", "rows_out": "bigint"}
 _OUTCOME = {"stage": "string", "reused": "boolean", "rows_in": "bigint", "rows_out": "bigint"}
 
 
@@ -65,7 +69,7 @@ class StagedRun:
         """
         if unknown := set(stages) - set(STAGES):
             raise ValueError(f"Unknown stages {sorted(unknown)}; expected some of {', '.join(STAGES)}.")
-        outcomes, input_run_id = [], "raw"
+        outcomes, input_run_id = [], self._raw_listing()
         for position, stage in enumerate(STAGES):
             receipt = self._valid_receipt(stage, input_run_id)
             if stage in stages:
@@ -82,7 +86,8 @@ class StagedRun:
         work = {"features": self._build_features, "model": self._train, "explain": self._explain}
         withdraw_table(self.spark, self._receipt_path(stage), _RECEIPT)
         rows_in, rows_out = work[stage]()
-        receipt = Row(run_id=uuid.uuid4().hex, input_run_id=input_run_id, rows_in=rows_in, rows_out=rows_out)
+        inputs = self._inputs(stage, input_run_id)
+        receipt = Row(run_id=uuid.uuid4().hex, inputs=inputs, rows_in=rows_in, rows_out=rows_out)
         write_table(local_table(self.spark, [receipt], _RECEIPT), self._receipt_path(stage))
         return receipt
 
@@ -110,7 +115,16 @@ class StagedRun:
         if not all(files.is_complete(self.spark, path) for path in outputs[stage]):
             return None
         receipt = read_record(self.spark, self._receipt_path(stage), _RECEIPT)
-        return receipt if receipt and receipt.input_run_id == input_run_id else None
+        is_current = receipt and (input_run_id == _ARCHIVED or receipt.inputs == self._inputs(stage, input_run_id))
+        return receipt if is_current else None
+
+    def _inputs(self, stage: str, input_run_id: str | None) -> str:
+        return repr((input_run_id, self.multiline if stage == "features" else self.settings))
+
+    def _raw_listing(self) -> str:
+        folders = [RawFolder(self.spark, self.raw_dir).path(dataset) for dataset in ("purchases", "ranges")]
+        present = [folder for folder in folders if files.exists(self.spark, folder)]
+        return files.listing_digest(self.spark, present) if present else _ARCHIVED
 
     def _receipt_path(self, stage: str) -> str:
         return f"{self.work_dir}/receipts/{stage}"

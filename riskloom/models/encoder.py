@@ -1,7 +1,8 @@
 """Scaling of numbers and indicators for categories, learned on training rows and applied to any rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import astuple, dataclass
+from functools import cached_property
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,12 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, NumericType, StringType
 
 from riskloom.functions.sql_text import double_literal, quoted, text_literal
+from riskloom.operators.ordered import number_rows
+from riskloom.operators.skew import join_lookup
 from riskloom.schemas import ENCODER_TABLE, FEATURES, LABEL, ROW_ID, ddl
-from riskloom.sources.tables import collect_bounded, local_table, require_columns, write_table
-from riskloom.workspace import in_parallel
+from riskloom.sources.tables import local_table, require_columns, write_table
+from riskloom.workspace import in_parallel, materialize
 
 NUMERIC, CATEGORICAL = "num", "cat"
-MAX_FEATURES = 100_000
+# A stored encoder of up to this many features is fetched, so it may list them in any order.
+FETCHED_FEATURES = 10_000
+
+_ENTRY_BYTES = 128
 
 # The last bits of a sum depend on the order of the rows. Rounding to a trillionth of the deviation removes them, so
 # that the same rows give the same encoder however they are partitioned.
@@ -38,19 +44,44 @@ class Feature:
     center: float | None = 0.0
     spread: float = 1.0
 
-    @property
-    def sql(self) -> str:
-        """The feature's value as an SQL expression over unencoded rows."""
-        if self.kind == NUMERIC:
-            return f"({_number(self.column)} - {double_literal(self.center)}) / {double_literal(self.spread)}"
-        return f"DOUBLE({_category(self.column)} <=> {text_literal(self.category)})"
-
 
 @dataclass(frozen=True)
+class _Indicators:
+    """Consecutive features for distinct categories of one column, and the bytes that these take as a lookup."""
+
+    column: str
+    size: int
+    lookup_bytes: int
+
+
 class Encoder:
-    """An ordered list of features. It is plain data, so it can be stored as a table and restored anywhere."""
+    """An ordered list of features that can be stored as a table and restored anywhere.
 
-    features: tuple[Feature, ...]
+    The ``layout`` gives the scaled numbers and the runs of indicators by their first position. The categories stay in
+    the ``vocabulary``, a table of ``ENCODER_TABLE`` rows that is joined to the data, so there may be any number of them.
+    """
+
+    def __init__(self, layout: dict[int, Feature | _Indicators], vocabulary: DataFrame):
+        self._layout, self._vocabulary = dict(sorted(layout.items())), vocabulary
+        self._numbers = {first: part for first, part in self._layout.items() if isinstance(part, Feature)}
+        self._runs = {first: part for first, part in self._layout.items() if isinstance(part, _Indicators)}
+
+    def __eq__(self, other: object) -> bool:
+        return isinstance(other, Encoder) and self.features == other.features
+
+    @classmethod
+    def of(cls, spark: SparkSession, features: Sequence[Feature]) -> "Encoder":
+        """An encoder of the given features."""
+        layout, runs, run = {}, {}, {}
+        for position, feature in enumerate(features):
+            if feature.kind == NUMERIC:
+                layout[position], run = feature, {}
+                continue
+            if not run or feature.category in run or features[position - 1].column != feature.column:
+                run = runs[position] = {}
+            run[feature.category] = _ENTRY_BYTES + len(f"{feature.name}{feature.category}".encode())
+        layout |= {first: _Indicators(features[first].column, len(run), sum(run.values())) for first, run in runs.items()}
+        return cls(layout, _as_table(spark, (entry for entry in enumerate(features) if entry[1].kind != NUMERIC)))
 
     @classmethod
     def fit(
@@ -68,16 +99,22 @@ class Encoder:
         if scaler not in SCALERS:
             raise ValueError(f"Unknown scaler {scaler!r}; expected one of {', '.join(SCALERS)}.")
         numeric, categorical = column_roles(rows, numeric, categorical)
-        numbers, indicators = in_parallel(
-            rows.sparkSession, [lambda: _fit_numbers(rows, numeric, scaler), lambda: _fit_indicators(rows, categorical)]
+        numbers, (runs, vocabulary) = in_parallel(
+            rows.sparkSession,
+            [lambda: _fit_numbers(rows, numeric, scaler), lambda: _fit_indicators(rows, categorical, len(numeric))],
         )
-        return cls((*numbers, *indicators))
+        return cls(dict(enumerate(numbers)) | runs, vocabulary)
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "Encoder":
-        """Restore an encoder from ``ENCODER_TABLE`` rows."""
-        rows = collect_bounded(table.select(*ENCODER_TABLE), MAX_FEATURES, "features")
-        return cls(tuple(Feature(*row[1:]) for row in sorted(rows, key=lambda row: row.input_id)))
+        """Restore an encoder from ``ENCODER_TABLE`` rows. A large one must be laid out as :meth:`fit` does it."""
+        table = table.select(*ENCODER_TABLE)
+        head = table.take(FETCHED_FEATURES + 1)
+        if len(head) <= FETCHED_FEATURES:
+            return cls.of(table.sparkSession, [Feature(*row[1:]) for row in sorted(head, key=lambda row: row.input_id)])
+        numbers = {row.input_id: Feature(*row[1:]) for row in table.where(F.col("kind") == NUMERIC).collect()}
+        vocabulary = materialize(table.where(F.col("kind") != NUMERIC))
+        return cls(numbers | _runs_of(vocabulary), vocabulary)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Encoder":
@@ -86,8 +123,19 @@ class Encoder:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the statistics, categories and ordered feature names, in place of an earlier save."""
-        records = [(number, *astuple(feature)) for number, feature in enumerate(self.features)]
-        write_table(local_table(spark, records, ENCODER_TABLE).coalesce(1), path)
+        stored = _as_table(spark, self._numbers.items()).unionByName(self._vocabulary)
+        write_table(stored.coalesce(self.width // FETCHED_FEATURES + 1), path)
+
+    @property
+    def width(self) -> int:
+        """The number of features."""
+        return len(self._numbers) + sum(run.size for run in self._runs.values())
+
+    @cached_property
+    def features(self) -> tuple[Feature, ...]:
+        """All features in order. Encoding never needs them; they are fetched to name the parameters of a model."""
+        listed = self._numbers | {row.input_id: Feature(*row[1:]) for row in self._vocabulary.collect()}
+        return tuple(listed[position] for position in sorted(listed))
 
     @property
     def names(self) -> list[str]:
@@ -97,7 +145,7 @@ class Encoder:
     @property
     def columns(self) -> list[str]:
         """The input columns that the features are made from."""
-        return list(dict.fromkeys(feature.column for feature in self.features))
+        return list(dict.fromkeys(part.column for part in self._layout.values()))
 
     def name_of(self, feature_no: str) -> Column:
         """The name of the feature whose position from 0 a column holds."""
@@ -105,36 +153,37 @@ class Encoder:
 
     def scale(self, rows: DataFrame) -> DataFrame:
         """Replace the numeric columns by their scaled values. Null and NaN give null."""
-        return rows.withColumns({feature.column: F.expr(feature.sql) for feature in self._of_kind(NUMERIC).values()})
-
-    def indicators(self) -> Column:
-        """All indicators as one array of 0 and 1. A value unseen in training sets none of its column's entries."""
-        return F.expr(_array_sql(list(self._of_kind(CATEGORICAL).values()))).cast("array<int>")
+        return rows.withColumns({feature.column: F.expr(_scaled(feature)) for feature in self._numbers.values()})
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        """Add ``features``, the array of all feature values."""
-        require_columns(rows, self.columns, "The input of the model")
-        return rows.withColumn(FEATURES, F.expr(_array_sql(self.features)))
+        """Add ``features``, the array of all feature values. A value unseen in training sets no indicator."""
+        parts = []
+        for is_number, group in groupby(self._layout.items(), lambda entry: entry[0] in self._numbers):
+            if is_number:
+                parts.append(f"array({', '.join(_scaled(feature) for _, feature in group)})")
+            else:
+                parts += [_indicator_sql(f"_number_{first} - {first}", run.size) for first, run in group]
+        features = f"concat({', '.join(parts)})" if parts else "CAST(array() AS ARRAY<DOUBLE>)"
+        found = [f"_{field}_{first}" for first in self._runs for field in ("number", "name")]
+        return self._look_up(rows).withColumn(FEATURES, F.expr(features)).drop(*found)
 
     def entries(self, rows: DataFrame) -> DataFrame:
         """The matrix in sparse form: per ``row_id``, all numeric features and the indicators that are 1."""
+        cells = [(number, text_literal(feature.name), _scaled(feature)) for number, feature in self._numbers.items()]
+        cells += [(f"_number_{first}", f"_name_{first}", "1D") for first in self._runs]
+        structs = ", ".join("struct({} AS feature_no, {} AS feature, {} AS feature_value)".format(*c) for c in cells)
+        return self._look_up(rows).selectExpr(ROW_ID, f"inline(array({structs}))").dropna()
+
+    def _look_up(self, rows: DataFrame) -> DataFrame:
+        """Add, for each run of indicators, the position and the name of the one that a row sets."""
         require_columns(rows, self.columns, "The input of the model")
-        indicators = self._of_kind(CATEGORICAL)
-        cells = [
-            f"struct({number} AS feature_no, {feature.sql} AS feature_value)"
-            for number, feature in self._of_kind(NUMERIC).items()
-        ]
-        for position, column in enumerate(dict.fromkeys(feature.column for feature in indicators.values())):
-            known = [(feature.category, number) for number, feature in indicators.items() if feature.column == column]
-            vocabulary = local_table(rows.sparkSession, known, {"_category": "string", f"_number_{position}": "int"})
-            same_category = F.expr(f"{_category(column)} <=> _category")
-            rows = rows.join(F.broadcast(vocabulary), same_category, "left").drop("_category")
-            cells.append(f"struct(_number_{position} AS feature_no, 1D AS feature_value)")
-        listed = rows.selectExpr(ROW_ID, f"inline(array({', '.join(cells)}))").dropna()
-        return listed.select(ROW_ID, "feature_no", self.name_of("feature_no").alias("feature"), "feature_value")
-
-    def _of_kind(self, kind: str) -> dict[int, Feature]:
-        return {number: feature for number, feature in enumerate(self.features) if feature.kind == kind}
+        for first, run in self._runs.items():
+            known = self._vocabulary.where(f"input_id >= {first} AND input_id < {first + run.size}").selectExpr(
+                f"{_join_key('category')} AS _category", f"INT(input_id) AS _number_{first}", f"feature AS _name_{first}"
+            )
+            keyed = rows.withColumn("_category", F.expr(_join_key(run.column)))
+            rows = join_lookup(keyed, known, ["_category"], "left", lookup_bytes=run.lookup_bytes)
+        return rows.drop("_category")
 
 
 def column_roles(
@@ -175,44 +224,53 @@ def _fit_numbers(rows: DataFrame, columns: Sequence[str], scaler: str) -> list[F
     ]
 
 
-def _fit_indicators(rows: DataFrame, columns: Sequence[str]) -> list[Feature]:
+def _fit_indicators(rows: DataFrame, columns: Sequence[str], first: int) -> tuple[dict[int, _Indicators], DataFrame]:
     if not columns:
-        return []
-    values = rows.selectExpr(f"posexplode(array({', '.join(map(_category, columns))})) AS (position, category)")
-    seen = collect_bounded(values.distinct(), MAX_FEATURES, "categories")
-    seen.sort(key=lambda row: (row.position, row.category is None, row.category))
-    return [_indicator(columns[position], category) for position, category in seen]
-
-
-def _indicator(column: str, category: str | None) -> Feature:
-    return Feature(f"cat__{column}_{'nan' if category is None else category}", CATEGORICAL, column, category)
-
-
-def _array_sql(features: Sequence[Feature]) -> str:
-    """SQL for an array of feature values. Its generated code does not grow with the number of categories."""
-    parts = []
-    for indicated, run in groupby(features, lambda feature: feature.column if feature.kind == CATEGORICAL else None):
-        run = list(run)
-        if indicated and len({feature.category for feature in run}) == len(run):
-            parts.append(_indicator_sql(run))
-        else:
-            parts.append(f"array({', '.join(feature.sql for feature in run)})")
-    return f"concat({', '.join(parts)})" if parts else "CAST(array() AS ARRAY<DOUBLE>)"
-
-
-def _indicator_sql(run: Sequence[Feature]) -> str:
-    """Indicators of one column, as a window that slides over a constant array with a single 1 in its middle."""
-    value, size = _category(run[0].column), len(run)
-    categories = [feature.category for feature in run]
-    null_position = categories.index(None) + 1 if None in categories else 0
-    position = f"nvl(array_position(array({', '.join(map(text_literal, categories))}), {value}), {null_position})"
+        return {}, _as_table(rows.sparkSession, [])
+    values = ", ".join(f"STRING({quoted(column)})" for column in columns)
+    seen = rows.selectExpr(f"posexplode(array({values})) AS (position, category)").distinct()
+    vocabulary = materialize(
+        number_rows(seen, "number", [], ["position", F.asc_nulls_last("category")])
+        .withColumn("input_column", F.lit(list(columns))[F.col("position")])
+        .selectExpr(
+            f"BIGINT({first - 1} + number) AS input_id",
+            "concat('cat__', input_column, '_', nvl(category, 'nan')) AS feature",
+            f"'{CATEGORICAL}' AS kind",
+            "input_column",
+            "category",
+            "0D AS center",
+            "1D AS spread",
+        )
+    )
+    return _runs_of(vocabulary), vocabulary
+
+
+def _runs_of(vocabulary: DataFrame) -> dict[int, _Indicators]:
+    size = F.expr(f"{_ENTRY_BYTES} + octet_length(feature) + nvl(octet_length(category), 0)")
+    runs = vocabulary.groupBy("input_column").agg(F.count("*"), F.sum(size), F.min("input_id"), F.max("input_id"))
+    found = {}
+    for column, count, lookup_bytes, first, last in runs.collect():
+        if last - first + 1 != count:
+            raise ValueError(f"The indicators of {column} do not follow each other.")
+        found[first] = _Indicators(column, count, lookup_bytes)
+    return found
+
+
+def _as_table(spark: SparkSession, features: Iterable[tuple[int, Feature]]) -> DataFrame:
+    return local_table(spark, [(position, *astuple(feature)) for position, feature in features], ENCODER_TABLE)
+
+
+def _indicator_sql(place: str, size: int) -> str:
+    """A run of indicators, as a window that slides over a constant array with a single 1 in its middle."""
     one_among_zeros = f"concat(array_repeat(0D, {size - 1}), array(1D), array_repeat(0D, {size}))"
-    return f"slice({one_among_zeros}, INT({size + 1} - {position}), {size})"
+    return f"slice({one_among_zeros}, {size} - nvl({place}, -1), {size})"
 
 
-def _number(column: str) -> str:
-    return f"nanvl(DOUBLE({quoted(column)}), NULL)"
+def _scaled(feature: Feature) -> str:
+    value = f"nanvl(DOUBLE({quoted(feature.column)}), NULL)"
+    return f"({value} - {double_literal(feature.center)}) / {double_literal(feature.spread)}"
 
 
-def _category(column: str) -> str:
-    return f"STRING({quoted(column)})"
+def _join_key(column: str) -> str:
+    """A value as a text that is never null, so that a missing category finds its indicator too."""
+    return f"nvl(concat('=', STRING({quoted(column)})), '')"

@@ -33,12 +33,17 @@ class ModelFolder:
         in_parallel(self.spark, saves)
         write_table(local_table(self.spark, [(selected,)], _CHOICE), self._choice_path(dataset))
 
-    def load(self, dataset: str, name: str | None = None) -> RiskModel:
-        """Restore a candidate, by default the chosen one."""
+    def selected(self, dataset: str) -> str:
+        """The name of the candidate that won the data set's experiment."""
         choice = read_record(self.spark, self._choice_path(dataset), _CHOICE)
         if choice is None:
             raise FileNotFoundError(f"There is no complete save of {dataset} models in {self.root}.")
-        return RiskModel.load(self.spark, f"{self.root}/{dataset}/{name or choice.model_name}")
+        return choice.model_name
+
+    def load(self, dataset: str, name: str | None = None) -> RiskModel:
+        """Restore a candidate of a complete save, by default the selected one."""
+        selected = self.selected(dataset)
+        return RiskModel.load(self.spark, f"{self.root}/{dataset}/{name or selected}")
 
     def deploy(self, dataset: str, model: TreeModel) -> None:
         """Make these trees the data set's deployed model. Other data sets keep theirs.

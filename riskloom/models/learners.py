@@ -6,6 +6,7 @@ from typing import Protocol
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,7 +64,10 @@ class Logistic:
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Gradient-boosted trees under log loss, in which all frauds together weigh as much as the honest rows."""
+    """Gradient-boosted trees under log loss.
+
+    A fraud weighs ``fraud_weight`` honest rows; by default, all frauds together weigh as much as the honest rows.
+    """
 
     n_trees: int = 200
     max_depth: int = 5
@@ -73,6 +77,7 @@ class BoostedTrees:
     min_leaf_rows: int = 10
     bins: int = 64
     seed: int = SEED
+    fraud_weight: float | None = None
 
     def estimator(self, counts: ClassCounts) -> Estimator:
         return GBTClassifier(
@@ -87,7 +92,7 @@ class BoostedTrees:
         )
 
     def class_weights(self, counts: ClassCounts) -> tuple[float, float]:
-        return 1.0, counts.legit / max(counts.frauds, 1)
+        return 1.0, float(counts.legit / max(counts.frauds, 1) if self.fraud_weight is None else self.fraud_weight)
 
 
 @dataclass(frozen=True)
@@ -118,35 +123,42 @@ class AnyClassifier:
         return None
 
 
-def arrange_for_training(rows: DataFrame, width: int, fits_at_once: int = 1) -> DataFrame:
-    """Store rows that encode to ``width`` features in partitions of a good size, in an order set by their ids.
-
-    MLlib samples rows by their place in a partition, so a fixed order makes fits repeatable, also when a partition has
-    to be recomputed. ``fits_at_once`` says how many fits will share the cluster's cores.
-    """
-    cells = rows.count() * width
-    cores = rows.sparkSession.sparkContext.defaultParallelism // fits_at_once
-    partitions = max(1, min(cores, cells // LEAST_PARTITION_CELLS), math.ceil(cells / MOST_PARTITION_CELLS))
-    return materialize(rows.repartition(partitions, ROW_ID).sortWithinPartitions(ROW_ID))
-
-
-def fit_classifier(learner: Learner | Estimator, encoded: DataFrame) -> Model:
-    """Fit on rows with ``features`` and ``class``."""
-    learner = AnyClassifier(learner) if isinstance(learner, Estimator) else learner
-    counts = ClassCounts.of(encoded)
-    if not counts.smaller:
-        raise ValueError(f"Training needs both classes, but has {counts.legit} honest rows and {counts.frauds} frauds.")
-    estimator = learner.estimator(counts)
-    columns = dict(_MLLIB_COLUMNS)
-    training = encoded.select(LABEL, array_to_vector(FEATURES).alias("_vector"))
-    if weights := learner.class_weights(counts):
-        training = training.withColumn("_weight", F.lit(list(weights))[F.col(LABEL)])
-        columns["weightCol"] = "_weight"
-    for param, column in columns.items():
-        if estimator.hasParam(param):
-            estimator.set(estimator.getParam(param), column)
-    # Stored, or each of the thousands of tasks in a fit would carry the whole encoding plan with it.
-    return estimator.fit(materialize(training))
+@dataclass(frozen=True)
+class TrainingSet:
+    """Labelled vectors, stored once for any number of fits."""
+
+    rows: DataFrame
+    counts: ClassCounts
+
+    @classmethod
+    def store(cls, encoded: DataFrame, width: int) -> "TrainingSet":
+        """Store rows with a ``row_id``, a ``class`` and ``width`` ``features``, as sparse vectors where that is smaller.
+
+        MLlib samples rows by their place in a partition. Both the number of partitions and the order within them
+        follow from the rows alone, so a seed gives the same model on any cluster, also when a task is repeated.
+        """
+        counts = ClassCounts.of(encoded)
+        if not counts.smaller:
+            raise ValueError(f"Training needs both classes, not {counts.legit} honest rows and {counts.frauds} frauds.")
+        cells = counts.total * width
+        partitions = max(1, math.isqrt(cells // LEAST_PARTITION_CELLS), math.ceil(cells / MOST_PARTITION_CELLS))
+        sized = {"ml_attr": {"num_attrs": width}}
+        dense = encoded.select(ROW_ID, LABEL, array_to_vector(FEATURES).alias("_dense", metadata=sized))
+        compact = VectorAssembler(inputCols=["_dense"], outputCol="_vector").transform(dense)
+        ordered = compact.withMetadata("_vector", sized).repartition(partitions, ROW_ID).sortWithinPartitions(ROW_ID)
+        return cls(materialize(ordered.select(LABEL, "_vector")), counts)
+
+    def fit(self, learner: Learner | Estimator) -> Model:
+        """Fit one classifier."""
+        learner = AnyClassifier(learner) if isinstance(learner, Estimator) else learner
+        estimator, columns, rows = learner.estimator(self.counts), dict(_MLLIB_COLUMNS), self.rows
+        if weights := learner.class_weights(self.counts):
+            rows = rows.withColumn("_weight", F.lit(list(weights))[F.col(LABEL)])
+            columns["weightCol"] = "_weight"
+        for param, column in columns.items():
+            if estimator.hasParam(param):
+                estimator.set(estimator.getParam(param), column)
+        return estimator.fit(rows)
 
 
 def score_encoded(classifier: Model, encoded: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.models.encoder import Encoder
-from riskloom.models.learners import Learner, arrange_for_training, fit_classifier, score_encoded
-from riskloom.schemas import FEATURES, LABEL, ROW_ID
+from riskloom.models.learners import Learner, TrainingSet, score_encoded
+from riskloom.schemas import FEATURES
 from riskloom.sources.files import require_replaceable
 from riskloom.sources.tables import local_table
 from riskloom.workspace import in_parallel
@@ -29,13 +29,10 @@ class RiskModel:
         numeric: Sequence[str] | None = None,
         categorical: Sequence[str] | None = None,
         scaler: str = "standard",
-        fits_at_once: int = 1,
     ) -> "RiskModel":
         """Fit both parts on stored training rows with a ``row_id`` and a ``class``."""
         encoder = Encoder.fit(rows, numeric, categorical, scaler)
-        inputs = rows.select(ROW_ID, LABEL, *encoder.columns)
-        training = arrange_for_training(inputs, len(encoder.features), fits_at_once)
-        return cls(encoder, fit_classifier(learner, encoder.encode(training)))
+        return cls(encoder, TrainingSet.store(encoder.encode(rows), encoder.width).fit(learner))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "RiskModel":
@@ -48,7 +45,7 @@ class RiskModel:
             ],
         )
         (classifier,) = stages
-        expected, made = classifier.numFeatures, len(encoder.features)
+        expected, made = classifier.numFeatures, encoder.width
         if expected != made:
             raise ValueError(f"The model at {folder} expects {expected} features, but its encoder makes {made}.")
         return cls(encoder, classifier)

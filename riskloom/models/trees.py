@@ -1,13 +1,13 @@
-"""Boosted trees in their deployed form: two small tables, from which Spark scores and explains any number of rows."""
+"""Tree models in their deployed form: two small tables, from which Spark scores and explains any number of rows."""
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass, replace
 from statistics import fmean
 
 import pyarrow as pa
-from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,10 +24,11 @@ MAX_NODES = 1_000_000
 
 @dataclass(frozen=True)
 class TreeModel:
-    """An encoder and the trees whose leaves add up to the log-odds of fraud."""
+    """An encoder and the trees whose leaves add up to the ``margin``: the log-odds of fraud, or its probability."""
 
     encoder: Encoder
     trees: tuple[Tree, ...]
+    sums_probabilities: bool = False
 
     @classmethod
     def from_tables(cls, inputs: DataFrame, nodes: DataFrame) -> "TreeModel":
@@ -40,7 +41,7 @@ class TreeModel:
             ],
         )
         numbers = {name: number for number, name in enumerate(encoder.names)}
-        if len(numbers) < len(encoder.features):
+        if len(numbers) < encoder.width:
             raise ValueError("The encoder names a feature twice.")
         trees = defaultdict(dict)
         for row in node_rows:
@@ -57,10 +58,11 @@ class TreeModel:
         return cls(encoder, tuple(trees[tree_no] for tree_no in sorted(trees)))
 
     @classmethod
-    def from_boosted(cls, spark: SparkSession, model: RiskModel) -> "TreeModel":
-        """Convert trees that MLlib has boosted. Their nodes are read from the table that MLlib saves them in."""
-        if not isinstance(model.classifier, GBTClassificationModel):
-            raise TypeError(f"Only boosted trees can be converted, not a {type(model.classifier).__name__}.")
+    def from_fitted(cls, spark: SparkSession, model: RiskModel) -> "TreeModel":
+        """Convert MLlib's boosted trees or random forest. The nodes are read from the table that MLlib saves them in."""
+        is_forest = isinstance(model.classifier, RandomForestClassificationModel)
+        if not is_forest and not isinstance(model.classifier, GBTClassificationModel):
+            raise TypeError(f"Only trees can be converted, not a {type(model.classifier).__name__}.")
         path = f"{scratch_folder(spark, 'trees')}/model"
         model.classifier.save(path)
         saved = defaultdict(dict)
@@ -69,10 +71,23 @@ class TreeModel:
         ):
             saved[row.treeID][row.id] = row
         weights = model.classifier.treeWeights
-        return cls(model.encoder, tuple(dict(_convert(saved[number], weight)) for number, weight in enumerate(weights)))
+
+        def leaf_value(leaf: Row) -> float:
+            """A forest averages the fraud shares of its leaves. MLlib's sum of boosted leaves is half the log-odds."""
+            if is_forest:
+                return leaf.impurityStats[1] / sum(leaf.impurityStats) / len(weights)
+            return 2 * weights[leaf.treeID] * leaf.prediction
+
+        return cls(model.encoder, tuple(dict(_convert(saved[no], leaf_value)) for no in range(len(weights))), is_forest)
+
+    def first_trees(self, count: int) -> "TreeModel":
+        """Boosted trees as they stood after ``count`` rounds."""
+        return replace(self, trees=self.trees[:count])
 
     def node_table(self, spark: SparkSession) -> DataFrame:
-        """The trees with their covers as ``TREE_TABLE`` rows."""
+        """Boosted trees with their covers as ``TREE_TABLE`` rows."""
+        if self.sums_probabilities:
+            raise TypeError("The leaves of this table are log-odds. Save a forest as a RiskModel.")
         names = self.encoder.names
         records = []
         for tree_no, tree in enumerate(self.trees):
@@ -88,12 +103,16 @@ class TreeModel:
         for tree in self.trees:
             for node in tree.values():
                 gains[node.feature_no].append(node.gain)
-        means = [fmean(gains.get(number, [0.0])) for number in range(len(self.encoder.features))]
+        means = [fmean(gains.get(number, [0.0])) for number in range(self.encoder.width)]
         total = math.fsum(means) or 1.0
         return importance_table(spark, self.encoder.names, [mean / total for mean in means], top)
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add the log-odds ``margin``, the fraud probability ``score`` and the ``prediction``.
+        """Add the ``margin``, the fraud probability ``score`` and the ``prediction``."""
+        return self.score_encoded(self.encoder.encode(rows)).drop(FEATURES)
+
+    def score_encoded(self, encoded: DataFrame) -> DataFrame:
+        """Like :meth:`score`, for rows that have their ``features`` already.
 
         Trees are walked on Arrow batches. As one SQL expression, hundreds of nodes are too large for the JVM to compile
         and run several times slower.
@@ -104,7 +123,7 @@ class TreeModel:
         def walk(features: pa.Array) -> pa.Array:
             return pa.StructArray.from_arrays([margins(to_matrix(features), trees)], ["margin"])
 
-        return self._apply(walk, rows).drop(FEATURES)
+        return self._apply(walk, encoded)
 
     def explain(self, rows: DataFrame) -> DataFrame:
         """Like :meth:`score`, and add ``features``, ``base_value`` and the margin's exact Shapley ``attributions``."""
@@ -116,24 +135,26 @@ class TreeModel:
             results = [margins(points, trees), from_matrix(attributions(points, trees))]
             return pa.StructArray.from_arrays(results, ["margin", "attributions"])
 
-        return self._apply(attribute, rows).withColumn("base_value", F.lit(base_value(trees)))
+        return self._apply(attribute, self.encoder.encode(rows)).withColumn("base_value", F.lit(base_value(trees)))
 
-    def _apply(self, kernel, rows: DataFrame) -> DataFrame:
+    def _apply(self, kernel, encoded: DataFrame) -> DataFrame:
         # Marked as nondeterministic, or the optimizer would copy the call into filters and run it twice.
-        results = self.encoder.encode(rows).withColumn("_results", kernel.asNondeterministic()(FEATURES))
+        results = encoded.withColumn("_results", kernel.asNondeterministic()(FEATURES))
         verdict = ["1 / (1 + exp(-_results.margin)) AS score", "INT(_results.margin > 0) AS prediction"]
+        if self.sums_probabilities:
+            verdict = ["least(_results.margin, 1D) AS score", "INT(_results.margin > 0.5) AS prediction"]
         return results.selectExpr("*", "_results.*", *verdict).drop("_results")
 
 
 def _convert(
-    saved: Mapping[int, Row], weight: float, saved_id: int = 0, number: int = ROOT
+    saved: Mapping[int, Row], leaf_value: Callable[[Row], float], saved_id: int = 0, number: int = ROOT
 ) -> Iterator[tuple[int, Node]]:
-    """Renumber an MLlib tree. MLlib's sum of leaves is half the log-odds, and a value on a threshold goes left."""
+    """Renumber an MLlib tree, in which a value on a threshold goes left."""
     row = saved[saved_id]
     if row.leftChild < 0:
-        yield number, Node(None, 0.0, 2 * weight * row.prediction, float(row.rawCount), 0.0)
+        yield number, Node(None, 0.0, leaf_value(row), float(row.rawCount), 0.0)
         return
     threshold = math.nextafter(row.split.leftCategoriesOrThreshold[0], math.inf)
     yield number, Node(row.split.featureIndex, threshold, 0.0, float(row.rawCount), row.gain * row.impurityStats[0])
     for child_id, child in zip((row.leftChild, row.rightChild), children(number), strict=True):
-        yield from _convert(saved, weight, child_id, child)
+        yield from _convert(saved, leaf_value, child_id, child)

@@ -95,9 +95,11 @@ class Resampler:
 
     def oversample(self, ratio: float = 1.0) -> DataFrame:
         """All training rows unchanged, plus the :meth:`synthetic_rows` under random ids."""
-        added = self.synthetic_rows(ratio).select(
-            draw("sample_no", "synthetic id", self._seed).alias(ROW_ID), LABEL, FEATURES
-        )
+        return self.together_with(self.synthetic_rows(ratio))
+
+    def together_with(self, synthetic: DataFrame) -> DataFrame:
+        """All training rows, plus :meth:`synthetic_rows` that were drawn before."""
+        added = synthetic.select(draw("sample_no", "synthetic id", self._seed).alias(ROW_ID), LABEL, FEATURES)
         return self.training.unionByName(added, allowMissingColumns=True)
 
     def synthetic_rows(self, ratio: float = 1.0) -> DataFrame:

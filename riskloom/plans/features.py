@@ -8,7 +8,15 @@ from riskloom.models.encoder import Encoder
 from riskloom.operators import features
 from riskloom.operators.ordered import with_even_parts
 from riskloom.plans.datasets import country_index, distinct_purchases, is_held_out, purchase_features
-from riskloom.schemas import CARD_NUMERIC, MODEL_ROLES, PURCHASE_MODEL_ROWS, ROW_ID, TIME_FEATURES, VELOCITY_FEATURES
+from riskloom.schemas import (
+    CARD_NUMERIC,
+    FEATURES,
+    MODEL_ROLES,
+    PURCHASE_MODEL_ROWS,
+    ROW_ID,
+    TIME_FEATURES,
+    VELOCITY_FEATURES,
+)
 from riskloom.sources.tables import read_table
 from riskloom.workspace import materialize, scratch_folder
 
@@ -55,7 +63,7 @@ def one_hot_encode(spark: SparkSession, data_dir: str, encoder_path: str | None
     purchases = read_table(spark, data_dir, "purchases")
     encoder = Encoder.fit(purchases.where(~is_held_out()), [], ["source", "browser", "sex"])
     _keep(spark, encoder, encoder_path)
-    return purchases.select(ROW_ID, encoder.indicators().alias("indicators"))
+    return encoder.encode(purchases).select(ROW_ID, F.col(FEATURES).cast("array<int>").alias("indicators"))
 
 
 def feature_matrix(spark: SparkSession, data_dir: str, encoder_path: str | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 """Splits, samples, folds and the rebalancing of rare fraud."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,8 @@ from riskloom.operators.neighbours import APPROXIMATE_REACH, nearest_neighbours
 from riskloom.operators.resampling import SMOTE_NEIGHBOURS, ClassCounts, Resampler
 from riskloom.plans.datasets import card_clean, distinct_purchases, is_held_out, purchase_features
 from riskloom.schemas import LABEL, MODEL_ROLES, ROW_ID
-from riskloom.workspace import materialize
+from riskloom.sources.tables import write_table
+from riskloom.workspace import in_parallel, materialize, scratch_folder
 
 # The method and the class ratio of each way of resampling that is reported.
 RESAMPLINGS = {
@@ -62,20 +63,22 @@ def approx_minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(encoder.encode(rows.where(F.col(LABEL) == 1)), SMOTE_NEIGHBOURS, APPROXIMATE_REACH)
 
 
-def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The synthetic rows that balance the standardised card payments, with the two rows each lies between."""
-    return Resampler(_standardised(materialize(card_clean(spark, data_dir)))).synthetic_rows()
+def smote_oversample(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The synthetic rows that balance the standardised cards, with their two parents. The balanced set is stored."""
+    resampler = Resampler(_standardised(materialize(card_clean(spark, data_dir))))
+    synthetic = resampler.synthetic_rows()
+    write_table(resampler.together_with(synthetic), f"{output_dir or scratch_folder(spark, 'resampled')}/smote")
+    return synthetic
 
 
-def resample_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The class balance of the card training side before and after each of the ``RESAMPLINGS``."""
+def resample_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The class balance of the card training side before and after each of the ``RESAMPLINGS``, which are stored."""
     train, _ = sampling.train_test_split(materialize(card_clean(spark, data_dir)))
-    resampler = Resampler(_standardised(train))
-    reports = [
-        resampler.resample(method, ratio).report.select(F.lit(name).alias("method"), "*")
-        for name, (method, ratio) in RESAMPLINGS.items()
-    ]
-    return reduce(DataFrame.unionByName, reports)
+    resampler, output_dir = Resampler(_standardised(train)), output_dir or scratch_folder(spark, "resampled")
+    results = {name: resampler.resample(method, ratio) for name, (method, ratio) in RESAMPLINGS.items()}
+    in_parallel(spark, [partial(write_table, result.rows, f"{output_dir}/{name}") for name, result in results.items()])
+    reports = [result.report.select(F.lit(name).alias("method"), "*") for name, result in results.items()]
+    return write_table(reduce(DataFrame.unionByName, reports), f"{output_dir}/report")
 
 
 def _purchase_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,14 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.jobs.report import write_report
+from riskloom.jobs.score import score_with_selected
 from riskloom.jobs.stages import StagedRun
 from riskloom.jobs.train import DEFAULT_SETTINGS, train_models
-from riskloom.models.experiment import LINEAR, TREES, ExperimentSettings, compare_resampling
+from riskloom.models.encoder import Encoder
+from riskloom.models.experiment import LINEAR, TREES, Experiment, ExperimentSettings, compare_resampling
 from riskloom.models.folder import ModelFolder
 from riskloom.models.learners import BoostedTrees, Learner, Logistic, RandomForest
 from riskloom.models.risk_model import RiskModel
@@ -16,10 +19,15 @@ from riskloom.models.trees import TreeModel
 from riskloom.models.validation import Grid, cross_validate, tune_trees
 from riskloom.plans.datasets import MODEL_ROWS, card_clean, export_raw_folder, is_held_out, purchase_features
 from riskloom.schemas import LABEL, MODEL_ROLES, ROW_ID
+from riskloom.sources.csv_tables import write_csv
 from riskloom.sources.processed import ProcessedFolder
 from riskloom.sources.tables import local_table
 from riskloom.workspace import in_parallel, materialize, scratch_folder
 
+TOP_FEATURES = 10
+# Tuned trees on half as many frauds as honest rows, each fraud weighing three of those.
+HALF_BALANCED = ExperimentSettings(trees=BoostedTrees(fraud_weight=3), grid=Grid(), ratio=0.5)
+
 
 def purchase_logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every purchase's score under the logistic baseline, fitted before the holdout."""
@@ -44,29 +52,47 @@ def model_save_restore(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The direction and strength of each standardised card column in the logistic baseline."""
-    model = _named_by_column(RiskModel.fit(Logistic(), materialize(card_clean(spark, data_dir)), *MODEL_ROLES["card"]))
-    return local_table(spark, model.coefficients().items(), {"feature": "string", "coefficient": "double"})
+    model = RiskModel.fit(Logistic(), materialize(card_clean(spark, data_dir)), *MODEL_ROLES["card"])
+    coefficients = _named_by_column(spark, model).coefficients()
+    return local_table(spark, coefficients.items(), {"feature": "string", "coefficient": "double"})
 
 
-def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The card columns, ranked by their importance in a random forest."""
+def forest_feature_importance(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+    """The card columns, ranked by their importance in a random forest. The first ten are also written as CSV."""
     model = RiskModel.fit(RandomForest(), materialize(card_clean(spark, data_dir)), *MODEL_ROLES["card"])
-    return _named_by_column(model).importances(spark)
+    ranking = _named_by_column(spark, model).importances(spark)
+    path = f"{report_dir or scratch_folder(spark, 'report')}/card_forest_importances"
+    write_csv(ranking.where(F.col("importance_rank") <= TOP_FEATURES).coalesce(1), path)
+    return ranking
+
+
+def forest_shapley_values(
+    spark: SparkSession, data_dir: str, forest: RandomForest = RandomForest(), model_path: str | None = None
+) -> DataFrame:
+    """The exact Shapley values of every card payment's fraud probability under a random forest, as saved and restored."""
+    payments, model_path = materialize(card_clean(spark, data_dir)), model_path or scratch_folder(spark, "model")
+    RiskModel.fit(forest, payments, *MODEL_ROLES["card"]).save(spark, model_path)
+    restored = TreeModel.from_fitted(spark, RiskModel.load(spark, model_path))
+    return restored.explain(payments).select(ROW_ID, LABEL, "score", "base_value", "attributions")
 
 
 def trained_trees_attributions(spark: SparkSession, data_dir: str, trees: BoostedTrees = BoostedTrees()) -> DataFrame:
     """The exact Shapley values of every card payment under newly boosted trees, as restored from their saved tables."""
     payments = materialize(card_clean(spark, data_dir))
     models = ModelFolder(spark, scratch_folder(spark, "models"))
-    models.deploy("card", TreeModel.from_boosted(spark, RiskModel.fit(trees, payments, *MODEL_ROLES["card"])))
+    models.deploy("card", TreeModel.from_fitted(spark, RiskModel.fit(trees, payments, *MODEL_ROLES["card"])))
     return (
         models.deployed("card").explain(payments).select(ROW_ID, LABEL, "score", "margin", "base_value", "attributions")
     )
 
 
-def boosted_grid_search(spark: SparkSession, data_dir: str, grid: Grid = Grid()) -> DataFrame:
-    """The cross-validated average precision of each number and depth of trees on the card payments."""
-    return tune_trees(materialize(card_clean(spark, data_dir)), *MODEL_ROLES["card"], grid=grid).candidates
+def boosted_grid_search(
+    spark: SparkSession, data_dir: str, grid: Grid = Grid(), model_path: str | None = None
+) -> DataFrame:
+    """The validated average precision of each number and depth of trees on the cards. The best one's refit is saved."""
+    tuned = tune_trees(materialize(card_clean(spark, data_dir)), *MODEL_ROLES["card"], grid=grid)
+    tuned.model.save(spark, model_path or scratch_folder(spark, "model"))
+    return tuned.candidates
 
 
 def cross_validate_models(spark: SparkSession, data_dir: str, trees: BoostedTrees = BoostedTrees()) -> DataFrame:
@@ -84,14 +110,37 @@ def purchase_model_job(
     spark: SparkSession, data_dir: str, settings: ExperimentSettings = DEFAULT_SETTINGS["purchase"]
 ) -> DataFrame:
     """The purchase experiment: the linear baseline against tuned trees."""
-    return _run_training_job(spark, data_dir, "purchase", settings)
+    return _train(spark, data_dir, "purchase", settings)[0].comparison
 
 
 def card_model_job(
     spark: SparkSession, data_dir: str, settings: ExperimentSettings = DEFAULT_SETTINGS["card"]
 ) -> DataFrame:
     """The card experiment: the linear baseline against untuned trees."""
-    return _run_training_job(spark, data_dir, "card", settings)
+    return _train(spark, data_dir, "card", settings)[0].comparison
+
+
+def selected_model_score_job(
+    spark: SparkSession, data_dir: str, settings: ExperimentSettings = HALF_BALANCED
+) -> DataFrame:
+    """Every card payment's score under the restored winner of an experiment, beside both models' test scores."""
+    experiment, models = _train(spark, data_dir, "card", settings)
+    payments = materialize(card_clean(spark, data_dir))
+    scores = score_with_selected(models, "card", payments, f"{scratch_folder(spark, 'scores')}/scores")
+    tested = experiment.predictions.groupBy(ROW_ID).pivot("model_name", [LINEAR, TREES]).max("score")
+    return (
+        payments.join(scores, ROW_ID)
+        .join(tested, ROW_ID, "left")
+        .selectExpr(
+            ROW_ID,
+            LABEL,
+            f"IF({TREES} IS NULL, 'train', 'test') AS side",
+            *(f"{name} AS {name}_score" for name in (LINEAR, TREES)),
+            "model_name",
+            "score",
+            "prediction",
+        )
+    )
 
 
 def report_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,13 +168,15 @@ def _fit_before_holdout(spark: SparkSession, data_dir: str, learner: Learner) ->
     return RiskModel.fit(learner, rows.where(~is_held_out()), *MODEL_ROLES["purchase"]), rows
 
 
-def _named_by_column(model: RiskModel) -> RiskModel:
-    features = tuple(replace(feature, name=feature.column) for feature in model.encoder.features)
-    return replace(model, encoder=replace(model.encoder, features=features))
+def _named_by_column(spark: SparkSession, model: RiskModel) -> RiskModel:
+    features = [replace(feature, name=feature.column) for feature in model.encoder.features]
+    return replace(model, encoder=Encoder.of(spark, features))
 
 
-def _run_training_job(spark: SparkSession, data_dir: str, dataset: str, settings: ExperimentSettings) -> DataFrame:
+def _train(
+    spark: SparkSession, data_dir: str, dataset: str, settings: ExperimentSettings
+) -> tuple[Experiment, ModelFolder]:
     folder = scratch_folder(spark, "training")
     processed, models = ProcessedFolder(spark, f"{folder}/processed"), ModelFolder(spark, f"{folder}/models")
     derive = partial(MODEL_ROWS[dataset], spark, data_dir)
-    return train_models(dataset, processed, models, f"{folder}/reports", settings, derive).comparison
+    return train_models(dataset, processed, models, f"{folder}/reports", settings, derive), models

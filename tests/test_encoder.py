@@ -3,7 +3,6 @@ from datetime import datetime
 
 import pytest
 
-from riskloom.models import encoder as encoder_module
 from riskloom.models.encoder import Encoder, Feature, column_roles
 from riskloom.plans.features import minmax_scale
 from riskloom.sources.tables import read_table
@@ -63,17 +62,27 @@ def test_a_query_keeps_its_encoder_for_later_data(spark, awkward_dir, tmp_path):
     assert column(later, "amount") == column(scaled, "amount")
 
 
-def test_stored_features_may_come_in_any_order(training):
+def test_stored_features_may_come_in_any_order(spark, training):
     is_b = Feature("is B", "cat", "kind", "B")
-    encoder = Encoder((is_b, is_b, Feature("half x", "num", "x", spread=2.0), Feature("is 3", "cat", "x", "3"), is_b))
+    half_x, is_3 = Feature("half x", "num", "x", spread=2.0), Feature("is 3", "cat", "x", "3")
+    encoder = Encoder.of(spark, (is_b, is_b, half_x, is_3, is_b))
     assert column(encoder.encode(training), "features") == [[0, 0, 0.5, 0, 0], [0, 0, 1, 0, 0], [1, 1, 1.5, 1, 1]]
 
 
-def test_misuse_is_rejected(training, monkeypatch):
+def test_misuse_is_rejected(training):
     with pytest.raises(ValueError, match="Unknown scaler 'robust'"):
         Encoder.fit(training, scaler="robust")
     with pytest.raises(ValueError, match="lacks the columns kind"):
         Encoder.fit(training).encode(training.drop("kind"))
-    monkeypatch.setattr(encoder_module, "MAX_FEATURES", 2)
-    with pytest.raises(ValueError, match="more than 2 categories"):
-        Encoder.fit(training)
+
+
+@pytest.mark.usefixtures("at_any_scale")
+def test_a_huge_vocabulary_stays_a_table(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(Encoder, "features")
+    rows = spark.range(120_000).selectExpr("id AS row_id", "1D AS x", "format_string('k%06d', id) AS kind")
+    Encoder.fit(rows).save(spark, str(tmp_path))
+    encoder = Encoder.load(spark, str(tmp_path))
+    own_indicator = "feature_no = row_id + 1 AND feature = format_string('cat__kind_k%06d', row_id)"
+    assert encoder.entries(rows).where(own_indicator).count() == 120_000
+    features = encoder.encode(rows.where("row_id = 110000")).first().features
+    assert (len(features), sum(features), features.index(1)) == (120_001, 1, 110_001)

@@ -1,12 +1,14 @@
 """Deployed tree models and their Shapley values."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from riskloom.models.folder import ModelFolder
-from riskloom.models.learners import BoostedTrees
+from riskloom.models.learners import BoostedTrees, RandomForest
 from riskloom.models.risk_model import RiskModel
 from riskloom.models.trees import TreeModel
 from riskloom.plans import deployed, training
@@ -170,7 +172,7 @@ def test_converted_trees_score_like_mllib_and_can_be_explained_from_their_tables
     cards = card_clean(spark, awkward_dir).select("row_id", "class", "v1", "v2", "amount", F.round("v3").alias("v3"))
     fitted = RiskModel.fit(BoostedTrees(n_trees=3, max_depth=7), cards)
     models = ModelFolder(spark, str(tmp_path))
-    models.deploy("card", TreeModel.from_boosted(spark, fitted))
+    models.deploy("card", TreeModel.from_fitted(spark, fitted))
 
     explained = models.deployed("card").explain(cards)
     assert column(explained, "score") == pytest.approx(column(fitted.score(cards), "score"), abs=1e-12)
@@ -186,3 +188,15 @@ def test_attributions_of_new_trees_add_up(spark, awkward_dir):
     assert np.allclose(sigmoid(rows.margin), rows.score)
     assert not matrix[:, 27].any(), "v27 is constant, so no split can use it"
     assert rows.groupby("class").score.mean().is_monotonic_increasing
+
+
+def test_a_saved_forest_explains_its_probability(spark, awkward_dir, tmp_path):
+    explained = training.forest_shapley_values(spark, awkward_dir, RandomForest(5, 3), str(tmp_path / "forest"))
+    forest, cards = RiskModel.load(spark, str(tmp_path / "forest")), card_clean(spark, awkward_dir)
+    assert column(explained, "score") == pytest.approx(column(forest.score(cards), "score"), abs=1e-12)
+
+    as_plain_sum = replace(TreeModel.from_fitted(spark, forest), sums_probabilities=False)
+    ModelFolder(spark, str(tmp_path)).deploy("card", as_plain_sum)
+    for row in explained.drop("class").join(cards, "row_id").take(5):
+        assert row.base_value + sum(row.attributions) == pytest.approx(row.score, abs=1e-12)
+        assert row.attributions == pytest.approx(TableModel(str(tmp_path), "card").shapley_values(row), abs=1e-10)

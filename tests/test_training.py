@@ -2,18 +2,25 @@
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.classification import LinearSVC
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
+from riskloom.jobs.score import score_with_selected
+from riskloom.models import learners
 from riskloom.models.experiment import ExperimentSettings, run_experiment
-from riskloom.models.learners import BoostedTrees, Logistic, score_encoded
+from riskloom.models.folder import ModelFolder
+from riskloom.models.learners import BoostedTrees, Logistic, TrainingSet
 from riskloom.models.risk_model import RiskModel
-from riskloom.models.validation import Grid, cross_validate, first_trees, tune_trees
+from riskloom.models.trees import TreeModel
+from riskloom.models.validation import Grid, cross_validate, tune_trees
 from riskloom.operators.resampling import ClassCounts
 from riskloom.operators.sampling import with_folds, with_split_side
 from riskloom.plans import training
 from riskloom.plans.datasets_sql import CARD_CLEAN, PURCHASE_FEATURES
 from riskloom.schemas import CARD_NUMERIC, MODEL_ROLES
+from riskloom.sources.csv_tables import read_csv
 from tests import brute_force
 from tests.helpers import column, table
 
@@ -73,13 +80,14 @@ def test_default_boosting_settings(spark):
     assert (estimator.getSubsamplingRate(), estimator.getFeatureSubsetStrategy()) == (0.8, "0.8")
     assert estimator.getSeed() == 42
     assert BoostedTrees().class_weights(counts) == (1, 9)
+    assert BoostedTrees(fraud_weight=3).class_weights(counts) == (1, 3)
     assert Grid() == Grid(n_trees=(100, 200), max_depths=(3, 5, 7), folds=3)
 
 
 def test_the_first_trees_of_a_model_are_a_shorter_fit_whatever_the_row_order(spark, rows):
     longer = RiskModel.fit(BoostedTrees(4, 2), rows)
     shorter = RiskModel.fit(BoostedTrees(2, 2), rows.orderBy(F.desc("x")).repartition(5))
-    cut = score_encoded(first_trees(longer.classifier, 2), longer.encoder.encode(rows))
+    cut = TreeModel.from_fitted(spark, longer).first_trees(2).score(rows)
     assert column(cut, "score") == pytest.approx(column(shorter.score(rows), "score"), abs=1e-12)
     assert longer.importances(spark, top=1).collect()[0].feature == "num__x"
 
@@ -91,8 +99,10 @@ def test_boosted_trees_find_held_out_fraud(spark, small_dir):
     assert 0.35 <= brute_force.average_precision(held_out["class"], held_out.score) <= 0.9
 
 
-def test_a_forest_ranks_the_most_correlated_column_high(spark, small_dir):
-    ranking = training.forest_feature_importance(spark, small_dir).toPandas().set_index("feature")
+def test_a_forest_ranks_the_most_correlated_column_high(spark, small_dir, tmp_path):
+    ranking = training.forest_feature_importance(spark, small_dir, str(tmp_path)).toPandas().set_index("feature")
+    written = read_csv(spark, str(tmp_path / "card_forest_importances"), {"feature": "string", "importance_rank": "int"})
+    assert dict(written.collect()) == ranking.importance_rank.nsmallest(10).to_dict()
     strongest = brute_force.frame_of(small_dir, CARD_CLEAN).corr()["class"].drop("class").abs().idxmax()
     assert sorted(ranking.index) == sorted(CARD_NUMERIC)
     assert ranking.importance.sum() == pytest.approx(1)
@@ -127,11 +137,12 @@ def test_cross_validation_fits_within_folds_and_takes_any_classifier(rows):
     assert (linear.mean, linear.std) == pytest.approx((np.mean(linear.fold_scores), np.std(linear.fold_scores)))
 
 
-def test_both_purchase_models_beat_chance_in_cross_validation(spark, tiny_dir):
-    purchases = brute_force.frame_of(tiny_dir, PURCHASE_FEATURES)
-    summary = training.cross_validate_models(spark, tiny_dir, BoostedTrees(n_trees=3)).collect()
+def test_both_purchase_models_are_far_better_than_chance_in_cross_validation(spark, small_dir):
+    purchases = brute_force.frame_of(small_dir, PURCHASE_FEATURES)
+    summary = training.cross_validate_models(spark, small_dir, BoostedTrees(n_trees=3)).collect()
     assert [(row.n, len(row.fold_scores)) for row in summary] == [(len(purchases), 5)] * 6
-    assert all(row.mean > purchases["class"].mean() for row in summary if row.metric == "auc_pr")
+    auc_pr = {row.model_name: row.mean for row in summary if row.metric == "auc_pr"}
+    assert auc_pr["linear"] >= 1.5 * purchases["class"].mean() and 0.35 <= auc_pr["trees"] <= 0.9
 
 
 def test_tuning_refits_the_best_candidate_and_accepts_categories(spark, rows, tmp_path):
@@ -146,8 +157,11 @@ def test_tuning_refits_the_best_candidate_and_accepts_categories(spark, rows, tm
     )
 
 
-def test_the_card_search_scores_every_candidate_on_every_fold(spark, awkward_dir):
-    candidates = training.boosted_grid_search(spark, awkward_dir, Grid(n_trees=(2, 3), max_depths=(1, 2))).collect()
+def test_the_card_search_scores_every_candidate_on_every_fold(spark, awkward_dir, tmp_path):
+    grid = Grid(n_trees=(2, 3), max_depths=(1, 2))
+    candidates = training.boosted_grid_search(spark, awkward_dir, grid, str(tmp_path)).collect()
+    saved = RiskModel.load(spark, str(tmp_path)).classifier
+    assert [row[:2] for row in candidates if row.best] == [(saved.getNumTrees, saved.getMaxDepth())]
     assert sorted((row.n_trees, row.max_depth, len(row.fold_scores)) for row in candidates) == [
         (2, 1, 3), (2, 2, 3), (3, 1, 3), (3, 2, 3)
     ]
@@ -173,3 +187,29 @@ def test_resampling_methods_are_compared_on_one_test_side(spark, awkward_dir):
     sizes = {"none": train_rows, "smote": 2 * (train_rows - train_frauds), "undersample": 2 * train_frauds}
     assert {method: row.fitted_rows for method, row in results.items()} == sizes
     assert all(row.auc_pr >= 0.3 for row in results.values())
+
+
+def test_a_seed_gives_one_model_on_any_number_of_cores(rows, monkeypatch):
+    monkeypatch.setattr(learners, "LEAST_PARTITION_CELLS", 100)
+
+    def scores(cores: int) -> list[float]:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        return column(RiskModel.fit(BoostedTrees(3, 2), rows.repartition(cores)).score(rows), "score")
+
+    assert scores(1) == pytest.approx(scores(7), abs=1e-12)
+
+
+def test_mostly_empty_rows_are_stored_sparse(spark):
+    encoded = spark.range(4).selectExpr("id AS row_id", "INT(id % 2) AS class", "array(1D) || array_repeat(0D, 50) features")
+    assert {type(row[1]) for row in TrainingSet.store(encoded, 51).rows.collect()} == {SparseVector}
+
+
+def test_a_winning_linear_model_does_the_scoring(spark, rows, tmp_path):
+    experiment = run_experiment(rows, settings=ExperimentSettings(trees=BoostedTrees(1, 1), ratio=0.5))
+    after = {row["class"]: row.n for row in experiment.balance.where("stage = 'after'").collect()}
+    assert after[1] == after[0] // 2
+    models = ModelFolder(spark, str(tmp_path / "models"))
+    models.save("purchase", experiment.models, experiment.selected)
+    scores = score_with_selected(models, "purchase", rows, str(tmp_path / "scores"))
+    assert set(column(scores, "model_name")) == {"linear"}
+    assert column(scores, "score") == column(experiment.models["linear"].score(rows), "score")
