@@ -3,16 +3,22 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from riskloom.functions.times import month_start
+from riskloom.jobs.decide import Policy, decide_purchases
 from riskloom.jobs.explain import explain_model
 from riskloom.jobs.score import backtest_by_month, score_in_bulk
 from riskloom.models import explanations
 from riskloom.models.folder import ModelFolder
 from riskloom.models.trees import TreeModel
-from riskloom.plans.datasets import MODEL_ROWS
-from riskloom.schemas import FEATURES, ROW_ID
+from riskloom.operators.drift import population_stability
+from riskloom.operators.features import build_feature_table
+from riskloom.plans.datasets import MODEL_ROWS, country_index, is_held_out
+from riskloom.schemas import FEATURES, PURCHASE_CATEGORICAL, PURCHASE_NUMERIC, ROW_ID
 from riskloom.sources.csv_tables import write_csv
-from riskloom.workspace import in_parallel, materialize, scratch_folder
+from riskloom.sources.tables import read_table
+from riskloom.workspace import in_parallel, materialize, materialize_columns, scratch_folder
 
 
 def saved_model_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +73,26 @@ def purchase_explain_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain_model(*_model_and_rows(spark, data_dir, "purchase"), f"{scratch_folder(spark, 'report')}/purchase")
 
 
+def feature_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month, how far the purchase model's inputs and log-odds have moved from the time before the holdout."""
+    model, rows = _model_and_rows(spark, data_dir, "purchase")
+    scored = materialize_columns(model.score(rows).withColumn("month_start", month_start(F.col("purchase_time"))))
+    numeric = [*PURCHASE_NUMERIC, "margin"]
+    return population_stability(scored, "month_start", ~is_held_out(), numeric, PURCHASE_CATEGORICAL)
+
+
+def purchase_decision_job(
+    spark: SparkSession, data_dir: str, policy: Policy | None = None, report_dir: str | None = None
+) -> DataFrame:
+    """The decision on every clean purchase with its reasons, by default under a policy set before the holdout."""
+    model = ModelFolder(spark, data_dir).deployed("purchase")
+    features = build_feature_table(read_table(spark, data_dir, "purchases"), country_index(spark, data_dir))
+    scored = materialize_columns(model.score(features))
+    policy = policy or Policy.fit(scored.where(~is_held_out()))
+    decisions = decide_purchases(scored, model, policy, report_dir or scratch_folder(spark, "report"))
+    return decisions.select(ROW_ID, is_held_out().alias("held_out"), "score", "decision", "reasons", "top_feature")
+
+
 def _model_and_rows(spark: SparkSession, data_dir: str, dataset: str) -> list[TreeModel | DataFrame]:
     return in_parallel(
         spark, [partial(ModelFolder(spark, data_dir).deployed, dataset), partial(MODEL_ROWS[dataset], spark, data_dir)]

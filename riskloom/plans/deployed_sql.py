@@ -7,7 +7,7 @@ from riskloom.plans.evaluation_sql import METRIC_COLUMNS, metrics_of
 from riskloom.schemas import CARD_NUMERIC, PURCHASE_CATEGORICAL, PURCHASE_NUMERIC
 
 
-def _scores(model_name: str, rows: str, columns: Sequence[str]) -> str:
+def tree_scores(model_name: str, rows: str, columns: Sequence[str]) -> str:
     """Walk every tree of a model from its root to a leaf, one level per step."""
     return f"""
 WITH RECURSIVE cells AS (
@@ -32,9 +32,9 @@ SELECT '{model_name}' AS model_name, row_id, sum(leaf_value ORDER BY tree_no) AS
 FROM walk JOIN nodes USING (tree_no, node_no) WHERE is_leaf GROUP BY row_id"""
 
 
-_PURCHASE_SCORES = _scores("purchase", PURCHASE_FEATURES, (*PURCHASE_NUMERIC, *PURCHASE_CATEGORICAL))
+_PURCHASE_SCORES = tree_scores("purchase", PURCHASE_FEATURES, (*PURCHASE_NUMERIC, *PURCHASE_CATEGORICAL))
 
-SAVED_MODEL_SCORE = f"({_PURCHASE_SCORES}) UNION ALL ({_scores('card', CARD_CLEAN, CARD_NUMERIC)})"
+SAVED_MODEL_SCORE = f"({_PURCHASE_SCORES}) UNION ALL ({tree_scores('card', CARD_CLEAN, CARD_NUMERIC)})"
 
 _PREDICTIONS_BY_PERIOD = f"""(
 SELECT unnest([strftime(purchase_time, '%Y-%m'), 'all']) AS period, class AS label, prediction, margin AS score
@@ -42,8 +42,42 @@ FROM ({_PURCHASE_SCORES}) JOIN purchases USING (row_id))"""
 
 SAVED_MODEL_EVALUATE = f"SELECT period, n, {METRIC_COLUMNS} FROM ({metrics_of(_PREDICTIONS_BY_PERIOD, 'period')})"
 
-CARD_SCORES_WITH_REPEATS = _scores(
+CARD_SCORES_WITH_REPEATS = tree_scores(
     "card",
     f"SELECT * FROM card_payments WHERE {' AND '.join(f'NOT isnan({name})' for name in CARD_NUMERIC)}",
     CARD_NUMERIC,
 )
+
+_DRIFTING_NUMBERS = [*PURCHASE_NUMERIC, "margin"]
+
+FEATURE_DRIFT_JOB = f"""
+WITH scored AS MATERIALIZED (
+    SELECT *, date_trunc('month', purchase_time)::DATE AS month_start, purchase_time < '2025-10-01' AS in_baseline
+    FROM ({PURCHASE_FEATURES}) JOIN ({_PURCHASE_SCORES}) USING (row_id)
+), numbers AS (
+    SELECT month_start, in_baseline, unnest({_DRIFTING_NUMBERS}) AS column_name,
+        unnest([{", ".join(_DRIFTING_NUMBERS)}]::DOUBLE[]) AS value
+    FROM scored
+), cuts AS (
+    SELECT column_name, [ordered[(k * len(ordered) + 9) // 10] FOR k IN range(1, 10)] AS cuts
+    FROM (SELECT column_name, list(value ORDER BY value) AS ordered FROM numbers WHERE in_baseline GROUP BY ALL)
+), counts AS (
+    SELECT month_start, column_name, bin, count(*) AS in_bin, count(*) FILTER (in_baseline) AS expected
+    FROM (
+        SELECT month_start, in_baseline, column_name, len([cut FOR cut IN cuts IF cut < value])::VARCHAR AS bin
+        FROM numbers JOIN cuts USING (column_name)
+        UNION ALL
+        SELECT month_start, in_baseline, unnest({list(PURCHASE_CATEGORICAL)}),
+            unnest([{", ".join(f"coalesce('=' || {name}, '')" for name in PURCHASE_CATEGORICAL)}])
+        FROM scored
+    ) GROUP BY ALL
+), shares AS (
+    SELECT month_start, column_name, n, bins.expected, coalesce(in_bin, 0) AS found,
+        greatest(found / n, 0.0001) AS p, greatest(bins.expected / b, 0.0001) AS q
+    FROM (SELECT column_name, bin, sum(expected) AS expected FROM counts GROUP BY ALL) bins
+    CROSS JOIN (SELECT month_start, count(*) AS n FROM scored GROUP BY ALL)
+    JOIN (SELECT count(*) AS b FROM scored WHERE in_baseline) ON b > 0
+    LEFT JOIN counts USING (month_start, column_name, bin)
+)
+SELECT month_start, column_name, n, sum(if(expected = 0, found, 0))::BIGINT AS unseen_n, sum((p - q) * ln(p / q)) AS psi
+FROM shares GROUP BY ALL"""
