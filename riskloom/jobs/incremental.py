@@ -1,65 +1,97 @@
 """Keeping the feature table current as deliveries of purchases arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.times import day_number
+from riskloom.functions.times import day_number, per_day
 from riskloom.operators.cleaning import clean_rows
-from riskloom.operators.features import with_time_features, with_velocity_features
+from riskloom.operators.features import with_time_features
 from riskloom.operators.geo import CountryIndex
-from riskloom.operators.skew import join_lookup, measure_bytes
-from riskloom.schemas import FEATURE_TABLE, PURCHASE_VALUES, PURCHASES, ROW_ID
+from riskloom.operators.skew import join_lookup, measure_bytes, salted_join
+from riskloom.schemas import FEATURE_TABLE, LOCATION, PURCHASE_VALUES, PURCHASES
 from riskloom.sources.batch_table import BatchTable, on_days_of
-from riskloom.workspace import materialize
+from riskloom.workspace import in_parallel, materialize, scratch_scope
+
+ENTITIES = ("user", "device")
+
+
+class EntityTotals:
+    """One upserted row per ``'user'`` or ``'device'``: its purchases, and the times of the first and the last."""
+
+    def __init__(self, spark: SparkSession, folder: str, entity: str):
+        self.key, self.count, self.first, self.last = (f"{entity}_{end}" for end in ("id", "tx_count", "first", "last"))
+        times = dict.fromkeys((self.first, self.last), "timestamp_ntz")
+        types = {self.key: PURCHASES[self.key], self.count: "bigint", **times}
+        self.table = BatchTable(spark, f"{folder}/{entity}s", types, key=[self.key], sort_by=[self.key])
+
+    def of_keys_in(self, purchases: DataFrame, before: int) -> DataFrame:
+        """The totals that the entities of these purchases had before a batch. No other stored row is shuffled."""
+        keys = purchases.select(self.key).distinct()
+        return self.table.read(before, lambda stored: join_lookup(stored, keys, [self.key], "semi", spread_by="_batch"))
+
+    def tally(self, purchases: DataFrame, *by: str) -> DataFrame:
+        """The totals of these purchases alone."""
+        totals = F.count("*"), F.min("purchase_time"), F.max("purchase_time")
+        return purchases.groupBy(self.key, *by).agg(*totals).toDF(self.key, *by, self.count, self.first, self.last)
 
-# Each velocity feature, and the key whose purchases it is computed from.
-_FEATURE_KEYS = {"user_tx_count": "user_id", "device_tx_count": "device_id", "user_tx_velocity": "user_id"}
-_KEYS = ("user_id", "device_id")
+    def commit(self, batch_no: int, known: DataFrame, purchases: DataFrame) -> None:
+        """Store the ``known`` totals with these new purchases added."""
+        both = known.unionByName(self.tally(purchases))
+        added = both.groupBy(self.key).agg(F.sum(self.count), F.min(self.first), F.max(self.last))
+        self.table.commit(batch_no, added.toDF(*self.table.types))
 
 
 class FeatureStore:
-    """A stored feature table that always equals what a full rebuild from all merged deliveries would give."""
+    """A stored feature table that always equals what a full rebuild from all merged deliveries would give.
+
+    Purchases are only ever appended. Their counts are kept once per account and device and attached on reading, so a
+    delivery writes at most three rows per purchase, even if it touches a device that holds a third of the table.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, countries: CountryIndex):
-        self.table = BatchTable(spark, folder, {**FEATURE_TABLE, "day": "int"}, key=[ROW_ID], sort_by=["day"])
+        types = {**PURCHASES, **LOCATION, "day": "int", "merge_no": "bigint"}
+        self.purchases = BatchTable(spark, f"{folder}/purchases", types, sort_by=["day"])
+        self._totals = [EntityTotals(spark, folder, entity) for entity in ENTITIES]
         self._countries = countries.materialized()
 
     def read(self) -> DataFrame:
-        """The table as of the last complete merge."""
-        return self.table.read().drop("day")
+        """The table as of the last merge whose purchases and totals are all stored."""
+        complete = min(totals.table.next_batch_no() for totals in self._totals)
+        rows = self.purchases.read(complete)
+        for totals in self._totals:
+            rows = salted_join(rows, totals.table.read(complete), [totals.key])
+        return with_user_velocity(with_time_features(rows)).select(*FEATURE_TABLE)
 
     def merge(self, delivery: DataFrame) -> None:
-        """Insert the new purchases of a delivery and update the stored rows of their accounts and devices.
+        """Insert the new purchases of a delivery and update the totals of their accounts and devices.
 
-        Only those rows are shuffled and written, and they become visible all at once. Purchases that are stored
-        already add nothing, so a delivery can safely be merged again, for instance after a stop.
+        Purchases that are stored already add nothing, so a delivery can safely be merged again. Totals that a stop left
+        behind their purchases catch up.
         """
-        new = materialize(self._unseen(delivery))
-        if new.isEmpty():
-            return
-        # A list of keys is no larger than the rows it comes from.
-        key_bytes = measure_bytes(new.select(*_KEYS))
-
-        def mark_touched(rows: DataFrame) -> DataFrame:
-            for key in _KEYS:
-                touched = new.selectExpr(key, f"true AS _touched_{key}").distinct()
-                rows = join_lookup(rows, touched, [key], "left", lookup_bytes=key_bytes)
-            return rows.where("_touched_user_id OR _touched_device_id")
-
-        related = self.table.read(only=mark_touched)
-        stored = related.withColumnsRenamed({name: f"_stored_{name}" for name in _FEATURE_KEYS})
-        added = new.withColumns({f"_touched_{key}": F.lit(True) for key in _KEYS})
-        recounted = with_velocity_features(materialize(stored.unionByName(added, allowMissingColumns=True)))
-        # All purchases of a touched key are at hand. For any other key the recount is partial, so the stored one holds.
-        current = recounted.withColumns(
-            {name: F.expr(f"IF(_touched_{key}, {name}, _stored_{name})") for name, key in _FEATURE_KEYS.items()}
-        )
-        changed = current.where(" OR ".join(f"NOT {name} <=> _stored_{name}" for name in _FEATURE_KEYS))
-        self.table.commit(self.table.next_batch_no(), changed)
-
-    def _unseen(self, delivery: DataFrame) -> DataFrame:
-        """The clean purchases of a delivery that are not stored yet, with the features that need no other row."""
-        # A repeat has the purchase day of its original, and that never changes, so all stored versions can be searched.
-        same_days = self.table.versions().where(on_days_of(delivery, "purchase_time", "day"))
-        new = clean_rows(delivery.select(*PURCHASES)).join(same_days, list(PURCHASE_VALUES), "left_anti")
-        return with_time_features(self._countries.locate(new)).withColumn("day", day_number(F.col("purchase_time")))
+        spark, merge_no = self.purchases.spark, self.purchases.next_batch_no()
+        with scratch_scope(spark):
+            new = materialize(unseen_purchases(delivery, self.purchases.read()))
+            if not new.isEmpty():
+                self.purchases.commit(merge_no, self._countries.locate(new).withColumn("merge_no", F.lit(merge_no)))
+            in_parallel(spark, [partial(self._catch_up, totals) for totals in self._totals])
+
+    def _catch_up(self, totals: EntityTotals) -> None:
+        for merge_no in range(totals.table.next_batch_no(), self.purchases.next_batch_no()):
+            new = self.purchases.read().where(F.col("merge_no") == merge_no)
+            totals.commit(merge_no, totals.of_keys_in(new, merge_no), new)
+
+
+def unseen_purchases(delivery: DataFrame, stored: DataFrame) -> DataFrame:
+    """The clean purchases of a delivery that are not ``stored``, with their ``day``. A repeat has its original's day."""
+    same_days = stored.where(on_days_of(delivery, "purchase_time", "day"))
+    clean = materialize(clean_rows(delivery.select(*PURCHASES)))
+    values = list(PURCHASE_VALUES)
+    repeats = join_lookup(same_days, clean.select(*values), values, "semi", lookup_bytes=measure_bytes(clean))
+    return clean.join(repeats, values, "anti").withColumn("day", day_number(F.col("purchase_time")))
+
+
+def with_user_velocity(rows: DataFrame) -> DataFrame:
+    """Add ``user_tx_velocity`` to rows that carry their user's totals."""
+    return rows.withColumn("user_tx_velocity", per_day(F.col("user_tx_count"), F.col("user_first"), F.col("user_last")))

@@ -9,7 +9,7 @@ from riskloom.sources.tables import read_table
 from riskloom.streaming.bursts import DeviceBursts
 from riskloom.streaming.monitor import ModelMonitor
 from riskloom.streaming.purchases import CleanPurchases
-from riskloom.streaming.scoring import CardScoring
+from riskloom.streaming.scoring import CardScoring, PurchaseScoring
 from riskloom.streaming.totals import CountryDailyRates, EntityVelocity
 from riskloom.workspace import scratch_folder
 
@@ -22,7 +22,7 @@ def stream_clean_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_entity_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchase count and velocity of every account and device."""
-    job = EntityVelocity(spark, scratch_folder(spark, "stream"))
+    job = EntityVelocity(spark, scratch_folder(spark, "stream"), spark.sparkContext.defaultParallelism)
     return job.backfill(read_table(spark, data_dir, "purchases"), ROW_ID)
 
 
@@ -34,7 +34,8 @@ def stream_device_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_country_daily_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchases and the fraud rate of every country and day."""
-    job = CountryDailyRates(spark, scratch_folder(spark, "stream"), country_index(spark, data_dir))
+    countries = country_index(spark, data_dir)
+    job = CountryDailyRates(spark, scratch_folder(spark, "stream"), countries, spark.sparkContext.defaultParallelism)
     return job.backfill(read_table(spark, data_dir, "purchases"), ROW_ID)
 
 
@@ -44,6 +45,13 @@ def stream_card_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.backfill(read_table(spark, data_dir, "card_payments"), ROW_ID)
 
 
+def stream_purchase_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deployed model's score of every clean purchase, by the counts that were known when it arrived."""
+    model = ModelFolder(spark, data_dir).deployed("purchase")
+    job = PurchaseScoring(spark, scratch_folder(spark, "stream"), country_index(spark, data_dir), model)
+    return job.backfill(read_table(spark, data_dir, "purchases"), ROW_ID)
+
+
 def stream_model_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's confusion counts by the latest log entry of every purchase."""
     job = ModelMonitor(spark, scratch_folder(spark, "stream"))

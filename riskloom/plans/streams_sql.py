@@ -1,9 +1,10 @@
 """The final tables of :mod:`riskloom.plans.streams` as DuckDB SQL over the whole input."""
 
-from riskloom.plans.datasets_sql import located, seconds_between, without_nan
-from riskloom.plans.deployed_sql import CARD_SCORES_WITH_REPEATS
+from riskloom.plans.datasets_sql import PURCHASE_CLEAN, engineered, located, seconds_between, without_nan
+from riskloom.plans.deployed_sql import CARD_SCORES_WITH_REPEATS, tree_scores
 from riskloom.plans.evaluation_sql import metrics_of
 from riskloom.plans.ingest_sql import CLEAN_FEED
+from riskloom.schemas import PURCHASE_CATEGORICAL, PURCHASE_NUMERIC
 
 STREAM_CLEAN_PURCHASES = f"SELECT * EXCLUDE (row_id) FROM ({located(f'({CLEAN_FEED})')})"
 
@@ -40,3 +41,18 @@ _LATEST_ENTRIES = "(SELECT * FROM score_log QUALIFY score_id = max(score_id) OVE
 STREAM_MODEL_MONITOR = f"""
 SELECT model_name, n - frauds - legit AS unsettled, tp, fp, fn, tn, "precision", recall, f1
 FROM ({metrics_of(_LATEST_ENTRIES, "model_name")})"""
+
+_KNOWN_SPAN = seconds_between("min(purchase_time) OVER user_so_far", "max(purchase_time) OVER user_so_far")
+
+STREAM_PURCHASE_SCORING = f"""
+WITH as_known AS MATERIALIZED (
+    SELECT * REPLACE (
+        count(*) OVER user_so_far AS user_tx_count,
+        count(*) OVER (PARTITION BY device_id ORDER BY row_id) AS device_tx_count,
+        count(*) OVER user_so_far / greatest({_KNOWN_SPAN} / 86400, 1) AS user_tx_velocity)
+    FROM ({engineered(f"({PURCHASE_CLEAN})")})
+    WINDOW user_so_far AS (PARTITION BY user_id ORDER BY row_id)
+)
+SELECT row_id, user_tx_count, device_tx_count, user_tx_velocity, score, prediction
+FROM as_known
+JOIN ({tree_scores("purchase", "FROM as_known", (*PURCHASE_NUMERIC, *PURCHASE_CATEGORICAL))}) USING (row_id)"""

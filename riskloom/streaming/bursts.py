@@ -17,8 +17,9 @@ ALERT = {
     "accounts": "bigint",
 }
 # The job's own tables hold times as microseconds since 1970.
-_RUN = {"device_id": "string", "first": "bigint", "last": "bigint", "n": "bigint"}
+_RUN = {"device_id": "string", "first": "bigint", "last": "bigint", "n": "bigint", "accounts": "bigint"}
 _SIGHTING = {"device_id": "string", "user_id": "bigint", "seen": "bigint"}
+_SAME_RUN = ["device_id", "run_no"]
 _KEY_BYTES = 64
 
 
@@ -28,6 +29,7 @@ class DeviceBursts(StreamJob):
     Session windows would need a watermark and would pass a busy device's rows through one task. Instead, a batch is
     first summed over periods as long as the gap, within which a run cannot break. Those pieces, no more per device than
     the calendar has periods, are merged with the device's stored runs, so a late purchase can extend or join runs.
+    Runs keep their number of accounts, so one that never ends is never counted again.
     """
 
     arrival_types = {name: PURCHASES[name] for name in (ROW_ID, "device_id", "user_id", "purchase_time")}
@@ -36,7 +38,7 @@ class DeviceBursts(StreamJob):
         super().__init__(spark, folder)
         self.alerts = self.table("alerts", ALERT, key=["device_id", "first_time"])
         self._runs = self.table("runs", _RUN, key=["device_id", "first"], sort_by=["last"])
-        self._sightings = self.table("sightings", _SIGHTING, sort_by=["seen"])
+        self._sightings = self.table("sightings", _SIGHTING, sort_by=["device_id", "user_id"])
         self._gap = gap_minutes * MINUTE
         self._is_alert = f"n >= {min_purchases}"
 
@@ -51,23 +53,27 @@ class DeviceBursts(StreamJob):
             self.spark,
             [
                 lambda: self._pieces_of_changed_runs(visits, batch_no),
-                lambda: self._sightings.commit(batch_no, visits.withColumnRenamed("first", "seen")),
+                lambda: self._sightings.commit(batch_no, visits.dropna().withColumnRenamed("first", "seen")),
+            ],
+        )
+        runs, replaced = materialize(self._merged_runs(pieces, visits, batch_no)), pieces.where("stored")
+        raised, withdrawn = (_with_times(rows.where(self._is_alert)) for rows in (runs, replaced))
+        in_parallel(
+            self.spark,
+            [
+                lambda: self._runs.commit(batch_no, runs, replaced),
+                lambda: self.alerts.commit(batch_no, raised, withdrawn),
             ],
         )
-        runs, replaced = _combine(pieces, "run_no"), pieces.where("stored")
-
-        def commit_alerts() -> None:
-            raised = self._with_accounts(runs.where(self._is_alert))
-            withdrawn = replaced.where(self._is_alert).withColumn("accounts", F.lit(None))
-            self.alerts.commit(batch_no, _with_times(raised), _with_times(withdrawn))
-
-        in_parallel(self.spark, [lambda: self._runs.commit(batch_no, runs, replaced), commit_alerts])
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
     def _pieces_of_changed_runs(self, visits: DataFrame, batch_no: int) -> DataFrame:
-        """The batch's pieces and the ``stored`` runs that they touch, with the ``run_no`` that they merge into."""
+        """The batch's pieces and the ``stored`` runs that they touch, with the ``run_no`` that they merge into.
+
+        ``base`` is the stored run with the most accounts among those that merge, if there is one.
+        """
         reach, device_bytes = visits.selectExpr(
             f"min(first) - {self._gap}", f"nvl(sum({_KEY_BYTES} + octet_length(device_id)), 0)"
         ).first()
@@ -77,37 +83,53 @@ class DeviceBursts(StreamJob):
             return join_lookup(recent, devices, ["device_id"], "left_semi", spread_by="last", lookup_bytes=device_bytes)
 
         stored = self._runs.read(before=batch_no, only=within_reach).withColumn("stored", F.lit(True))
-        pieces = _combine(visits, "period").withColumn("stored", F.lit(False)).unionByName(stored)
+        arriving = _combine(visits, "period").withColumn("stored", F.lit(False))
+        pieces = arriving.unionByName(stored, allowMissingColumns=True)
+        same_run = Window.partitionBy(*_SAME_RUN)
         in_time = Window.partitionBy("device_id").orderBy("first", "stored")
         busy_until = F.max("last").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
         return materialize(
             pieces.withColumn("starts_run", F.col("first") - busy_until > self._gap)
             .withColumn("run_no", F.count_if("starts_run").over(in_time))
-            .withColumn("unchanged", F.min("stored").over(Window.partitionBy("device_id", "run_no")))
+            .withColumn("unchanged", F.min("stored").over(same_run))
+            .withColumn("base", F.max(F.when(F.col("stored"), F.struct("accounts", "first", "last"))).over(same_run))
             .where("NOT unchanged")
         )
 
-    def _with_accounts(self, runs: DataFrame) -> DataFrame:
-        """Count the distinct accounts of runs from the stored sightings, which are matched to them day by day."""
-        earliest, latest = runs.selectExpr("min(first)", "max(last)").first()
-        sightings = self._sightings.read().where(F.col("seen").between(earliest, latest))
-        days = F.sequence(period_number(F.col("first"), DAY), period_number(F.col("last"), DAY))
-        within_runs = join_lookup(
-            sightings.withColumn("day", period_number(F.col("seen"), DAY)),
-            runs.withColumn("day", F.explode(days)),
-            ["device_id", "day"],
-            residual=F.expr("seen >= first AND seen <= last"),
-            spread_by="user_id",
-        )
-        return within_runs.groupBy(*_RUN).agg(F.count_distinct("user_id").alias("accounts"))
-
-
-def _combine(pieces: DataFrame, within: str) -> DataFrame:
-    return (
-        pieces.groupBy("device_id", within)
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n"))
-        .drop(within)
-    )
+    def _merged_runs(self, pieces: DataFrame, visits: DataFrame, batch_no: int) -> DataFrame:
+        """The changed runs. Their accounts are those of their base, plus the joining ones that it has not seen."""
+        sightings = self._sightings.read(before=batch_no)
+        joining = materialize(self._joining_accounts(pieces, visits, sightings))
+        in_base = F.expr("seen >= base.first AND seen <= base.last")
+        known = join_lookup(sightings, joining, ["device_id", "user_id"], residual=in_base, spread_by="seen")
+        added = joining.drop("base").subtract(known.select(*_SAME_RUN, "user_id")).groupBy(*_SAME_RUN).count()
+        runs = _combine(pieces, "run_no", "base").join(added, _SAME_RUN, "left")
+        return runs.withColumn("accounts", F.zeroifnull("base.accounts") + F.zeroifnull("count")).select(*_RUN)
+
+    def _joining_accounts(self, pieces: DataFrame, visits: DataFrame, sightings: DataFrame) -> DataFrame:
+        """The accounts that come to each run from the batch, or from a stored run that is merged into a larger one."""
+        columns = [*_SAME_RUN, "user_id", "base"]
+        arriving = pieces.where("NOT stored").select(*_SAME_RUN, "base", "period")
+        joining = join_lookup(visits.dropna(), arriving, ["device_id", "period"], spread_by="user_id").select(*columns)
+        absorbed = pieces.where("stored AND first != base.first")
+        earliest, latest = absorbed.selectExpr("min(first)", "max(last)").first()
+        if earliest is not None:
+            days = F.sequence(period_number(F.col("first"), DAY), period_number(F.col("last"), DAY))
+            nearby = sightings.where(F.col("seen").between(earliest, latest))
+            within = join_lookup(
+                nearby.withColumn("day", period_number(F.col("seen"), DAY)),
+                absorbed.withColumn("day", F.explode(days)),
+                ["device_id", "day"],
+                residual=F.expr("seen >= first AND seen <= last"),
+                spread_by="user_id",
+            )
+            joining = joining.union(within.select(*columns))
+        return joining.distinct()
+
+
+def _combine(pieces: DataFrame, *within: str) -> DataFrame:
+    totals = F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n")
+    return pieces.groupBy("device_id", *within).agg(*totals)
 
 
 def _with_times(runs: DataFrame) -> DataFrame:

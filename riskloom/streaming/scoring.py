@@ -1,12 +1,20 @@
-"""Scoring card payments with the deployed model as they arrive."""
+"""Scoring card payments and purchases with the deployed models as they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskloom.jobs.incremental import ENTITIES, EntityTotals, unseen_purchases, with_user_velocity
 from riskloom.models.trees import TreeModel
-from riskloom.schemas import CARD_NUMERIC, CARD_PAYMENTS, ROW_ID
+from riskloom.operators.features import with_time_features
+from riskloom.operators.geo import CountryIndex
+from riskloom.operators.ordered import with_even_parts
+from riskloom.schemas import CARD_NUMERIC, CARD_PAYMENTS, PURCHASES, ROW_ID, VELOCITY_FEATURES
 from riskloom.streaming.job import StreamJob
-from riskloom.workspace import in_parallel
+from riskloom.workspace import in_parallel, materialize, task_slots
+
+_VERDICT = {"score": "double", "prediction": "int"}
 
 
 class CardScoring(StreamJob):
@@ -16,7 +24,7 @@ class CardScoring(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, model: TreeModel):
         super().__init__(spark, folder)
-        self.scores = self.table("scores", {ROW_ID: "bigint", "score": "double", "prediction": "int"})
+        self.scores = self.table("scores", {ROW_ID: "bigint", **_VERDICT})
         self.quarantine = self.table("quarantine", self.arrival_types)
         self._model = model
 
@@ -33,3 +41,60 @@ class CardScoring(StreamJob):
 
     def result(self) -> DataFrame:
         return self.scores.read()
+
+
+class PurchaseScoring(StreamJob):
+    """Appends a score for each distinct complete purchase, by the counts that were known when it arrived.
+
+    Deliveries must arrive in the order of their ``row_id``. A purchase counts itself and all earlier ones, whatever
+    their purchase times, so the scores do not depend on where batches are cut and never change afterwards.
+    """
+
+    arrival_types = PURCHASES
+
+    def __init__(self, spark: SparkSession, folder: str, countries: CountryIndex, model: TreeModel):
+        super().__init__(spark, folder)
+        self.scores = self.table("scores", {**PURCHASES, **VELOCITY_FEATURES, **_VERDICT, "day": "int"}, sort_by=["day"])
+        self._totals = [EntityTotals(spark, folder, entity) for entity in ENTITIES]
+        self._countries, self._model = countries.materialized(), model
+
+    def absorb(self, batch: DataFrame, batch_no: int) -> None:
+        new = materialize(unseen_purchases(batch, self.scores.read(before=batch_no)))
+
+        def update(totals: EntityTotals) -> DataFrame:
+            known = materialize(totals.of_keys_in(new, batch_no))
+            totals.commit(batch_no, known, new)
+            return known
+
+        before = in_parallel(self.spark, [partial(update, totals) for totals in self._totals])
+        rows = with_even_parts(new, "slice", ROW_ID, task_slots(self.spark))
+        for totals, known in zip(self._totals, before, strict=True):
+            rows = materialize(_with_totals_so_far(rows, totals, known))
+        features = with_time_features(self._countries.locate(with_user_velocity(rows)))
+        self.scores.commit(batch_no, self._model.score(features))
+
+    def result(self) -> DataFrame:
+        return self.scores.read().select(ROW_ID, *VELOCITY_FEATURES, *_VERDICT)
+
+    def backfill(self, history: DataFrame, order: str, batches: int = 3) -> DataFrame:
+        """Feed a stored table through a new job. Each part arrives whole, and only after the one before is absorbed."""
+        parts = with_even_parts(history.select(*self.arrival_types), "delivery", order, batches)
+        for delivery in range(batches):
+            parts.where(F.col("delivery") == delivery).write.parquet(f"{self.folder}/backfill/{delivery}")
+            self.catch_up(f"{self.folder}/backfill", files_per_batch=2**31 - 1)
+        return self.result()
+
+
+def _with_totals_so_far(rows: DataFrame, totals: EntityTotals, known: DataFrame) -> DataFrame:
+    """Windows run within slices of the batch, so a busy device is shared out; the rest is carried in from before."""
+    cell = [totals.key, "slice"]
+    earlier = Window.partitionBy(totals.key).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    cells = totals.tally(rows, "slice").unionByName(known.withColumn("slice", F.lit(-1)))
+    combined = {totals.count: F.sum, totals.first: F.min, totals.last: F.max}
+    carried = cells.withColumns({name: combine(name).over(earlier) for name, combine in combined.items()})
+    so_far = Window.partitionBy(*cell).orderBy(ROW_ID)
+    return rows.join(carried, cell).withColumns({
+        totals.count: F.zeroifnull(totals.count) + F.count("*").over(so_far),
+        totals.first: F.least(totals.first, F.min("purchase_time").over(so_far)),
+        totals.last: F.greatest(totals.last, F.max("purchase_time").over(so_far)),
+    })

@@ -2,41 +2,30 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.functions import cells
 from riskloom.functions.times import per_day
 from riskloom.operators.geo import CountryIndex
 from riskloom.schemas import LABEL, PURCHASES, ColumnTypes
-from riskloom.streaming.job import FILES_PER_BATCH, StreamJob
-
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+from riskloom.streaming.job import StreamJob
 
 
 class _UpsertedTotals(StreamJob):
+    """Spark fixes the number of state partitions at a job's first start, by default at the session's shuffle partitions.
+
+    Each of them writes files in every batch, so a count chosen for large batch shuffles is too high. With
+    ``state_partitions``, the job runs in a session of its own, and the caller's session is left as it is.
+    """
+
     arrival_types = PURCHASES
     output_mode = "update"
     key_types: ColumnTypes
     total_types: ColumnTypes
 
     def __init__(self, spark: SparkSession, folder: str, state_partitions: int | None = None):
-        super().__init__(spark, folder)
-        self._state_partitions = state_partitions or spark.sparkContext.defaultParallelism
+        super().__init__(_with_shuffle_partitions(spark, state_partitions) if state_partitions else spark, folder)
         self.totals = self.table("totals", {**self.key_types, **self.total_types}, key=list(self.key_types))
 
-    def start(self, arrival_dir: str, files_per_batch: int = FILES_PER_BATCH, **trigger) -> StreamingQuery:
-        """Start the job with its state in ``state_partitions`` parts, by default one per core of the cluster.
-
-        Every state partition writes files in every batch, so a partition count chosen for large batch shuffles is too
-        high. Spark reads the setting once, at a job's first start.
-        """
-        for_batches = self.spark.conf.get(_SHUFFLE_PARTITIONS)
-        self.spark.conf.set(_SHUFFLE_PARTITIONS, self._state_partitions)
-        try:
-            return super().start(arrival_dir, files_per_batch, **trigger)
-        finally:
-            self.spark.conf.set(_SHUFFLE_PARTITIONS, for_batches)
-
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
         if batch_no < self.totals.next_batch_no():
             # The rows are stored, but Spark saves its own state only if the repeated batch is computed to its end.
@@ -77,8 +66,8 @@ class CountryDailyRates(_UpsertedTotals):
     key_types = {"purchase_day": "date", "country": "string"}
     total_types = {"n": "bigint", "frauds": "bigint", "fraud_rate": "double", "total_value": "double"}
 
-    def __init__(self, spark: SparkSession, folder: str, countries: CountryIndex):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, countries: CountryIndex, state_partitions: int | None = None):
+        super().__init__(spark, folder, state_partitions)
         self._countries = countries.materialized()
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
@@ -92,3 +81,12 @@ class CountryDailyRates(_UpsertedTotals):
             )
             .withColumn("fraud_rate", F.expr("frauds / n"))
         )
+
+
+def _with_shuffle_partitions(spark: SparkSession, partitions: int) -> SparkSession:
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    return session

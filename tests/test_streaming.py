@@ -6,7 +6,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from riskloom.jobs.incremental import FeatureStore
+from riskloom import workspace
+from riskloom.jobs.incremental import EntityTotals, FeatureStore
 from riskloom.models.folder import ModelFolder
 from riskloom.plans import streams_sql
 from riskloom.plans.datasets import country_index
@@ -19,15 +20,19 @@ from riskloom.sources.tables import read_table
 from riskloom.streaming.bursts import DeviceBursts
 from riskloom.streaming.monitor import ModelMonitor
 from riskloom.streaming.purchases import CleanPurchases
-from riskloom.streaming.scoring import CardScoring
+from riskloom.streaming.scoring import CardScoring, PurchaseScoring
 from riskloom.streaming.totals import CountryDailyRates, EntityVelocity
-from tests.helpers import assert_matches_sql, assert_same_rows, run_sql, table
+from tests.helpers import assert_matches_sql, assert_same_rows, counted_rows, run_sql, table
 
 
 def card_model(spark, data_dir):
     return ModelFolder(spark, data_dir).deployed("card")
 
 
+def purchase_model(spark, data_dir):
+    return ModelFolder(spark, data_dir).deployed("purchase")
+
+
 # Per job: its static inputs, the table that arrives, its result as SQL, and the table whose commit gets through.
 JOBS = {
     CleanPurchases: ([country_index], "purchase_feed", streams_sql.STREAM_CLEAN_PURCHASES, "purchases"),
@@ -35,6 +40,7 @@ JOBS = {
     CountryDailyRates: ([country_index], "purchases", streams_sql.STREAM_COUNTRY_DAILY_RATES, "none"),
     DeviceBursts: ([], "purchases", streams_sql.STREAM_DEVICE_BURSTS, ("sightings", "runs")),
     CardScoring: ([card_model], "card_payments", streams_sql.STREAM_CARD_SCORING, "scores"),
+    PurchaseScoring: ([country_index, purchase_model], "purchases", streams_sql.STREAM_PURCHASE_SCORING, "users"),
     ModelMonitor: ([], "score_log", streams_sql.STREAM_MODEL_MONITOR, "entries"),
 }
 
@@ -46,7 +52,9 @@ def test_a_job_resumes_after_a_stop_between_its_commits(spark, awkward_dir, tmp_
     monkeypatch.setattr(batch_table, "BATCHES_PER_COMPACTION_CHECK", 2)
 
     def deliver(*tenths: int) -> None:
-        delivery = rows.where(F.pmod(F.hash(rows.columns[0]), F.lit(10)).isin(*tenths))
+        in_order = job_class is PurchaseScoring
+        tenth = "ntile(10) OVER (ORDER BY row_id) - 1" if in_order else f"pmod(hash({rows.columns[0]}), 10)"
+        delivery = rows.withColumn("tenth", F.expr(tenth)).where(F.col("tenth").isin(*tenths)).drop("tenth")
         delivery.coalesce(1).write.mode("append").parquet(arrivals)
 
     def new_job():
@@ -103,11 +111,38 @@ def test_the_feature_store_survives_a_stop_and_ignores_a_repeated_delivery(spark
     before_stop = store.read().collect()
 
     # What a merge that was cut off leaves behind, made up for the test.
-    (tmp_path / "0000000001-changes").mkdir()
-    (tmp_path / "0000000001-changes" / "part-00000.parquet").write_text("cut off")
+    (tmp_path / "purchases" / "0000000001-changes").mkdir()
+    (tmp_path / "purchases" / "0000000001-changes" / "part-00000.parquet").write_text("cut off")
+    assert_same_rows(store.read().collect(), before_stop)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(EntityTotals, "commit", lambda *_: 1 / 0)
+        store.merge(late)
     assert_same_rows(store.read().collect(), before_stop)
 
     store.merge(late)
     store.merge(early)
     assert_matches_sql(store.read().select(*PURCHASE_MODEL_ROWS), awkward_dir, PURCHASE_FEATURES)
-    assert store.table.next_batch_no() == 2
+    assert store.purchases.next_batch_no() == 2
+
+
+@pytest.mark.parametrize("kind", ["feature store", "device bursts"])
+def test_a_device_that_never_pauses_costs_each_batch_the_same(spark, awkward_dir, tmp_path, monkeypatch, kind):
+    template = read_table(spark, awkward_dir, "purchases").dropna().limit(1)
+    store = FeatureStore(spark, str(tmp_path / "store"), country_index(spark, awkward_dir))
+    bursts, costs = DeviceBursts(spark, str(tmp_path / "job")), []
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path / "scratch"))
+    for batch_no in range(3):
+        path = str(tmp_path / "arrivals" / str(batch_no))
+        rows = template.withColumn("row_id", F.expr(f"explode(sequence({500 * batch_no}L, {500 * batch_no + 499}L))"))
+        time = F.expr("TIMESTAMP_NTZ '2025-01-01' + make_interval(0, 0, 0, 0, 0, 0, row_id)")
+        rows.withColumns({"user_id": F.col("row_id"), "purchase_time": time}).write.parquet(path)
+        with counted_rows(spark) as cost:
+            if kind == "feature store":
+                store.merge(spark.read.parquet(path))
+            else:
+                bursts.catch_up(str(tmp_path / "arrivals"))
+        costs.append(cost)
+    assert all(0 < costs[2][work] <= 1.05 * costs[1][work] for work in ("shuffled", "written"))
+    counted = store.read().first().device_tx_count if kind == "feature store" else bursts.result().first().accounts
+    assert counted == 1_500
+    assert not list((tmp_path / "scratch").iterdir())
