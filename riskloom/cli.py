@@ -10,10 +10,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.jobs import prepare, profile
+from riskloom.jobs.decide import Policy, decide_purchases
 from riskloom.jobs.explain import explain_model
 from riskloom.jobs.incremental import FeatureStore
+from riskloom.jobs.ingest import ingest_raw_folder, line_ledger
 from riskloom.jobs.report import write_report
-from riskloom.jobs.score import score_in_bulk
+from riskloom.jobs.score import score_in_bulk, score_with_selected
 from riskloom.jobs.stages import STAGES, StagedRun
 from riskloom.jobs.train import DEFAULT_SETTINGS, train_models
 from riskloom.models.experiment import ExperimentSettings
@@ -23,7 +25,7 @@ from riskloom.models.validation import Grid
 from riskloom.operators.geo import CountryIndex
 from riskloom.operators.resampling import METHODS
 from riskloom.plans.catalog import all_queries
-from riskloom.schemas import MODEL_ROLES, PURCHASES, ddl
+from riskloom.schemas import FEATURE_TABLE, MODEL_ROLES, PURCHASES, ddl
 from riskloom.session import build_session
 from riskloom.sources.processed import ProcessedFolder
 from riskloom.sources.raw_folder import RawFolder
@@ -31,8 +33,9 @@ from riskloom.sources.tables import write_table
 from riskloom.streaming.bursts import DeviceBursts
 from riskloom.streaming.monitor import ModelMonitor
 from riskloom.streaming.purchases import CleanPurchases
-from riskloom.streaming.scoring import CardScoring
+from riskloom.streaming.scoring import CardScoring, PurchaseScoring
 from riskloom.streaming.totals import CountryDailyRates, EntityVelocity
+from riskloom.workspace import materialize_columns
 
 ROWS_SHOWN = 50
 
@@ -46,14 +49,15 @@ FOLDERS = {
     "arrivals": "arriving Parquet files",
 }
 
-# Each streaming job, and the folder option that its static input comes from.
+# Each streaming job and its static inputs: the address ranges of the raw folder, or a data set's deployed model.
 STREAMS = {
-    "clean-purchases": (CleanPurchases, "raw"),
-    "entity-velocity": (EntityVelocity, None),
-    "device-bursts": (DeviceBursts, None),
-    "country-daily-rates": (CountryDailyRates, "raw"),
-    "card-scoring": (CardScoring, "models"),
-    "model-monitor": (ModelMonitor, None),
+    "clean-purchases": (CleanPurchases, ["ranges"]),
+    "entity-velocity": (EntityVelocity, []),
+    "device-bursts": (DeviceBursts, []),
+    "country-daily-rates": (CountryDailyRates, ["ranges"]),
+    "card-scoring": (CardScoring, ["card"]),
+    "purchase-scoring": (PurchaseScoring, ["ranges", "purchase"]),
+    "model-monitor": (ModelMonitor, []),
 }
 
 
@@ -72,6 +76,11 @@ def _check(spark: SparkSession, args: Namespace) -> DataFrame:
     return RawFolder(spark, args.raw).check()
 
 
+def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store all raw data sets as typed tables, and quarantine the lines that cannot be read."""
+    return line_ledger(ingest_raw_folder(spark, args.raw, args.work)).groupBy("dataset", "fate").count()
+
+
 def _prepare(spark: SparkSession, args: Namespace) -> None:
     """Turn a data set's raw files into its processed table."""
     options = {"strict": args.strict, "multiline": args.multiline}
@@ -91,16 +100,28 @@ def _profile(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fit and compare the linear baseline and boosted trees; save both and deploy the trees."""
-    settings = _experiment_settings(args, None if args.no_tuning else DEFAULT_SETTINGS[args.dataset].grid)
+    grids = {None: DEFAULT_SETTINGS[args.dataset].grid, True: Grid(), False: None}
+    settings = _experiment_settings(args, grids[args.tuning])
     derive = partial(prepare.derive_model_rows, RawFolder(spark, args.raw), args.dataset) if args.raw else None
     processed, models = ProcessedFolder(spark, args.processed), ModelFolder(spark, args.models)
     return train_models(args.dataset, processed, models, args.reports, settings, derive).comparison
 
 
 def _score(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Score a processed table with its deployed model."""
-    rows = {args.dataset: ProcessedFolder(spark, args.processed).read(args.dataset)}
-    return score_in_bulk(ModelFolder(spark, args.models), rows, f"{args.reports}/{args.dataset}_scores")
+    """Score a processed table with the model that won its experiment."""
+    rows, models = ProcessedFolder(spark, args.processed).read(args.dataset), ModelFolder(spark, args.models)
+    path = f"{args.reports}/{args.dataset}_scores"
+    if args.deployed:
+        return score_in_bulk(models, {args.dataset: rows}, path)
+    return score_with_selected(models, args.dataset, rows, path)
+
+
+def _decide(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Approve, challenge, review or decline each processed purchase, with reasons."""
+    model = ModelFolder(spark, args.models).deployed("purchase")
+    scored = materialize_columns(model.score(ProcessedFolder(spark, args.processed).read("purchase", FEATURE_TABLE)))
+    policy = Policy.load(spark, args.policy) if args.policy else Policy.fit(scored)
+    return decide_purchases(scored, model, policy, args.reports)
 
 
 def _explain(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -112,7 +133,7 @@ def _explain(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rebuild all tables of the report."""
-    return write_report(spark, args.processed, args.models, args.reports)
+    return write_report(spark, args.processed, args.models, args.reports, args.reach)
 
 
 def _run(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -130,14 +151,15 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Bring a streaming job's table up to date with the files that have arrived, or keep following them."""
     job_class, needed = STREAMS[args.job]
-    if needed and not getattr(args, needed):
-        raise SystemExit(f"The job {args.job} needs --{needed}.")
-    static_inputs = {
-        None: lambda: [],
-        "raw": lambda: [_countries(spark, args.raw)],
-        "models": lambda: [ModelFolder(spark, args.models).deployed("card")],
-    }
-    job = job_class(spark, args.work, *static_inputs[needed]())
+
+    def static_input(name: str):
+        folder = "raw" if name == "ranges" else "models"
+        if not getattr(args, folder):
+            raise SystemExit(f"The job {args.job} needs --{folder}.")
+        return _countries(spark, args.raw) if name == "ranges" else ModelFolder(spark, args.models).deployed(name)
+
+    options = {"state_partitions": args.state_partitions} if job_class in (EntityVelocity, CountryDailyRates) else {}
+    job = job_class(spark, args.work, *map(static_input, needed), **options)
     if args.every:
         job.start(args.arrivals, processingTime=args.every).awaitTermination()
         return None
@@ -151,7 +173,8 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _experiment_settings(args: Namespace, grid: Grid | None = None) -> ExperimentSettings:
-    return ExperimentSettings(args.resampling, trees=BoostedTrees(args.trees), grid=grid, neighbour_reach=args.reach)
+    trees = BoostedTrees(args.trees, fraud_weight=args.fraud_weight)
+    return ExperimentSettings(args.resampling, trees=trees, grid=grid, neighbour_reach=args.reach, ratio=args.ratio)
 
 
 def _countries(spark: SparkSession, raw_dir: str) -> CountryIndex:
@@ -173,6 +196,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command(_check, "raw")
+    command(_ingest, "raw", "work")
 
     preparing = command(_prepare, "raw", "processed", per_dataset=True)
     preparing.add_argument("--strict", action="store_true", help="stop at a bad record instead of quarantining it")
@@ -182,11 +206,15 @@ def _parser() -> argparse.ArgumentParser:
     command(_profile, "raw", "reports", per_dataset=True)
 
     training = command(_train, "processed", "models", "reports", optional=["raw"], per_dataset=True)
-    training.add_argument("--no-tuning", action="store_true", help="skip the search over number and depth of trees")
+    tuning = "search over number and depth of trees; by default only for purchases"
+    training.add_argument("--tuning", action=argparse.BooleanOptionalAction, help=tuning)
 
-    command(_score, "processed", "models", "reports", per_dataset=True)
+    scoring = command(_score, "processed", "models", "reports", per_dataset=True)
+    scoring.add_argument("--deployed", action="store_true", help="use the deployed trees, whichever model won")
+    deciding = command(_decide, "processed", "models", "reports")
+    deciding.add_argument("--policy", help="a stored policy; by default one is set on the same purchases")
     command(_explain, "processed", "models", "reports", per_dataset=True)
-    command(_report, "processed", "models", "reports")
+    reporting = command(_report, "processed", "models", "reports")
 
     running = command(_run, "raw", "work")
     running.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
@@ -195,7 +223,10 @@ def _parser() -> argparse.ArgumentParser:
     for boosting in (training, running):
         boosting.add_argument("--trees", type=int, default=BoostedTrees.n_trees, help="number of trees without tuning")
         boosting.add_argument("--resampling", choices=METHODS, default=METHODS[0])
-        boosting.add_argument("--reach", type=float, default=1.0, help="below 1, oversample by approximate neighbours")
+        boosting.add_argument("--ratio", type=float, default=1.0, help="frauds per honest row after resampling")
+        boosting.add_argument("--fraud-weight", type=float, help="weight of a fraud in the trees; balanced by default")
+    for sampling in (training, running, reporting):
+        sampling.add_argument("--reach", type=float, default=1.0, help="below 1, oversample by approximate neighbours")
 
     command(_merge, "raw", "work").add_argument("deliveries", nargs="+", help="paths, in order of delivery")
 

@@ -1,6 +1,8 @@
 """The batch jobs, run as a user runs them: from raw CSV files, through the command line and stored outputs."""
 
 import math
+import shutil
+from dataclasses import replace
 from pathlib import Path
 
 import pandas as pd
@@ -51,6 +53,7 @@ def test_from_raw_files_to_the_report(spark, raw, tmp_path, capsys):
     main(["prepare", "card", f"--raw={raw}", folders[0]])
     main(["score", "card", *folders])
     main(["explain", "card", *folders])
+    main(["decide", *folders])
     main(["report", *folders])
     assert "auc_pr" in capsys.readouterr().out
 
@@ -60,7 +63,7 @@ def test_from_raw_files_to_the_report(spark, raw, tmp_path, capsys):
     )
     charts = ("histograms", "signup_lag_density", "risk_countries")
     explanations = ("importances", "drivers", "summary_points", "outcomes", "explained_cases")
-    expected = [f"purchase_{name}" for name in (*shared, *charts, *explanations)]
+    expected = [f"purchase_{name}" for name in (*shared, *charts, *explanations, "policy", "decisions")]
     expected += [f"card_{name}" for name in (*shared, *explanations, "amount_boxes", "scores")]
     assert sorted(path.parent.name for path in reports.glob("*/_SUCCESS")) == sorted(expected)
     sizes = {"importances": 10, "drivers": 5, "histograms": 70}
@@ -89,6 +92,9 @@ def test_from_raw_files_to_the_report(spark, raw, tmp_path, capsys):
 def test_profiles_queries_and_streams_from_the_command_line(raw, tiny_dir, tmp_path, capsys):
     main(["check", f"--raw={raw}"])
     assert "malformed_lines" in capsys.readouterr().out
+    main(["ingest", f"--raw={raw}", f"--work={tmp_path / 'typed'}"])
+    lines = pd.concat(written(tmp_path / "typed" / name).line_no for name in ("purchases", "quarantine/purchases"))
+    assert sorted(lines) == list(range(2, len(pd.read_parquet(table_path(tiny_dir, "purchase_feed"))) + 2))
     for dataset in ("purchase", "card"):
         main(["profile", dataset, f"--raw={raw}", f"--reports={tmp_path}"])
     charts = {"purchase_histograms": 70, "purchase_density_curves": 400, "purchase_boxes": 4}
@@ -100,7 +106,8 @@ def test_profiles_queries_and_streams_from_the_command_line(raw, tiny_dir, tmp_p
     main(["stream", "country-daily-rates", f"--arrivals={arrivals}", f"--work={tmp_path / 'rates'}", f"--raw={raw}"])
     assert written(next((tmp_path / "rates" / "totals").iterdir())).n.sum() == len(written(arrivals))
     main(["merge", f"--raw={raw}", f"--work={tmp_path / 'store'}", str(arrivals)])
-    assert len(written(next((tmp_path / "store").iterdir()))) == len(brute_force.frame_of(tiny_dir, DISTINCT_PURCHASES))
+    merged = written(next((tmp_path / "store" / "purchases").iterdir()))
+    assert len(merged) == len(brute_force.frame_of(tiny_dir, DISTINCT_PURCHASES))
 
 
 def test_preparation_reports_quarantines_and_replaces(spark, raw, tiny_dir, tmp_path):
@@ -139,6 +146,17 @@ def test_a_staged_run_resumes_and_never_trusts_stale_outputs(spark, raw, tmp_pat
         run.run(["explain"])
 
 
+def test_new_raw_files_and_new_settings_are_noticed(spark, raw, tmp_path):
+    own_raw = shutil.copytree(raw, tmp_path / "raw")
+    run = StagedRun(spark, str(own_raw), str(tmp_path / "work"), replace(FEW_TREES, resampling="none"))
+    first = run.run(["features", "model"]).first()
+    with pytest.raises(FileNotFoundError, match="'explain' needs a finished 'model'"):
+        replace(run, settings=FEW_TREES).run(["explain"])
+    assert replace(run, settings=FEW_TREES).run(["features"]).first().reused
+    shutil.copy(own_raw / "purchases" / "delivery.csv", own_raw / "purchases" / "later.csv")
+    assert run.run(["features"]).first()[1:3] == (False, 2 * first.rows_in)
+
+
 def test_a_run_stopped_after_its_features_reuses_only_those(spark, awkward_dir):
     feed, kept = len(pd.read_parquet(table_path(awkward_dir, "purchase_feed"))), len(
         brute_force.frame_of(awkward_dir, CLEAN_FEED)
