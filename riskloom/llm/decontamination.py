@@ -52,7 +52,9 @@ def with_benchmark_matches(
     return look_up(documents, document_key(), listed).withColumn(name, F.coalesce(name, F.array()))
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings()) -> DataFrame:
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings()
+) -> DataFrame:
     """The rows of ``documents`` in which :func:`with_benchmark_matches` finds no item."""
     name = unused_name(documents, "matches")
     return with_benchmark_matches(documents, benchmark, settings, name).where(F.size(name) == 0).drop(name)

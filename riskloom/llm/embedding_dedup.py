@@ -117,7 +117,7 @@ def _count_dense_links(points: DataFrame, nodes: DataFrame, threshold: float) ->
     size costs no comparison. The other members are dealt into lanes, and lanes meet in tiles that return only counts.
     """
     dense = nodes.where("saturated").select("root").distinct()
-    members = join_lookup(nodes.select("node", "root", "copies", "saturated"), dense, ["root"], "semi", spread_by="node")
+    members = join_lookup(nodes.drop("content", "first_id"), dense, ["root"], "semi", spread_by="node")
     members = materialize(members.join(points.select("node", "unit"), "node"))
     centres = (
         members.where("saturated")

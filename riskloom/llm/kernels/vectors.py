@@ -74,7 +74,8 @@ def local_join(tiles: pa.ListArray, threshold: float, neighbours: int, max_neigh
             sets = unite(np.arange(high - low), *np.nonzero(certain))
             np.minimum.at(roots, low + sets, nodes[low:high])
             roots[low:high] = roots[low + sets]
-    offers = pa.StructArray.from_arrays([np.concatenate(similarities), np.concatenate(partners)], ["similarity", "node"])
+    fields = [np.concatenate(similarities), np.concatenate(partners)]
+    offers = pa.StructArray.from_arrays(fields, ["similarity", "node"])
     columns = [nodes, pa.ListArray.from_arrays(bounds_of(counts), offers), pa.array(roots, mask=roots == nodes)]
     return pa.record_batch(columns, ["node", "neighbours", "root"]).filter(pa.array((counts > 0) | (roots != nodes)))
 

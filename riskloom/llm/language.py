@@ -62,7 +62,8 @@ class LanguageModel:
             return cls((), None)
         languages, labels = np.unique(sample["label"].to_numpy(), return_inverse=True)
         steps = steps_per_language * len(languages)
-        return cls(tuple(languages), ByteNetwork.train(sample["excerpt"].combine_chunks(), labels, filters, steps, seed))
+        network = ByteNetwork.train(sample["excerpt"].combine_chunks(), labels, filters, steps, seed)
+        return cls(tuple(languages), network)
 
     def identify(self, documents: DataFrame) -> DataFrame:
         """Add ``lang_pred``, the likeliest language over all windows of the ``text``, and its ``score`` from 0 to 1.

@@ -98,7 +98,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
             for low, high in pairwise([*cuts, count]):
                 bounds = np.asarray(offsets[low : high + 1])
                 ids = map_numbers(f"{stem}.tokens", run["dtype"], int(bounds[0]), int(bounds[-1] - bounds[0]))
-                columns = [run["base"] + bounds[:-1], np.diff(bounds), to_binary(ids.astype(UINT32), bounds - bounds[0])]
+                packed = to_binary(ids.astype(UINT32), bounds - bounds[0])
+                columns = [run["base"] + bounds[:-1], np.diff(bounds), packed]
                 yield pa.record_batch([doc_ids[low:high], *columns], ["doc_id", "start", "n_tokens", "ids"])
 
     return (

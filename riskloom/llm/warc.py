@@ -28,7 +28,9 @@ RECORD = (
 _BATCH_BYTES = 4 * 2**20
 
 
-def write_archives(pages: DataFrame, folder: str, least_revisit_bytes: int = 0, at: datetime | None = None) -> DataFrame:
+def write_archives(
+    pages: DataFrame, folder: str, least_revisit_bytes: int = 0, at: datetime | None = None
+) -> DataFrame:
     """Store one record per row of ``pages`` (``page_id``, ``url``, ``html``) in an empty folder, dated ``at`` or now.
 
     Of the pages with the same payload of at least ``least_revisit_bytes``, that with the smallest id is a response,

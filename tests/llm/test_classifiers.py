@@ -133,7 +133,8 @@ def test_held_out_languages_of_the_sample_documents(spark, small_dir):
 
 
 def test_a_sample_is_bounded_and_ignores_partitioning(spark):
-    rows = spark.range(5_000).select("id", F.when(F.col("id") < 7, "rare").when(F.col("id") > 9, "usual").alias("label"))
+    label = F.when(F.col("id") < 7, "rare").when(F.col("id") > 9, "usual")
+    rows = spark.range(5_000).withColumn("label", label)
     first, second = (sorted(sample_per_label(rows.repartition(n), "id", 50, 1).collect()) for n in (1, 7))
     assert first == second
     assert [row.label for row in first] == ["rare"] * 7 + ["usual"] * 50

@@ -21,7 +21,8 @@ def run(spark, tmp_path):
 def test_each_stage_takes_effect_and_keeps_the_clean_documents(spark, tmp_path, run):
     clean = [(n, prose(60, n, lang), lang) for n, lang in enumerate(["aa", "bb"] * 20)]
     # The password is made up.
-    planted = [(100, clean[0][1].upper()), (101, f"{prose(90, 101)} {ITEM}"), (102, f"{prose(50, 102)} passwd=Zq81xk0pLm")]
+    leaked = f"{prose(50, 102)} passwd=Zq81xk0pLm"
+    planted = [(100, clean[0][1].upper()), (101, f"{prose(90, 101)} {ITEM}"), (102, leaked)]
     docs = with_clashing_columns(documents(spark, clean + planted + odd_rows()))
     pieces = run(docs).collect()
 

@@ -59,7 +59,8 @@ def test_alignment_gives_the_exact_distance_and_a_run_that_has_it(item, text):
 def test_an_unedited_copy_is_found_at_every_position(index):
     for lead in range(50):
         before = prose(lead, lead) + " é🙂: "
-        found = index.search(pa.array([before + item.upper().replace(" ", ",") + " tail" * (lead % 2) for item in ITEMS]))
+        texts = [before + item.upper().replace(" ", ",") + " tail" * (lead % 2) for item in ITEMS]
+        found = index.search(pa.array(texts))
         for item_id, matches in enumerate(found.to_pylist()):
             end = len(before + ITEMS[item_id])
             assert matches == [{"item_id": item_id, "start": len(before), "end": end, "edits": 0}]
@@ -72,7 +73,8 @@ def test_copies_at_the_edit_limit_reach_the_recall_and_none_beyond_it_matches(in
         texts = [f"{prose(n, n)} {edited(item, limit + (n > 7), chance)} {prose(9, -n)}" for n in range(11)]
         for text, matches in zip(texts, index.search(pa.array(texts)).to_pylist(), strict=True):
             edits = least_edits(item.split(), text.split())
-            assert [(match["item_id"], match["edits"]) for match in matches] in ([], [(item_id, edits)] * (edits <= limit))
+            reported = [(match["item_id"], match["edits"]) for match in matches]
+            assert reported in ([], [(item_id, edits)] * (edits <= limit))
             due, hits = due + (edits <= limit), hits + len(matches)
     assert hits / due >= 0.95 and index.recall >= 0.97
 

@@ -27,7 +27,7 @@ def test_groups_of_every_density_equal_brute_force(spark, at_large_scale, monkey
     # Sizes and noise: tight groups, lists that must grow, groups in which only some pairs link, and exact copies.
     shapes = [(300, 0.05), (20, 0.1), (200, 0.3), (120, 0.2), (60, 0), *[(2, 0.2)] * 30, *[(1, 0)] * 300]
     centres = chance.choice([-1.0, 1.0], (len(shapes), 48))
-    vectors = np.vstack([centre + chance.normal(0, noise, (size, 48)) for centre, (size, noise) in zip(centres, shapes)])
+    vectors = np.vstack([chance.normal(centre, noise, (size, 48)) for centre, (size, noise) in zip(centres, shapes)])
     vectors = chance.permutation(np.vstack([vectors, vectors[::9]]))
 
     found = find_near_duplicates(table(spark, EMBEDDINGS, enumerate(vectors.tolist())))

@@ -41,7 +41,9 @@ def distances(values: np.ndarray) -> np.ndarray:
     return np.bitwise_count(values[:, None] ^ values)
 
 
-@pytest.mark.parametrize("text", ["", " \x0b\r", "One", "É two", "a B c d", "a\xa0b\x1cc\x85d e", "x " * 70_000], ids=len)
+@pytest.mark.parametrize(
+    "text", ["", " \x0b\r", "One", "É two", "a B c d", "a\xa0b\x1cc\x85d e", "x " * 70_000], ids=len
+)
 def test_fingerprints_follow_their_definition(text):
     assert fingerprint(text.encode(), 3) % 2**64 == plain_fingerprint(text)
 

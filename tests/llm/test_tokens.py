@@ -152,7 +152,7 @@ def test_odd_rows_are_assembled_into_padded_sequences(spark):
         found.update((p.doc_id, p.start, checksum(ids[p.offset : p.offset + p.length])) for p in sequence.pieces)
     encoded = [(row[0], plain_ids(encoder_of(WORD_LEVEL).tokenizer, row[1], 1)) for row in odd_rows()]
     assert found == Counter(
-        (doc_id, start, checksum(ids[start : start + 500])) for doc_id, ids in encoded for start in range(0, len(ids), 500)
+        (doc_id, at, checksum(ids[at : at + 500])) for doc_id, ids in encoded for at in range(0, len(ids), 500)
     )
     assert pack_pieces(cut_pieces(documents(spark, []), vocabulary)).collect() == []
 

@@ -77,4 +77,5 @@ def test_empty_tables_and_unknown_verdicts(spark):
 def test_the_query_matches_its_sql_without_a_shuffle(spark, small_dir):
     result = url_verdicts(spark, small_dir)
     assert "Exchange" not in physical_plan(result)
-    assert_matches_sql(result, small_dir, f"CREATE VIEW pages AS FROM '{table_path(small_dir, 'pages')}'; {URL_VERDICTS}")
+    pages = f"CREATE VIEW pages AS FROM '{table_path(small_dir, 'pages')}'"
+    assert_matches_sql(result, small_dir, f"{pages}; {URL_VERDICTS}")
