@@ -233,6 +233,7 @@ def _parser() -> argparse.ArgumentParser:
     streaming = command(_stream, "arrivals", "work", optional=["raw", "models"])
     streaming.add_argument("job", choices=STREAMS)
     streaming.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
+    streaming.add_argument("--state-partitions", type=int, help="parts of a running total's state; fixed once started")
 
     queries = all_queries()
     listing = "\n".join(f"  {name}: {inspect.getdoc(query)}" for name, query in queries.items())

@@ -84,7 +84,7 @@ class FeatureStore:
 
 
 def unseen_purchases(delivery: DataFrame, stored: DataFrame) -> DataFrame:
-    """The clean purchases of a delivery that are not ``stored``, with their ``day``. A repeat has its original's day."""
+    """The clean purchases of a delivery that are not ``stored``, with their ``day``, which a repeat shares."""
     same_days = stored.where(on_days_of(delivery, "purchase_time", "day"))
     clean = materialize(clean_rows(delivery.select(*PURCHASES)))
     values = list(PURCHASE_VALUES)

@@ -25,7 +25,8 @@ def ingest_raw_folder(spark: SparkSession, raw_dir: str, output_dir: str) -> dic
         starts = materialize(lines.groupBy("file_name").agg(F.min("line_id").alias("first_id")))
 
         def store(rows: DataFrame, path: str) -> DataFrame:
-            numbered = join_lookup(rows, starts, ["file_name"]).withColumn("line_no", F.expr(f"{ROW_ID} - first_id + 1"))
+            numbered = join_lookup(rows, starts, ["file_name"])
+            numbered = numbered.withColumn("line_no", F.expr(f"{ROW_ID} - first_id + 1"))
             return write_table(numbered.drop("first_id"), f"{output_dir}/{path}")
 
         records = load_lines(lines, dataset)

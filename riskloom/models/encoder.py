@@ -58,7 +58,7 @@ class Encoder:
     """An ordered list of features that can be stored as a table and restored anywhere.
 
     The ``layout`` gives the scaled numbers and the runs of indicators by their first position. The categories stay in
-    the ``vocabulary``, a table of ``ENCODER_TABLE`` rows that is joined to the data, so there may be any number of them.
+    the ``vocabulary``, a table of ``ENCODER_TABLE`` rows that is joined to the data, so their number has no limit.
     """
 
     def __init__(self, layout: dict[int, Feature | _Indicators], vocabulary: DataFrame):
@@ -80,7 +80,8 @@ class Encoder:
             if not run or feature.category in run or features[position - 1].column != feature.column:
                 run = runs[position] = {}
             run[feature.category] = _ENTRY_BYTES + len(f"{feature.name}{feature.category}".encode())
-        layout |= {first: _Indicators(features[first].column, len(run), sum(run.values())) for first, run in runs.items()}
+        for first, run in runs.items():
+            layout[first] = _Indicators(features[first].column, len(run), sum(run.values()))
         return cls(layout, _as_table(spark, (entry for entry in enumerate(features) if entry[1].kind != NUMERIC)))
 
     @classmethod
@@ -179,7 +180,9 @@ class Encoder:
         require_columns(rows, self.columns, "The input of the model")
         for first, run in self._runs.items():
             known = self._vocabulary.where(f"input_id >= {first} AND input_id < {first + run.size}").selectExpr(
-                f"{_join_key('category')} AS _category", f"INT(input_id) AS _number_{first}", f"feature AS _name_{first}"
+                f"{_join_key('category')} AS _category",
+                f"INT(input_id) AS _number_{first}",
+                f"feature AS _name_{first}",
             )
             keyed = rows.withColumn("_category", F.expr(_join_key(run.column)))
             rows = join_lookup(keyed, known, ["_category"], "left", lookup_bytes=run.lookup_bytes)

@@ -132,7 +132,7 @@ class TrainingSet:
 
     @classmethod
     def store(cls, encoded: DataFrame, width: int) -> "TrainingSet":
-        """Store rows with a ``row_id``, a ``class`` and ``width`` ``features``, as sparse vectors where that is smaller.
+        """Store rows with a ``row_id``, a ``class`` and ``width`` ``features``, sparse where that is smaller.
 
         MLlib samples rows by their place in a partition. Both the number of partitions and the order within them
         follow from the rows alone, so a seed gives the same model on any cluster, also when a task is repeated.

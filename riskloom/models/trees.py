@@ -59,7 +59,7 @@ class TreeModel:
 
     @classmethod
     def from_fitted(cls, spark: SparkSession, model: RiskModel) -> "TreeModel":
-        """Convert MLlib's boosted trees or random forest. The nodes are read from the table that MLlib saves them in."""
+        """Convert MLlib's boosted trees or random forest, by way of the table that MLlib saves their nodes in."""
         is_forest = isinstance(model.classifier, RandomForestClassificationModel)
         if not is_forest and not isinstance(model.classifier, GBTClassificationModel):
             raise TypeError(f"Only trees can be converted, not a {type(model.classifier).__name__}.")

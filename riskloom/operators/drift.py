@@ -19,16 +19,16 @@ LEAST_SHARE = 0.0001
 def population_stability(
     rows: DataFrame, period: str, in_baseline: Column, numeric: Sequence[str], categorical: Sequence[str]
 ) -> DataFrame:
-    """Per ``period`` and ``column_name``: the rows ``n``, the ``unseen_n`` in bins that the baseline lacks, and ``psi``.
+    """Per ``period`` and ``column_name``: its ``n`` rows, the ``unseen_n`` in bins without baseline rows, and ``psi``.
 
-    Numbers are binned at the exact deciles of the baseline, a value on a cut going below it. Each category is a bin, and
+    Numbers are binned at the baseline's exact deciles, a value on a cut going below it. Each category is a bin, and
     so is null. Without baseline rows the result is empty. ``rows`` is read three times.
     """
     cuts = _decile_cuts(rows.where(in_baseline), numeric)
     bins = {name: quoted(name) for name in categorical}
     for name in numeric:
         bins[name] = " + ".join(f"INT({quoted(name)} > {double_literal(cut)})" for cut in cuts.get(name, [None]))
-    cells = ", ".join(f"struct({text_literal(name)} AS column_name, STRING({sql}) AS bin)" for name, sql in bins.items())
+    cells = ", ".join(f"struct({text_literal(name)} AS column_name, STRING({bins[name]}) AS bin)" for name in bins)
     sizes = materialize(rows.groupBy(period).agg(F.count("*").alias("n"), F.count_if(in_baseline).alias("baseline_n")))
     baseline_rows = sizes.selectExpr("nvl(sum(baseline_n), 0)").first()[0]
     counts = (
@@ -46,7 +46,8 @@ def population_stability(
 
     # Starting from a period that has no row in any bin saves listing every bin for every period.
     absent = term(F.lit(LEAST_SHARE))
-    if_empty = counts.select("column_name", "bin", "q").distinct().groupBy("column_name").agg(F.sum(absent).alias("start"))
+    all_bins = counts.select("column_name", "bin", "q").distinct()
+    if_empty = all_bins.groupBy("column_name").agg(F.sum(absent).alias("start"))
     present = term(F.greatest(F.col("in_bin") / F.col("n"), F.lit(LEAST_SHARE)))
     return (
         counts.groupBy(period, "column_name", "n")

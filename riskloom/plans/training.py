@@ -69,7 +69,7 @@ def forest_feature_importance(spark: SparkSession, data_dir: str, report_dir: st
 def forest_shapley_values(
     spark: SparkSession, data_dir: str, forest: RandomForest = RandomForest(), model_path: str | None = None
 ) -> DataFrame:
-    """The exact Shapley values of every card payment's fraud probability under a random forest, as saved and restored."""
+    """The exact Shapley values of every card payment's fraud probability under a saved and restored random forest."""
     payments, model_path = materialize(card_clean(spark, data_dir)), model_path or scratch_folder(spark, "model")
     RiskModel.fit(forest, payments, *MODEL_ROLES["card"]).save(spark, model_path)
     restored = TreeModel.from_fitted(spark, RiskModel.load(spark, model_path))

@@ -54,7 +54,8 @@ class PurchaseScoring(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, countries: CountryIndex, model: TreeModel):
         super().__init__(spark, folder)
-        self.scores = self.table("scores", {**PURCHASES, **VELOCITY_FEATURES, **_VERDICT, "day": "int"}, sort_by=["day"])
+        types = {**PURCHASES, **VELOCITY_FEATURES, **_VERDICT, "day": "int"}
+        self.scores = self.table("scores", types, sort_by=["day"])
         self._totals = [EntityTotals(spark, folder, entity) for entity in ENTITIES]
         self._countries, self._model = countries.materialized(), model
 

@@ -11,7 +11,7 @@ from riskloom.streaming.job import StreamJob
 
 
 class _UpsertedTotals(StreamJob):
-    """Spark fixes the number of state partitions at a job's first start, by default at the session's shuffle partitions.
+    """Spark fixes the number of state partitions at a job's first start, by default at that of shuffle partitions.
 
     Each of them writes files in every batch, so a count chosen for large batch shuffles is too high. With
     ``state_partitions``, the job runs in a session of its own, and the caller's session is left as it is.

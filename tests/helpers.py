@@ -38,7 +38,7 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 
 @contextmanager
 def counted_rows(spark: SparkSession) -> Iterator[Counter]:
-    """Count the rows that the stages started inside the block have ``read``, ``shuffled`` and ``written``."""
+    """Count the rows that the stages started inside the block have ``shuffled`` and ``written``."""
     context, counts = spark.sparkContext._jsc.sc(), Counter()
     first = int(str(context.dagScheduler().nextStageId()))
     yield counts
@@ -46,7 +46,7 @@ def counted_rows(spark: SparkSession) -> Iterator[Counter]:
     for stage_id in range(first, int(str(context.dagScheduler().nextStageId()))):
         if spark.sparkContext.statusTracker().getStageInfo(stage_id):
             stage = context.statusStore().lastStageAttempt(stage_id)
-            counts.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
+            counts.update(shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
 
 
 @contextmanager

@@ -21,7 +21,7 @@ PURCHASES = (
 
 
 def purchases(spark, *events: tuple[int, timedelta, int]):
-    """Purchases of 10 each, from the owner (who names account, device and country), the time since signup and the label."""
+    """Purchases of 10 each, from a number for account, device and country, the time since signup and the label."""
     rows = [(who, str(who), str(who), MONDAY, MONDAY + lag, 10.0, label) for who, lag, label in events]
     return table(spark, PURCHASES, [(row_id, *row) for row_id, row in enumerate(rows)])
 
@@ -49,7 +49,8 @@ def test_a_dormant_burst_needs_sixty_silent_days_and_three_purchases_within_one(
 
 def test_a_wave_needs_more_than_twice_the_rate_of_four_weeks_and_fifty_rows(spark):
     # Per country: how many weeks before, then rows and frauds of that week and of the last one.
-    cases = {1: (4, 50, 5, 50, 11), 2: (4, 50, 5, 50, 10), 3: (5, 50, 5, 50, 11), 4: (1, 49, 0, 50, 9), 5: (1, 50, 0, 49, 9)}
+    cases = {1: (4, 50, 5, 50, 11), 2: (4, 50, 5, 50, 10), 3: (5, 50, 5, 50, 11)}
+    cases |= {4: (1, 49, 0, 50, 9), 5: (1, 50, 0, 49, 9)}
     events = []
     for who, (weeks, prior_rows, prior_frauds, rows, frauds) in cases.items():
         events += [(who, -7 * weeks * DAY, int(n < prior_frauds)) for n in range(prior_rows)]
@@ -79,11 +80,15 @@ def test_thresholds_qualify_at_exactly_nine_and_eight_tenths(spark):
 
 
 def test_drift_puts_a_value_on_a_cut_below_it_and_counts_unseen_categories(spark):
-    rows = table(spark, "period int, x double, kind string", [*((0, n, "a") for n in range(10)), (1, 8, "a"), (1, 9, None)])
+    records = [*((0, n, "a") for n in range(10)), (1, 8, "a"), (1, 9, None)]
+    rows = table(spark, "period int, x double, kind string", records)
     drift = population_stability(rows, "period", F.col("period") == 0, ["x"], ["kind"])
 
     def term(share: float, expected: float) -> float:
         return (share - expected) * math.log(share / expected)
 
-    moved = [(1, "x", 2, 0, 2 * term(0.5, 0.1) + 8 * term(1e-4, 0.1)), (1, "kind", 2, 1, term(0.5, 1) + term(0.5, 1e-4))]
+    moved = [
+        (1, "x", 2, 0, 2 * term(0.5, 0.1) + 8 * term(1e-4, 0.1)),
+        (1, "kind", 2, 1, term(0.5, 1) + term(0.5, 1e-4)),
+    ]
     assert_same_rows(drift.collect(), [(0, "x", 10, 0, 0.0), (0, "kind", 10, 0, 0.0), *moved])

@@ -37,7 +37,8 @@ def test_decisions_equal_a_direct_reading_of_the_rules(spark, small_dir, tmp_pat
             "risky_country": row.country in policy.risky_countries,
         }
         reasons = [reason for reason, applies in applying.items() if applies]
-        decision = {"high_score": "decline", "busy_device": "review"}.get(reasons[0], "challenge") if reasons else "approve"
+        stops = {"high_score": "decline", "busy_device": "review"}
+        decision = stops.get(reasons[0], "challenge") if reasons else "approve"
         top = names[np.argmax(pushes[row.Index] >= pushes[row.Index].max() - 1e-9)] if reasons else ""
         assert (list(row.reasons), row.decision, row.top_feature) == (reasons, decision, top)
 

@@ -101,7 +101,8 @@ def test_boosted_trees_find_held_out_fraud(spark, small_dir):
 
 def test_a_forest_ranks_the_most_correlated_column_high(spark, small_dir, tmp_path):
     ranking = training.forest_feature_importance(spark, small_dir, str(tmp_path)).toPandas().set_index("feature")
-    written = read_csv(spark, str(tmp_path / "card_forest_importances"), {"feature": "string", "importance_rank": "int"})
+    path = str(tmp_path / "card_forest_importances")
+    written = read_csv(spark, path, {"feature": "string", "importance_rank": "int"})
     assert dict(written.collect()) == ranking.importance_rank.nsmallest(10).to_dict()
     strongest = brute_force.frame_of(small_dir, CARD_CLEAN).corr()["class"].drop("class").abs().idxmax()
     assert sorted(ranking.index) == sorted(CARD_NUMERIC)
@@ -200,7 +201,8 @@ def test_a_seed_gives_one_model_on_any_number_of_cores(rows, monkeypatch):
 
 
 def test_mostly_empty_rows_are_stored_sparse(spark):
-    encoded = spark.range(4).selectExpr("id AS row_id", "INT(id % 2) AS class", "array(1D) || array_repeat(0D, 50) features")
+    features = "array(1D) || array_repeat(0D, 50) AS features"
+    encoded = spark.range(4).selectExpr("id AS row_id", "INT(id % 2) AS class", features)
     assert {type(row[1]) for row in TrainingSet.store(encoded, 51).rows.collect()} == {SparseVector}
 
 
