@@ -4,6 +4,7 @@ Only built-in Spark functions are used. A candidate leaves the scan as its posit
 is ever shuffled or stored.
 """
 
+import string
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -39,8 +40,11 @@ DETECTORS = (
     Detector("opaque", r"[\w-]{24,}", 24, tentative=True),
 )
 
-# Every candidate holds one of these, which are much cheaper to look for.
-_HINTS = (r"""[:=] *["']?[\w+/.=-]{6}""", r"[\w-]{20}")
+# Spelled out, a class is one table lookup for the JVM; ranges are tested one after the other.
+_KEY_SIGNS = f"{string.ascii_letters}{string.digits}_-"
+# Every candidate holds one of these, which are much cheaper to look for: an assigned value, or 20 key signs in a row.
+# The second skips shorter runs whole instead of trying each of their positions.
+_HINTS = (r"""[:=] *["']?[\w+/.=-]{6}""", rf"\A(?:[{_KEY_SIGNS}]{{0,19}}+[^{_KEY_SIGNS}])*+[{_KEY_SIGNS}]{{20}}")
 _PLACEHOLDER = r"(?i)example|changeme|placeholder|your_|(.)\1{7}"
 
 
