@@ -29,10 +29,14 @@ class Words(NamedTuple):
 
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut a column without nulls into runs of whole texts of about ``size`` bytes."""
+    """Cut a column without nulls into runs of whole texts of about ``size`` bytes.
+
+    After the last, Arrow hands back its freed memory, which a long-lived Python worker would otherwise keep.
+    """
     filled = np.cumsum(pc.binary_length(texts).to_numpy() + _ROW_BYTES, dtype=np.int64) // size
     cuts = np.flatnonzero(np.diff(filled, prepend=-1)).tolist()
-    return (slice(start, stop) for start, stop in pairwise([*cuts, len(texts)]))
+    yield from (slice(start, stop) for start, stop in pairwise([*cuts, len(texts)]))
+    pa.default_memory_pool().release_unused()
 
 
 def folded_characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

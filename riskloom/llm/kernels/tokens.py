@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from riskloom.llm.kernels.arrays import bounds_of, from_binary, to_binary
 
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
 CACHE_BYTES = 48 * 2**20
 
 _CALL_FRAGMENTS = 512
