@@ -3,7 +3,7 @@
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql_text import quoted
@@ -11,6 +11,20 @@ from riskloom.llm.kernels.texts import SLICE_BYTES, slices
 from riskloom.operators.skew import fits_broadcast, join_lookup, measure_bytes
 from riskloom.workspace import materialize
 
+TEXT_BATCH_BYTES = 4 * 2**20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python a few megabytes at a time, unless it has a batch size of its own.
+
+    Spark's default suits narrow rows. With documents, a batch and its copies take hundreds of megabytes per task
+    outside the heap. The setting is read when a plan runs, so it stays in force; no result depends on it.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, TEXT_BATCH_BYTES)
+
 
 def whole_text(name: str = "text") -> Column:
     """A text column with null as the empty text, and with U+FFFD for bytes that are not UTF-8."""
@@ -37,6 +51,7 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def map_texts(function: Callable[[pa.Array], pa.Array], result_type: str, texts: Column) -> Column:
     """Apply a function to a column of texts without nulls, about a megabyte of whole texts at a time."""
+    prefer_small_batches(SparkSession.active())
 
     @F.arrow_udf(result_type)
     def in_slices(batch: pa.Array) -> pa.Array:

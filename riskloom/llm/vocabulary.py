@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from riskloom.llm.columns import prefer_small_batches
 from riskloom.llm.kernels.shared import Shared
 from riskloom.llm.kernels.tokens import TextEncoder
 
@@ -26,6 +27,7 @@ class Vocabulary:
 
         By default, ids get the narrowest type that holds them all.
         """
+        prefer_small_batches(spark)
         tokenizer = Tokenizer.from_file(path)
         greatest = max([end_id, *tokenizer.get_vocab().values()])
         dtype = dtype or (UINT16 if greatest < 2**16 else UINT32)

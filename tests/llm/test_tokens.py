@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
 from riskloom.llm import token_files
+from riskloom.llm.columns import TEXT_BATCH_BYTES
 from riskloom.llm.kernels import tokens
 from riskloom.llm.kernels.first_fit import first_fit
 from riskloom.llm.kernels.tokens import TextEncoder
@@ -100,6 +101,13 @@ def test_token_files_hold_one_stream_in_id_order(spark, tmp_path, at_large_scale
     assert stream.astype(UINT32).tobytes() == b"".join(row.ids for row in stored)
 
 
+def test_texts_reach_python_in_small_batches(spark):
+    Vocabulary.load(spark, tokenizer_file(BYTE_LEVEL), 0)
+    texts = spark.range(3_000, numPartitions=1).selectExpr("repeat(string(id % 10), 10000) AS text")
+    sizes = texts.mapInArrow(lambda batches: (pa.record_batch({"size": [b.nbytes]}) for b in batches), "size bigint")
+    assert max(row.size for row in sizes.collect()) < 2 * TEXT_BATCH_BYTES
+
+
 def test_empty_and_unfinished_token_folders(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_token_files(spark, str(tmp_path))
