@@ -110,6 +110,17 @@ def test_oversampling_keeps_all_rows_and_does_not_depend_on_their_order(imbalanc
     assert sorted(Resampler(imbalanced.orderBy(F.desc("row_id")).repartition(3)).oversample().collect()) == balanced
 
 
+def test_the_resampled_sets_are_stored_as_reported(spark, awkward_dir, tmp_path):
+    def classes(path) -> Counter:
+        return Counter(row["class"] for row in spark.read.parquet(str(path)).collect())
+
+    for row in sampling.resample_report(spark, awkward_dir, str(tmp_path)).where("stage = 'after'").collect():
+        assert classes(tmp_path / row.method)[row["class"]] == row.n
+    sampling.smote_oversample(spark, awkward_dir, str(tmp_path))
+    honest = (brute_force.frame_of(awkward_dir, CARD_CLEAN)["class"] == 0).sum()
+    assert classes(tmp_path / "smote") == {0: honest, 1: honest}
+
+
 def test_the_rare_class_may_be_the_honest_one(imbalanced):
     added = Resampler(imbalanced.withColumn("class", 1 - F.col("class"))).synthetic_rows().collect()
     assert Counter(row["class"] for row in added) == {0: 180}
