@@ -1,13 +1,12 @@
 """Estimates from fixed-size summaries, for tables on which the exact figures cost too much. No row is shuffled."""
 
 from collections.abc import Mapping, Sequence
-from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.quantiles import QUARTILES, present_values
-from riskloom.workspace import in_parallel, one_part_per_slot
+from riskloom.workspace import one_part_per_slot
 
 QUANTILE_ACCURACY = 5_000
 # 2^15 registers give a standard error of about 0.6%.
@@ -58,19 +57,26 @@ def heavy_values(rows: DataFrame, entities: Mapping[str, Column], one_in: int =
     """The values of each entity that make up more than one in ``one_in`` of its non-null rows, with their counts.
 
     A first pass keeps a bounded set of candidates that is sure to contain them; a second pass counts the candidates.
+    All entities share both passes.
     """
-    searches = [partial(_heavy_values_of, rows, entity, value, one_in) for entity, value in entities.items()]
-    return reduce(DataFrame.unionByName, in_parallel(rows.sparkSession, searches))
+    values = rows.select(*(value.cast("string").alias(f"_{place}") for place, value in enumerate(entities.values())))
 
+    def by_entity(columns: DataFrame) -> DataFrame:
+        return columns.toDF(*entities).unpivot([], None, "entity", "entity_id")
 
-def _heavy_values_of(rows: DataFrame, entity: str, value: Column, one_in: int) -> DataFrame:
-    values = rows.select(value.cast("string").alias("entity_id")).dropna()
-    frequent = one_part_per_slot(values).freqItems(["entity_id"], 1 / (one_in + 1))
-    candidates = frequent.selectExpr("explode(entity_id_freqItems) AS candidate")
-    # All other values fall into one null group, which completes the total.
-    counts = values.join(F.broadcast(candidates), F.expr("entity_id = candidate"), "left").groupBy("candidate").count()
+    # Null takes up at most one counter, however many rows it has.
+    frequent = one_part_per_slot(values).freqItems(values.columns, 1 / (one_in + 2))
+    candidates = by_entity(frequent).select("entity", F.explode("entity_id").alias("candidate"))
+    # All other values of an entity fall into one null group, which completes its total.
+    counts = (
+        by_entity(values)
+        .dropna()
+        .join(F.broadcast(candidates.withColumn("entity_id", F.col("candidate"))), ["entity", "entity_id"], "left")
+        .groupBy("entity", "candidate")
+        .count()
+    )
     return (
-        counts.withColumn("total", F.sum("count").over(Window.partitionBy()))
+        counts.withColumn("total", F.sum("count").over(Window.partitionBy("entity")))
         .where(F.col("candidate").isNotNull() & (F.col("count") * one_in > F.col("total")))
-        .select(F.lit(entity).alias("entity"), F.col("candidate").alias("entity_id"), F.col("count").alias("est_count"))
+        .select("entity", F.col("candidate").alias("entity_id"), F.col("count").alias("est_count"))
     )

@@ -9,7 +9,7 @@ from riskloom.operators.review import with_outcome
 from riskloom.operators.sketches import heavy_values
 from riskloom.plans import evaluation, profiling
 from riskloom.sources.tables import table_path
-from tests.helpers import assert_same_rows, table
+from tests.helpers import assert_same_rows, physical_plan, table
 
 EXAMPLE = [(0, 0, 0.1), (0, 1, 0.6), (1, 1, 0.9), (1, 1, 0.8), (0, 0, 0.2), (1, 0, 0.4)]
 
@@ -108,6 +108,20 @@ def test_a_value_just_above_the_heavy_share_is_found_among_many_rare_ones(spark)
     assert_same_rows(heavy_values(rows, {"x": F.col("x")}).collect(), [("x", "-1", 31)])
 
 
+def test_each_entity_is_judged_by_its_own_present_rows(spark):
+    entities = {
+        "mostly null": F.expr("CASE WHEN id < 3 THEN -1 WHEN id % 30 = 7 THEN id END"),
+        "never null": F.expr("CASE WHEN id < 3 THEN -1 WHEN id < 64 THEN -2 ELSE id END"),
+        "all null": F.lit(None),
+    }
+    found = heavy_values(spark.range(60_000, numPartitions=6), entities)
+    assert_same_rows(found.collect(), [("mostly null", "-1", 3), ("never null", "-2", 61)])
+
+
+def test_heavy_entities_take_two_scans_in_all(spark, tiny_dir):
+    assert physical_plan(profiling.approx_heavy_entities(spark, tiny_dir)).count("FileScan") == 2
+
+
 def test_a_column_may_be_constant_on_the_rows_of_just_one_pair(spark):
     records = [(0.1, 1.0, 1e9 + 1, None), (0.1, 2.0, 1e9 + 2, None), (0.1, 4.0, 1e9 + 4, None), (7.0, None, 1e9, None)]
     matrix = correlation_matrix(table(spark, "a double, b double, c double, d double", records).repartition(2), "abcd")
