@@ -22,6 +22,9 @@ BAG = np.dtype([("bucket", "<u4"), ("share", "<f4")])
 _BASE = np.uint32(0x9E3779B1)
 _BATCH_TEXTS = 32
 _LEARNING_RATE = 0.1
+# The odds that a bucket marks label 1 before any text is seen, and the belief below which it is not trained.
+_PRIOR_ODDS = 0.001
+_LEAST_BELIEF = 0.025
 
 
 @dataclass
@@ -128,13 +131,16 @@ def _bucket(hashes: np.ndarray) -> np.ndarray:
 
 
 def _learning_pace(buckets: np.ndarray, is_positive: np.ndarray) -> np.ndarray:
-    """A learning rate per bucket: how far its frequency differs between the classes, beyond what chance explains.
+    """A learning rate per bucket: how much more frequent it is under label 1, times the belief that this is no chance.
 
     A few words in a hundred make a text toxic. At equal rates, the model would learn the rest of each text by heart.
+    The evidence is a log-likelihood ratio (Dunning, 1993), which also holds for buckets seen only once or twice.
     """
     seen = [np.bincount(buckets[side], minlength=2**BUCKET_BITS) for side in (~is_positive, is_positive)]
     sizes = np.array([counts.sum() + 1 for counts in seen])
-    priors = sizes / sizes.sum()
-    ratio = np.log((seen[1] / priors[1] + 1) / (seen[0] / priors[0] + 1))
-    chance = ((seen[0] + seen[1] + 1) * priors.prod()) ** -0.5
-    return np.maximum(np.abs(ratio) - 2 * chance, 0) ** 2
+    scaled = [counts * (sizes.sum() / size) for counts, size in zip(seen, sizes, strict=True)]
+    totals = np.maximum(seen[0] + seen[1], 1)
+    evidence = sum(counts * np.log(np.maximum(rate, 1) / totals) for counts, rate in zip(seen, scaled, strict=True))
+    belief = _PRIOR_ODDS / (_PRIOR_ODDS + np.exp(-evidence))
+    excess = np.maximum(np.log((scaled[1] + 1) / (scaled[0] + 1)), 0)
+    return np.where(belief < _LEAST_BELIEF, 0, belief * excess**2)

@@ -1,4 +1,5 @@
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -78,6 +79,13 @@ def test_held_out_toxicity_of_the_sample_documents(spark, small_dir):
     assert np.mean([row.predicted == row.toxic for row in rows]) > 0.9
 
 
+def test_a_few_thousand_labels_catch_most_unseen_toxic_documents(spark, small_dir):
+    folder = str(Path(small_dir).with_name("sf0.1"))
+    labelled = toxicity_scores(spark, folder).join(read_corpus_table(spark, folder, "labels"), "doc_id")
+    flagged = dict(labelled.where("held_out").groupBy("toxic").avg("predicted").collect())
+    assert flagged[1] > 0.9 and flagged[0] < 0.01
+
+
 def test_the_network_gradients_equal_finite_differences():
     random_numbers = np.random.default_rng(3)
     narrow = ByteNetwork.untrained(3, 4, random_numbers)
