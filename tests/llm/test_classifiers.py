@@ -75,7 +75,7 @@ def test_held_out_toxicity_of_the_sample_documents(spark, small_dir):
     labelled = toxicity_scores(spark, small_dir).join(read_corpus_table(spark, small_dir, "labels"), "doc_id")
     rows = labelled.where("held_out").collect()
     toxic, clean = ([row.score for row in rows if row.toxic == label] for label in (1, 0))
-    assert np.greater.outer(toxic, clean).mean() > 0.75
+    assert np.greater.outer(toxic, clean).mean() > 0.9
     assert np.mean([row.predicted == row.toxic for row in rows]) > 0.9
 
 
