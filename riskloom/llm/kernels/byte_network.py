@@ -65,6 +65,11 @@ class ByteNetwork:
             optimizer.step(network.gradients(cut_windows(data, starts, starts + lengths), classes))
         return network
 
+    @classmethod
+    def from_parameters(cls, parameters: list[np.ndarray]) -> "ByteNetwork":
+        embeddings, *filters, filter_bias, output, output_bias = parameters
+        return cls(embeddings, filters, filter_bias, output, output_bias)
+
     @property
     def parameters(self) -> list[np.ndarray]:
         return [self.embeddings, *self.filters, self.filter_bias, self.output, self.output_bias]

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.draws import SEED
@@ -13,6 +13,7 @@ from riskloom.llm.columns import map_texts, unused_name, whole_text, with_fields
 from riskloom.llm.kernels.byte_network import ByteNetwork
 from riskloom.llm.kernels.shared import Shared
 from riskloom.llm.samples import sample_per_label
+from riskloom.llm.weights import load_weights, save_weights
 
 UNDETERMINED = "und"
 SAMPLE_DOCUMENTS = 1_000
@@ -65,6 +66,17 @@ class LanguageModel:
         network = ByteNetwork.train(sample["excerpt"].combine_chunks(), labels, filters, steps, seed)
         return cls(tuple(languages), network)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """The model that :meth:`save` stored, which gives exactly the same predictions."""
+        languages, *parameters = load_weights(spark, "language", path)
+        return cls(tuple(languages.tolist()), ByteNetwork.from_parameters(parameters) if parameters else None)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as a Parquet table, for corpora that have no labels of their own."""
+        parameters = self.network.parameters if self.network else []
+        save_weights(spark, "language", [np.array(self.languages, str), *parameters], path)
+
     def identify(self, documents: DataFrame) -> DataFrame:
         """Add ``lang_pred``, the likeliest language over all windows of the ``text``, and its ``score`` from 0 to 1.
 

@@ -1,9 +1,9 @@
 """Scoring texts for toxicity with subword embeddings, so that a misspelt insult still shares most of its vectors."""
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.draws import SEED
@@ -13,6 +13,7 @@ from riskloom.llm.kernels.shared import Shared
 from riskloom.llm.kernels.subwords import BAG, SubwordClassifier, to_bags
 from riskloom.llm.kernels.texts import slices
 from riskloom.llm.samples import sample_per_label
+from riskloom.llm.weights import load_weights, save_weights
 
 SAMPLE_DOCUMENTS = 2_000
 SAMPLE_BYTES = 5 * 2**20
@@ -64,6 +65,15 @@ class ToxicityModel:
         bags = pa.chunked_array([to_bags(texts[part]) for part in slices(texts)], pa.binary()).combine_chunks()
         return cls(SubwordClassifier.train(*from_binary(bags, BAG), sample["label"].to_numpy(), steps, seed))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        """The model that :meth:`save` stored, which gives exactly the same scores."""
+        return cls(SubwordClassifier(*load_weights(spark, "toxicity", path)))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as a Parquet table, for corpora that have no labels of their own."""
+        save_weights(spark, "toxicity", astuple(self.classifier), path)
+
     def score(self, documents: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Add the ``score`` of each whole ``text``, from 0 to 1, and ``predicted``: 1 from ``threshold`` on, else 0.
 

@@ -146,3 +146,22 @@ def test_a_sample_is_bounded_and_ignores_partitioning(spark):
     first, second = (sorted(sample_per_label(rows.repartition(n), "id", 50, 1).collect()) for n in (1, 7))
     assert first == second
     assert [row.label for row in first] == ["rare"] * 7 + ["usual"] * 50
+
+
+def test_restored_models_give_the_same_scores(spark, tmp_path, languages, toxicity):
+    texts = [rude(1, MISSPELLINGS), prose(9, 2, "bb"), f"{prose(9, 3, 'cc')} {prose(7, 4)}", "", None]
+    docs, path = documents(spark, enumerate(texts)), str(tmp_path / "model")
+    for model in (languages, LanguageModel((), None)):
+        model.save(spark, path)
+        assert LanguageModel.load(spark, path).identify(docs).collect() == model.identify(docs).collect()
+    for model in (toxicity, ToxicityModel.fit(docs, table(spark, LABELS, []))):
+        model.save(spark, path)
+        assert ToxicityModel.load(spark, path).score(docs).collect() == model.score(docs).collect()
+
+
+def test_an_absent_model_and_one_of_another_kind_are_refused(spark, tmp_path, languages):
+    with pytest.raises(FileNotFoundError):
+        LanguageModel.load(spark, str(tmp_path))
+    languages.save(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="no toxicity model"):
+        ToxicityModel.load(spark, str(tmp_path))
