@@ -4,6 +4,9 @@ Each stage is a function of the session, the documents that the stage before kep
 return the columns that they were given. An empty table stays empty, and null or repeated ids stop no stage.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +16,8 @@ from riskloom.llm.packing import cut_pieces, pack_pieces
 from riskloom.llm.queries import packing_vocabulary, read_corpus_table
 from riskloom.llm.secret_scan import find_secrets, mask_secrets
 from riskloom.llm.simhash import drop_near_duplicates
+from riskloom.session import build_session
+from riskloom.sources.files import is_complete
 from riskloom.sources.tables import write_table
 from riskloom.workspace import scratch_folder
 
@@ -55,13 +60,42 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None, start_at: str | None = None) -> DataFrame:
     """Apply the stages to the folder's documents, and return the packed pieces.
 
     Each stage's table is stored under its name in ``work_dir``, by default a folder that ends with the application.
+    After a stop, or when the benchmark has changed, ``start_at`` names the first stage to run again. It reads the table
+    that its predecessor left in ``work_dir``, and refuses one whose write did not run to its end.
     """
+    names = [name for name, _ in STAGES]
+    if start_at not in (None, *names):
+        raise ValueError(f"The stages are {', '.join(names)}.")
     work_dir = work_dir or scratch_folder(spark, "corpus")
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    first = names.index(start_at) if start_at else 0
+    if first == 0:
+        docs = read_corpus_table(spark, sf_dir, "documents")
+    elif is_complete(spark, handed_over := f"{work_dir}/{names[first - 1]}"):
+        docs = spark.read.parquet(handed_over)
+    else:
+        raise FileNotFoundError(f"{handed_over} is not complete, so the run must start earlier.")
+    for name, stage in STAGES[first:]:
         docs = write_table(stage(spark, docs, sf_dir), f"{work_dir}/{name}")
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline under ``spark-submit``, and print how many rows each stage left."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder with the Parquet tables documents and benchmark")
+    parser.add_argument("work_dir", help="the shared folder that gets the table of each stage")
+    parser.add_argument("--start-at", choices=[name for name, _ in STAGES], help="the first stage to run again")
+    options = parser.parse_args(arguments)
+    spark = build_session()
+    run(spark, options.data_dir, options.work_dir, options.start_at)
+    for name, _ in STAGES:
+        if is_complete(spark, stored := f"{options.work_dir}/{name}"):
+            print(name, spark.read.parquet(stored).count())
+
+
+if __name__ == "__main__":
+    main()
