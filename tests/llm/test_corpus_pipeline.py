@@ -42,3 +42,19 @@ def test_each_stage_takes_effect_and_keeps_the_clean_documents(spark, tmp_path,
 
 def test_an_empty_corpus_gives_no_pieces(spark, run):
     assert run(documents(spark, [])).collect() == []
+
+
+def test_the_command_resumes_from_the_table_of_the_stage_before(spark, tmp_path, capsys):
+    documents(spark, [(1, prose(20, 1)), (2, None)]).write.parquet(str(tmp_path / "secret_scan"))
+    corpus_pipeline.main([str(tmp_path / "never read"), str(tmp_path), "--start-at", "packing"])
+    assert capsys.readouterr().out.splitlines() == ["secret_scan 2", "packing 2"]
+
+
+def test_resuming_needs_a_known_stage_and_a_complete_table(spark, tmp_path):
+    # What a write that was cut off leaves behind, made up for the test.
+    (tmp_path / "secret_scan").mkdir()
+    (tmp_path / "secret_scan" / "part-00000.parquet").write_text("cut off")
+    with pytest.raises(FileNotFoundError, match="must start earlier"):
+        corpus_pipeline.run(spark, str(tmp_path), str(tmp_path), start_at="packing")
+    with pytest.raises(ValueError, match="language_id"):
+        corpus_pipeline.run(spark, str(tmp_path), str(tmp_path), start_at="unpacking")
