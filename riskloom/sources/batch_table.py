@@ -28,7 +28,8 @@ _VERSION = {"_batch": "bigint", "_removed": "boolean"}
 class BatchTable:
     """With a ``key``, a later row replaces the earlier one with that key; without, rows are appended.
 
-    Files are sorted by ``sort_by``, so that filters on those columns skip most row groups.
+    Files are sorted by ``sort_by``, so that filters on those columns skip most row groups. Filters on
+    ``partition_by`` skip whole files unopened; all versions of a key must agree in those columns.
     """
 
     spark: SparkSession
@@ -36,6 +37,7 @@ class BatchTable:
     types: ColumnTypes
     key: Sequence[str] = ()
     sort_by: Sequence[str] = ()
+    partition_by: Sequence[str] = ()
 
     def read(self, before: int | None = None, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows, or the rows as they stood ``before`` a batch.
@@ -54,7 +56,11 @@ class BatchTable:
         """All stored rows, replaced ones included. Reading them needs no shuffle."""
         types = {**self.types, **_VERSION}
         paths = [f"{self.root}/{name}" for name in self._live_folders(before)]
-        return self.spark.read.schema(ddl(types)).parquet(*paths) if paths else local_table(self.spark, [], types)
+        if not paths:
+            return local_table(self.spark, [], types)
+        # Without the option, Spark refuses partition folders under more than one root.
+        reader = self.spark.read.schema(ddl(types)).option("ignoreInvalidPartitionPaths", bool(self.partition_by))
+        return reader.parquet(*paths).selectExpr(*map(quoted, types))
 
     def commit(self, batch_no: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Store a batch, unless it is stored already. The ``removed`` rows go, unless ``rows`` has their key."""
@@ -99,17 +105,25 @@ class BatchTable:
         return rows.selectExpr(*[f"CAST({quoted(name)} AS {kind})" for name, kind in self.types.items()])
 
     def _write(self, rows: DataFrame, batch_no: int, folder: str) -> None:
-        rows = rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows
-        write_table(rows.withColumn("_batch", F.expr(f"{batch_no}L")), folder)
+        # Rebalancing gives a small partition one file, and still splits a large one over many tasks.
+        rows = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by) if self.sort_by else rows
+        write_table(rows.withColumn("_batch", F.expr(f"{batch_no}L")), folder, self.partition_by)
 
 
-def on_days_of(batch: DataFrame, time: str, day: str) -> Column:
+def on_days_of(batch: DataFrame, time: str, day: str, week: str | None = None) -> Column:
     """A filter that keeps the stored rows whose ``day`` number occurs among a batch's times, for the scan to skip by.
 
-    The list of days is bounded by the calendar, however large the batch.
+    The list of days is bounded by the calendar, however large the batch. ``week`` names a partition column that holds
+    the day divided by 7, rounded down.
     """
-    days = batch.select(day_number(F.col(time))).dropna().distinct().collect()
-    return F.expr(f"{quoted(day)} IN ({', '.join(str(number) for (number,) in days) or 'NULL'})")
+    days = {number for (number,) in batch.select(day_number(F.col(time))).dropna().distinct().collect()}
+    on_days = _among(day, days)
+    return on_days & _among(week, {number // 7 for number in days}) if week else on_days
+
+
+def _among(name: str, numbers: set[int]) -> Column:
+    return F.expr(f"{quoted(name)} IN ({', '.join(map(str, sorted(numbers))) or 'NULL'})")
 
 
 def _batch_no(folder_name: str) -> int:

@@ -36,10 +36,14 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def require_replaceable(spark: SparkSession, folder: str, own_names: Sequence[str] = ()) -> None:
+def require_replaceable(
+    spark: SparkSession, folder: str, own_names: Sequence[str] = (), partition_by: Sequence[str] = ()
+) -> None:
     """Refuse to overwrite a folder that holds anything but the files of an earlier Spark write, or ``own_names``."""
     for name in child_names(spark, folder):
-        if name not in own_names and not _WRITTEN_BY_SPARK.fullmatch(name):
+        if partition_by and name.startswith(f"{partition_by[0]}="):
+            require_replaceable(spark, f"{folder}/{name}", partition_by=partition_by[1:])
+        elif name not in own_names and not _WRITTEN_BY_SPARK.fullmatch(name):
             raise FileExistsError(f"{folder} is not replaced, as it holds {name}, which no earlier run wrote.")
 
 
@@ -49,12 +53,17 @@ def stored_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def make_session_folder(spark: SparkSession, path: str) -> str:
-    """Create a folder that is removed when the application ends. An existing path is refused."""
+def make_session_folder(spark: SparkSession, path: str, private: bool = False) -> str:
+    """Create a folder that is removed when the application ends. An existing path is refused.
+
+    Only its owner can open a ``private`` folder.
+    """
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     file_system.mkdirs(location)
+    if private:
+        file_system.setPermission(location, spark._jvm.org.apache.hadoop.fs.permission.FsPermission("700"))
     file_system.deleteOnExit(location)
     return path
 

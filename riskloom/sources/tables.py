@@ -21,10 +21,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(TABLES[name])).parquet(table_path(folder, name))
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store ``rows`` as Parquet in place of an earlier version, and return the stored table."""
-    files.require_replaceable(rows.sparkSession, path)
-    rows.write.mode("overwrite").parquet(path)
+    files.require_replaceable(rows.sparkSession, path, partition_by=partition_by)
+    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

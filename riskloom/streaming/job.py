@@ -61,9 +61,9 @@ class StreamJob(ABC):
         file_count = len(self.spark.read.schema(history.schema).parquet(arrival_dir).inputFiles())
         return self.catch_up(arrival_dir, max(1, file_count // batches))
 
-    def table(self, name: str, types: ColumnTypes, key: Sequence[str] = (), sort_by: Sequence[str] = ()) -> BatchTable:
-        """One of the job's stored tables."""
-        return BatchTable(self.spark, f"{self.folder}/{name}", types, key, sort_by)
+    def table(self, name: str, types: ColumnTypes, **layout: Sequence[str]) -> BatchTable:
+        """One of the job's stored tables, with the ``key``, ``sort_by`` and ``partition_by`` of a ``BatchTable``."""
+        return BatchTable(self.spark, f"{self.folder}/{name}", types, **layout)
 
     def _run_batch(self, batch: DataFrame, batch_no: int) -> None:
         with scratch_scope(self.spark):

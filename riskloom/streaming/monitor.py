@@ -1,6 +1,6 @@
 """Current confusion counts of every model, from its prediction log."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.metrics import OUTCOMES, has_outcome, with_precision_recall
@@ -12,6 +12,8 @@ from riskloom.workspace import in_parallel, materialize
 ENTRY_KEY = ("model_name", ROW_ID)
 ENTRY = {name: SCORE_LOG[name] for name in (*ENTRY_KEY, "score_id", "label", "prediction")}
 COUNTS = {"model_name": "string", **dict.fromkeys(("unsettled", *OUTCOMES), "bigint")}
+# A partition of the stored entries covers about four million consecutive ids.
+ID_RANGE_BITS = 22
 
 _ID_BYTES = 48
 
@@ -20,7 +22,8 @@ class ModelMonitor(StreamJob):
     """Counts every purchase once per model, by its entry with the greatest ``score_id``, whenever that arrives.
 
     A batch adds its newer entries to the counts and takes back the entries that they replace, so the log is never
-    counted again. Stored entries are sorted by ``row_id``, and only those of the batch's purchases are shuffled.
+    counted again. Stored entries are partitioned and sorted by ``row_id``: only the files of the batch's id ranges are
+    opened, and only the entries of its purchases are shuffled.
     """
 
     arrival_types = ENTRY
@@ -29,10 +32,11 @@ class ModelMonitor(StreamJob):
         super().__init__(spark, folder)
         ratios = dict.fromkeys(("precision", "recall", "f1"), "double")
         self.metrics = self.table("metrics", {**COUNTS, **ratios}, key=["model_name"])
-        self._entries = self.table("entries", ENTRY, key=ENTRY_KEY, sort_by=[ROW_ID])
+        types = {**ENTRY, "id_range": "bigint"}
+        self._entries = self.table("entries", types, key=ENTRY_KEY, sort_by=[ROW_ID], partition_by=["id_range"])
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
-        newer = self._newer_entries(batch, batch_no)
+        newer = self._newer_entries(batch, batch_no).withColumn("id_range", _id_range(F.col(ROW_ID)))
         in_parallel(
             self.spark,
             [
@@ -55,7 +59,9 @@ class ModelMonitor(StreamJob):
         least, greatest, size = latest.agg(F.min(ROW_ID), F.max(ROW_ID), F.count("*")).first()
 
         def of_same_purchases(entries: DataFrame) -> DataFrame:
-            nearby, ids = entries.where(F.col(ROW_ID).between(least, greatest)), latest.select(ROW_ID).distinct()
+            in_range = F.col("id_range").between(_id_range(F.lit(least)), _id_range(F.lit(greatest)))
+            nearby = entries.where(in_range & F.col(ROW_ID).between(least, greatest))
+            ids = latest.select(ROW_ID).distinct()
             return join_lookup(nearby, ids, [ROW_ID], "left_semi", spread_by="score_id", lookup_bytes=size * _ID_BYTES)
 
         stored = self._entries.read(before=batch_no, only=of_same_purchases)
@@ -76,3 +82,7 @@ class ModelMonitor(StreamJob):
         )
         counts = changes.unionByName(self.metrics.read(before=batch_no).select(*COUNTS))
         return with_precision_recall(counts.groupBy("model_name").agg(*[F.sum(name).alias(name) for name in kinds]))
+
+
+def _id_range(row_id: Column) -> Column:
+    return F.shiftright(row_id.cast("bigint"), ID_RANGE_BITS)

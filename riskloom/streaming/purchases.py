@@ -18,13 +18,15 @@ class CleanPurchases(StreamJob):
 
     The stored table itself is the memory of what was seen, rather than streaming state that could never expire. A
     repeat has the same purchase day as its original, so a batch is compared only with the stored rows of its own days.
+    The table is partitioned by week, and files of other weeks are not opened.
     """
 
     arrival_types = PURCHASE_FEED
 
     def __init__(self, spark: SparkSession, folder: str, countries: CountryIndex):
         super().__init__(spark, folder)
-        self.purchases = self.table("purchases", {**PURCHASE_VALUES, **LOCATION, "day": "int"}, sort_by=["day"])
+        types = {**PURCHASE_VALUES, **LOCATION, "day": "int", "week": "int"}
+        self.purchases = self.table("purchases", types, sort_by=["day"], partition_by=["week"])
         self.quarantine = self.table("quarantine", QUARANTINE)
         self._countries = countries.materialized()
 
@@ -36,11 +38,13 @@ class CleanPurchases(StreamJob):
 
         def store_new() -> None:
             clean = clean_rows(records.accepted.drop("file_name"))
-            seen = self.purchases.read(before=batch_no).where(on_days_of(records.accepted, "purchase_time", "day"))
+            same_days = on_days_of(records.accepted, "purchase_time", "day", "week")
+            seen = self.purchases.read(before=batch_no).where(same_days)
             new = self._countries.locate(clean.join(seen, list(PURCHASE_VALUES), "left_anti"))
-            self.purchases.commit(batch_no, new.withColumn("day", day_number(F.col("purchase_time"))))
+            day = day_number(F.col("purchase_time"))
+            self.purchases.commit(batch_no, new.withColumns({"day": day, "week": F.floor(day / 7)}))
 
         in_parallel(self.spark, [store_new, lambda: self.quarantine.commit(batch_no, records.quarantined)])
 
     def result(self) -> DataFrame:
-        return self.purchases.read().drop("day")
+        return self.purchases.read().drop("day", "week")

@@ -205,3 +205,23 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_partitioned_batch_table_opens_only_the_partitions_asked_for(spark, tmp_path):
+    stored = BatchTable(spark, str(tmp_path), {"week": "int", "n": "int"}, sort_by=["n"], partition_by=["week"])
+    for batch_no, records in enumerate([[], [(-1, 1), (2, 2)], [], [(2, 3), (None, 4)]]):
+        stored.commit(batch_no, local_table(spark, records, stored.types))
+    assert stored.read(before=1).collect() == []
+    assert_same_rows(stored.read().collect(), [(-1, 1), (2, 2), (2, 3), (None, 4)])
+    (other_week,) = tmp_path.glob("*/week=-1/part-*")
+    other_week.write_text("damaged")
+    assert_same_rows(stored.read().where("week = 2").collect(), [(2, 2), (2, 3)])
+
+
+def test_a_partitioned_table_is_replaced_unless_it_holds_a_foreign_file(spark, tmp_path):
+    for week in (1, 2):
+        rows = local_table(spark, [(7, week)], {"n": "int", "week": "int"})
+        assert_same_rows(write_table(rows, str(tmp_path), ["week"]).collect(), [(7, week)])
+    (tmp_path / "week=2" / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_table(rows, str(tmp_path), ["week"])

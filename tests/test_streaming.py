@@ -17,6 +17,7 @@ from riskloom.schemas import PURCHASE_MODEL_ROWS
 from riskloom.sources import batch_table
 from riskloom.sources.batch_table import BatchTable
 from riskloom.sources.tables import read_table
+from riskloom.streaming import monitor
 from riskloom.streaming.bursts import DeviceBursts
 from riskloom.streaming.monitor import ModelMonitor
 from riskloom.streaming.purchases import CleanPurchases
@@ -50,6 +51,7 @@ def test_a_job_resumes_after_a_stop_between_its_commits(spark, awkward_dir, tmp_
     static_inputs, source, sql, committed = JOBS[job_class]
     rows, arrivals, commit = read_table(spark, awkward_dir, source), str(tmp_path / "arrivals"), BatchTable.commit
     monkeypatch.setattr(batch_table, "BATCHES_PER_COMPACTION_CHECK", 2)
+    monkeypatch.setattr(monitor, "ID_RANGE_BITS", 8)
 
     def deliver(*tenths: int) -> None:
         in_order = job_class is PurchaseScoring
