@@ -81,7 +81,8 @@ def _match_by_join(located: DataFrame, rules: DataFrame) -> DataFrame:
     rule = F.concat("domain", "prefix")
     best = F.max(F.struct(F.length(rule), F.length("domain"), "verdict", rule.alias("rule"))).alias("best")
     winners = fitting.groupBy("address").agg(best).select("address", "best.rule", "best.verdict")
-    return look_up(located, F.struct("host", "path"), winners)
+    # Pages need have no id, so those of a very frequent address, such as the empty one, are spread as they were read.
+    return look_up(located, F.struct("host", "path"), winners, spread_by=F.spark_partition_id())
 
 
 def _ascii_lower(text: Column) -> Column:

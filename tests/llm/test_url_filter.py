@@ -1,6 +1,8 @@
 import random
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.llm import url_filter
 from riskloom.llm.queries import URL_RULES, url_verdicts
@@ -61,6 +63,13 @@ def test_the_longest_rule_wins_as_in_a_plain_search(spark, any_rule_count):
         assert (row.verdict, row.rule) == max(fitting, default=(0, 0, "block", None))[2:]
 
 
+def test_a_very_frequent_address_is_spread_over_tasks(spark, any_rule_count):
+    pages = spark.range(4_000, numPartitions=16).selectExpr("IF(id % 2 = 0, NULL, 'http://a.net/fr/' || id) AS url")
+    judged = judge_urls(pages, table(spark, RULES, URL_RULES)).withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row.verdict for row in judged) == {"allow": 2_000, "block": 2_000}
+    assert max(Counter(row.task for row in judged if row.url is None).values()) < 1_000
+
+
 def test_bare_hosts_leave_no_way_around_a_block(spark):
     pages = table(spark, PAGES, [(1, "http://someone@example.com.:8080/en/")])
     assert judge_urls(pages, table(spark, RULES, URL_RULES), bare_hosts=True).first().verdict == "block"
