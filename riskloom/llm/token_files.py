@@ -67,9 +67,11 @@ def write_token_files(documents: DataFrame, vocabulary: Vocabulary, folder: str)
                 shard["tokens"] += len(ids)
         yield pa.RecordBatch.from_pylist([shard])
 
-    order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
+    # Repeats of a row are interchangeable. Telling them apart by where they were read lets them span many shards.
+    order = [F.asc_nulls_last("doc_id"), F.xxhash64("text"), "origin"]
     shards = (
         documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text().alias("text"))
+        .withColumn("origin", F.spark_partition_id())
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .mapInArrow(write, _SHARD)

@@ -18,7 +18,7 @@ from riskloom.llm.kernels import tokens
 from riskloom.llm.kernels.first_fit import first_fit
 from riskloom.llm.kernels.tokens import TextEncoder
 from riskloom.llm.packing import assemble_sequences, cut_pieces, pack_pieces
-from riskloom.llm.queries import packed_pieces, read_corpus_table, stored_token_ids
+from riskloom.llm.queries import packed_pieces, packing_vocabulary, read_corpus_table, stored_token_ids
 from riskloom.llm.token_files import read_token_files, write_token_files
 from riskloom.llm.vocabulary import UINT16, UINT32, Vocabulary
 from tests.helpers import assert_same_rows, table
@@ -174,3 +174,12 @@ def test_pieces_that_share_an_id_are_spread_over_the_groups(spark):
 def test_packing_ignores_partitioning(spark):
     pieces = spark.range(2_000).selectExpr("id AS doc_id", "0L AS start", "1 + id * id % 900 AS length")
     assert_same_rows(*(pack_pieces(pieces.repartition(n), group_pieces=300).collect() for n in (1, 5)))
+
+
+def test_a_row_repeated_very_often_spans_several_shards(spark, tmp_path, at_large_scale):
+    docs = spark.range(4_000, numPartitions=16).selectExpr("IF(id % 4 = 0, id, 7) AS doc_id", "'the' AS text")
+    shards = write_token_files(docs, packing_vocabulary(spark), str(tmp_path)).collect()
+    assert max(shard.documents for shard in shards) < 1_000
+    rows = sorted(read_token_files(spark, str(tmp_path)).collect(), key=lambda row: row.start)
+    assert [row.start for row in rows] == list(range(0, 8_000, 2))
+    assert [row.doc_id for row in rows] == sorted(row.doc_id for row in docs.collect())
