@@ -23,14 +23,14 @@ _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session without that setting falls back to a temporary folder.
+    Only a single-machine session without that setting falls back to a temporary folder, which ends with it.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="riskloom-")
+        folder = make_session_folder(spark, f"{tempfile.gettempdir()}/riskloom-{uuid.uuid4().hex}", private=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
