@@ -1,22 +1,28 @@
 """Grouping near-duplicate embeddings: vectors link if their cosine reaches a threshold."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.columns import look_up, with_fields
-from riskloom.llm.kernels.vectors import CODE_ERROR, count_links, normalise
+from riskloom.llm.kernels.shared import Shared
+from riskloom.llm.kernels.vectors import CODE_ERROR, count_links, near_pairs, normalise, unit_matrices
 from riskloom.llm.neighbour_graph import DescentSettings, descend
 from riskloom.operators.rings import connected_components
-from riskloom.operators.skew import join_lookup, salted_join
+from riskloom.operators.skew import join_lookup, measure_bytes, salted_join
 from riskloom.workspace import materialize
 
 LANE_ROWS = 2_048
+# So many bytes of group centres are broadcast at a time.
+CENTRE_BYTES = 32 * 2**20
 
-# The parts of a dense group: saturated vectors close to its centre, other saturated ones, and the rest.
+# The parts of a dense group: saturated members close to its centre, other saturated ones, and all else in its reach.
 _CORE, _RIM, _FRINGE = range(3)
 
 
@@ -42,8 +48,8 @@ def find_near_duplicates(embeddings: DataFrame, settings: DescentSettings = Desc
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing; nor do vectors of
     different lengths link. Repeated rows link with each other. A null id counts as the greatest.
 
-    Exact copies collapse into one node first. Links of a vector that has more than a list can hold are counted exactly
-    within its group, without ever being listed.
+    Exact copies collapse into one node first. Links of a vector that has more than a list can hold are counted exactly,
+    without ever being listed, and join the groups of their ends. The audit compares the final counts with true ones.
     """
     vector = F.col("embedding").cast("array<double>")
     usable = F.forall(vector, lambda x: F.abs(x) < math.inf) & F.exists(vector, lambda x: x != 0)
@@ -67,11 +73,14 @@ def find_near_duplicates(embeddings: DataFrame, settings: DescentSettings = Desc
     edges = salted_join(edges, others, ["other"], spread_by="node")
     counted = edges.where("NOT saturated").select("node", "links")
     if not saturated.isEmpty():
-        counted = counted.union(_count_dense_links(points, nodes, settings.threshold))
+        dense_links = _count_dense_links(points, nodes, settings.threshold)
+        counted = counted.union(dense_links.select("node", "links"))
+        nodes = _merge_groups(nodes, dense_links)
+    counted = materialize(counted.groupBy("node").agg(F.sum("links").alias("links")))
     least_ids = nodes.groupBy("root").agg(F.min("first_id").alias("component_id"))
     outcomes = (
         join_lookup(nodes, least_ids, ["root"], spread_by="node")
-        .join(counted.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        .join(counted, "node", "left")
         .selectExpr("content", "copies - 1 + nvl(links, 0) AS n_links", "component_id")
         .where("n_links > 0")
     )
@@ -81,7 +90,8 @@ def find_near_duplicates(embeddings: DataFrame, settings: DescentSettings = Desc
         .withColumn("kept", F.expr("vec_id <=> component_id"))
     )
     named = edges.join(nodes.selectExpr("node", "first_id AS vec_id"), "node")
-    return NearDuplicates(groups, named.select("vec_id", "other_id", "similarity"), graph.recall)
+    recall = min(_final_recalls(points, nodes, counted, graph.audited, settings.threshold), default=graph.recall)
+    return NearDuplicates(groups, named.select("vec_id", "other_id", "similarity"), recall)
 
 
 def _distinct_points(rows: DataFrame) -> DataFrame:
@@ -111,26 +121,26 @@ def _threshold_edges(points: DataFrame, lists: DataFrame, settings: DescentSetti
 
 
 def _count_dense_links(points: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
-    """Partial counts (``node``, ``links``) of all links that have a saturated end.
+    """Partial counts (``root``, ``node``, ``links``) of all links that have a saturated end in the group ``root``.
 
     Vectors within half the threshold angle of their group's centre all link with each other, so a tight group of any
-    size costs no comparison. The other members are dealt into lanes, and lanes meet in tiles that return only counts.
+    size costs no comparison. Its other saturated members and all vectors in its reach, of whatever group, are dealt
+    into lanes, and lanes meet in tiles that return only counts.
     """
-    dense = nodes.where("saturated").select("root").distinct()
-    members = join_lookup(nodes.drop("content", "first_id"), dense, ["root"], "semi", spread_by="node")
-    members = materialize(members.join(points.select("node", "unit"), "node"))
-    centres = (
-        members.where("saturated")
-        .select("root", F.posexplode("unit"))
-        .groupBy("root", "pos")
-        .agg(F.sum("col").alias("total"))
-        .groupBy("root")
-        .agg(F.sort_array(F.collect_list(F.struct("pos", "total"))).total.alias("centre"))
+    centres = _dense_centres(points, nodes, threshold)
+    centre_bytes = measure_bytes(centres)
+    count = math.ceil(centre_bytes / CENTRE_BYTES)
+    shards = (centres.where(F.pmod(F.xxhash64("root"), F.lit(count)) == number) for number in range(count))
+    # Saturated vectors of two groups meet once, in the group with the lesser root.
+    members = (
+        reduce(lambda left, right: left.union(right), (_within_reach(points, shard) for shard in shards))
+        .join(nodes.selectExpr("node", "root AS own_root", "saturated"), "node")
+        .where("NOT saturated OR root <= own_root")
     )
-    half_angle = math.sqrt((1 + threshold) / 2) + 1e-9
-    is_central = _dot("unit", "centre") > half_angle * F.sqrt(_dot("centre", "centre"))
-    part = F.when(~F.col("saturated"), _FRINGE).when(is_central, _CORE).otherwise(_RIM)
-    members = join_lookup(members, centres, ["root"], spread_by="node").withColumn("part", part).drop("centre")
+    is_central = _dot("unit", "centre") > math.sqrt((1 + threshold) / 2) * F.col("length") + 1e-9
+    part = F.when(F.expr("NOT saturated OR root != own_root"), _FRINGE).when(is_central, _CORE).otherwise(_RIM)
+    members = join_lookup(members, centres, ["root"], spread_by="node", lookup_bytes=centre_bytes)
+    members = materialize(members.select("root", "node", "copies", "unit", part.alias("part")))
 
     # The lanes of a group are numbered through its parts; ends[p + 1] is where those of part p end.
     lanes = [F.ceil(F.count_if(F.col("part") == part_no) / LANE_ROWS) for part_no in (_CORE, _RIM, _FRINGE)]
@@ -153,9 +163,91 @@ def _count_dense_links(points: DataFrame, nodes: DataFrame, threshold: float) ->
         .withColumn("other", F.explode(F.expr("sequence(first, stop - 1)")))
         .selectExpr("root", "least(lane, other) low", "greatest(lane, other) high", "lane", "node", "copies", "unit")
         .groupBy("root", "low", "high")
-        .applyInArrow(compare, "node bigint, links bigint")
+        .applyInArrow(compare, "root bigint, node bigint, links bigint")
+    )
+    within_cores = members.where(F.col("part") == _CORE).selectExpr("root", "node", "core_rows - copies")
+    return materialize(compared.union(within_cores))
+
+
+def _dense_centres(points: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+    """Per ``root``, the mean ``centre`` of its saturated vectors, the ``length`` of that, and the group's ``reach``.
+
+    Whatever links with one of them lies within their radius plus the threshold angle of the centre. The reach is the
+    least product with the centre that such a unit vector can have, with a margin for rounding.
+    """
+    members = nodes.where("saturated").select("root", "node").join(points.select("node", "unit"), "node")
+    members = materialize(members)
+    centres = materialize(
+        members.select("root", F.posexplode("unit"))
+        .groupBy("root", "pos")
+        .agg(F.avg("col").alias("mean"))
+        .groupBy("root")
+        .agg(F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"].alias("centre"))
+        .withColumn("length", F.sqrt(_dot("centre", "centre")))
+    )
+    farthest = (
+        join_lookup(members, centres, ["root"], spread_by="node", lookup_bytes=measure_bytes(centres))
+        .groupBy("root")
+        .agg(F.min(_dot("unit", "centre")).alias("farthest"))
+    )
+    radius = F.expr("acos(greatest(least(nvl(try_divide(farthest, length), -1), 1), -1))")
+    reach = F.cos(F.least(radius + F.acos(F.lit(threshold)) + 1e-6, F.pi())) * F.col("length") - 1e-9
+    return materialize(centres.join(farthest, "root").select("root", "centre", "length", reach.alias("reach")))
+
+
+def _within_reach(points: DataFrame, centres: DataFrame) -> DataFrame:
+    """Each point once for every ``root`` whose centre has it in reach, from one scan without a shuffle."""
+    held = centres.toArrow()
+    matrices = unit_matrices(held["centre"].combine_chunks())
+    shared = Shared(points.sparkSession, (held["root"].to_numpy(), matrices, held["reach"].to_numpy()))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        roots, sought, reach = shared.value
+        for batch in batches:
+            for rows, groups in near_pairs(batch["unit"], sought, reach):
+                for first in range(0, len(rows), LANE_ROWS):
+                    part = slice(first, first + LANE_ROWS)
+                    yield batch.take(rows[part]).append_column("root", pa.array(roots[groups[part]]))
+
+    schema = "node bigint, copies bigint, unit array<double>, root bigint"
+    return materialize(points.select("node", "copies", "unit").mapInArrow(search, schema))
+
+
+def _merge_groups(nodes: DataFrame, dense_links: DataFrame) -> DataFrame:
+    """Give one root to a dense group and the groups of all nodes that link with it."""
+    bridges = dense_links.selectExpr("node", "root AS other").join(nodes.select("node", "root"), "node")
+    merged = connected_components(bridges.select("root", "other")).toDF("root", "merged")
+    nodes = join_lookup(nodes, merged, ["root"], "left", spread_by="node")
+    return nodes.withColumn("root", F.coalesce("merged", "root")).drop("merged")
+
+
+def _final_recalls(
+    points: DataFrame, nodes: DataFrame, counted: DataFrame, audited: DataFrame, threshold: float
+) -> list[float]:
+    """The mean share of all their true links that was counted, for the saturated audited vectors and for the others."""
+    sample = points.join(F.broadcast(audited), "node", "semi").select("node", "unit").toArrow()
+    if not len(sample):
+        return []
+    probes = Shared(points.sparkSession, (sample["node"].to_numpy(), unit_matrices(sample["unit"].combine_chunks())))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, sought = probes.value
+        near = np.zeros(len(names), np.int64)
+        for batch in batches:
+            copies = batch["copies"].to_numpy()
+            for rows, columns in near_pairs(batch["unit"], sought, np.full(len(names), threshold)):
+                np.add.at(near, columns, copies[rows])
+        yield pa.record_batch({"node": names, "near": near}).filter(pa.array(near > 0))
+
+    truth = points.select("copies", "unit").mapInArrow(count, "node bigint, near bigint")
+    recalls = (
+        nodes.join(F.broadcast(truth.groupBy("node").agg(F.sum("near").alias("near"))), "node")
+        .where("near > copies")
+        .join(counted, "node", "left")
+        .groupBy("saturated")
+        .agg(F.expr("avg(nvl(links, 0) / (near - copies)) AS recall"))
     )
-    return compared.union(members.where(F.col("part") == _CORE).selectExpr("node", "core_rows - copies"))
+    return [row.recall for row in recalls.collect()]
 
 
 def _dot(left: str, right: str) -> Column:

@@ -91,6 +91,25 @@ def count_near(codes: pa.Array, probes: pa.Array, least: float) -> np.ndarray:
     return counts
 
 
+def unit_matrices(units: pa.ListArray) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """By number of dimensions, the rows that have it and their unit vectors as a matrix."""
+    sizes = pc.list_value_length(units).to_numpy()
+    places = {size: np.flatnonzero(sizes == size) for size in np.unique(sizes).tolist()}
+    return {size: (rows, units.take(rows).flatten().to_numpy().reshape(-1, size)) for size, rows in places.items()}
+
+
+def near_pairs(units: pa.ListArray, probes: dict, least: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Block by block, the rows of units and of :func:`unit_matrices` whose product reaches the probe's ``least``."""
+    for size, (rows, matrix) in unit_matrices(units).items():
+        probe_rows, sought = probes.get(size, ((), ()))
+        for start in range(0, len(probe_rows), 1_024):
+            columns = probe_rows[start : start + 1_024]
+            for first in range(0, len(rows), 256):
+                near = matrix[first : first + 256] @ sought[start : start + 1_024].T >= least[columns]
+                left, right = np.divmod(np.flatnonzero(near), len(columns))
+                yield rows[first + left], columns[right]
+
+
 def count_links(tile: pa.Table, low: int, high: int, threshold: float) -> pa.Table:
     """For each node of two lanes, or of one, how many rows of the other lane it links with, in double precision."""
     units = tile["unit"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
@@ -102,4 +121,4 @@ def count_links(tile: pa.Table, low: int, high: int, threshold: float) -> pa.Tab
     links = np.zeros(len(tile), np.int64)
     links[left] += linked @ copies[right]
     links[right] += copies[left] @ linked
-    return pa.table({"node": tile["node"], "links": links})
+    return pa.table({"root": tile["root"], "node": tile["node"], "links": links}).filter(pa.array(links > 0))

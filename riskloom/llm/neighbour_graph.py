@@ -45,7 +45,7 @@ class DescentSettings:
 
 @dataclass(frozen=True)
 class NeighbourGraph:
-    """The stored ``lists`` and their audited ``recall``.
+    """The stored ``lists``, their audited ``recall``, and the ``audited`` nodes that may have links.
 
     A row of ``lists`` has a ``node``; its ``neighbours`` by falling similarity, of which the first ``links`` may reach
     the threshold; and ``roots``, nodes that it is certainly connected to.
@@ -54,6 +54,7 @@ class NeighbourGraph:
     lists: DataFrame
     recall: float
     passes: int
+    audited: DataFrame
 
 
 def descend(points: DataFrame, settings: DescentSettings) -> NeighbourGraph:
@@ -73,9 +74,9 @@ def descend(points: DataFrame, settings: DescentSettings) -> NeighbourGraph:
         lists, before = _improve(points, lists, tiles, settings), links
         links, recall = _audit(lists, truth)
         if recall >= settings.target_recall and links - before <= _SETTLED * links:
-            return NeighbourGraph(lists, recall, passes)
+            return NeighbourGraph(lists, recall, passes, truth.select("node"))
     warnings.warn(f"The neighbour graph has not settled; its audited recall is {recall:.3f}.", stacklevel=2)
-    return NeighbourGraph(lists, recall, settings.max_passes)
+    return NeighbourGraph(lists, recall, settings.max_passes, truth.select("node"))
 
 
 def _projection_tiles(points: DataFrame, count: int, pass_no: int, settings: DescentSettings) -> DataFrame:

@@ -21,6 +21,36 @@ def at_angle(degrees: float) -> list[float]:
     return [math.cos(math.radians(degrees)), math.sin(math.radians(degrees))]
 
 
+def brute_force_groups(vectors: np.ndarray) -> list[tuple]:
+    links = all_links(vectors, 0.9)
+    return [(n, int(links[n].sum()), root, n == root) for n, root in enumerate(least_linked(links))]
+
+
+def barely_linked_groups() -> np.ndarray:
+    """Four groups of 60 near copies. Only cosines under 0.9011 link the first three, and the last just falls short."""
+    limit = math.degrees(math.acos(0.9))
+    starts = (0, limit - 0.07, 2 * limit - 0.0705, -limit - 0.07)
+    return np.array([at_angle(start + step / 1_000) for start in starts for step in range(60)])
+
+
+def test_dense_groups_join_through_links_at_the_threshold(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "CENTRE_BYTES", 256, raising=False)
+    vectors = barely_linked_groups()
+    vectors = np.vstack([vectors, vectors[::7]])
+    rows = [*enumerate(vectors.tolist()), (999, [1.0, 0.0, 0.0])]
+    found = find_near_duplicates(table(spark, EMBEDDINGS, rows))
+    assert_same_rows(found.groups.collect(), [*brute_force_groups(vectors), (999, 0, 999, True)])
+
+
+def test_the_recall_shows_links_lost_beyond_a_full_list(spark, monkeypatch):
+    def count_within_groups(points, nodes, threshold):
+        return nodes.selectExpr("root", "node", "59L AS links")
+
+    monkeypatch.setattr(embedding_dedup, "_count_dense_links", count_within_groups)
+    vectors = barely_linked_groups()[:120]
+    assert find_near_duplicates(table(spark, EMBEDDINGS, enumerate(vectors.tolist()))).recall == pytest.approx(59 / 119)
+
+
 def test_groups_of_every_density_equal_brute_force(spark, at_large_scale, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "LANE_ROWS", 40)
     chance = np.random.default_rng(6)
