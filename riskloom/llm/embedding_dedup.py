@@ -28,7 +28,9 @@ _CORE, _RIM, _FRINGE = range(3)
 
 @dataclass(frozen=True)
 class NearDuplicates:
-    """The ``groups``, one row per input row, and the ``recall`` of the links on the audited vectors.
+    """The ``groups``, one row per input row, and the audited ``recall`` of the links.
+
+    The recall is the lowest of three: of saturated vectors, of other ones, and of pairs planted at the threshold.
 
     ``edges`` (``vec_id``, ``other_id``, ``similarity`` to three digits) lists the links between distinct vectors, each
     named by its least id, from every end whose list is not saturated.
@@ -90,7 +92,7 @@ def find_near_duplicates(embeddings: DataFrame, settings: DescentSettings = Desc
         .withColumn("kept", F.expr("vec_id <=> component_id"))
     )
     named = edges.join(nodes.selectExpr("node", "first_id AS vec_id"), "node")
-    recall = min(_final_recalls(points, nodes, counted, graph.audited, settings.threshold), default=graph.recall)
+    recall = min([graph.planted_recall, *_final_recalls(points, nodes, counted, graph.audited, settings.threshold)])
     return NearDuplicates(groups, named.select("vec_id", "other_id", "similarity"), recall)
 
 

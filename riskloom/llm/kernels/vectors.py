@@ -45,6 +45,31 @@ def signatures(codes: pa.Array, count: int, seed: list[int]) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(codes) + 1) * count, signed.ravel())
 
 
+def plant_twins(codes: pa.Array, cosine: float, seed: int) -> pa.Array:
+    """For each code, one at this cosine to it in a random direction. In one dimension, that can only be itself."""
+    random, twins = np.random.default_rng(seed).spawn(1)[0], np.empty(len(codes), object)
+    for rows, matrix in by_dimension(codes):
+        units = matrix / np.linalg.norm(matrix.astype(np.float64), axis=1, keepdims=True)
+        if units.shape[1] > 1:
+            aside = random.normal(size=units.shape)
+            aside -= units * (aside * units).sum(axis=1, keepdims=True)
+            units = cosine * units + np.sqrt(1 - cosine**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+        twins[rows] = np.array([twin.tobytes() for twin in units.astype(np.float16)], object)
+    return pa.array(twins, codes.type)
+
+
+def count_between(codes: pa.Array, sizes: np.ndarray, ends: np.ndarray, seed: list[int]) -> np.ndarray:
+    """Per pair and order, the codes of the pair's size whose signature lies from its low to its high ``ends``."""
+    low, high = ends
+    counts, code_sizes = np.zeros(low.shape, np.int64), pc.binary_length(codes).to_numpy()
+    signed = signatures(codes, low.shape[1], seed).flatten().to_numpy().reshape(-1, low.shape[1])
+    for size in np.unique(code_sizes):
+        pairs = np.flatnonzero(sizes == size)
+        for order, line in enumerate(np.sort(signed[code_sizes == size].T)):
+            counts[pairs, order] = line.searchsorted(high[pairs, order], "right") - line.searchsorted(low[pairs, order])
+    return counts
+
+
 def local_join(tiles: pa.ListArray, threshold: float, neighbours: int, max_neighbours: int) -> pa.RecordBatch:
     """Compare the members (``node``, ``floor``, ``code``) of each tile with each other.
 

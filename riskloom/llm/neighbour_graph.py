@@ -1,25 +1,30 @@
 """A nearest-neighbour graph by NN-descent (Dong, Charikar and Li, 2011): neighbours of neighbours are likely near."""
 
+import math
 import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.draws import SEED
 from riskloom.llm.columns import bound
 from riskloom.llm.kernels.shared import Shared
-from riskloom.llm.kernels.vectors import CODE_ERROR, count_near, local_join, signatures
+from riskloom.llm.kernels.vectors import CODE_ERROR, count_between, count_near, local_join, plant_twins, signatures
 from riskloom.operators.ordered import number_rows
-from riskloom.workspace import materialize
+from riskloom.workspace import materialize, partitions_for
 
 _OFFERS = "node bigint, neighbours array<struct<similarity: float, node: bigint>>, root bigint"
 _TILES_AT_ONCE = 128
 # Links count as settled once a pass adds less than this share.
 _SETTLED = 0.005
+# Beyond so many vectors, the first projections grow with this power of their number, as near pairs share fewer runs.
+_BASE_ROWS = 8_192
+_GROWTH = 0.3
 
 
 @dataclass(frozen=True)
@@ -27,9 +32,12 @@ class DescentSettings:
     """How the graph is built.
 
     Lists start with room for ``neighbours`` and double whenever links at the ``threshold`` fill them, up to
-    ``max_neighbours``. The first lists come from ``projections`` random orders of the vectors, cut into runs of
-    ``run_rows``. Passes go on until links have settled and about ``audit_rows`` random vectors, compared with all
-    others, have ``target_recall`` of their links in their lists. After ``max_passes``, a warning tells the recall.
+    ``max_neighbours``, where they are *saturated*. The first lists come from ``projections`` random orders of the
+    vectors, more for large tables, cut into runs of ``run_rows``.
+
+    About ``audit_rows`` random unsaturated vectors are compared with all others. Passes go on until links have settled,
+    those vectors list ``target_recall`` of their links, and the orders would find that share of twins planted at the
+    threshold around them. After ``max_passes``, a warning tells the recall.
     """
 
     threshold: float = 0.9
@@ -48,11 +56,13 @@ class NeighbourGraph:
     """The stored ``lists``, their audited ``recall``, and the ``audited`` nodes that may have links.
 
     A row of ``lists`` has a ``node``; its ``neighbours`` by falling similarity, of which the first ``links`` may reach
-    the threshold; and ``roots``, nodes that it is certainly connected to.
+    the threshold; and ``roots``, nodes that it is certainly connected to. The recall never exceeds ``planted_recall``,
+    that of isolated pairs right at the threshold.
     """
 
     lists: DataFrame
     recall: float
+    planted_recall: float
     passes: int
     audited: DataFrame
 
@@ -64,19 +74,78 @@ def descend(points: DataFrame, settings: DescentSettings) -> NeighbourGraph:
     each other. Tiles and lists are bounded, so a pass is linear in the points, however they cluster. While the audit
     falls short, a pass also gets fresh projections, which reach pairs that no chain of neighbours leads to.
     """
-    truth = _true_links(points, settings)
-    lists = _improve(points, None, _projection_tiles(points, settings.projections, 0, settings), settings)
-    links, recall = _audit(lists, truth)
+    rows = points.count()
+    projections = first_projections(rows, settings)
+    orders = {0: projections}
+    lists = _improve(points, None, _projection_tiles(points, projections, 0, settings), settings)
+    audit = _Audit(points, rows, settings)
+    audit.update(lists, orders)
     for passes in range(1, settings.max_passes + 1):
         tiles = _neighbourhood_tiles(lists, settings)
-        if passes > 1 and recall < settings.target_recall:
-            tiles = tiles.union(_projection_tiles(points, passes * settings.projections, passes, settings))
-        lists, before = _improve(points, lists, tiles, settings), links
-        links, recall = _audit(lists, truth)
-        if recall >= settings.target_recall and links - before <= _SETTLED * links:
-            return NeighbourGraph(lists, recall, passes, truth.select("node"))
-    warnings.warn(f"The neighbour graph has not settled; its audited recall is {recall:.3f}.", stacklevel=2)
-    return NeighbourGraph(lists, recall, settings.max_passes, truth.select("node"))
+        # Descent gets one pass to make up for missing links by itself, but it never reaches an isolated pair.
+        if (audit.recall if passes > 1 else audit.planted_recall) < settings.target_recall:
+            orders[passes] = passes * projections
+            tiles = tiles.union(_projection_tiles(points, orders[passes], passes, settings))
+        lists = _improve(points, lists, tiles, settings)
+        audit.update(lists, orders)
+        if audit.recall >= settings.target_recall and audit.settled:
+            return NeighbourGraph(lists, audit.recall, audit.planted_recall, passes, audit.nodes(lists))
+    warnings.warn(f"The neighbour graph has not settled; its audited recall is {audit.recall:.3f}.", stacklevel=2)
+    return NeighbourGraph(lists, audit.recall, audit.planted_recall, settings.max_passes, audit.nodes(lists))
+
+
+def first_projections(rows: int, settings: DescentSettings) -> int:
+    """How many orders the first lists of so many vectors come from."""
+    return math.ceil(settings.projections * max(1, rows / _BASE_ROWS) ** _GROWTH)
+
+
+class _Audit:
+    """Judges the lists by their unsaturated vectors. Saturated ones always look complete, and would hide any loss."""
+
+    def __init__(self, points: DataFrame, rows: int, settings: DescentSettings):
+        self._points, self._rows, self._settings = points, rows, settings
+        self._drawn_from = math.inf
+        self.recall, self.planted_recall, self.settled = 0.0, 0.0, False
+
+    def update(self, lists: DataFrame, orders: dict[int, int]) -> None:
+        """Measure the ``lists`` of a pass; ``orders`` tells how many projections each pass has had."""
+        points, settings = self._points, self._settings
+        is_saturated = F.col("links") >= settings.max_neighbours
+        kinds = (
+            lists.groupBy(is_saturated.alias("saturated"))
+            .agg(F.count("*").alias("rows"), F.sum("links").alias("links"), F.sum("before").alias("before"))
+            .collect()
+        )
+        self.settled = all(kind.links - kind.before <= _SETTLED * kind.links for kind in kinds)
+        unsaturated = self._rows - sum(kind.rows for kind in kinds if kind.saturated)
+
+        # Vectors leave the sample as they saturate, so it is drawn anew once about half of it has gone.
+        if 2 * unsaturated < self._drawn_from:
+            drawn = _sample(points, settings.audit_rows / max(unsaturated, 1)).select("node", "code")
+            self._probes = materialize(drawn.join(lists.where(is_saturated), "node", "anti"))
+            self._held = self._probes.toArrow().sort_by("code")
+            self._truth = _true_links(points, self._held, settings)
+            self._drawn_from, self._missed = unsaturated, {}
+        if not len(self._held):
+            # With no unsaturated vector, no list can lack anything. Otherwise an empty sample shows nothing.
+            self.recall = self.planted_recall = float(unsaturated == 0)
+            return
+
+        for pass_no in orders.keys() - self._missed.keys():
+            self._missed[pass_no] = _twins_missed(points, self._rows, self._held, orders[pass_no], pass_no, settings)
+        listed = lists.join(F.broadcast(self._probes.select("node")), "node").select("node", "links")
+        links, expected = (_per_probe(self._held, counts, 0) for counts in (listed, self._truth))
+        is_open = links < settings.max_neighbours
+        found = 1 - np.prod(list(self._missed.values()), axis=0)
+        self.recall = self.planted_recall = float(found[is_open].mean()) if is_open.any() else 0.0
+        if (linked := is_open & (expected > 0)).any():
+            self.recall = min(self.recall, float(np.minimum(links[linked] / expected[linked], 1).mean()))
+
+    def nodes(self, lists: DataFrame) -> DataFrame:
+        """The sampled nodes that may have links, and saturated ones in proportion to their number."""
+        drawn = _sample(self._points, self._settings.audit_rows / max(self._rows, 1)).select("node")
+        saturated = lists.where(F.col("links") >= self._settings.max_neighbours).join(F.broadcast(drawn), "node")
+        return self._truth.select("node").union(saturated.select("node"))
 
 
 def _projection_tiles(points: DataFrame, count: int, pass_no: int, settings: DescentSettings) -> DataFrame:
@@ -130,6 +199,7 @@ def _improve(points: DataFrame, lists: DataFrame | None, tiles: DataFrame, setti
     member = F.struct("node", F.coalesce("floor", F.lit(-np.inf)).cast("float").alias("floor"), "code")
     offers = members.groupBy("tile").agg(F.collect_list(member)).drop("tile").mapInArrow(join, _OFFERS)
     offers = offers.select("node", "neighbours", F.array_compact(F.array("root")).alias("roots"))
+    offers = offers.withColumn("links", F.lit(0))
 
     doublings = F.ceil(F.log2(F.greatest((F.col("links") + 1) / neighbours, F.lit(1))))
     room = F.least(neighbours * F.pow(2, doublings), F.lit(max_neighbours)).cast("int")
@@ -141,6 +211,7 @@ def _improve(points: DataFrame, lists: DataFrame | None, tiles: DataFrame, setti
         .agg(
             F.sort_array(F.flatten(F.collect_list("neighbours")), asc=False).alias("neighbours"),
             F.array_distinct(F.flatten(F.collect_list("roots"))).alias("roots"),
+            F.max("links").alias("before"),
         )
         .withColumn("neighbours", F.slice(bound(F.col("neighbours"), distinct), 1, max_neighbours))
         .withColumn("links", F.size(F.filter("neighbours", lambda offer: offer.similarity >= threshold - CODE_ERROR)))
@@ -148,10 +219,8 @@ def _improve(points: DataFrame, lists: DataFrame | None, tiles: DataFrame, setti
     )
 
 
-def _true_links(points: DataFrame, settings: DescentSettings) -> DataFrame:
+def _true_links(points: DataFrame, sample: pa.Table, settings: DescentSettings) -> DataFrame:
     """How many links each audited vector should list, from one pass of all points, in blocks, over that sample."""
-    share = min(1.0, settings.audit_rows / max(points.count(), 1))
-    sample = points.where(F.pmod("draw", F.lit(2**40)) < share * 2**40).select("node", "code").toArrow()
     probes = Shared(points.sparkSession, [column.combine_chunks() for column in sample.columns])
     least = settings.threshold - CODE_ERROR
 
@@ -165,8 +234,43 @@ def _true_links(points: DataFrame, settings: DescentSettings) -> DataFrame:
     return materialize(counted.groupBy("node").agg(expected).where("expected > 0"))
 
 
-def _audit(lists: DataFrame, truth: DataFrame) -> tuple[int, float]:
-    """The links in all lists, and the mean share of their true links that the audited vectors have."""
-    audited = lists.select("node", "links").join(F.broadcast(truth), "node", "left")
-    recall = "nvl(avg(least(links, expected) / expected), 1.0D)"
-    return tuple(audited.selectExpr("nvl(sum(links), 0)", recall).first())
+def _twins_missed(
+    points: DataFrame, rows: int, sample: pa.Table, count: int, pass_no: int, settings: DescentSettings
+) -> np.ndarray:
+    """Per audited vector, the chance that no order of a pass puts it into one run with a twin at the threshold.
+
+    Twins take no place in any run. One scan counts how many places apart each pair would lie, and of every
+    ``run_rows`` places one ends a run.
+    """
+    spark, seed, codes = points.sparkSession, [settings.seed, pass_no], sample["code"].combine_chunks()
+    pair = (codes, plant_twins(codes, settings.threshold, settings.seed))
+    ends = np.sort([signatures(side, count, seed).flatten().to_numpy().reshape(-1, count) for side in pair], axis=0)
+    probes = Shared(spark, (sample["node"].to_numpy(), pc.binary_length(codes).to_numpy(), ends))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nodes, sizes, limits = probes.value
+        counts = (count_between(batch["code"], sizes, limits, seed) for batch in batches)
+        apart = sum(counts, np.zeros_like(limits[0]))
+        pairs, orders = np.nonzero(apart)
+        yield pa.record_batch({"node": nodes[pairs], "order": orders, "apart": apart[pairs, orders]})
+
+    missed = (
+        points.select("code")
+        .coalesce(partitions_for(spark, rows, _BASE_ROWS))
+        .mapInArrow(measure, "node bigint, order bigint, apart bigint")
+        .groupBy("node", "order")
+        .agg(F.least(F.sum("apart") / settings.run_rows, F.lit(1.0)).alias("split"))
+        .groupBy("node")
+        .agg(F.aggregate(F.sort_array(F.collect_list("split")), F.lit(1.0), lambda product, x: product * x))
+    )
+    return _per_probe(sample, missed, 1.0)
+
+
+def _sample(points: DataFrame, share: float) -> DataFrame:
+    return points.where(F.pmod("draw", F.lit(2**40)) < share * 2**40)
+
+
+def _per_probe(sample: pa.Table, values: DataFrame, default: float) -> np.ndarray:
+    """The second column of ``values``, which has at most one row per audited ``node``, in the order of the sample."""
+    by_node = dict(values.collect())
+    return np.array([by_node.get(node, default) for node in sample["node"].to_pylist()])

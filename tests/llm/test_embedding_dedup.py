@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from riskloom.llm import embedding_dedup
+from riskloom.llm import embedding_dedup, neighbour_graph
 from riskloom.llm.embedding_dedup import find_near_duplicates
 from riskloom.llm.neighbour_graph import DescentSettings
 from tests.helpers import assert_same_rows, table
@@ -85,6 +85,35 @@ def test_descent_finds_the_links_that_a_poor_start_misses(spark):
     assert min(recalls(max_passes=12)) >= 0.98
 
 
+def pairs_beside_a_dense_group() -> np.ndarray:
+    """150 isolated pairs at a cosine of 0.91, followed by 3,000 near copies of one vector."""
+    chance = np.random.default_rng(8)
+    planes = np.linalg.qr(chance.normal(size=(150, 48, 2))).Q
+    dense = chance.normal(chance.choice([-1.0, 1.0], 48), 0.05, (3_000, 48))
+    return np.vstack([planes @ [1, 0], planes @ [0.91, math.sqrt(1 - 0.91**2)], dense])
+
+
+def test_a_dense_group_does_not_hide_lost_pairs(spark):
+    embeddings = table(spark, EMBEDDINGS, enumerate(pairs_beside_a_dense_group().tolist()))
+    settings = DescentSettings(neighbours=1, max_neighbours=2, projections=3, run_rows=4)
+    found = find_near_duplicates(embeddings, settings)
+    share = found.groups.where("vec_id < 300 AND n_links = 1").count() / 300
+    assert share >= settings.target_recall
+    assert found.recall == pytest.approx(share, abs=0.02)
+
+
+def test_an_audit_without_links_does_not_claim_full_recall(spark):
+    embeddings = table(spark, EMBEDDINGS, enumerate(np.random.default_rng(9).normal(size=(500, 48)).tolist()))
+    with pytest.warns(UserWarning, match="audited recall"):
+        found = find_near_duplicates(embeddings, DescentSettings(projections=1, run_rows=4, max_passes=0))
+    assert 0.1 < found.recall < 0.6
+
+
+def test_larger_tables_start_with_more_projections():
+    counts = [neighbour_graph.first_projections(rows, DescentSettings()) for rows in (0, 5_000, 10**5, 10**7)]
+    assert DescentSettings().projections == counts[0] == counts[1] < counts[2] < counts[3]
+
+
 def test_odd_vectors_and_cosines_at_the_threshold(spark):
     limit = math.degrees(math.acos(0.9))
     cases = [
