@@ -25,7 +25,8 @@ from riskloom.workspace import scratch_folder
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents that name theirs, and drop the texts that are in none of them.
 
-    Null and empty texts go, as do all others without a letter. A null ``lang`` is no reason to go.
+    Null and empty texts go, as do all others without a letter, and those spelt mostly unlike any learned language. A
+    text of a few words or in a close relative of a learned language may stay. A null ``lang`` is no reason to go.
     """
     return LanguageModel.fit(docs).keep_identified(docs)
 

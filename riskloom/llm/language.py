@@ -12,6 +12,7 @@ from riskloom.functions.draws import SEED
 from riskloom.llm.columns import map_texts, unused_name, whole_text, with_fields
 from riskloom.llm.kernels.byte_network import ByteNetwork
 from riskloom.llm.kernels.shared import Shared
+from riskloom.llm.kernels.spellings import Spellings
 from riskloom.llm.samples import sample_per_label
 from riskloom.llm.weights import load_weights, save_weights
 
@@ -27,10 +28,11 @@ _LETTER = r"\p{L}"
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned languages, and the network that tells them apart."""
+    """The learned languages, the network that tells them apart, and the spellings that tell them from others."""
 
     languages: tuple[str, ...]
     network: ByteNetwork | None
+    spellings: Spellings | None = None
 
     @classmethod
     def fit(
@@ -63,19 +65,26 @@ class LanguageModel:
             return cls((), None)
         languages, labels = np.unique(sample["label"].to_numpy(), return_inverse=True)
         steps = steps_per_language * len(languages)
-        network = ByteNetwork.train(sample["excerpt"].combine_chunks(), labels, filters, steps, seed)
-        return cls(tuple(languages), network)
+        texts = sample["excerpt"].combine_chunks()
+        network = ByteNetwork.train(texts, labels, filters, steps, seed)
+        return cls(tuple(languages), network, Spellings.learn(texts, labels))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
         """The model that :meth:`save` stored, which gives exactly the same predictions."""
         languages, *parameters = load_weights(spark, "language", path)
-        return cls(tuple(languages.tolist()), ByteNetwork.from_parameters(parameters) if parameters else None)
+        spellings = None
+        # A model may be stored without spellings, whose table is the only array of bytes.
+        if parameters and parameters[-1].dtype == np.uint8:
+            parameters, spellings = parameters[:-2], Spellings(*parameters[-2:])
+        network = ByteNetwork.from_parameters(parameters) if parameters else None
+        return cls(tuple(languages.tolist()), network, spellings)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model as a Parquet table, for corpora that have no labels of their own."""
         parameters = self.network.parameters if self.network else []
-        save_weights(spark, "language", [np.array(self.languages, str), *parameters], path)
+        spellings = [self.spellings.usual, self.spellings.common] if self.spellings else []
+        save_weights(spark, "language", [np.array(self.languages, str), *parameters, *spellings], path)
 
     def identify(self, documents: DataFrame) -> DataFrame:
         """Add ``lang_pred``, the likeliest language over all windows of the ``text``, and its ``score`` from 0 to 1.
@@ -90,22 +99,29 @@ class LanguageModel:
     ) -> DataFrame:
         """The documents that reach ``least_score`` in one of the ``wanted`` languages, by default in any learned one.
 
+        The score only weighs the learned languages against each other, so a text must also be spelt like them: it goes
+        if clearly more than half of it is unfamiliar. A few words are too few to tell, and a close relative of a
+        learned language may pass.
+
         If no language was learned, only texts without a letter are rejected.
         """
         if not self.languages:
             return documents.where(whole_text().rlike(_LETTER))
         name = unused_name(documents, "prediction")
         accepted = F.col(name).lang_pred.isin(*(wanted or self.languages)) & (F.col(name).score >= least_score)
-        return documents.withColumn(name, self._prediction(documents)).where(accepted).drop(name)
+        return documents.withColumn(name, self._prediction(documents, self.spellings)).where(accepted).drop(name)
 
-    def _prediction(self, documents: DataFrame) -> Column:
+    def _prediction(self, documents: DataFrame, spellings: Spellings | None = None) -> Column:
         network, names = Shared(documents.sparkSession, self.network), pa.array([UNDETERMINED, *self.languages])
+        required = Shared(documents.sparkSession, spellings)
 
         def predict(texts: pa.Array) -> pa.Array:
             scores = np.zeros((len(texts), len(names)))
             if network.value:
                 has_letter = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
                 scores[:, 1:] = network.value.classify_texts(texts) * has_letter[:, None]
+            if required.value:
+                scores *= required.value.are_familiar(texts, scores[:, 1:].argmax(axis=1))[:, None]
             fields = [names.take(scores.argmax(axis=1)), scores.max(axis=1)]
             return pa.StructArray.from_arrays(fields, ["lang_pred", "score"])
 

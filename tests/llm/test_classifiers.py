@@ -128,6 +128,13 @@ def test_the_filter_rejects_unwanted_unsure_and_letterless_texts(spark, language
     assert physical_plan(kept).count("ArrowEvalPython") == 1
 
 
+def test_a_restored_filter_rejects_unlearned_languages(spark, tmp_path, languages):
+    # The foreign text is made up for the test.
+    docs = documents(spark, enumerate([prose(20, 1, "aa"), "ξυλο θεμα ψαρι " * 20]))
+    languages.save(spark, str(tmp_path / "model"))
+    assert column(LanguageModel.load(spark, str(tmp_path / "model")).keep_identified(docs), "doc_id", "doc_id") == [0]
+
+
 def test_without_labels_no_language_is_known(spark):
     docs = documents(spark, [(1, "kalo", None), (2, "12", "aa")])
     model = LanguageModel.fit(docs)

@@ -1,8 +1,11 @@
+import random
+import string
+
 import pytest
 
 import corpus_pipeline
 from riskloom.sources.tables import table_path
-from tests.helpers import assert_same_rows, table
+from tests.helpers import assert_same_rows, column, table
 from tests.llm.corpus import assert_clashing_columns_survive, documents, odd_rows, prose, with_clashing_columns
 
 ITEM = prose(25, 777)
@@ -40,6 +43,19 @@ def test_each_stage_takes_effect_and_keeps_the_clean_documents(spark, tmp_path,
     assert_same_rows([piece[:1] for piece in pieces if piece.start == 0], zip(left))
 
 
+@pytest.mark.parametrize("learned", [("aa",), ("aa", "bb")])
+def test_the_language_stage_drops_unlearned_languages_and_gibberish(spark, learned):
+    labelled = [(n, prose(60, n, lang), lang) for n, lang in enumerate(learned * 20)]
+    mixed = " ".join(prose(100, 50, lang) for lang in learned)
+    known = [prose(1, 51), prose(30, 52), prose(20_000, 53), mixed, f"{prose(200, 54)} {prose(20, 55, 'cc')}"]
+    # The gibberish is made up for the test.
+    gibberish = "".join(random.Random(1).choices(string.ascii_lowercase + "    ", k=400))
+    foreign = [gibberish, *(prose(60, 56, lang) for lang in ("bb", "cc") if lang not in learned)]
+    docs = documents(spark, labelled + [(n, text, None) for n, text in enumerate(known + foreign, len(labelled))])
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "never read")
+    assert column(kept, "doc_id", "doc_id") == list(range(len(labelled) + len(known)))
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, run):
     assert run(documents(spark, [])).collect() == []
 
