@@ -1,5 +1,7 @@
 """Conversions between Arrow columns of equally long arrays and NumPy matrices."""
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -10,6 +12,18 @@ def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return arrays.flatten().to_numpy(zero_copy_only=False).reshape(len(arrays), -1)
 
 
+def to_large_matrices(batches: Iterable[pa.Array], cells: int) -> Iterator[np.ndarray]:
+    """The rows of consecutive batches, gathered until they hold this many values or the batches end."""
+    held = []
+    for batch in batches:
+        held.append(to_matrix(batch))
+        if sum(matrix.size for matrix in held) >= cells:
+            gathered, held = np.vstack(held), []
+            yield gathered
+    if held:
+        yield np.vstack(held)
+
+
 def from_matrix(matrix: np.ndarray) -> pa.Array:
     """One array per matrix row."""
     rows, width = matrix.shape

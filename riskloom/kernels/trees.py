@@ -8,6 +8,9 @@ the row passes them and else 0, feature i earns
     value * (o_i - z_i) * integral over t from 0 to 1 of the product over j != i of (z_j + t * (o_j - z_j)).
 
 The integrand is a polynomial, so Gauss-Legendre quadrature is exact.
+
+What a branch of a tree gives a row depends only on the row's answers to the few splits in and above that branch. The
+integrals are therefore taken once for each set of answers that occurs, and the rows look their credits up.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -16,8 +19,8 @@ from typing import NamedTuple
 import numpy as np
 
 ROOT = 1
-# The outcomes of this many splits fit beside a row's group number in 64 bits.
-_SPLITS_PER_KEY = 32
+# A branch is explained as a whole if it has at most this many splits, those above it included.
+_BRANCH_SPLITS = 12
 
 
 class Node(NamedTuple):
@@ -53,65 +56,91 @@ def base_value(trees: Sequence[Tree]) -> float:
 def margins(points: np.ndarray, trees: Sequence[Tree]) -> np.ndarray:
     """The sum of the leaves that each row reaches."""
     columns = np.ascontiguousarray(points.T)
-    total = np.zeros(len(points))
+    total, row_numbers = np.zeros(len(points)), np.arange(len(points))
     for tree in trees:
-        total += _reached_values(columns, tree, ROOT)
+        for value, rows in _reached_leaves(columns, row_numbers, tree, ROOT):
+            total[rows] += value
     return total
 
 
 def attributions(points: np.ndarray, trees: Sequence[Tree]) -> np.ndarray:
     """Each row's Shapley value of every feature."""
     columns = np.ascontiguousarray(points.T)
-    total = np.zeros_like(columns)
+    total, row_numbers, looked_up = np.zeros_like(columns), np.arange(len(points)), np.empty(len(points))
     nodes, weights = np.polynomial.legendre.leggauss(max(map(max, trees)).bit_length() // 2 + 1)
     nodes, weights = (nodes[:, None, None] + 1) / 2, weights[:, None, None] / 2
 
     for tree in trees:
-        examples, example_of_row = _rows_that_differ(columns, tree)
-        credits = {}
-        for value, tests in _leaf_tests(columns[:, examples], tree, ROOT, {}):
-            if not tests:
-                continue
-            shares = np.array([[share] for share, _ in tests.values()])
-            gains = np.array([passes for _, passes in tests.values()]) - shares
-            factors = shares + nodes * gains
-            earned = value * gains * (weights * factors.prod(axis=1, keepdims=True) / factors).sum(axis=0)
-            for feature_no, credit in zip(tests, earned, strict=True):
-                credits[feature_no] = credits.get(feature_no, 0.0) + credit
-        for feature_no, credit in credits.items():
-            total[feature_no] += credit[example_of_row]
+        for top, answers, kinds in _branches(columns, tree, ROOT, np.zeros(len(points), np.int32), 1):
+            examples = np.full(kinds, -1)
+            examples[answers] = row_numbers
+            given = np.flatnonzero(examples >= 0)
+            credits = {}
+            for value, tests in _leaf_tests(columns, examples[given], tree, top, ROOT, {}):
+                if not tests:
+                    continue
+                shares = np.array([[share] for share, _ in tests.values()])
+                gains = np.array([passes for _, passes in tests.values()]) - shares
+                factors = shares + nodes * gains
+                earned = value * gains * (weights * factors.prod(axis=1, keepdims=True) / factors).sum(axis=0)
+                for feature_no, credit in zip(tests, earned, strict=True):
+                    credits[feature_no] = credits.get(feature_no, 0.0) + credit
+            by_answers = np.empty(kinds)
+            for feature_no, credit in credits.items():
+                by_answers[given] = credit
+                total[feature_no] += by_answers.take(answers, out=looked_up, mode="clip")
     return total.T
 
 
-def _reached_values(columns: np.ndarray, tree: Tree, number: int) -> np.ndarray | float:
+def _reached_leaves(
+    columns: np.ndarray, rows: np.ndarray, tree: Tree, number: int
+) -> Iterator[tuple[float, np.ndarray]]:
     node = tree[number]
     if node.feature_no is None:
-        return node.value
-    below, other = (_reached_values(columns, tree, child) for child in children(number))
-    return np.where(columns[node.feature_no] < node.threshold, below, other)
-
-
-def _rows_that_differ(columns: np.ndarray, tree: Tree) -> tuple[np.ndarray, np.ndarray]:
-    """One example of each way to answer all of a tree's splits, and each row's example; usually there are few."""
-    splits = list({(node.feature_no, node.threshold) for node in tree.values() if node.feature_no is not None})
-    group = np.zeros(columns.shape[1], dtype=np.int64)
-    for start in range(0, len(splits), _SPLITS_PER_KEY):
-        for feature_no, threshold in splits[start : start + _SPLITS_PER_KEY]:
-            group <<= 1
-            group |= columns[feature_no] < threshold
-        group = np.unique(group, return_inverse=True)[1]
-    examples = np.zeros(group.max() + 1, dtype=np.int64)
-    examples[group] = np.arange(len(group))
-    return examples, group
-
-
-def _leaf_tests(columns: np.ndarray, tree: Tree, number: int, tests: _PathTests) -> Iterator[tuple[float, _PathTests]]:
+        yield node.value, rows
+    elif len(rows):
+        is_below = columns[node.feature_no].take(rows) < node.threshold
+        for child, goes_there in zip(children(number), (is_below, ~is_below), strict=True):
+            yield from _reached_leaves(columns, rows.compress(goes_there), tree, child)
+
+
+def _splits(tree: Tree, number: int) -> Iterator[Node]:
+    if tree[number].feature_no is not None:
+        yield tree[number]
+        for child in children(number):
+            yield from _splits(tree, child)
+
+
+def _branches(
+    columns: np.ndarray, tree: Tree, number: int, answers: np.ndarray, kinds: int
+) -> Iterator[tuple[int, np.ndarray, int]]:
+    """Cut a tree into small branches: each one's top node, and the rows' answers there as numbers below ``kinds``."""
+    splits = list(_splits(tree, number))
+    is_small = len(splits) <= max(1, _BRANCH_SPLITS + 1 - number.bit_length())
+    for split in splits if is_small else splits[:1]:
+        if kinds > 2**_BRANCH_SPLITS:
+            given, answers = np.unique(answers, return_inverse=True)
+            kinds = len(given)
+        answers, kinds = 2 * answers + (columns[split.feature_no] < split.threshold), 2 * kinds
+    if is_small:
+        yield number, answers.astype(np.intp), kinds
+        return
+    for child in children(number):
+        yield from _branches(columns, tree, child, answers, kinds)
+
+
+def _leaf_tests(
+    columns: np.ndarray, rows: np.ndarray, tree: Tree, top: int, number: int, tests: _PathTests
+) -> Iterator[tuple[float, _PathTests]]:
+    """The value of each leaf from ``top`` down, and the tests on its whole path for some rows."""
     node = tree[number]
     if node.feature_no is None:
         yield node.value, tests
         return
     share, passes = tests.get(node.feature_no, (1.0, True))
-    is_below = columns[node.feature_no] < node.threshold
+    is_below = columns[node.feature_no][rows] < node.threshold
     for child, goes_there in zip(children(number), (is_below, ~is_below), strict=True):
-        narrowed = share * tree[child].cover / node.cover, passes & goes_there
-        yield from _leaf_tests(columns, tree, child, {**tests, node.feature_no: narrowed})
+        levels_above_top = top.bit_length() - child.bit_length()
+        if levels_above_top < 0 or top >> levels_above_top == child:
+            narrowed = share * tree[child].cover / node.cover, passes & goes_there
+            yield from _leaf_tests(columns, rows, tree, top, child, {**tests, node.feature_no: narrowed})

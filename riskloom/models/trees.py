@@ -11,7 +11,7 @@ from pyspark.ml.classification import GBTClassificationModel, RandomForestClassi
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.kernels.arrays import from_matrix, to_matrix
+from riskloom.kernels.arrays import from_matrix, to_large_matrices, to_matrix
 from riskloom.kernels.trees import ROOT, Node, Tree, attributions, base_value, children, margins
 from riskloom.models.encoder import Encoder
 from riskloom.models.risk_model import RiskModel, importance_table
@@ -20,6 +20,8 @@ from riskloom.sources.tables import collect_bounded, local_table
 from riskloom.workspace import in_parallel, scratch_folder
 
 MAX_NODES = 1_000_000
+# Explaining has a cost per leaf that the rows of one matrix share.
+EXPLAINED_CELLS = 3_000_000
 
 
 @dataclass(frozen=True)
@@ -130,10 +132,10 @@ class TreeModel:
         trees = self.trees
 
         @F.arrow_udf("margin double, attributions array<double>")
-        def attribute(features: pa.Array) -> pa.Array:
-            points = to_matrix(features)
-            results = [margins(points, trees), from_matrix(attributions(points, trees))]
-            return pa.StructArray.from_arrays(results, ["margin", "attributions"])
+        def attribute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for points in to_large_matrices(batches, EXPLAINED_CELLS):
+                results = [margins(points, trees), from_matrix(attributions(points, trees))]
+                yield pa.StructArray.from_arrays(results, ["margin", "attributions"])
 
         return self._apply(attribute, self.encoder.encode(rows)).withColumn("base_value", F.lit(base_value(trees)))
 

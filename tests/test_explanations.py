@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.kernels import trees as tree_kernels
 from riskloom.models.folder import ModelFolder
 from riskloom.models.learners import BoostedTrees, RandomForest
 from riskloom.models.risk_model import RiskModel
@@ -18,7 +19,7 @@ from riskloom.schemas import ENCODER_TABLE, TREE_TABLE
 from riskloom.sources.csv_tables import read_csv
 from riskloom.sources.tables import local_table
 from tests.brute_force import TableModel, frame_of, sigmoid
-from tests.helpers import assert_same_rows, column, table
+from tests.helpers import assert_same_rows, column, settings, table
 
 INPUTS = [(1, "x", "num", "x", "", 0.0, 1.0), (2, "unused", "num", "x", "", 0.0, 1.0)]
 # Tree 0 tests x twice on one path, and tree 1 is a lone leaf.
@@ -200,3 +201,40 @@ def test_a_saved_forest_explains_its_probability(spark, awkward_dir, tmp_path):
     for row in explained.drop("class").join(cards, "row_id").take(5):
         assert row.base_value + sum(row.attributions) == pytest.approx(row.score, abs=1e-12)
         assert row.attributions == pytest.approx(TableModel(str(tmp_path), "card").shapley_values(row), abs=1e-10)
+
+
+def random_tree(splits: list[int], width: int) -> tree_kernels.Tree:
+    chance, tree = np.random.default_rng(0), {}
+    for number in {1, *(child for split in splits for child in tree_kernels.children(split))}:
+        feature_no = int(chance.integers(width)) if number in splits else None
+        tree[number] = tree_kernels.Node(feature_no, chance.normal(), chance.normal(), 0.5 ** number.bit_length(), 0.0)
+    return tree
+
+
+def test_the_leaves_of_a_bushy_tree_are_integrated_for_few_rows(monkeypatch):
+    tree, points = random_tree(list(range(1, 256)), 30), np.random.default_rng(1).normal(size=(20_000, 30))
+    leaf_tests, sizes = tree_kernels._leaf_tests, set()
+
+    def watched(*arguments):
+        for value, tests in leaf_tests(*arguments):
+            sizes.update(len(passes) for _, passes in tests.values())
+            yield value, tests
+
+    monkeypatch.setattr(tree_kernels, "_leaf_tests", watched)
+    explained = tree_kernels.base_value([tree]) + tree_kernels.attributions(points, [tree]).sum(axis=1)
+    assert np.allclose(explained, tree_kernels.margins(points, [tree]), rtol=0, atol=1e-12)
+    assert max(sizes) <= 4_096
+
+
+def test_a_very_deep_tree_explains_a_row_as_it_does_alone():
+    tree, points = random_tree([2**level for level in range(40)], 20), np.random.default_rng(1).normal(size=(500, 20))
+    together = tree_kernels.attributions(points, [tree])
+    for row in range(0, 500, 100):
+        assert together[row] == pytest.approx(tree_kernels.attributions(points[[row]], [tree])[0], abs=1e-12)
+
+
+def test_gathered_batches_keep_their_rows_in_order(spark, monkeypatch):
+    monkeypatch.setattr("riskloom.models.trees.EXPLAINED_CELLS", 10)
+    rows = spark.range(20, numPartitions=1).selectExpr("id AS row_id", "DOUBLE(id % 4 * 2) AS x")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        assert column(restore(spark).explain(rows), "margin") == [-2.0, 0.0, 0.0, 3.0] * 5
