@@ -12,8 +12,9 @@ from riskloom.workspace import in_parallel, materialize
 ENTRY_KEY = ("model_name", ROW_ID)
 ENTRY = {name: SCORE_LOG[name] for name in (*ENTRY_KEY, "score_id", "label", "prediction")}
 COUNTS = {"model_name": "string", **dict.fromkeys(("unsettled", *OUTCOMES), "bigint")}
-# A partition of the stored entries covers about four million consecutive ids.
+# Ranges of about four million consecutive ids take turns among a few partitions, however far apart the ids lie.
 ID_RANGE_BITS = 22
+ID_PARTITIONS = 16
 
 _ID_BYTES = 48
 
@@ -56,10 +57,12 @@ class ModelMonitor(StreamJob):
                 *[F.max_by(name, "score_id").alias(name) for name in ("label", "prediction")],
             )
         )
-        least, greatest, size = latest.agg(F.min(ROW_ID), F.max(ROW_ID), F.count("*")).first()
+        touched = F.collect_set(_id_range(F.col(ROW_ID)))
+        least, greatest, size, partitions = latest.agg(F.min(ROW_ID), F.max(ROW_ID), F.count("*"), touched).first()
 
         def of_same_purchases(entries: DataFrame) -> DataFrame:
-            in_range = F.col("id_range").between(_id_range(F.lit(least)), _id_range(F.lit(greatest)))
+            # The remainder also finds entries that were stored with a partition for every range.
+            in_range = F.pmod("id_range", F.lit(ID_PARTITIONS)).isin(partitions)
             nearby = entries.where(in_range & F.col(ROW_ID).between(least, greatest))
             ids = latest.select(ROW_ID).distinct()
             return join_lookup(nearby, ids, [ROW_ID], "left_semi", spread_by="score_id", lookup_bytes=size * _ID_BYTES)
@@ -85,4 +88,4 @@ class ModelMonitor(StreamJob):
 
 
 def _id_range(row_id: Column) -> Column:
-    return F.shiftright(row_id.cast("bigint"), ID_RANGE_BITS)
+    return F.pmod(F.shiftright(row_id.cast("bigint"), ID_RANGE_BITS), F.lit(ID_PARTITIONS))

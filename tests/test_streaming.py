@@ -148,3 +148,13 @@ def test_a_device_that_never_pauses_costs_each_batch_the_same(spark, awkward_dir
     counted = store.read().first().device_tx_count if kind == "feature store" else bursts.result().first().accounts
     assert counted == 1_500
     assert not list((tmp_path / "scratch").iterdir())
+
+
+def test_scattered_ids_fill_few_partitions_of_the_monitor(spark, tmp_path):
+    job = ModelMonitor(spark, str(tmp_path))
+    schema = "model_name string, row_id bigint, score_id bigint, label int, prediction int"
+    for batch_no, label in enumerate([None, 1]):
+        entries = [("m", n * 1_000_000_007, 100 * batch_no + n, label, 1) for n in range(-30, 30)]
+        job.absorb(table(spark, schema, entries), batch_no)
+    assert job.result().select("unsettled", "tp").collect() == [(0, 60)]
+    assert len({folder.name for folder in tmp_path.glob("entries/*/id_range=*")}) <= 16
