@@ -5,6 +5,7 @@ from dataclasses import astuple, dataclass
 from functools import cached_property
 from itertools import groupby
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, NumericType, StringType
@@ -168,6 +169,23 @@ class Encoder:
         found = [f"_{field}_{first}" for first in self._runs for field in ("number", "name")]
         return self._look_up(rows).withColumn(FEATURES, F.expr(features)).drop(*found)
 
+    def with_vector(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the values of :meth:`encode` as an MLlib vector, at a cost per column rather than per category."""
+        parts = {first: f"_part_{first}" for first in self._layout}
+        inputs = [F.expr(_scaled(feature)).alias(parts[first]) for first, feature in self._numbers.items()]
+        places = [f"_place_{first}" for first in self._runs]
+        for place, (first, run) in zip(places, self._runs.items(), strict=True):
+            # Unseen values take one more place, which gets no indicator. With the size declared, fitting reads no rows.
+            sized = {"ml_attr": {"type": "nominal", "num_vals": run.size + 1}}
+            inputs.append(F.expr(f"nvl(_number_{first} - {first}, {run.size})").alias(place, metadata=sized))
+        placed = self._look_up(rows).select("*", *inputs)
+        if places:
+            indicators = OneHotEncoder(inputCols=places, outputCols=[parts[first] for first in self._runs])
+            placed = indicators.fit(placed).transform(placed)
+        assembled = VectorAssembler(inputCols=list(parts.values()), outputCol=name).transform(placed)
+        found = [f"_{field}_{first}" for first in self._runs for field in ("number", "name")]
+        return assembled.drop(*found, *places, *parts.values())
+
     def entries(self, rows: DataFrame) -> DataFrame:
         """The matrix in sparse form: per ``row_id``, all numeric features and the indicators that are 1."""
         cells = [(number, text_literal(feature.name), _scaled(feature)) for number, feature in self._numbers.items()]

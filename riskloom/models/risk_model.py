@@ -7,7 +7,7 @@ from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.models.encoder import Encoder
-from riskloom.models.learners import Learner, TrainingSet, score_encoded
+from riskloom.models.learners import Learner, TrainingSet, score_rows
 from riskloom.schemas import FEATURES
 from riskloom.sources.files import require_replaceable
 from riskloom.sources.tables import local_table
@@ -32,7 +32,7 @@ class RiskModel:
     ) -> "RiskModel":
         """Fit both parts on stored training rows with a ``row_id`` and a ``class``."""
         encoder = Encoder.fit(rows, numeric, categorical, scaler)
-        return cls(encoder, TrainingSet.store(encoder.encode(rows), encoder.width).fit(learner))
+        return cls(encoder, TrainingSet.encode(rows, encoder).fit(learner))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "RiskModel":
@@ -60,7 +60,7 @@ class RiskModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the fraud probability ``score`` and the ``prediction``, 1 above one half."""
-        return score_encoded(self.classifier, self.encoder.encode(rows)).drop(FEATURES)
+        return score_rows(self.classifier, self.encoder, rows).drop(FEATURES)
 
     def coefficients(self) -> dict[str, float]:
         """The coefficient of each feature of a linear model, and its ``'intercept'``."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom.jobs.score import score_with_selected
 from riskloom.models import learners
+from riskloom.models.encoder import Encoder
 from riskloom.models.experiment import ExperimentSettings, run_experiment
 from riskloom.models.folder import ModelFolder
 from riskloom.models.learners import BoostedTrees, Logistic, TrainingSet
@@ -215,3 +216,11 @@ def test_a_winning_linear_model_does_the_scoring(spark, rows, tmp_path):
     scores = score_with_selected(models, "purchase", rows, str(tmp_path / "scores"))
     assert set(column(scores, "model_name")) == {"linear"}
     assert column(scores, "score") == column(experiment.models["linear"].score(rows), "score")
+
+
+def test_fitting_and_scoring_never_spell_out_the_indicators(rows, monkeypatch):
+    encoder = Encoder.fit(rows.where("kind IS NULL OR kind = 'risky'"))
+    spelled_out = TrainingSet.store(encoder.encode(rows), encoder.width).rows.collect()
+    monkeypatch.setattr(Encoder, "encode", lambda *_: 1 / 0)
+    assert RiskModel.fit(Logistic(max_iterations=1), rows).score(rows).columns == [*rows.columns, "score", "prediction"]
+    assert TrainingSet.encode(rows, encoder).rows.collect() == spelled_out
