@@ -9,13 +9,15 @@ from riskloom.functions.times import day_number, per_day
 from riskloom.operators.cleaning import clean_rows
 from riskloom.operators.features import with_time_features
 from riskloom.operators.geo import CountryIndex
-from riskloom.operators.skew import join_lookup, measure_bytes, salted_join
+from riskloom.operators.skew import fits_broadcast, join_lookup, measure_bytes, salted_join
 from riskloom.schemas import FEATURE_TABLE, LOCATION, PURCHASE_VALUES, PURCHASES
 from riskloom.sources.batch_table import BatchTable, on_days_of
 from riskloom.workspace import in_parallel, materialize, scratch_scope
 
 ENTITIES = ("user", "device")
 
+_HASH_BYTES = 48
+
 
 class EntityTotals:
     """One upserted row per ``'user'`` or ``'device'``: its purchases, and the times of the first and the last."""
@@ -27,9 +29,15 @@ class EntityTotals:
         self.table = BatchTable(spark, f"{folder}/{entity}s", types, key=[self.key], sort_by=[self.key])
 
     def of_keys_in(self, purchases: DataFrame, before: int) -> DataFrame:
-        """The totals that the entities of these purchases had before a batch. No other stored row is shuffled."""
-        keys = purchases.select(self.key).distinct()
-        return self.table.read(before, lambda stored: join_lookup(stored, keys, [self.key], "semi", spread_by="_batch"))
+        """The totals that the entities of these purchases had before a batch.
+
+        If the keys fit a broadcast, no other stored row is shuffled. Else picking them would shuffle all stored rows an
+        extra time, so the other entities are left in.
+        """
+        keys = purchases.select(self.key)
+        if not fits_broadcast(measure_bytes(keys)):
+            return self.table.read(before)
+        return self.table.read(before, lambda stored: stored.join(F.broadcast(keys), self.key, "semi"))
 
     def tally(self, purchases: DataFrame, *by: str) -> DataFrame:
         """The totals of these purchases alone."""
@@ -37,9 +45,10 @@ class EntityTotals:
         return purchases.groupBy(self.key, *by).agg(*totals).toDF(self.key, *by, self.count, self.first, self.last)
 
     def commit(self, batch_no: int, known: DataFrame, purchases: DataFrame) -> None:
-        """Store the ``known`` totals with these new purchases added."""
-        both = known.unionByName(self.tally(purchases))
-        added = both.groupBy(self.key).agg(F.sum(self.count), F.min(self.first), F.max(self.last))
+        """Store the totals of the entities of these new purchases, added to the ``known`` ones."""
+        both = self.tally(purchases).toDF(self.key, "_count", "_first", "_last").join(known, self.key, "left")
+        count = F.zeroifnull(self.count) + F.col("_count")
+        added = both.select(self.key, count, F.least(self.first, "_first"), F.greatest(self.last, "_last"))
         self.table.commit(batch_no, added.toDF(*self.table.types))
 
 
@@ -72,7 +81,7 @@ class FeatureStore:
         """
         spark, merge_no = self.purchases.spark, self.purchases.next_batch_no()
         with scratch_scope(spark):
-            new = materialize(unseen_purchases(delivery, self.purchases.read()))
+            new = unseen_purchases(delivery, self.purchases.read())
             if not new.isEmpty():
                 self.purchases.commit(merge_no, self._countries.locate(new).withColumn("merge_no", F.lit(merge_no)))
             in_parallel(spark, [partial(self._catch_up, totals) for totals in self._totals])
@@ -84,12 +93,24 @@ class FeatureStore:
 
 
 def unseen_purchases(delivery: DataFrame, stored: DataFrame) -> DataFrame:
-    """The clean purchases of a delivery that are not ``stored``, with their ``day``, which a repeat shares."""
-    same_days = stored.where(on_days_of(delivery, "purchase_time", "day"))
-    clean = materialize(clean_rows(delivery.select(*PURCHASES)))
-    values = list(PURCHASE_VALUES)
-    repeats = join_lookup(same_days, clean.select(*values), values, "semi", lookup_bytes=measure_bytes(clean))
-    return clean.join(repeats, values, "anti").withColumn("day", day_number(F.col("purchase_time")))
+    """The clean purchases of a delivery that are not ``stored``, with their ``day``, which a repeat shares.
+
+    Hashes narrow the stored rows down to the likely repeats, and only those are compared value by value.
+    """
+    values, delivery = list(PURCHASE_VALUES), delivery.select(*PURCHASES)
+    row_hash = F.xxhash64(*(F.col(name).cast(PURCHASES[name]) for name in values)).alias("_hash")
+    suspects = stored.where(on_days_of(delivery, "purchase_time", "day")).select(*values, row_hash)
+    arrived = delivery.dropna().select(row_hash).distinct()
+    arrived = F.broadcast(arrived) if fits_broadcast(delivery.count() * _HASH_BYTES) else arrived
+    shared = materialize(suspects.select("_hash").join(arrived, "_hash", "semi"))
+    clean, repeats = clean_rows(delivery).withColumn("day", day_number(F.col("purchase_time"))), shared.count()
+    if not repeats:
+        return clean
+    if fits_broadcast(repeats * _HASH_BYTES):
+        suspects = materialize(suspects.join(F.broadcast(shared), "_hash", "semi"))
+        if fits_broadcast(measure_bytes(suspects)):
+            return clean.join(F.broadcast(suspects), values, "anti")
+    return materialize(clean.join(suspects, values, "anti"))
 
 
 def with_user_velocity(rows: DataFrame) -> DataFrame:
