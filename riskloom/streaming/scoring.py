@@ -10,6 +10,7 @@ from riskloom.models.trees import TreeModel
 from riskloom.operators.features import with_time_features
 from riskloom.operators.geo import CountryIndex
 from riskloom.operators.ordered import with_even_parts
+from riskloom.operators.skew import LANE, HotKeys, find_hot_keys
 from riskloom.schemas import CARD_NUMERIC, CARD_PAYMENTS, PURCHASES, ROW_ID, VELOCITY_FEATURES
 from riskloom.streaming.job import StreamJob
 from riskloom.workspace import in_parallel, materialize, task_slots
@@ -61,16 +62,13 @@ class PurchaseScoring(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
         new = materialize(unseen_purchases(batch, self.scores.read(before=batch_no)))
-
-        def update(totals: EntityTotals) -> DataFrame:
-            known = materialize(totals.of_keys_in(new, batch_no))
-            totals.commit(batch_no, known, new)
-            return known
-
-        before = in_parallel(self.spark, [partial(update, totals) for totals in self._totals])
-        rows = with_even_parts(new, "slice", ROW_ID, task_slots(self.spark))
-        for totals, known in zip(self._totals, before, strict=True):
-            rows = materialize(_with_totals_so_far(rows, totals, known))
+        before = [totals.of_keys_in(new, batch_no) for totals in self._totals]
+        entities = list(zip(self._totals, before, strict=True))
+        in_parallel(self.spark, [partial(totals.commit, batch_no, known, new) for totals, known in entities])
+        rows = sliced = with_even_parts(new, "slice", ROW_ID, task_slots(self.spark))
+        hot_keys = find_hot_keys(new, *([totals.key] for totals in self._totals))
+        for (totals, known), hot in zip(entities, hot_keys, strict=True):
+            rows = _with_totals_so_far(rows, totals, known, hot, sliced)
         features = with_time_features(self._countries.locate(with_user_velocity(rows)))
         self.scores.commit(batch_no, self._model.score(features))
 
@@ -86,15 +84,25 @@ class PurchaseScoring(StreamJob):
         return self.result()
 
 
-def _with_totals_so_far(rows: DataFrame, totals: EntityTotals, known: DataFrame) -> DataFrame:
-    """Windows run within slices of the batch, so a busy device is shared out; the rest is carried in from before."""
-    cell = [totals.key, "slice"]
-    earlier = Window.partitionBy(totals.key).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    cells = totals.tally(rows, "slice").unionByName(known.withColumn("slice", F.lit(-1)))
-    combined = {totals.count: F.sum, totals.first: F.min, totals.last: F.max}
-    carried = cells.withColumns({name: combine(name).over(earlier) for name, combine in combined.items()})
+def _with_totals_so_far(
+    rows: DataFrame, totals: EntityTotals, known: DataFrame, hot: HotKeys, source: DataFrame
+) -> DataFrame:
+    """An ordinary key takes one window, in the same shuffle that brings in its ``known`` totals.
+
+    The windows of a ``hot`` key run within slices of the batch, so a busy device is shared out. What its earlier slices
+    carry in is counted from ``source``, which has the same purchases and is cheaper to read.
+    """
+    cell, carried = [totals.key], known
+    if hot.hashes:
+        cell, rows = [totals.key, LANE], rows.withColumn(LANE, F.expr(f"IF({hot.is_hot}, slice, 0)"))
+        earlier = Window.partitionBy(totals.key).orderBy(LANE).rowsBetween(Window.unboundedPreceding, -1)
+        cells = totals.tally(source.where(hot.is_hot), "slice").withColumnRenamed("slice", LANE)
+        cells = cells.unionByName(known.where(hot.is_hot).withColumn(LANE, F.lit(-1)))
+        combined = {totals.count: F.sum, totals.first: F.min, totals.last: F.max}
+        carried = cells.withColumns({name: combine(name).over(earlier) for name, combine in combined.items()})
+        carried = carried.unionByName(known.where(f"NOT {hot.is_hot}").withColumn(LANE, F.lit(0)))
     so_far = Window.partitionBy(*cell).orderBy(ROW_ID)
-    return rows.join(carried, cell).withColumns({
+    return rows.join(carried, cell, "left").withColumns({
         totals.count: F.zeroifnull(totals.count) + F.count("*").over(so_far),
         totals.first: F.least(totals.first, F.min("purchase_time").over(so_far)),
         totals.last: F.greatest(totals.last, F.max("purchase_time").over(so_far)),

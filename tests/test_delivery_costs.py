@@ -4,9 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.jobs.incremental import FeatureStore
+from riskloom.models.folder import ModelFolder
 from riskloom.operators import skew
 from riskloom.plans.datasets import country_index
 from riskloom.sources.tables import read_table
+from riskloom.streaming.scoring import PurchaseScoring
+from riskloom.workspace import scratch_scope
 from tests.helpers import counted_rows, settings
 
 DELIVERY_ROWS = 10_000
@@ -35,3 +38,14 @@ def test_a_merge_stores_little_beside_its_tables(spark, awkward_dir, tmp_path, d
         store.merge(deliveries[1])
     assert store.read().groupBy("user_tx_count", "device_tx_count").count().collect() == [(2, 2, 2 * DELIVERY_ROWS)]
     assert cost["written"] < 3.5 * DELIVERY_ROWS and cost["shuffled"] < 7.5 * DELIVERY_ROWS
+
+
+def test_scoring_a_batch_stores_one_working_copy(spark, awkward_dir, tmp_path, deliveries):
+    model = ModelFolder(spark, awkward_dir).deployed("purchase")
+    job = PurchaseScoring(spark, str(tmp_path / "job"), country_index(spark, awkward_dir), model)
+    for batch_no, delivery in enumerate(deliveries):
+        with counted_rows(spark) as cost, scratch_scope(spark):
+            job.absorb(delivery, batch_no)
+    counts = job.result().groupBy("user_tx_count", "device_tx_count").count()
+    assert sorted(counts.collect()) == [(1, 1, DELIVERY_ROWS), (2, 2, DELIVERY_ROWS)]
+    assert cost["written"] < 4.5 * DELIVERY_ROWS and cost["shuffled"] < 11.5 * DELIVERY_ROWS
