@@ -19,9 +19,9 @@ BASE_KINDS = (
 )
 
 
-def base_spans(text: str | None) -> list[tuple]:
+def base_spans(text: str | None, whole_matches: bool = False) -> list[tuple]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in BASE_KINDS
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -81,8 +81,19 @@ def test_the_query_digests_the_base_spans_without_python(spark, small_dir):
     rows = result.collect()
     assert len(rows) == len(texts) and any(row.spans for row in rows)
     for row in rows:
-        spans = base_spans(texts[row.doc_id])
+        spans = base_spans(texts[row.doc_id], whole_matches=True)
         spelled = [":".join(map(str, span)) for span in spans]
         assert row.base_sha256 == hashlib.sha256(",".join(spelled).encode()).hexdigest()
         assert row[1:4] == tuple(sum(span[0] == kind for span in spans) for kind, *_ in BASE_KINDS)
         assert set(spelled) <= set(row.spans.split(","))
+
+
+def test_the_span_of_an_assignment_begins_at_its_name(spark, tmp_path):
+    expected = {
+        f'é🙂 Token = "{KEY}"': "assign:3:32,access:12:32",
+        f"{KEY}TOKEN=abcdef token=short": "access:0:25,assign:20:32",
+    }
+    documents(spark, enumerate(expected)).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(secret_spans(spark, str(tmp_path)).collect())
+    assert [row.spans for row in rows] == list(expected.values())
+    assert [row.base_sha256 for row in rows] == [hashlib.sha256(row.spans.encode()).hexdigest() for row in rows]
