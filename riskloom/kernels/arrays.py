@@ -28,3 +28,16 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
     """One array per matrix row."""
     rows, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
+
+
+def by_feature(vectors: pa.StructArray, features: Iterable[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each feature, the rows that list it and their values, from dense or sparse MLlib vectors as structs."""
+    lengths = vectors.field("values").value_lengths().to_numpy()
+    rows = np.repeat(np.arange(len(vectors), dtype=np.int32), lengths)
+    numbers = np.arange(len(rows)) - (lengths.cumsum() - lengths)[rows]
+    numbers[(vectors.field("type").to_numpy() == 0)[rows]] = vectors.field("indices").flatten().to_numpy()
+    order = np.argsort(numbers.astype(np.min_scalar_type(numbers.max(initial=0))), kind="stable")
+    numbers, values = numbers[order], vectors.field("values").flatten().to_numpy()
+    for feature in features:
+        entries = order[slice(*np.searchsorted(numbers, [feature, feature + 1]))]
+        yield rows[entries], values[entries]

@@ -1,17 +1,18 @@
-"""Settings of the classifiers, and their fitting with MLlib on encoded rows."""
+"""Settings of the classifiers, and their fitting on encoded rows."""
 
 import math
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.draws import SEED
+from riskloom.models.boosting import Boosting
 from riskloom.models.encoder import Encoder
 from riskloom.operators.resampling import ClassCounts
 from riskloom.schemas import FEATURES, LABEL, ROW_ID
@@ -35,7 +36,7 @@ class Learner(Protocol):
     """A way to fit a classifier, whose settings may depend on the sizes of the classes."""
 
     def estimator(self, counts: ClassCounts) -> Estimator:
-        """A new MLlib classifier."""
+        """A new ``pyspark.ml`` classifier."""
 
     def class_weights(self, counts: ClassCounts) -> tuple[float, float] | None:
         """The weight of an honest row and of a fraud, or None for no weighting."""
@@ -81,7 +82,7 @@ class BoostedTrees:
     fraud_weight: float | None = None
 
     def estimator(self, counts: ClassCounts) -> Estimator:
-        return GBTClassifier(
+        return Boosting(
             maxIter=self.n_trees,
             maxDepth=self.max_depth,
             stepSize=self.learning_rate,
@@ -90,6 +91,7 @@ class BoostedTrees:
             minInstancesPerNode=self.min_leaf_rows,
             maxBins=self.bins,
             seed=self.seed,
+            classWeights=self.class_weights(counts),
         )
 
     def class_weights(self, counts: ClassCounts) -> tuple[float, float]:
@@ -147,7 +149,7 @@ class TrainingSet:
     def _of_vectors(cls, vectors: DataFrame, width: int, counts: ClassCounts) -> "TrainingSet":
         """Both the number of partitions and the order within them follow from the rows alone.
 
-        MLlib samples rows by their place in a partition, so a seed gives the same model on any cluster, also when a
+        Learners draw rows by their place in a partition, so a seed gives the same model on any cluster, also when a
         task is repeated.
         """
         if not counts.smaller:

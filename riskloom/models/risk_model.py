@@ -16,7 +16,7 @@ from riskloom.workspace import in_parallel
 
 @dataclass(frozen=True)
 class RiskModel:
-    """A fitted MLlib classifier with the encoder that makes its features."""
+    """A fitted ``pyspark.ml`` classifier with the encoder that makes its features."""
 
     encoder: Encoder
     classifier: Model

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from riskloom.kernels.arrays import from_matrix, to_large_matrices, to_matrix
 from riskloom.kernels.trees import ROOT, Node, Tree, attributions, base_value, children, margins
+from riskloom.models.boosting import BoostingModel
 from riskloom.models.encoder import Encoder
 from riskloom.models.risk_model import RiskModel, importance_table
 from riskloom.schemas import FEATURES, TREE_TABLE
@@ -61,7 +62,9 @@ class TreeModel:
 
     @classmethod
     def from_fitted(cls, spark: SparkSession, model: RiskModel) -> "TreeModel":
-        """Convert MLlib's boosted trees or random forest, by way of the table that MLlib saves their nodes in."""
+        """Convert boosted trees or a random forest; MLlib's go by way of the table that it saves their nodes in."""
+        if isinstance(model.classifier, BoostingModel):
+            return cls(model.encoder, model.classifier.trees)
         is_forest = isinstance(model.classifier, RandomForestClassificationModel)
         if not is_forest and not isinstance(model.classifier, GBTClassificationModel):
             raise TypeError(f"Only trees can be converted, not a {type(model.classifier).__name__}.")
