@@ -1,5 +1,7 @@
 """Boosting by sums over binned rows: its results, and the work that it saves."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -12,6 +14,7 @@ from riskloom.models.encoder import Encoder
 from riskloom.models.learners import BoostedTrees, TrainingSet
 from riskloom.models.risk_model import RiskModel
 from riskloom.models.trees import TreeModel
+from riskloom.models.validation import Grid, tune_trees
 from tests.helpers import column, table
 
 
@@ -93,3 +96,15 @@ def test_indicators_share_a_column_and_full_blocks_sum_exactly():
     counts, residuals = histograms.node_sums(all_wrong, {0: ({}, [1])}, 200)[:, 0, 0]
     assert counts.tolist() == [*np.bincount(np.arange(size) % 200), size]
     assert (residuals * histograms.RESIDUAL_UNIT == -4 * counts).all()
+
+
+def test_depths_fitted_together_equal_those_fitted_alone(rows):
+    training = TrainingSet.encode(rows, Encoder.fit(rows))
+    together = training.fit_depths(BoostedTrees(3), (1, 3))
+    assert [model.trees for model in together] == [training.fit(BoostedTrees(3, depth)).trees for depth in (1, 3)]
+
+
+def test_a_search_passes_over_each_fold_only_as_often_as_its_deepest_trees(rows):
+    with patch.object(boosting, "_grow_one_level", wraps=boosting._grow_one_level) as passes:
+        best = tune_trees(rows, grid=Grid(n_trees=(2,), max_depths=(1, 2, 3), folds=2)).model.classifier
+    assert len(passes.call_args_list) == 2 * 2 * 3 + 2 * best.getMaxDepth()
