@@ -2,7 +2,8 @@
 
 The cuts of all features are numbered in one sequence, and a bin has the number of the cut below it. A feature's lowest
 bin is never stored, as it holds the rest of a node. Features that no row has together, like the indicators of one
-category column, therefore share a column of small codes.
+category column, therefore share a column of small codes. Interpolated indicators have too many bins for that, so the
+few rows above their lowest bin are listed instead.
 
 Residuals are whole multiples of ``RESIDUAL_UNIT``, so their sums are exact however the blocks are dealt to tasks.
 """
@@ -19,6 +20,8 @@ from riskloom.kernels.trees import ROOT, children
 BLOCK_ROWS = 2**16
 RESIDUAL_UNIT = 2.0**-27
 _COUNT_BITS = 17
+# Up to this share of a block's rows, a list is quicker to tally than a column.
+_LISTED_SHARE = 1 / 8
 
 Block = dict
 # Per split node: its cut, and the last cut of the same feature.
@@ -102,7 +105,17 @@ def _block_sums(block: Block, model: int, splits: Splits, nodes: Sequence[int])
         else:
             tables.append(tally(codes[column], sizes[column]))
     places = np.cumsum([0, *sizes])[block["bin_columns"]] + block["bin_codes"]
-    return np.dstack([*tables, tables[0].sum(axis=-1)]).take(np.append(places, -1), axis=-1)
+    whole = tables[0].sum(axis=-1)
+    sums = np.dstack([*tables, np.zeros_like(whole), whole]).take(np.append(places, -1), axis=-1)
+    if len(block["listed_rows"]):
+        positions = np.full(len(block["labels"]), -1, np.int32)
+        positions[rows] = np.arange(len(amounts), dtype=np.int32)
+        positions = positions.take(block["listed_rows"])
+        entries = np.flatnonzero(positions >= 0)
+        positions = positions.take(entries)
+        cells = groups.take(positions).astype(np.intp) * sums.shape[-1] + block["listed_bins"].take(entries)
+        np.add.at(sums.ravel(), cells, amounts.take(positions))
+    return sums
 
 
 def _leaf_values(block: Block, splits: Splits, leaves: Leaves) -> np.ndarray:
@@ -114,14 +127,25 @@ def _leaf_values(block: Block, splits: Splits, leaves: Leaves) -> np.ndarray:
 
 
 def _binned(rows: pa.Table, cuts: Mapping[int, np.ndarray]) -> Block:
-    """Give each feature a run of codes in the first column that is free in all rows above its lowest bin."""
+    """Give each feature a run of codes in the first column that is free in all rows above its lowest bin.
+
+    A rare feature of several cuts gets column -1, and its rows are listed in the order of their bins.
+    """
     kind = np.min_scalar_type(max(map(len, cuts.values()), default=0))
     capacity = np.iinfo(kind).max + 1
     codes, last_codes, bin_columns, bin_codes = [np.zeros(len(rows), kind)], [0], [], []
+    listed_rows, listed_bins = [np.zeros(0, np.uint16)], [np.zeros(0, np.int32)]
     for points, (listed, values) in zip(cuts.values(), by_feature(rows["vector"].combine_chunks(), cuts), strict=True):
         bins = np.full(len(rows), np.searchsorted(points, 0.0), kind)
         bins[listed] = np.searchsorted(points, values)
         is_raised = bins > 0
+        if len(points) > 1 and np.count_nonzero(is_raised) <= _LISTED_SHARE * len(rows):
+            raised = np.flatnonzero(is_raised)
+            listed_rows.append(raised[bins[raised].argsort(kind="stable")].astype(np.uint16))
+            listed_bins.append(bins[listed_rows[-1]].astype(np.int32) + len(bin_codes) - 1)
+            bin_columns += [-1] * len(points)
+            bin_codes += [0] * len(points)
+            continue
         roomy = (column for column, last in enumerate(last_codes) if last + len(points) < capacity)
         column = next((column for column in roomy if not (codes[column] * is_raised).any()), len(codes))
         if column == len(codes):
@@ -136,6 +160,8 @@ def _binned(rows: pa.Table, cuts: Mapping[int, np.ndarray]) -> Block:
         "sizes": [last + 1 for last in last_codes],
         "bin_columns": np.array(bin_columns, np.int32),
         "bin_codes": np.array(bin_codes, np.int32),
+        "listed_rows": np.concatenate(listed_rows),
+        "listed_bins": np.concatenate(listed_bins),
         "labels": rows["label"].to_numpy().astype(np.int8),
     }
 
@@ -144,8 +170,16 @@ def _reached(block: Block, splits: Splits, number: int, is_here: np.ndarray) ->
     if number not in splits:
         yield number, is_here
         return
-    cut, last = splits[number]
-    codes, bin_codes = block["codes"][block["bin_columns"][cut]], block["bin_codes"]
-    is_above = is_here & (codes >= int(bin_codes[cut])) & (codes <= int(bin_codes[last]))
+    is_above = is_here & _is_above(block, *splits[number])
     for child, goes_there in zip(children(number), (is_here ^ is_above, is_above), strict=True):
         yield from _reached(block, splits, child, goes_there)
+
+
+def _is_above(block: Block, cut: int, last: int) -> np.ndarray:
+    if (column := block["bin_columns"][cut]) >= 0:
+        # Codes are unsigned, so those below the cut wrap around to beyond the feature's run.
+        return block["codes"][column] - int(block["bin_codes"][cut]) <= last - cut
+    start, end = block["listed_bins"].searchsorted(np.array([cut, last + 1], np.int32))
+    is_above = np.zeros(len(block["labels"]), bool)
+    is_above[block["listed_rows"][start:end]] = True
+    return is_above

@@ -108,3 +108,19 @@ def test_a_search_passes_over_each_fold_only_as_often_as_its_deepest_trees(rows)
     with patch.object(boosting, "_grow_one_level", wraps=boosting._grow_one_level) as passes:
         best = tune_trees(rows, grid=Grid(n_trees=(2,), max_depths=(1, 2, 3), folds=2)).model.classifier
     assert len(passes.call_args_list) == 2 * 2 * 3 + 2 * best.getMaxDepth()
+
+
+def test_interpolated_indicators_are_listed_rather_than_given_columns():
+    vectors = [{"type": 0, "indices": [row % 40, 40 + row % 41], "values": [0.3, 0.7]} for row in range(2_000)]
+    batches = pa.table({"label": [1] * len(vectors), "vector": vectors}).to_batches()
+    (block,) = histograms.to_blocks(batches, dict.fromkeys(range(81), np.arange(1, 64) / 64))
+    assert len(block["codes"]) == 1
+    assert len(block["listed_rows"]) == 2 * len(vectors)
+
+
+def test_listed_features_give_the_same_trees_as_columns(rows, monkeypatch):
+    training, fitted = TrainingSet.encode(rows, Encoder.fit(rows)), []
+    for share in (0, 1):
+        monkeypatch.setattr(histograms, "_LISTED_SHARE", share)
+        fitted.append(training.fit(BoostedTrees(3, 4)).trees)
+    assert fitted[0] == fitted[1]
