@@ -1,5 +1,7 @@
 """Boosting by sums over binned rows: its results, and the work that it saves."""
 
+import os
+import pickle
 from unittest.mock import patch
 
 import numpy as np
@@ -124,3 +126,25 @@ def test_listed_features_give_the_same_trees_as_columns(rows, monkeypatch):
         monkeypatch.setattr(histograms, "_LISTED_SHARE", share)
         fitted.append(training.fit(BoostedTrees(3, 4)).trees)
     assert fitted[0] == fitted[1]
+
+
+def test_a_pass_is_sent_little_more_than_the_margins(spark, monkeypatch):
+    size, grow, blocks = 5_000, boosting._grow_one_level, []
+    features = [f"sin(id * {number}) AS x{number}" for number in range(1, 31)]
+    wide = spark.range(size).selectExpr("id AS row_id", *features, "INT(sin(id) > 0.5) AS class")
+
+    def watched(cached, *arguments):
+        grow(cached, *arguments)
+        blocks[:] = cached.collect()
+
+    monkeypatch.setattr(boosting, "_grow_one_level", watched)
+    RiskModel.fit(BoostedTrees(2, 1), wide)
+    assert 8 * size < len(pickle.dumps(blocks)) < 9 * size
+    assert not any(os.path.exists(block["fixed"]) for block in blocks)
+
+
+def test_the_model_is_the_same_without_a_mounted_folder(rows, monkeypatch):
+    training = TrainingSet.encode(rows, Encoder.fit(rows))
+    mounted = training.fit(BoostedTrees(3, 2)).trees
+    monkeypatch.setattr(boosting, "mounted_path", lambda *_: None)
+    assert training.fit(BoostedTrees(3, 2)).trees == mounted
