@@ -32,6 +32,10 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
 
 def by_feature(vectors: pa.StructArray, features: Iterable[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each feature, the rows that list it and their values, from dense or sparse MLlib vectors as structs."""
+    if vectors.field("type").to_numpy().all():
+        rows, points = np.arange(len(vectors)), to_matrix(vectors.field("values"))
+        yield from ((rows, points[:, feature]) for feature in features)
+        return
     lengths = vectors.field("values").value_lengths().to_numpy()
     rows = np.repeat(np.arange(len(vectors), dtype=np.int32), lengths)
     numbers = np.arange(len(rows)) - (lengths.cumsum() - lengths)[rows]

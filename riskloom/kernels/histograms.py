@@ -82,27 +82,28 @@ def node_sums(blocks: Iterable[Block], wanted: Mapping[int, tuple[Splits, Sequen
 
 def _block_sums(block: Block, model: int, splits: Splits, nodes: Sequence[int]) -> np.ndarray:
     """Two columns are tallied at once wherever their joint table is small beside the rows."""
-    drawn = np.unpackbits(block["drawn"], count=len(block["labels"])).view(bool)
-    reached = _reached(block, splits, ROOT, drawn)
-    members = {number: np.flatnonzero(is_here) for number, is_here in reached if number in nodes}
-    rows = np.concatenate([members[number] for number in nodes])
-    groups = np.repeat(2 * np.arange(len(nodes)), [len(members[number]) for number in nodes]) + block["labels"][rows]
-    amounts = (_residuals(block, model, rows) << _COUNT_BITS) + 1
-
-    def tally(codes: np.ndarray, size: int) -> np.ndarray:
-        table, cells = np.zeros((len(nodes), 2, size), np.int64), groups * size
-        cells += codes.take(rows, mode="clip")
+    rows, groups, amounts = _members(block, model, splits, nodes)
+    cells, starts = np.empty(len(groups), np.intp), {}
+
+    def codes(column: int) -> np.ndarray:
+        return block["codes"][column].take(rows, mode="clip") if splits else block["codes"][column]
+
+    def tally(values: np.ndarray, size: int) -> np.ndarray:
+        table = np.zeros((len(nodes), 2, size), np.int64)
+        if size not in starts:
+            starts[size] = (groups * size).astype(np.min_scalar_type(table.size))
+        cells[:] = starts[size] + values
         np.add.at(table.ravel(), cells, amounts)
         return table
 
-    tables, codes, sizes = [], block["codes"], block["sizes"]
-    while (column := len(tables)) < len(codes):
+    tables, sizes = [], block["sizes"]
+    while (column := len(tables)) < len(sizes):
         pair = sizes[column : column + 2]
-        if len(pair) == 2 and len(nodes) * pair[0] * pair[1] < len(rows):
-            joint = tally(codes[column].astype(np.uint16) * pair[1] + codes[column + 1], pair[0] * pair[1])
+        if len(pair) == 2 and 2 * len(nodes) * pair[0] * pair[1] < len(groups):
+            joint = tally(codes(column).astype(np.uint16) * pair[1] + codes(column + 1), pair[0] * pair[1])
             tables += [joint.reshape(len(nodes), 2, *pair).sum(axis=axis) for axis in (3, 2)]
         else:
-            tables.append(tally(codes[column], sizes[column]))
+            tables.append(tally(codes(column), sizes[column]))
     places = np.cumsum([0, *sizes])[block["bin_columns"]] + block["bin_codes"]
     totals = tables[0].sum(axis=-1)
     sums = np.dstack([*tables, np.zeros_like(totals), totals]).take(np.append(places, -1), axis=-1)
@@ -112,12 +113,29 @@ def _block_sums(block: Block, model: int, splits: Splits, nodes: Sequence[int])
         positions = positions.take(block["listed_rows"])
         entries = np.flatnonzero(positions >= 0)
         positions = positions.take(entries)
-        cells = groups.take(positions).astype(np.intp) * sums.shape[-1] + block["listed_bins"].take(entries)
-        np.add.at(sums.ravel(), cells, amounts.take(positions))
+        listed_cells = groups.take(positions) * sums.shape[-1] + block["listed_bins"].take(entries)
+        np.add.at(sums.ravel(), listed_cells, amounts.take(positions))
     return sums
 
 
-def _residuals(block: Block, model: int, rows: np.ndarray) -> np.ndarray:
+def _members(
+    block: Block, model: int, splits: Splits, nodes: Sequence[int]
+) -> tuple[np.ndarray | slice, np.ndarray, np.ndarray]:
+    """The rows to tally, their node and class as one number, and their residual and count as another.
+
+    Most rows are drawn, so at the root it is quicker to let the others add zero than to leave them out.
+    """
+    drawn = np.unpackbits(block["drawn"], count=len(block["labels"])).view(bool)
+    rows, firsts, counts = slice(None), np.zeros(1, np.intp), drawn
+    if splits:
+        reached = _reached(block, splits, ROOT, drawn)
+        members = {number: np.flatnonzero(is_here) for number, is_here in reached if number in nodes}
+        rows, counts = np.concatenate([members[number] for number in nodes]), 1
+        firsts = np.repeat(2 * np.arange(len(nodes)), [len(members[number]) for number in nodes])
+    return rows, firsts + block["labels"][rows], ((_residuals(block, model, rows) << _COUNT_BITS) + 1) * counts
+
+
+def _residuals(block: Block, model: int, rows: np.ndarray | slice) -> np.ndarray:
     """The residuals of some rows, in units. First trees have no margins yet and fit the labels."""
     signs, margins = 2.0 * block["labels"][rows] - 1, block["margins"][model]
     residuals = 4 * signs / (1 + np.exp(signs * margins[rows])) if np.ndim(margins) else signs

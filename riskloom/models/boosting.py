@@ -23,7 +23,7 @@ from pyspark.ml.linalg import DenseVector
 from pyspark.ml.param import Param, Params
 from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasMaxIter, HasProbabilityCol, HasSeed, HasStepSize
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.kernels.arrays import by_feature, from_matrix
@@ -99,7 +99,7 @@ class BoostingModel(_SharedParams, Model, DefaultParamsReadable, DefaultParamsWr
             fraud = np.exp(-np.logaddexp(0, -margins(columns.T, trees)))
             return from_matrix(np.column_stack([1 - fraud, fraud]))
 
-        both = probabilities.asNondeterministic()(F.unwrap_udt(self.getFeaturesCol()))
+        both = probabilities.asNondeterministic()(_as_struct(self.getFeaturesCol()))
         return rows.withColumn(self.getProbabilityCol(), array_to_vector(both))
 
 
@@ -124,7 +124,7 @@ class Boosting(_SharedParams, Estimator, HasLabelCol, HasMaxIter, HasStepSize, H
         spark = rows.sparkSession
         shared = shared_folder(spark)
         width = len(rows.select(self.getFeaturesCol()).first()[0])
-        label, vector = F.col(self.getLabelCol()).cast("int"), F.unwrap_udt(self.getFeaturesCol())
+        label, vector = F.col(self.getLabelCol()).cast("int"), _as_struct(self.getFeaturesCol())
         labelled = rows.select(label.alias("label"), vector.alias("vector"))
         sizes = _class_sizes(labelled)
         cuts = self._find_cuts(labelled, sizes)
@@ -165,7 +165,7 @@ class Boosting(_SharedParams, Estimator, HasLabelCol, HasMaxIter, HasStepSize, H
             return pa.table({"feature": entries["feature"][:1], "points": points})
 
         listed = sample.select("label", "vector.indices", F.posexplode("vector.values").alias("place", "value"))
-        entries = listed.selectExpr("nvl(indices[place], place) AS feature", "value", "label").where("value != 0")
+        entries = listed.selectExpr("nvl(get(indices, place), place) AS feature", "value", "label").where("value != 0")
         found = entries.groupBy("feature").applyInArrow(cut, "feature int, points array<double>").collect()
         return {feature: np.array(points) for feature, points in sorted(found) if points}
 
@@ -242,6 +242,15 @@ class _GrowingTree:
             self.nodes[number] = Node(None, 0.0, 2 * self._step * mean, float(cover), 0.0)
 
 
+def _as_struct(vectors: str) -> Column:
+    """MLlib vectors as structs, in which dense ones have empty ``indices``.
+
+    Spark takes quadratic time to write a run of null arrays into an Arrow batch.
+    """
+    fields = F.unwrap_udt(vectors)
+    return fields.withField("indices", F.coalesce(fields["indices"], F.array().cast("array<int>")))
+
+
 def _class_sizes(labelled: DataFrame) -> dict[int, int]:
     is_odd = "array_max(vector.values) >= DOUBLE('inf') OR array_min(vector.values) = DOUBLE('-inf')"
     classes = labelled.groupBy("label").agg(F.count("*"), F.expr(f"count_if({is_odd})")).collect()

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from riskloom.kernels import histograms
@@ -17,6 +18,7 @@ from riskloom.models.learners import BoostedTrees, TrainingSet
 from riskloom.models.risk_model import RiskModel
 from riskloom.models.trees import TreeModel
 from riskloom.models.validation import Grid, tune_trees
+from riskloom.operators.resampling import ClassCounts
 from tests.helpers import column, table
 
 
@@ -148,3 +150,14 @@ def test_the_model_is_the_same_without_a_mounted_folder(rows, monkeypatch):
     mounted = training.fit(BoostedTrees(3, 2)).trees
     monkeypatch.setattr(boosting, "mounted_path", lambda *_: None)
     assert training.fit(BoostedTrees(3, 2)).trees == mounted
+
+
+def test_dense_vectors_are_binned_like_sparse_ones_and_without_null_arrays(spark):
+    points, fitted = np.random.default_rng(2).normal(size=(200, 3)), []
+    for vector in (Vectors.dense, lambda point: Vectors.sparse(3, range(3), point)):
+        records = [(int(point.sum() > 0), vector(point)) for point in points]
+        vectors = spark.createDataFrame(records, ["class", "_vector"]).coalesce(1)
+        with patch.object(boosting, "_blocks", wraps=boosting._blocks) as binned:
+            fitted.append(TrainingSet(vectors, ClassCounts.of(vectors)).fit(BoostedTrees(2, 2)).trees)
+        assert binned.call_args.args[0].where("vector.indices IS NULL").isEmpty()
+    assert fitted[0] == fitted[1]
