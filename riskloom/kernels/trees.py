@@ -21,6 +21,8 @@ import numpy as np
 ROOT = 1
 # A branch is explained as a whole if it has at most this many splits, those above it included.
 _BRANCH_SPLITS = 12
+# Up to this many nodes, putting every split to all rows is quicker than dividing the rows at each.
+_SMALL_TREE_NODES = 127
 
 
 class Node(NamedTuple):
@@ -58,6 +60,11 @@ def margins(points: np.ndarray, trees: Sequence[Tree]) -> np.ndarray:
     columns = np.ascontiguousarray(points.T)
     total, row_numbers = np.zeros(len(points)), np.arange(len(points))
     for tree in trees:
+        if len(tree) <= _SMALL_TREE_NODES:
+            values = []
+            places = _leaf_places(columns, tree, ROOT, values)
+            total += np.take(values, places, mode="clip")
+            continue
         for value, rows in _reached_leaves(columns, row_numbers, tree, ROOT):
             total[rows] += value
     return total
@@ -71,7 +78,7 @@ def attributions(points: np.ndarray, trees: Sequence[Tree]) -> np.ndarray:
     nodes, weights = (nodes[:, None, None] + 1) / 2, weights[:, None, None] / 2
 
     for tree in trees:
-        for top, answers, kinds in _branches(columns, tree, ROOT, np.zeros(len(points), np.int32), 1):
+        for top, answers, kinds in _branches(columns, tree, ROOT, np.zeros(len(points), np.int16), 1):
             examples = np.full(kinds, -1)
             examples[answers] = row_numbers
             given = np.flatnonzero(examples >= 0)
@@ -92,6 +99,16 @@ def attributions(points: np.ndarray, trees: Sequence[Tree]) -> np.ndarray:
     return total.T
 
 
+def _leaf_places(columns: np.ndarray, tree: Tree, number: int, values: list[float]) -> np.ndarray | np.uint8:
+    """Append the leaves below a node to ``values``, and give the place of the one that each row reaches from there."""
+    node = tree[number]
+    if node.feature_no is None:
+        values.append(node.value)
+        return np.uint8(len(values) - 1)
+    left, right = (_leaf_places(columns, tree, child, values) for child in children(number))
+    return right - (right - left) * (columns[node.feature_no] < node.threshold).view(np.uint8)
+
+
 def _reached_leaves(
     columns: np.ndarray, rows: np.ndarray, tree: Tree, number: int
 ) -> Iterator[tuple[float, np.ndarray]]:

@@ -238,3 +238,14 @@ def test_gathered_batches_keep_their_rows_in_order(spark, monkeypatch):
     rows = spark.range(20, numPartitions=1).selectExpr("id AS row_id", "DOUBLE(id % 4 * 2) AS x")
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
         assert column(restore(spark).explain(rows), "margin") == [-2.0, 0.0, 0.0, 3.0] * 5
+
+
+def test_small_trees_give_the_same_margins_without_dividing_the_rows(monkeypatch):
+    trees = [random_tree(splits, 6) for splits in ([], [1, 3, 6], list(range(1, 64)))]
+    points = np.random.default_rng(1).normal(size=(2_000, 6))
+    points[::7, 2], points[1::7] = np.nan, trees[2][1].threshold
+    with monkeypatch.context() as patch:
+        patch.setattr(tree_kernels, "_SMALL_TREE_NODES", 0)
+        divided = tree_kernels.margins(points, trees)
+    monkeypatch.setattr(tree_kernels, "_reached_leaves", lambda *_: 1 / 0)
+    assert tree_kernels.margins(points, trees).tolist() == divided.tolist()
